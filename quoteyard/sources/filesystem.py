@@ -1,0 +1,62 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+from quoteyard.session import new_work_folder
+
+
+class Folder:
+    """A folder, which need not exist yet. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """The sorted names inside a subfolder; none if it is missing."""
+        if not self.has(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file. An existing one is an error."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name in one step. A name that is taken is an error."""
+        if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise FileExistsError(f"another writer has published {self.path}/{name}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh path in the shared folder, removed again when the ``with`` block ends."""
+    folder = Folder(spark, new_work_folder(spark, "scratch"))
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(folder._at(""), True)
