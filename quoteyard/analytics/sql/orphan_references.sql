@@ -3,7 +3,8 @@ WITH links (link, target, missing_value) AS (
     UNION ALL SELECT 'security_dividends.secid', 'secids', secid FROM security_dividends
     UNION ALL SELECT 'page_archive.secid', 'secids', secid FROM page_archive
     UNION ALL SELECT 'securities_hist.boardid', 'boards', boardid FROM securities_hist
-    UNION ALL SELECT 'securities_dict.primary_boardid', 'boards', primary_boardid FROM securities_dict
+    UNION ALL SELECT 'securities_dict.primary_boardid', 'boards', primary_boardid
+        FROM securities_dict
     UNION ALL SELECT 'securities_dict.sec_group', 'securitygroups', sec_group FROM securities_dict
     UNION ALL SELECT 'securities_dict.sec_type', 'securitytypes', sec_type FROM securities_dict
 ),

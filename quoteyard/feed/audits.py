@@ -71,7 +71,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     Loads bind by position and never look at names, so this is where a moved column shows.
     """
     pages = responses.where(is_block(*_TABLE_OF_BLOCK))
-    parsed = with_costly_columns(pages, block=own_block("columns:array<string>, data:array<string>"))
+    parsed = with_costly_columns(
+        pages, block=own_block("columns:array<string>, data:array<string>")
+    )
     layouts = (
         parsed.where(F.col("block.data").isNotNull())
         .select(
@@ -151,7 +153,9 @@ def run_lineage(responses: DataFrame, history: DataFrame, requests: DataFrame) -
         last_per_key(rows, HISTORY.key, ROW_ORDER)
         .join(stored, list(HISTORY.key), "left")
         .groupBy("run_id")
-        .agg(F.count_if(F.col("known").isNull()).alias("inserted"), F.count("known").alias("updated"))
+        .agg(
+            F.count_if(F.col("known").isNull()).alias("inserted"), F.count("known").alias("updated")
+        )
     )
     counts = ["accepted_rows", "inserted", "updated"]
     return (

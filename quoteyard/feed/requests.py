@@ -76,16 +76,22 @@ def all_requests(
         return rows.select(F.lit(kind).alias("kind"), url.alias("url"), query.alias("query_string"))
 
     once = dictionaries.sparkSession.range(1, numPartitions=1)
-    engines, markets = (dictionaries.where(F.col("block_name") == b) for b in ("engines", "markets"))
+    engines, markets = (
+        dictionaries.where(F.col("block_name") == b) for b in ("engines", "markets")
+    )
     url, name = endpoints.feed_url, F.col("entry_name")
-    own_history = url("security_history", engine=F.lit(DEFAULT_ENGINE), market=F.lit(DEFAULT_MARKET))
+    own_history = url(
+        "security_history", engine=F.lit(DEFAULT_ENGINE), market=F.lit(DEFAULT_MARKET)
+    )
     period = parameters(start_date=since, end_date=until)
     kinds = [
         *[requests(once, block, url(block)) for block in ROOT_DICTIONARIES],
         requests(once, "securities", url("securities"), parameters(limit=PAGE_SIZE, start=0)),
         requests(engines, "markets", url("markets", engine=name)),
         requests(markets, "boards", url("boards", market=name)),
-        requests(market_days, "history_probe", url("history"), probe_parameters(F.col("trade_date"))),
+        requests(
+            market_days, "history_probe", url("history"), probe_parameters(F.col("trade_date"))
+        ),
         requests(securities, "security_history", own_history, period),
         requests(securities, "dividend_page", endpoints.page_url()),
     ]

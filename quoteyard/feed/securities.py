@@ -110,7 +110,9 @@ def versions(securities: DataFrame, responses: DataFrame) -> DataFrame:
     incoming = accepted(screen(pages_in_waves(responses), SECURITIES.data_fields)).select(
         *columns, "run_id", *ROW_ORDER, F.col("fetched_at").alias("valid_from")
     )
-    stored = securities.select(*columns, F.coalesce("sys_updated", "sys_created").alias("valid_from"))
+    stored = securities.select(
+        *columns, F.coalesce("sys_updated", "sys_created").alias("valid_from")
+    )
     # The stored row has no position in the feed, and null sorts first.
     seen = materialize(concat([stored, last_per_key(incoming, ["secid", "run_id"], ROW_ORDER)]))
 

@@ -14,4 +14,6 @@ SELECT run_id,
     (SELECT count(*) FROM fates WHERE run_id = r.run_id AND fate = 'inserted') AS inserted,
     (SELECT count(*) FROM fates WHERE run_id = r.run_id AND fate = 'updated') AS updated,
     (SELECT count(*) FROM fates WHERE run_id = r.run_id AND fate = 'superseded') AS superseded
-FROM (SELECT DISTINCT run_id FROM feed_responses WHERE block_name IN ('history', 'history.cursor')) r
+FROM (
+    SELECT DISTINCT run_id FROM feed_responses WHERE block_name IN ('history', 'history.cursor')
+) r

@@ -6,7 +6,6 @@ Spark's ``xpath`` functions accept only XML, so this is the one parser that runs
 import html
 import re
 import sys
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,39 +15,36 @@ from pyspark.sql import functions as F
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+_OPAQUE = "script|style|title|textarea"
+_NAME = r"/?[a-z][^\s/>]*+"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+
+# One piece of markup and the text after it. The content of an opaque element holds no markup.
 _TOKEN = re.compile(
     rf"""
-      (?P<text>(?:[^<]++|<(?![a-z/!?]))++)
-    | <(?P<opaque>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>?
-      (?P<content>.*?)(?=</(?P=opaque)[\s/>]|\Z)
-    | <(?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <[^>]*+>?
+    < (?: (?P<opaque>{_OPAQUE}) (?=[\s/>]) {_ATTRIBUTES} >?
+          (?P<content>.*?) (?=</(?P=opaque)[\s/>]|\Z)
+        | (?P<tag>{_NAME}) (?P<attributes>{_ATTRIBUTES}) >?
+        | !-- (?:-?>|.*?(?:--!?>|\Z))
+        | [/!?] [^>]*+ >? )
+    (?P<text>(?:[^<]++|<(?![a-z/!?]))*+)
     """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    _FLAGS,
+)
+# A stretch without tables, comments and opaque elements, which is skipped in a single step.
+_PLAIN_STRETCH = re.compile(
+    rf"(?: [^<]++ | <(?![a-z/!?]) | <(?!table|{_OPAQUE}) {_NAME} {_ATTRIBUTES} >? )*+", _FLAGS
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+_CELL_BOUNDARIES = {"td", "/td", "th"}
 _ROW_BOUNDARIES = {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
 _PAGE_TYPE = "struct<title:string, rows:array<array<string>>>"
 _ARROW_PAGE_TYPE = pa.struct([("title", pa.string()), ("rows", pa.list_(pa.list_(pa.string())))])
 
 
-def _tokens(page: str) -> Iterator[tuple[str, str]]:
-    """Yield ``(tag, attributes)`` for each tag and ``("", text)`` for each text node."""
-    for token in _TOKEN.finditer(page):
-        text, opaque, content, tag, attributes = token.groups()
-        if tag:
-            yield tag.lower(), attributes
-        elif text:
-            yield "", html.unescape(text)
-        elif content:
-            opaque = opaque.lower()
-            yield opaque, ""
-            yield "", content if opaque in ("script", "style") else html.unescape(content)
-
-
 def _class_of(attributes: str) -> str:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
@@ -56,48 +52,47 @@ def _class_of(attributes: str) -> str:
     return ""
 
 
-def _rows_until_table_ends(tokens: Iterator[tuple[str, str]]) -> list[list[str]]:
+def _rows_until_table_ends(page: str, start: int) -> list[list[str]]:
     rows: list[list[str]] = [[]]
     in_cell = False
     nested_tables = 0
-    for tag, text in tokens:
-        if not tag:
-            if in_cell:
-                rows[-1].append(text)
+    for token in _TOKEN.finditer(page, start):
+        opaque, content, tag, _, text = token.groups("")
+        tag = tag.lower()
+        if tag in _CELL_BOUNDARIES and not nested_tables:
+            in_cell = tag == "td"
+        elif tag in _ROW_BOUNDARIES and not nested_tables:
+            in_cell = False
+            rows.append([])
         elif tag in ("table", "/table"):
             nested_tables += 1 if tag == "table" else -1
             if nested_tables < 0:
                 break
-        elif nested_tables:
-            continue
-        elif tag in ("td", "/td", "th"):
-            in_cell = tag == "td"
-        elif tag in _ROW_BOUNDARIES:
-            in_cell = False
-            rows.append([])
+        if in_cell and (text or content):
+            is_code = opaque.lower() in ("script", "style")
+            rows[-1].append(content if is_code else html.unescape(text or content))
     return [row for row in rows if row]
 
 
-def page_title(page: str) -> str | None:
-    """The text of the first title element that has any."""
-    tokens = _tokens(page)
-    for tag, _ in tokens:
-        if tag == "title":
-            return next(tokens, ("", None))[1]
-    return None
-
-
-def table_rows(page: str, class_marker: str) -> list[list[str]] | None:
-    """The text nodes under the data cells of each row of the first marked table.
+def read_page(page: str, class_marker: str) -> tuple[str | None, list[list[str]] | None]:
+    """The first title that has text, and the rows of the first table whose class has the marker.
 
-    Rows without such nodes are left out. A nested table only adds text to the cell around it.
-    A page without the table gives ``None``.
+    A row is the text nodes under its data cells, and rows without any are left out. A nested table
+    only adds text to the cell around it. Whatever the page lacks is ``None``.
     """
-    tokens = _tokens(page)
-    for tag, attributes in tokens:
-        if tag == "table" and class_marker in _class_of(attributes):
-            return _rows_until_table_ends(tokens)
-    return None
+    title = rows = None
+    position = 0
+    while title is None or rows is None:
+        token = _TOKEN.match(page, _PLAIN_STRETCH.match(page, position).end())
+        if token is None:
+            break
+        position = token.end()
+        opaque, content, tag, attributes, _ = token.groups("")
+        if title is None and content and opaque.lower() == "title":
+            title = html.unescape(content)
+        elif rows is None and tag.lower() == "table" and class_marker in _class_of(attributes):
+            rows = _rows_until_table_ends(page, position)
+    return title, rows
 
 
 def scan_page(page: Column, class_marker: str) -> Column:
@@ -105,8 +100,7 @@ def scan_page(page: Column, class_marker: str) -> Column:
 
     @F.arrow_udf(_PAGE_TYPE)
     def scan(pages: pa.Array) -> pa.Array:
-        texts = (value.as_py() or "" for value in pages)
-        found = [(page_title(text), table_rows(text, class_marker)) for text in texts]
+        found = [read_page(text.as_py() or "", class_marker) for text in pages]
         return pa.array(found, _ARROW_PAGE_TYPE)
 
     return scan(page)

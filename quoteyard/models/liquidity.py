@@ -62,10 +62,12 @@ def _topped_up(points: DataFrame, centres: list[Point], wanted: int) -> list[Poi
 
 def liquidity_tiers(history: DataFrame, tiers: int = 4, least_bars: int = 20) -> DataFrame:
     """Assign each series with enough bars a ``tier``, numbered from 1 for the greatest turnover."""
+    # A sum of doubles depends on its order, which would make equal series into distinct points.
+    mean_turnover = F.avg(log_turnover().cast("decimal(18,15)")).cast("double")
     series = materialize(
         history.groupBy(*SERIES)
         .agg(
-            F.avg(log_turnover()).alias("log_turnover"),
+            mean_turnover.alias("log_turnover"),
             F.avg((F.col("trade_value") > 0).cast("double")).alias("traded_share"),
             F.count("*").alias("bars"),
         )

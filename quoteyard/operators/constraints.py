@@ -83,7 +83,7 @@ def list_violations(
 
 
 def enforce(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise ``ConstraintError`` if typed rows repeat a key or break a rule of a column they have."""
+    """Raise ``ConstraintError`` if typed rows repeat a key or break a rule of their columns."""
     present = set(rows.columns)
     fields = [field for field in spec.fields if field.name in present]
     missing = [F.col(field.name).isNull() for field in fields if field.required]

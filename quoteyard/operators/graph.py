@@ -83,8 +83,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 -- uses: field_rules
 WITH answers AS (
     SELECT *,
-        list_position(['securitytypes', 'securitygroups', 'engines', 'markets', 'boards'], block_name)
-            AS step,
+        list_position(
+            ['securitytypes', 'securitygroups', 'engines', 'markets', 'boards'], block_name
+        ) AS step,
         try_cast(body AS JSON) -> block_name -> 'data' AS data,
         error_message IS NOT NULL OR json_type(data) IS DISTINCT FROM 'ARRAY' AS failed
     FROM dictionary_responses
@@ -39,7 +40,8 @@ entries AS (
 ),
 markets AS (
     SELECT m.* FROM entries m
-    SEMI JOIN entries e ON e.block_name = 'engines' AND e.run_id = m.run_id AND e.entry_name = m.engine
+    SEMI JOIN entries e
+        ON e.block_name = 'engines' AND e.run_id = m.run_id AND e.entry_name = m.engine
     WHERE m.block_name = 'markets'
 ),
 incoming AS (
@@ -50,7 +52,8 @@ incoming AS (
         SELECT * FROM markets
         UNION ALL
         SELECT b.* FROM entries b
-        SEMI JOIN markets m ON m.run_id = b.run_id AND m.engine = b.engine AND m.entry_name = b.market
+        SEMI JOIN markets m
+            ON m.run_id = b.run_id AND m.engine = b.engine AND m.entry_name = b.market
     )
     QUALIFY row_number() OVER (
         PARTITION BY block_name, engine, market, entry_id ORDER BY response_id DESC, row_pos DESC

@@ -2,7 +2,9 @@
 WITH observations AS (
     SELECT * EXCLUDE (run_id, fetched_at), fetched_at AS valid_from
     FROM incoming_securities
-    QUALIFY row_number() OVER (PARTITION BY secid, run_id ORDER BY response_id DESC, row_pos DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY secid, run_id ORDER BY response_id DESC, row_pos DESC
+    ) = 1
     UNION ALL BY NAME
     SELECT * EXCLUDE (sys_created, sys_updated), coalesce(sys_updated, sys_created) AS valid_from
     FROM securities_dict

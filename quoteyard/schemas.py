@@ -83,9 +83,10 @@ DICTIONARIES = TableSpec(
     key=("block_name", "engine", "market", "entry_id"),
 )
 
+_ENTRY_ID = Field("entry_id", "bigint", required=True, feed_name="id")
 _NAMED_ENTRY = (
-    Field("entry_id", "bigint", required=True),
-    Field("entry_name", required=True, max_length=100),
+    _ENTRY_ID,
+    Field("entry_name", required=True, max_length=100, feed_name="name"),
     Field("title", max_length=800),
 )
 
@@ -96,9 +97,9 @@ DICTIONARY_LAYOUTS = {
     "engines": _NAMED_ENTRY,
     "markets": _NAMED_ENTRY,
     "boards": (
-        Field("entry_id", "bigint", required=True),
+        _ENTRY_ID,
         Field("board_group_id", "bigint", required=True),
-        Field("entry_name", max_length=20),
+        Field("entry_name", max_length=20, feed_name="boardid"),
         Field("title", max_length=500),
         Field("is_traded", "int", required=True),
     ),
@@ -106,7 +107,8 @@ DICTIONARY_LAYOUTS = {
 
 
 def _dictionary_table(block: str) -> TableSpec:
-    own = {field.name: field for field in DICTIONARY_LAYOUTS[block]}
+    label = Field("block_name", required=True, default=block)
+    own = {field.name: field for field in (label, *DICTIONARY_LAYOUTS[block])}
     fields = tuple(own.get(field.name, field) for field in DICTIONARIES.fields)
     return replace(DICTIONARIES, name=block, fields=fields)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteyard.schemas import DIVIDEND_PAGES, FEED_RESPONSES, PAGE_ARCHIVE
+from quoteyard.schemas import DIVIDEND_PAGES, FEED_RESPONSES, MESSAGES, PAGE_ARCHIVE
 from quoteyard.sources.filesystem import Folder
 from quoteyard.spec import TableSpec
 
 FILES_PER_BATCH = 1000
 
 # Tables of documents, which cost far more to parse than their compressed size suggests.
-_DOCUMENT_TABLES = (FEED_RESPONSES, DIVIDEND_PAGES, PAGE_ARCHIVE)
+_DOCUMENT_TABLES = (FEED_RESPONSES, DIVIDEND_PAGES, PAGE_ARCHIVE, MESSAGES)
 _BYTES_PER_SCAN_TASK = 32 * 1024 * 1024
 
 
@@ -32,9 +32,9 @@ class DataFolder:
 
     def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they land, at most ``files_per_batch`` in a micro-batch."""
-        reader = self.spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only when it is named by a pattern.
-        rows = reader.parquet(f"{self._folder.path}/{{{spec.name}.parquet}}")
+        rows = reader.schema(spec.ddl).parquet(f"{self._folder.path}/{{{spec.name}.parquet}}")
         return self._spread_if_small(rows, spec)
 
     def _spread_if_small(self, rows: DataFrame, spec: TableSpec) -> DataFrame:

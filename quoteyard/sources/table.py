@@ -122,12 +122,12 @@ class StoredTable:
         return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
     def _write_data(self, rows: DataFrame) -> list[str]:
-        """Write evenly sized files, sorted by key so that filters on it skip row groups."""
+        """Write evenly sized files, sorted so that filters on the leading key skip row groups."""
         write = f"data/{uuid.uuid4().hex}"
         rows = rows.select(*self.spec.columns)
         layout = []
         if self.spec.division is not None:
             rows, layout = rows.withColumn(_PARTITION, self.spec.division.label()), [_PARTITION]
-        arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self.spec.key)
+        arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.spec.key[0])
         arranged.write.partitionBy(*layout).parquet(f"{self._folder.path}/{write}")
         return self._folders_of(write)

@@ -1,8 +1,8 @@
 -- uses: decoded_messages
 SELECT DISTINCT seq, task_id, task_type,
     CASE
-        WHEN task_type IN ('UploadSecuritiesDictionary', 'UploadDictionaries', 'SecuritiesHistorySub')
-            THEN 'feed'
+        WHEN task_type IN ('UploadSecuritiesDictionary', 'UploadDictionaries') THEN 'feed'
+        WHEN task_type = 'SecuritiesHistorySub' THEN 'feed'
         WHEN task_type = 'SecuritiesHistory' THEN 'feed_hist'
         WHEN task_type = 'SecPrepare' THEN 'div_prepare'
         WHEN task_type = 'SecDiv' THEN 'div_page'

@@ -27,7 +27,10 @@ def tasks_to_retry(
         events.where(is_kind(*LIFECYCLE))
         .dropDuplicates(["event_seq"])
         .groupBy("task_id")
-        .agg(F.max_by(last, "event_seq").alias("last"), F.count_if(is_kind(STARTED)).alias("attempts"))
+        .agg(
+            F.max_by(last, "event_seq").alias("last"),
+            F.count_if(is_kind(STARTED)).alias("attempts"),
+        )
         .select("task_id", "last.*", "attempts")
         .where(failed() | stuck)
         .select(
@@ -81,7 +84,9 @@ def phase_durations(events: DataFrame) -> DataFrame:
 
 def latency_quantiles(events: DataFrame) -> DataFrame:
     """Estimated percentiles of waiting and running time per task type, from mergeable sketches."""
-    sketch = F.percentile_approx("duration_ms", list(_LATENCY_QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketch = F.percentile_approx(
+        "duration_ms", list(_LATENCY_QUANTILES.values()), _QUANTILE_ACCURACY
+    )
     quantiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(_LATENCY_QUANTILES)]
     return (
         phase_durations(events)

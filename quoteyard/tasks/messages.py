@@ -82,7 +82,9 @@ def tasks_in(messages: DataFrame, topic: str) -> DataFrame:
 def route(decoded: DataFrame, routes: Mapping[str, str | None] = ROUTES) -> DataFrame:
     """Add the job ``family`` of each decoded message, or an ``error_message`` if it has none."""
     task_type = F.col("task_type")
-    families = F.create_map(*[F.lit(item).cast("string") for pair in routes.items() for item in pair])
+    families = F.create_map(
+        *[F.lit(item).cast("string") for pair in routes.items() for item in pair]
+    )
     family = F.try_element_at(families.cast("map<string,string>"), task_type)
     error = (
         F.when(~F.col("decodable"), UNDECODABLE)

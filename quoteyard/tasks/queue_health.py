@@ -33,7 +33,7 @@ def topic_summaries(messages: DataFrame) -> DataFrame:
 
 
 def group_positions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """How far each group has read, what it has not acknowledged, and how many messages lie ahead."""
+    """How far each group has read, what it has not acknowledged, and how much lies ahead."""
     consumers = deliveries.groupBy(*GROUP).agg(F.count_distinct("consumer").alias("consumers"))
     progress = (
         deliveries.groupBy(*GROUP, "seq")

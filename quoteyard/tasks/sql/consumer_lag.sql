@@ -1,6 +1,6 @@
 SELECT *,
-    (SELECT count(DISTINCT seq) FROM queue_messages WHERE topic = g.topic AND seq > last_delivered_seq)
-        AS lag
+    (SELECT count(DISTINCT seq) FROM queue_messages
+        WHERE topic = g.topic AND seq > last_delivered_seq) AS lag
 FROM (
     SELECT topic, consumer_group, count(DISTINCT consumer) AS consumers,
         count(DISTINCT seq) AS entries_read,

@@ -8,12 +8,14 @@ WITH fates AS (
     GROUP BY topic, consumer_group, seq, published_at
 ),
 moves AS (
-    SELECT topic, consumer_group, date_trunc('hour', published_at) AS hour_start, 1 AS step FROM fates
+    SELECT topic, consumer_group, date_trunc('hour', published_at) AS hour_start, 1 AS step
+    FROM fates
     UNION ALL
     SELECT topic, consumer_group, date_trunc('hour', taken_at), -1 FROM fates WHERE taken_at NOTNULL
 )
 SELECT topic, consumer_group, hour_start,
     count(*) FILTER (step = 1) AS published, count(*) FILTER (step = -1) AS taken,
-    (sum(sum(step)) OVER (PARTITION BY topic, consumer_group ORDER BY hour_start))::BIGINT AS backlog
+    (sum(sum(step)) OVER (PARTITION BY topic, consumer_group ORDER BY hour_start))::BIGINT
+        AS backlog
 FROM moves
 GROUP BY topic, consumer_group, hour_start

@@ -16,7 +16,7 @@ WITH declared (task_type, place, name, kind, fallback) AS (
 ),
 checked AS (
     SELECT seq, task_id, task_type, place, name,
-        CASE WHEN list_contains(json_keys(body), name) THEN body ->> name ELSE fallback END AS given,
+        if(list_contains(json_keys(body), name), body ->> name, fallback) AS given,
         CASE WHEN CASE kind
             WHEN 'int' THEN regexp_full_match(given, '[+-]?\d+') AND try_cast(given AS INT) NOTNULL
             WHEN 'date' THEN try_cast(given AS DATE)::VARCHAR = given

@@ -19,6 +19,10 @@ from quoteyard.spec import TableSpec
 Rows = Iterable[Mapping[str, object]]
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
 def arrow_table(spec: TableSpec | str, rows: Rows) -> pa.Table:
     """Rows given as dictionaries, typed by a spec or DDL. Omitted columns are null."""
     schema = StructType.fromDDL(spec.ddl if isinstance(spec, TableSpec) else spec)
