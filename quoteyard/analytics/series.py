@@ -49,17 +49,14 @@ def primary_bars(history: DataFrame, securities: DataFrame) -> DataFrame:
 def trading_calendar(history: DataFrame) -> DataFrame:
     """The days on which anything has a bar, numbered in ``day_no``, with their neighbours.
 
-    There is at most one row per calendar day, so the result is marked for broadcast.
+    Each task first reduces its bars to their distinct days. There is at most one row per calendar
+    day, so the result is marked for broadcast.
     """
-    in_order = Window.orderBy("tradedate")
-    calendar = (
-        history.select("tradedate")
-        .distinct()
-        .select(
-            "tradedate",
-            F.row_number().over(in_order).alias("day_no"),
-            F.lag("tradedate").over(in_order).alias("day_before"),
-            F.lead("tradedate").over(in_order).alias("day_after"),
-        )
+    days = history.agg(F.sort_array(F.collect_set("tradedate")).alias("days"))
+    calendar = days.select("days", F.posexplode("days").alias("day_no", "tradedate")).select(
+        "tradedate",
+        "day_no",
+        F.get("days", F.col("day_no") - 1).alias("day_before"),
+        F.get("days", F.col("day_no") + 1).alias("day_after"),
     )
     return F.broadcast(calendar)

@@ -39,6 +39,12 @@ def load_securities(run: Invocation) -> None:
     _report(feed_loads.load_securities(responses, run.target, run.now, **options))
 
 
+def record_versions(run: Invocation) -> None:
+    """Rebuild the change history of the securities from a stored list and the feed runs since."""
+    responses, baseline = run.source.read(FEED_RESPONSES), run.source.read(SECURITIES)
+    feed_loads.record_security_versions(responses, baseline, run.target)
+
+
 def load_dictionaries(run: Invocation) -> None:
     """Upsert security types, security groups, engines, markets and boards."""
     responses = run.provider.dictionaries()
@@ -122,4 +128,5 @@ COMMANDS = (
     Command(refresh_dividends, *_REFRESH),
     Command(refresh_archive, *_REFRESH),
     Command(refresh_all, SOURCE, *TARGET, NOW),
+    Command(record_versions, SOURCE, *TARGET),
 )

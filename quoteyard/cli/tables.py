@@ -8,6 +8,7 @@ from pathlib import Path
 
 from quoteyard.catalog import named_queries
 from quoteyard.cli.options import OUTPUT, TARGET, Command, Invocation, assignment, option
+from quoteyard.plans.feed_loads import SECURITY_VERSIONS
 from quoteyard.plans.full_refresh import LOAD_STATUS
 from quoteyard.plans.migration import RELATIONAL_TABLES, import_tables
 from quoteyard.plans.quarantine import quarantine_of
@@ -36,6 +37,7 @@ _READABLE = {
         *LOGS,
         *map(quarantine_of, (DICTIONARIES, SECURITIES, HISTORY, DIVIDENDS)),
         *map(dead_letters_of, ("intake", "relay", "routing", "worker")),
+        SECURITY_VERSIONS,
         LOAD_STATUS,
         DUPLICATE_SUBTASKS,
         topics.ROUTED,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.feed.responses import (
@@ -17,33 +17,48 @@ from quoteyard.feed.responses import (
     screen,
     statuses,
 )
-from quoteyard.operators.grouping import last_per_key
+from quoteyard.functions.urls import parameters
+from quoteyard.operators.grouping import last_per_key, spread
 from quoteyard.operators.joins import broadcast_if_small
 from quoteyard.schemas import HISTORY
 
+MARKET_DAY = ["engine", "market", "trade_date"]
 _PAGES_PER_STRETCH = 10_000
 
 
-def page_plan(responses: DataFrame, page_size: int) -> DataFrame:
+def page_plan(responses: DataFrame, page_size: Column | int) -> DataFrame:
     """One row per probe and ``page_start`` from 0 up to and including the probe's ``total``.
 
     Offsets are produced in stretches that are spread over the cluster, so an enormous total
     needs neither one enormous array nor one long task.
     """
-    stretch = page_size * _PAGES_PER_STRETCH
+    size = F.lit(page_size).cast("bigint")
+    stretch = size * _PAGES_PER_STRETCH
     probes = (
         responses.where(is_block(PROBE_BLOCK))
         .withColumn("total", announced_total())
         .drop("body", "error_message")
         .dropDuplicates(["response_id"])
     )
-    first = F.explode(F.sequence(F.lit(0), "total", F.lit(stretch)))
+    first = F.explode(F.sequence(F.lit(0), "total", stretch))
     last = F.least(F.col("_first") + stretch - 1, "total")
-    return (
+    offsets = F.explode(F.sequence("_first", last, size))
+    return spread(
         probes.withColumn("_first", first)
-        .repartition(responses.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("page_start", F.explode(F.sequence("_first", last, F.lit(page_size))))
-        .drop("_first")
+    ).withColumn("page_start", offsets).drop("_first")
+
+
+def page_requests(probes: DataFrame, page_size: Column | int) -> DataFrame:
+    """The requests for all pages that the probes announce, in the batches of those probes."""
+    params = parameters(date=F.col("trade_date"), limit=page_size, start=F.col("page_start"))
+    return page_plan(probes, page_size).select(
+        *BATCH,
+        *MARKET_DAY,
+        F.lit(HISTORY_BLOCK).alias("block_name"),
+        "url",
+        "page_start",
+        F.lit(page_size).alias("page_limit"),
+        params.alias("params"),
     )
 
 

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.feed import audits, history, securities
-from quoteyard.feed.providers import recorded_feed
+from quoteyard.feed.providers import recorded_feed, replay_history
 from quoteyard.feed.requests import all_requests, probe_parameters
-from quoteyard.feed.responses import HISTORY_BLOCK, batch_outcomes
+from quoteyard.feed.responses import (
+    HISTORY_BLOCK,
+    ROW_ORDER,
+    SECURITIES_BLOCK,
+    accepted,
+    batch_outcomes,
+    is_block,
+    screen,
+)
 from quoteyard.feed.securities import MAIN_BOARD_SHARES
 from quoteyard.schemas import DICTIONARIES, FEED_RESPONSES, HISTORY, MESSAGES, SECURITIES
 from quoteyard.settings import AS_OF, ENDPOINTS
@@ -81,6 +89,21 @@ def cursor_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("response_id", "task_id", "url", "trade_date", "total", "page_start")
 
 
+def cursor_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bars that paging through each market day by its announced total gives now."""
+    pages = replay_history(DataFolder(spark, data_dir).read(FEED_RESPONSES))
+    bars = accepted(history.screen_pages(pages))
+    return bars.select("url", "trade_date", "page_start", "row_pos", *HISTORY.data_columns)
+
+
+def json_block_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every readable securities page as typed columns, with what is wrong with it."""
+    responses = DataFolder(spark, data_dir).read(FEED_RESPONSES).where(is_block(SECURITIES_BLOCK))
+    rows = screen(responses.dropDuplicates(["response_id"]), SECURITIES.data_fields)
+    single_rows = rows.where(F.col("row_pos").isNotNull())
+    return single_rows.select(*ROW_ORDER, *SECURITIES.data_columns, "reject_reason")
+
+
 def history_block_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of all readable history pages."""
     return history.page_bars(DataFolder(spark, data_dir).read(FEED_RESPONSES))

@@ -57,6 +57,11 @@ def probe_parameters(day: Column, page_size: int = PAGE_SIZE) -> Column:
     return overlay_parameters(parameters(date=day, limit=page_size), parameters(limit=1))
 
 
+def _requests(rows: DataFrame, kind: str, url: Column, params: Column | None = None) -> DataFrame:
+    query = F.lit("") if params is None else query_string(params)
+    return rows.select(F.lit(kind).alias("kind"), url.alias("url"), query.alias("query_string"))
+
+
 def all_requests(
     endpoints: Endpoints,
     dictionaries: DataFrame,
@@ -70,29 +75,20 @@ def all_requests(
     Engines and markets come from ``dictionaries``, history probes from ``market_days``, and each
     of ``securities`` gets its own history from ``since`` to ``until`` and its dividend page.
     """
-
-    def requests(rows: DataFrame, kind: str, url: Column, params: Column | None = None):
-        query = F.lit("") if params is None else query_string(params)
-        return rows.select(F.lit(kind).alias("kind"), url.alias("url"), query.alias("query_string"))
-
-    once = dictionaries.sparkSession.range(1, numPartitions=1)
-    engines, markets = (
-        dictionaries.where(F.col("block_name") == b) for b in ("engines", "markets")
-    )
     url, name = endpoints.feed_url, F.col("entry_name")
-    own_history = url(
-        "security_history", engine=F.lit(DEFAULT_ENGINE), market=F.lit(DEFAULT_MARKET)
-    )
+    once = dictionaries.sparkSession.range(1, numPartitions=1)
+    engines = dictionaries.where(F.col("block_name") == "engines")
+    markets = dictionaries.where(F.col("block_name") == "markets")
+    shares = {"engine": F.lit(DEFAULT_ENGINE), "market": F.lit(DEFAULT_MARKET)}
+    probe = probe_parameters(F.col("trade_date"))
     period = parameters(start_date=since, end_date=until)
     kinds = [
-        *[requests(once, block, url(block)) for block in ROOT_DICTIONARIES],
-        requests(once, "securities", url("securities"), parameters(limit=PAGE_SIZE, start=0)),
-        requests(engines, "markets", url("markets", engine=name)),
-        requests(markets, "boards", url("boards", market=name)),
-        requests(
-            market_days, "history_probe", url("history"), probe_parameters(F.col("trade_date"))
-        ),
-        requests(securities, "security_history", own_history, period),
-        requests(securities, "dividend_page", endpoints.page_url()),
+        *[_requests(once, block, url(block)) for block in ROOT_DICTIONARIES],
+        _requests(once, "securities", url("securities"), parameters(limit=PAGE_SIZE, start=0)),
+        _requests(engines, "markets", url("markets", engine=name)),
+        _requests(markets, "boards", url("boards", market=name)),
+        _requests(market_days, "history_probe", url("history"), probe),
+        _requests(securities, "security_history", url("security_history", **shares), period),
+        _requests(securities, "dividend_page", endpoints.page_url()),
     ]
     return concat(kinds).where(F.col("url").isNotNull()).distinct()

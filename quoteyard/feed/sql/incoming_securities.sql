@@ -1,11 +1,7 @@
--- uses: kept_waves, row_violations
-SELECT run_id, response_id, row_pos, fetched_at,
-    cells[1] AS secid, cells[2] AS shortname, cells[3] AS regnumber, cells[4] AS full_name,
-    cells[5] AS isin, try_cast(cells[6] AS INT) AS is_traded,
-    try_cast(cells[7] AS BIGINT) AS emitent_id, cells[8] AS emitent_title, cells[9] AS emitent_inn,
-    cells[10] AS emitent_okpo, cells[11] AS sec_type, cells[12] AS sec_group,
-    cells[13] AS primary_boardid, cells[14] AS marketprice_boardid
-FROM feed_rows
+-- uses: kept_waves, json_block_scan
+-- The valid rows of the waves that are kept.
+SELECT run_id, fetched_at, s.* EXCLUDE (reject_reason)
+FROM json_block_scan s
+JOIN read_responses USING (response_id)
 JOIN kept_waves USING (run_id, task_id)
-ANTI JOIN row_violations USING (response_id, row_pos)
-WHERE block_name = 'securities'
+WHERE reject_reason IS NULL

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.operators.grouping import with_group_stats
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import broadcast_if_small
 from quoteyard.tasks.status import FINISHED, STARTED, failed, is_kind
 
 # How many tasks' worth of evidence the broader rate counts for in a narrower one.
@@ -32,9 +32,8 @@ def first_attempts(events: DataFrame) -> DataFrame:
     )
 
 
-def _shrunk_rate(tally: str, broader: Column, weight: int) -> Column:
-    rate = (F.col(f"{tally}.failures") + weight * broader) / (F.col(f"{tally}.tasks") + weight)
-    return F.coalesce(rate, broader)
+def _shrunk_rate(tally: Column, broader: Column, weight: int) -> Column:
+    return F.coalesce((tally["failures"] + weight * broader) / (tally["tasks"] + weight), broader)
 
 
 def failure_risk(training: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -44,12 +43,18 @@ def failure_risk(training: DataFrame, attempts: DataFrame) -> DataFrame:
     towards the overall rate, so thin evidence moves the estimate little and none is needed.
     """
     hour = F.hour("started_at")
-    training = training.where(F.col("failed").isNotNull()).withColumn("hour", hour)
-    tally = F.struct(F.count_if("failed").alias("failures"), F.count("*").alias("tasks"))
-    scored = attempts.withColumn("hour", hour)
-    for name, key in (("of_type", ["task_type"]), ("of_hour", ["task_type", "hour"])):
-        scored = lookup(scored, training.groupBy(*key).agg(tally.alias(name)), key)
-    overall = training.agg((F.count_if("failed") + 1) / (F.count("*") + 2)).scalar()
-    type_rate = _shrunk_rate("of_type", F.col("overall"), _WEIGHT_OF_OVERALL_RATE)
-    risk = _shrunk_rate("of_hour", type_rate, _WEIGHT_OF_TYPE_RATE)
-    return scored.withColumn("overall", overall).select(*attempts.columns, risk.alias("risk"))
+    hourly = F.struct("hour", F.struct("failures", "tasks"))
+    tallies = (
+        training.groupBy("task_type", hour.alias("hour"))
+        .agg(F.count_if("failed").alias("failures"), F.count("failed").alias("tasks"))
+        .groupBy("task_type")
+        .agg(
+            F.struct(*[F.sum(name).alias(name) for name in ("failures", "tasks")]).alias("all_day"),
+            F.map_from_entries(F.collect_list(hourly)).alias("by_hour"),
+        )
+    )
+    overall = training.agg((F.count_if("failed") + 1) / (F.count("failed") + 2)).first()[0]
+    type_rate = _shrunk_rate(F.col("all_day"), F.lit(overall), _WEIGHT_OF_OVERALL_RATE)
+    risk = _shrunk_rate(F.try_element_at("by_hour", hour), type_rate, _WEIGHT_OF_TYPE_RATE)
+    scored = attempts.join(broadcast_if_small(tallies), "task_type", "left")
+    return scored.select(*attempts.columns, risk.alias("risk"))

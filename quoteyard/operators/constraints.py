@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,15 +83,33 @@ def list_violations(
     )
 
 
-def enforce(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise ``ConstraintError`` if typed rows repeat a key or break a rule of their columns."""
-    present = set(rows.columns)
-    fields = [field for field in spec.fields if field.name in present]
-    missing = [F.col(field.name).isNull() for field in fields if field.required]
-    too_long = [F.length(f.name) > f.max_length for f in fields if f.max_length is not None]
-    names = [f"{f.name}:not_null" for f in fields if f.required]
-    names += [f"{f.name}:length" for f in fields if f.max_length is not None]
-    found = [F.when(F.bool_or(test), name) for test, name in zip(missing + too_long, names)]
-    found.append(F.when(F.count("*") > 1, f"{WHOLE_ROW}:duplicate_key"))
-    per_key = rows.groupBy(*spec.key).agg(F.concat_ws(",", *found).alias("violations"))
-    fail_on_any(per_key.where(F.col("violations") != ""), f"rows do not fit {spec.name}")
+class Extent(NamedTuple):
+    """How many rows were checked, and their partitions if the table is divided."""
+
+    row_count: int
+    partitions: set[str] | None
+
+
+def enforce(rows: DataFrame, spec: TableSpec) -> Extent:
+    """Raise ``ConstraintError`` if typed rows repeat a key or break a rule of their columns.
+
+    The same pass finds out what a write of these rows needs to know.
+    """
+    present, broken = set(rows.columns), {}
+    for field in spec.fields:
+        if field.name in present and field.required:
+            broken[f"{field.name}:not_null"] = F.count(field.name) < F.count("*")
+        if field.name in present and field.max_length is not None:
+            broken[f"{field.name}:length"] = F.max(F.length(field.name)) > field.max_length
+    broken[f"{WHOLE_ROW}:duplicate_key"] = F.count("*") > 1
+    violations = F.concat_ws(",", *[F.when(test, pair) for pair, test in broken.items()])
+
+    division = spec.division
+    place = F.min(division.column) if division else F.lit(None)
+    keys = rows.groupBy(*spec.key).agg(violations.alias("violations"), place.alias("_place"))
+    offender = F.when(F.col("violations") != "", F.struct(*spec.key, "violations"))
+    labels = F.collect_set(division.label(F.col("_place"))) if division else F.lit(None)
+    count, partitions, example = keys.agg(F.count("*"), labels, F.min(offender)).first()
+    if example:
+        raise ConstraintError(f"rows do not fit {spec.name}, for example {example.asDict()}")
+    return Extent(count, set(partitions) if division else None)

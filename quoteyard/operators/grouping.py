@@ -18,6 +18,11 @@ def concat(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of work that is far larger than their size suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
@@ -59,9 +64,9 @@ def with_group_stats(
     groups = salted.groupBy(*key).agg(
         *[value.alias(name) for name, value in stats.items()],
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_used"),
+        F.sequence(F.min("_salt"), F.max("_salt")).alias("_salt"),
     )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    copies = groups.withColumn("_salt", salts).where(F.getbit("_used", "_salt") == 1)
+    copies = groups.withColumn("_salt", F.explode("_salt")).where(F.getbit("_used", "_salt") == 1)
     return null_safe_join(salted, copies, [*key, "_salt"]).drop("_salt", "_used")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -30,6 +33,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def count_numbered(self, name: str) -> int:
+        """How many entries ``1``, ``2`` and so on a subfolder has, found without listing them."""
+        limit = 1
+        while self.has(f"{name}/{limit}"):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda n: not self.has(f"{name}/{n}"))
+
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in all files under a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()
@@ -46,9 +56,16 @@ class Folder:
         with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
+    def new_draft(self) -> str:
+        """A name for a folder that is to be published. Spark's readers skip such names."""
+        return f"drafts/_{uuid.uuid4().hex}"
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name in one step. A name that is taken is an error."""
-        if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
+        self.make(posixpath.dirname(name))
+        renamed = not self.has(name) and self._files.rename(self._at(draft), self._at(name))
+        # A draft that loses a race for the name is moved inside the winner.
+        if not renamed or self.has(f"{name}/{posixpath.basename(draft)}"):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
 

@@ -2,16 +2,16 @@
 
 Every write goes to a new folder under ``data``. It takes effect when a numbered list of the live
 folders appears under ``versions``. Until then readers see the previous list, and nothing that a
-list names is ever changed or removed. A table has one writer at a time.
+list names is ever changed or removed. Of two writes that overlap in time, the later one fails.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.sources.filesystem import Folder
@@ -43,8 +43,7 @@ class StoredTable:
     @property
     def version(self) -> int:
         """How many writes have taken effect."""
-        numbers = [name for name in self._folder.names_in("versions") if name.isdigit()]
-        return int(numbers[-1]) if numbers else 0
+        return self._folder.count_numbered("versions")
 
     @property
     def is_blank(self) -> bool:
@@ -53,23 +52,11 @@ class StoredTable:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows. Files of other partitions are not even listed."""
-        version = self.version
-        if version == 0 and self._seed is not None:
-            if partitions is None:
-                return self._seed
-            return self._seed.where(self.spec.division.label().isin(*partitions))
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for folder in self._live_folders(version)
-            if partitions is None or _label(folder) in partitions
-        ]
-        if not paths:
-            return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return self._read(self.version, partitions)
 
     def partitions(self) -> set[str]:
         """The labels of the partitions that have been written."""
-        return {_label(folder) for folder in self._live_folders(self.version)}
+        return set(map(_label, self._live_folders(self.version)))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The labels of the partitions into which ``rows`` fall."""
@@ -77,57 +64,70 @@ class StoredTable:
             return None
         return set(rows.agg(F.collect_set(self.spec.division.label())).first()[0])
 
-    def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Replace the given partitions by ``rows``. One that gets no rows is dropped."""
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None
+    ) -> None:
+        """Replace partitions by what ``change`` makes of their rows. One left empty is dropped."""
         version = self.version
-        kept = []
-        if partitions is not None:
-            kept = [name for name in self._live_folders(version) if _label(name) not in partitions]
-            if version == 0 and self._seed is not None:
-                rows = rows.select(*self.spec.columns).unionByName(self._seed_outside(partitions))
-        draft = f"versions/draft-{uuid.uuid4().hex}"
-        self._folder.write_text(draft, "\n".join(kept + self._write_data(rows)))
-        self._folder.publish(draft, f"versions/{version + 1:010d}")
+        rows = change(self._read(version, partitions)).select(*self.spec.columns)
+        live = self._live_folders(version)
+        kept = [name for name in live if partitions is not None and _label(name) not in partitions]
+        if version == 0 and self._seed is not None and partitions is not None:
+            rows = rows.unionByName(self._seed.where(~self._lies_in(partitions)))
+        folders = kept + self._write_data(rows)
+        if version == 0 or folders != live:
+            draft = self._folder.new_draft()
+            self._folder.write_text(f"{draft}/folders", "\n".join(folders))
+            self._folder.publish(draft, f"versions/{version + 1}")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.rewrite(lambda _: rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""
-        self.overwrite(rows, partitions=())
+        self.rewrite(lambda _: rows, partitions=())
 
     def compact(self) -> None:
         """Rewrite the table into few, evenly sized files, as is due after many small appends."""
-        self.overwrite(self.read())
+        self.rewrite(lambda stored: stored)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use.
+        """Folders that earlier versions used and the current one does not.
 
-        They can be removed once no job that started before the last write is still running.
+        They can be removed once the jobs that may still be reading those versions have ended.
         """
-        live = set(self._live_folders(self.version))
-        writes = [f"data/{name}" for name in self._folder.names_in("data")]
-        folders = [folder for write in writes for folder in self._folders_of(write)]
-        return [f"{self._folder.path}/{folder}" for folder in folders if folder not in live]
+        version = self.version
+        earlier = {folder for number in range(version) for folder in self._live_folders(number)}
+        unused = sorted(earlier - set(self._live_folders(version)))
+        return [f"{self._folder.path}/{folder}" for folder in unused if self._folder.has(folder)]
 
-    def _seed_outside(self, partitions: Collection[str]) -> DataFrame:
-        if not partitions:
-            return self._seed
-        return self._seed.where(~self.spec.division.label().isin(*partitions))
+    def _read(self, version: int, partitions: Partitions) -> DataFrame:
+        if version == 0 and self._seed is not None:
+            return self._seed if partitions is None else self._seed.where(self._lies_in(partitions))
+        paths = [
+            f"{self._folder.path}/{folder}"
+            for folder in self._live_folders(version)
+            if partitions is None or _label(folder) in partitions
+        ]
+        if not paths:
+            return self.spec.empty(self.spark)
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def _live_folders(self, version: int) -> list[str]:
-        return self._folder.read_text(f"versions/{version:010d}").splitlines() if version else []
+    def _lies_in(self, partitions: Collection[str]) -> Column:
+        return self.spec.division.label().isin(*partitions) if partitions else F.lit(False)
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self.spec.division is None:
-            return [write]
-        names = self._folder.names_in(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+    def _live_folders(self, version: int) -> list[str]:
+        return self._folder.read_text(f"versions/{version}/folders").splitlines() if version else []
 
     def _write_data(self, rows: DataFrame) -> list[str]:
         """Write evenly sized files, sorted so that filters on the leading key skip row groups."""
-        write = f"data/{uuid.uuid4().hex}"
-        rows = rows.select(*self.spec.columns)
-        layout = []
-        if self.spec.division is not None:
-            rows, layout = rows.withColumn(_PARTITION, self.spec.division.label()), [_PARTITION]
-        arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, self.spec.key[0])
-        arranged.write.partitionBy(*layout).parquet(f"{self._folder.path}/{write}")
-        return self._folders_of(write)
+        division, write = self.spec.division, f"data/{uuid.uuid4().hex}"
+        if division is None:
+            rows = rows.hint("rebalance").withColumn(_PARTITION, F.lit("all"))
+        else:
+            rows = rows.withColumn(_PARTITION, division.label()).hint("rebalance", _PARTITION)
+        writer = rows.sortWithinPartitions(_PARTITION, self.spec.key[0]).write
+        writer.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{write}")
+        names = self._folder.names_in(write)
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +23,10 @@ TOPIC_ENTRIES = TableSpec(
 
 
 class Topic:
-    """Each publication is a folder under ``log``, named after its first ``seq``.
+    """Each publication is a numbered folder under ``log``.
 
-    The folder is written elsewhere and then renamed, so a reader sees all of it or nothing. A
-    topic has one publisher at a time.
+    The folder is written elsewhere and then renamed, so a reader sees all of it or nothing. Of two
+    publications that overlap in time, the later one fails and can be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str):
@@ -47,11 +46,14 @@ class Topic:
         return reader.parquet(f"{self._folder.path}/log")
 
     def unpublished(self, messages: DataFrame) -> DataFrame:
-        """One copy of each message that the topic does not hold yet."""
+        """One copy of each message that the topic does not hold yet.
+
+        Of the forwarded entries, only those in the messages' own range of positions are read.
+        """
         if "source_seq" not in messages.columns:
             messages = messages.withColumn("source_seq", F.lit(None).cast("bigint"))
         distinct = messages.dropDuplicates(_IDENTITY)
-        if not self._folder.names_in("log"):
+        if not self._folder.count_numbered("log"):
             return distinct
         source = F.col("source_seq")
         least, greatest, original = messages.agg(
@@ -65,7 +67,8 @@ class Topic:
 
         Forwarded messages also carry their ``source_seq`` and keep its order.
         """
-        last_seq = self._last_seq()
+        latest = self._folder.count_numbered("log")
+        last_seq = self._read(f"log/{latest}").agg(F.max("seq")).first()[0] if latest else 0
         fresh = self.unpublished(messages).select(*_IDENTITY, "header", "message")
         entries = numbered(fresh, "seq", _IDENTITY, after=last_seq).withColumns(
             {
@@ -74,17 +77,12 @@ class Topic:
                 "published_at": instant(now),
             }
         )
-        draft = f"drafts/{uuid.uuid4().hex}"
-        entries.select(*TOPIC_ENTRIES.columns).write.parquet(f"{self._folder.path}/{draft}")
-        if not self._read(draft).isEmpty():
-            self._folder.publish(draft, f"log/{last_seq + 1:019d}")
+        draft = self._folder.new_draft()
+        written = f"{draft}/messages"
+        entries.select(*TOPIC_ENTRIES.columns).write.parquet(f"{self._folder.path}/{written}")
+        if not self._read(written).isEmpty():
+            self._folder.publish(draft, f"log/{latest + 1}")
 
     def _read(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(TOPIC_ENTRIES.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(f"{self._folder.path}/{name}")
-
-    def _last_seq(self) -> int:
-        publications = self._folder.names_in("log")
-        if not publications:
-            return 0
-        return self._read(f"log/{publications[-1]}").agg(F.max("seq")).first()[0]

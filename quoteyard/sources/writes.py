@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quoteyard.operators import mutations
 from quoteyard.operators.constraints import enforce
 from quoteyard.operators.reuse import staged
 from quoteyard.session import run_together
-from quoteyard.sources.table import Partitions, StoredTable
+from quoteyard.sources.table import StoredTable
 from quoteyard.spec import CREATED
 
 
@@ -31,13 +32,6 @@ class TableChange:
     untouched: int
 
 
-def _checked_partitions(table: StoredTable, rows: DataFrame) -> Partitions:
-    _, partitions = run_together(
-        table.spark, lambda: enforce(rows, table.spec), lambda: table.partitions_of(rows)
-    )
-    return partitions
-
-
 def upsert_into(
     table: StoredTable,
     source: DataFrame,
@@ -47,21 +41,16 @@ def upsert_into(
 ) -> TableChange:
     """Upsert ``source``; with ``truncate``, make it the whole table in the same single step."""
     spec = table.spec
-    partitions = _checked_partitions(table, source)
+    incoming, partitions = enforce(source, spec)
     if truncate:
         table.overwrite(mutations.inserted_rows(source, spec, now))
-        incoming = source.count()
         return TableChange(spec.name, incoming, incoming, 0, 0)
 
-    before, target = table.read(), table.read(partitions)
-    after = mutations.upsert(target, source, spec, now, insert_only)
-    known = mutations.join_on_key(target, source.select(*spec.key), spec, "left_semi")
-    _, stored, incoming, updated = run_together(
-        table.spark,
-        lambda: table.overwrite(after, partitions),
-        before.count,
-        source.count,
-        known.count,
+    merge = partial(mutations.upsert, source=source, spec=spec, now=now, insert_only=insert_only)
+    before, keys = table.read(), source.select(*spec.key)
+    known = mutations.join_on_key(table.read(partitions), keys, spec, "left_semi")
+    _, stored, updated = run_together(
+        table.spark, lambda: table.rewrite(merge, partitions), before.count, known.count
     )
     inserted = incoming - updated
     return TableChange(spec.name, stored + inserted, inserted, updated, stored - updated)
@@ -70,9 +59,8 @@ def upsert_into(
 def put_rows(table: StoredTable, rows: DataFrame) -> None:
     """Stage complete rows and store them in the place of those with the same keys."""
     with staged(rows.select(*table.spec.columns)) as changed:
-        partitions = _checked_partitions(table, changed)
-        after = mutations.replace_rows(table.read(partitions), changed, table.spec)
-        table.overwrite(after, partitions)
+        partitions = enforce(changed, table.spec).partitions
+        table.rewrite(partial(mutations.replace_rows, rows=changed, spec=table.spec), partitions)
 
 
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -103,4 +91,4 @@ def delete_from(table: StoredTable, condition: Column | str) -> None:
     """Delete the rows for which the condition is true, rewriting only their partitions."""
     condition = F.expr(condition) if isinstance(condition, str) else condition
     partitions = table.partitions_of(table.read().where(condition))
-    table.overwrite(mutations.delete_where(table.read(partitions), condition), partitions)
+    table.rewrite(partial(mutations.delete_where, condition=condition), partitions)

@@ -11,11 +11,13 @@ from quoteyard.dividends.payments import PAYMENT, trusted_sightings, unknown_pay
 from quoteyard.feed.history import screen_pages
 from quoteyard.feed.responses import accepted, statuses
 from quoteyard.functions.times import hour_start
-from quoteyard.operators.mutations import upserted_rows
+from quoteyard.operators.joins import broadcast_if_small
+from quoteyard.operators.mutations import with_stored
 from quoteyard.plans.quarantine import set_aside, settle
 from quoteyard.schemas import DIVIDENDS, FEED_RESPONSES, HISTORY, TIME
 from quoteyard.session import run_together
-from quoteyard.sources.writes import append_unseen, put_rows
+from quoteyard.sources.table import StoredTable
+from quoteyard.sources.writes import append_unseen, put_rows, upsert_into
 from quoteyard.spec import Division, Field, TableSpec
 from quoteyard.streaming.runner import Runner
 
@@ -44,6 +46,13 @@ _SEEN_RESPONSES = TableSpec(
 )
 
 
+def _outdated(bars: DataFrame, history: StoredTable) -> DataFrame:
+    """The keys of the bars that the history already has from the same or a later response."""
+    stored = history.read(history.partitions_of(bars))
+    known = with_stored(bars, stored, HISTORY, "inner")
+    return known.where("stored_source_response_id >= source_response_id").select(*HISTORY.key)
+
+
 def upsert_history(runner: Runner, responses: DataFrame) -> StreamingQuery:
     """Upsert each history page as it lands, without waiting for the rest of its batch.
 
@@ -54,14 +63,11 @@ def upsert_history(runner: Runner, responses: DataFrame) -> StreamingQuery:
     def absorb(rows: DataFrame) -> None:
         now = runner.now()
         bars = accepted(rows).withColumnRenamed("response_id", "source_response_id")
-        stored = table.read(table.partitions_of(bars))
-        sources = stored.select(*HISTORY.key, F.col("source_response_id").alias("known_from"))
-        newer = bars.join(sources, list(HISTORY.key), "left").where(
-            F.col("known_from").isNull() | (F.col("known_from") < F.col("source_response_id"))
-        )
+        outdated = broadcast_if_small(_outdated(bars, table))
+        newer = bars.join(outdated, list(HISTORY.key), "left_anti")
         run_together(
             runner.target.spark,
-            lambda: put_rows(table, upserted_rows(stored, newer, HISTORY, now)),
+            lambda: upsert_into(table, newer, now),
             lambda: set_aside(rows, runner.target, HISTORY, now),
         )
 

@@ -169,7 +169,6 @@ def track_consumer_sessions(
         included = sessions.read().agg(F.max("arrival")).first()[0] or 0
         pieces = session_pieces(seen.read(days).where(F.col("arrival") > included), gap)
         open_days = days | {day for day in sessions.partitions() if day >= min(days)}
-        merged = merge_sessions(sessions.read(open_days).unionByName(pieces), gap)
-        sessions.overwrite(merged, open_days)
+        sessions.rewrite(lambda stored: merge_sessions(stored.unionByName(pieces), gap), open_days)
 
     return runner.start("consumer-sessions", deliveries, absorb)

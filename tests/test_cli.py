@@ -39,6 +39,8 @@ def test_load_query_delete_and_export(run, inbox, target, tmp_path):
         "updated": 0,
         "untouched": 1,
     }
+    run("record-versions", "--source", inbox)
+    assert "it's" in run("export", "securities_versions")
     run("backfill-history", "--source", inbox, "--engine", "stock")
     assert values(target.read(HISTORY), "secid") == ["A"]
 
@@ -76,7 +78,7 @@ def test_a_submitted_request_reaches_the_task_tables(run):
 def test_jobs_run_on_recorded_logs(run, data_root, tmp_path, arguments):
     folder = data_root / "sf0.001"
     run(*arguments, "--source", folder, "--seed", folder, "--now", "2024-08-01")
-    assert list(tmp_path.glob("warehouse/tables/*/versions/0*"))
+    assert list(tmp_path.glob("warehouse/tables/*/versions/1"))
 
 
 @pytest.mark.parametrize(

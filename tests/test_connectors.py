@@ -36,7 +36,8 @@ def test_an_export_reads_back_without_loss(spark, tmp_path, file_format):
         "rate": 0.1,
     }
     rows = frame(
-        "text string, at timestamp_ntz, figure decimal(38,10), rate float, data binary, last string",
+        "text string, at timestamp_ntz, figure decimal(38,10), rate float,"
+        " data binary, last string",
         [
             {"text": t, "data": t and t.encode() * 40, "last": t, **exact} for t in AWKWARD_TEXTS
         ] + [{}],
@@ -80,7 +81,8 @@ def database(spark, tmp_path_factory):
     secids = [f"S{number:02d}''x" for number in range(40)]
     connection = java.sql.DriverManager.getConnection(url)
     for statement in (
-        'CREATE TABLE securities_dict (secid VARCHAR(51), "group" VARCHAR(9), sys_created TIMESTAMP)',
+        'CREATE TABLE securities_dict (secid VARCHAR(51), "group" VARCHAR(9),'
+        " sys_created TIMESTAMP)",
         "INSERT INTO securities_dict VALUES " + ", ".join(f"('{s}', 'g', {stamp})" for s in secids),
         "CREATE TABLE markets (engine VARCHAR(9), id INT, name VARCHAR(9), sys_created TIMESTAMP)",
         f"INSERT INTO markets VALUES ('stock', 1, 'shares', {stamp}), (NULL, 2, 'odd', {stamp})",

@@ -92,7 +92,8 @@ def test_an_attempt_is_the_first_start_and_the_finish_after_it():
     rows = [event(seq, "again", kind, success=seq == 3) for seq, kind in enumerate(kinds)]
     rows += [event(7, "running", "started"), event(8, "unstarted", "finished")]
     attempts = first_attempts(frame(TASK_EVENTS, rows * 2))
-    assert values(failure_risk(attempts.limit(0), attempts), "task_id", "started_at", "failed", "risk") == [
+    scored = failure_risk(attempts.limit(0), attempts)
+    assert values(scored, "task_id", "started_at", "failed", "risk") == [
         ("again", rows[1]["event_at"], False, 0.5),
         ("running", rows[6]["event_at"], None, 0.5),
     ]

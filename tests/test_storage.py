@@ -1,5 +1,6 @@
 """Stored tables, topics and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -101,13 +102,32 @@ def test_nothing_is_written_if_a_constraint_fails(history):
     assert history.version == 1 and not history.superseded_folders()
 
 
-def test_a_taken_name_is_never_overwritten(spark, tmp_path):
+def test_only_one_draft_gets_a_name(spark, tmp_path):
     folder = Folder(spark, tmp_path)
-    folder.write_text("taken", "first")
-    folder.write_text("draft", "second")
+    drafts = [folder.new_draft() for _ in range(8)]
+    for draft in drafts:
+        folder.write_text(f"{draft}/author", draft)
+    with ThreadPoolExecutor(len(drafts)) as pool:
+        races = {draft: pool.submit(folder.publish, draft, "log/1") for draft in drafts}
+    losers = {draft for draft, race in races.items() if type(race.exception()) is FileExistsError}
+    assert set(drafts) - losers == {folder.read_text("log/1/author")}
+
+
+def test_numbered_entries_are_counted(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    for count in range(20):
+        assert folder.count_numbered("log") == count
+        folder.make(f"log/{count + 1}")
+
+
+def test_the_later_of_two_overlapping_writes_fails(history):
+    def overtaken(stored):
+        delete_from(history, "secid = 'B'")
+        return stored
+
     with pytest.raises(FileExistsError):
-        folder.publish("draft", "taken")
-    assert folder.read_text("taken") == "first"
+        history.rewrite(overtaken)
+    assert values(history.read(), "secid") == ["A", "A"]
 
 
 def test_appending_copies_adds_nothing(target):
@@ -117,6 +137,7 @@ def test_appending_copies_adds_nothing(target):
     for numbers in ([1, 1, 5], [5, 3, 1, 9], []):
         append_unseen(table, frame(spec, [{"n": n, "kind": "a/b=c %"} for n in numbers]))
     assert values(table.read({"a/b=c %"}), "n") == [1, 3, 5, 9]
+    assert table.version == 2
 
 
 def test_a_topic_only_grows_and_takes_each_message_once(target):
