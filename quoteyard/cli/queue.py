@@ -64,11 +64,12 @@ def submit(run: Invocation) -> None:
 
 
 def work(run: Invocation) -> None:
-    """Run the queued tasks and their subtasks."""
+    """Take in submitted requests, then run the queued tasks and their subtasks."""
+    arguments = _runner(run), run.provider, run.endpoints, run.args.first_year
     if run.args.every:
-        worker.work(_runner(run), run.provider, run.endpoints).awaitTermination()
+        worker.work(*arguments).awaitTermination()
     else:
-        worker.drain(_runner(run), run.provider, run.endpoints)
+        worker.drain(*arguments)
 
 
 def stream(run: Invocation) -> None:
@@ -118,7 +119,14 @@ COMMANDS = (
         *TARGET,
         NOW,
     ),
-    Command(work, *ANSWERS, *TARGET, NOW, _EVERY),
+    Command(
+        work,
+        *ANSWERS,
+        *TARGET,
+        NOW,
+        _EVERY,
+        option("--first-year", type=int, help="where history begins if a request names no start"),
+    ),
     Command(stream, option("job", choices=_STREAMS), *_LOGS, *_BATCHES),
     Command(consume, option("group"), *_LOGS, *_BATCHES),
     Command(spawn_subtasks, *_LOGS, *URLS),

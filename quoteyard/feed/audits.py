@@ -22,6 +22,7 @@ from quoteyard.feed.responses import (
 )
 from quoteyard.operators.constraints import list_violations
 from quoteyard.operators.grouping import last_per_key
+from quoteyard.operators.mutations import with_stored
 from quoteyard.operators.reuse import materialize, with_costly_columns
 from quoteyard.schemas import FIGURE, HISTORY, SECURITIES
 from quoteyard.spec import TableSpec
@@ -111,15 +112,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def restatements(responses: DataFrame, history: DataFrame) -> DataFrame:
     """Every stored figure that a backfill from ``responses`` would change."""
     figures = [field.name for field in HISTORY.data_fields if field.type == FIGURE]
-    incoming = winning_bars(responses).select(
-        *HISTORY.key, "response_id", F.array(*figures).alias("new")
-    )
-    stored = history.select(*HISTORY.key, F.array(*figures).alias("old"))
-    changed_bars = incoming.join(stored, list(HISTORY.key)).where(F.col("old") != F.col("new"))
+    old, new = F.array(*[f"stored_{name}" for name in figures]), F.array(*figures)
+    changed_bars = with_stored(winning_bars(responses), history, HISTORY, "inner").where(old != new)
     pairs = F.arrays_zip(
-        F.lit(figures).alias("column_name"),
-        F.col("old").alias("old_value"),
-        F.col("new").alias("new_value"),
+        F.lit(figures).alias("column_name"), old.alias("old_value"), new.alias("new_value")
     )
     return changed_bars.select(*HISTORY.key, F.inline(pairs), "response_id").where(
         ~F.col("old_value").eqNullSafe(F.col("new_value"))

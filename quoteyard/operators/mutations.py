@@ -26,7 +26,7 @@ def join_on_key(left: DataFrame, right: DataFrame, spec: TableSpec, how: str) ->
 
 def with_stored(source: DataFrame, target: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     """Set each stored value beside the source row of its key, as ``stored_<column>``."""
-    values = [f"`{name}` AS `stored_{name}`" for name in spec.columns if name not in spec.key]
+    values = [f"`{name}` AS `stored_{name}`" for name in target.columns if name not in spec.key]
     return join_on_key(source, target.selectExpr(*spec.key, *values), spec, how)
 
 

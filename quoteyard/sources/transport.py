@@ -20,7 +20,6 @@ from quoteyard.sources.table import StoredTable
 from quoteyard.sources.writes import unseen_rows
 
 NO_RECORDING = "no recording"
-_THREADS_PER_TASK = 16
 
 
 class Transport(Protocol):
@@ -43,7 +42,7 @@ class HttpTransport:
     get: Get = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        tasks = math.ceil(self.connections / _THREADS_PER_TASK)
+        tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
         answer = partial(
             answer_requests, get=self.get, threads=self.connections // tasks, timeout=self.timeout
         )

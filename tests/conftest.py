@@ -11,6 +11,7 @@ from quoteyard.session import build_session
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.filesystem import Folder
 from quoteyard.sources.warehouse import Warehouse
+from tests.rough_data import roughen
 from tests.support import Stopped
 
 
@@ -21,8 +22,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -43,6 +42,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(data_dir, tmp_path_factory) -> str:
+    return str(roughen(data_dir, tmp_path_factory.mktemp("rough")))
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     """An empty data folder, into which a test lands its rows."""

@@ -54,6 +54,12 @@ def test_quoting_keeps_numbers_as_written_and_leaves_strings_alone():
     assert json.loads(rows.first()[0]) == json.loads(text, parse_float=str, parse_int=str)
 
 
+def test_quoting_copes_with_very_long_documents():
+    text = json.dumps(["word"] * 100_000 + ['"\\' * 100_000, 1.5])
+    rows = frame("text string", [{"text": text}]).select(quote_numbers(F.col("text")))
+    assert rows.first()[0] == text.replace("1.5", '"1.5"')
+
+
 def test_quoting_does_not_repair_invalid_json():
     assert_maps(
         lambda text: parse_json(quote_numbers(text), "map<string,string>").isNull(),

@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quoteyard.catalog import has_plain_sql, named_queries, plain_sql
@@ -7,6 +9,7 @@ from quoteyard.schemas import LOGS, STORED_TABLES
 from tests.support import assert_same_rows, duckdb_over, land
 
 QUERIES = named_queries()
+WITH_SQL = [name for name in QUERIES if has_plain_sql(name)]
 WITH_ORDERED_GROUPS = [
     "offset_paged_scan",
     "securities_versions",
@@ -16,31 +19,64 @@ WITH_ORDERED_GROUPS = [
 ]
 
 
-def check(spark, name, folder):
+def assert_matches_sql(rows, name, folder):
     expected = duckdb_over(folder).sql(plain_sql(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(folder)), expected)
+    assert_same_rows(rows, expected)
+
 
+@pytest.fixture(scope="module")
+def running():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, name, data_dir)
 
+@pytest.fixture
+def result_on(spark, request, running):
+    """The result of the test's query on a folder.
 
-@pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
-def test_query_matches_its_sql_when_groups_are_sliced(spark, data_dir, large_groups, name):
-    check(spark, name, data_dir)
+    Queries on small tables leave most cores idle, so the first case of a test starts them all.
+    """
+    pool, results = running
+    cases = [item for item in request.session.items if item.obj is request.function]
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    def result(folder):
+        for name in (case.callspec.params["name"] for case in cases):
+            if (name, folder) not in results:
+                results[name, folder] = pool.submit(run, name, folder)
+        return results[request.node.callspec.params["name"], folder].result()
+
+    return result
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
+def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for spec in (*STORED_TABLES, *LOGS):
         land(folder, spec, [])
     return str(folder)
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_recorded_data(result_on, data_dir, name):
+    assert_matches_sql(result_on(data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_rough_data(result_on, rough_dir, name):
+    assert_matches_sql(result_on(rough_dir), name, rough_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
+def test_on_empty_tables(result_on, empty_dir, name):
     rows_that_need_no_input = {"build_requests": 4, "refresh_all_market_data": 9}
-    assert len(QUERIES[name](spark, empty_folder).collect()) == rows_that_need_no_input.get(name, 0)
+    assert result_on(empty_dir).num_rows == rows_that_need_no_input.get(name, 0)
+
+
+@pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
+def test_with_groups_cut_into_slices(spark, rough_dir, large_groups, name):
+    assert_matches_sql(QUERIES[name](spark, rough_dir), name, rough_dir)
