@@ -91,7 +91,7 @@ def refresh_archive(run: Invocation) -> None:
 
 def refresh_all(run: Invocation) -> None:
     """Run all four loads. After a stop, repeat with the same --now to run only the rest."""
-    print(f"to resume after a stop, add --now {run.now.isoformat()}")
+    print(f"to resume after a stop, add --now {run.now.isoformat()}", flush=True)
     full_refresh.refresh_all(run.source, run.target, run.now).show()
 
 

@@ -17,7 +17,7 @@ _DAYS_PER_MASK = 32
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other. The left keys are kept."""
+    """A join in which null keys match each other. The result has the left side's keys."""
     renamed = {name: f"_right_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

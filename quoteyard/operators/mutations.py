@@ -24,9 +24,20 @@ def join_on_key(left: DataFrame, right: DataFrame, spec: TableSpec, how: str) ->
     return null_safe_join(left, right, spec.key, how)
 
 
+def matching_rows(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows whose keys are in ``source``.
+
+    A left or anti join from a small source would shuffle the whole table. After this step, for
+    which Spark can broadcast the source's keys, it shuffles only the matches.
+    """
+    return join_on_key(target, source.select(*spec.key), spec, "left_semi")
+
+
 def with_stored(source: DataFrame, target: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     """Set each stored value beside the source row of its key, as ``stored_<column>``."""
     values = [f"`{name}` AS `stored_{name}`" for name in target.columns if name not in spec.key]
+    if how == "left":
+        target = matching_rows(target, source, spec)
     return join_on_key(source, target.selectExpr(*spec.key, *values), spec, how)
 
 

@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.functions.times import instant
+from quoteyard.operators.grouping import concat
 from quoteyard.plans.dividend_refresh import refresh_dividends
 from quoteyard.plans.feed_loads import backfill_history, load_dictionaries, load_securities
-from quoteyard.schemas import DICTIONARY_RESPONSES, DIVIDEND_PAGES, FEED_RESPONSES, TIME
+from quoteyard.schemas import (
+    DICTIONARY_RESPONSES,
+    DIVIDEND_PAGES,
+    FEED_RESPONSES,
+    MARKET_TABLES,
+    TIME,
+)
 from quoteyard.session import run_together
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.warehouse import Warehouse
@@ -23,10 +30,7 @@ from quoteyard.sources.writes import TableChange
 from quoteyard.spec import Field, TableSpec
 from quoteyard.tasks.status import DONE, ERROR
 
-_CHANGES = (
-    "array<struct<table_name:string, row_count:bigint, inserted:bigint, updated:bigint, "
-    "untouched:bigint>>"
-)
+_CHANGES = "array<struct<table_name:string, inserted:bigint, updated:bigint>>"
 LOAD_STATUS = TableSpec(
     "load_status",
     (
@@ -43,6 +47,16 @@ LOAD_STATUS = TableSpec(
 _CHAINS = (("dictionaries",), ("securities", "dividends"), ("history",))
 
 
+def _report(changes: DataFrame, target: Warehouse) -> DataFrame:
+    """Complete the changes by each table's ``row_count`` and its ``untouched`` rows."""
+    rows = concat(
+        target.read(spec).select(F.lit(spec.name).alias("table_name")) for spec in MARKET_TABLES
+    )
+    sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    untouched = F.col("row_count") - F.col("inserted") - F.col("updated")
+    return sizes.join(changes, "table_name", "right").fillna(0).withColumn("untouched", untouched)
+
+
 def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFrame:
     """Run every load that has not yet finished for ``now`` and report what each table gained.
 
@@ -83,4 +97,4 @@ def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFr
     finished = finished_loads().agg(F.collect_set("load_name")).first()[0]
     chains = [[name for name in chain if name not in finished] for chain in _CHAINS]
     run_together(target.spark, *[partial(run_in_order, chain) for chain in chains])
-    return finished_loads().select(F.inline("changes"))
+    return _report(finished_loads().select(F.inline("changes")), target)

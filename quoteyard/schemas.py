@@ -268,5 +268,9 @@ TASK_EVENTS = TableSpec(
     key=("event_seq",),
 )
 
+# The nine tables that the loads write.
+MARKET_TABLES = (*DICTIONARY_TABLES.values(), SECURITIES, HISTORY, DIVIDENDS, PAGE_ARCHIVE)
+
+# What a data folder may hold.
 STORED_TABLES = (SECURITIES, HISTORY, DICTIONARIES, DIVIDENDS, PAGE_ARCHIVE, TASK_REGISTRY)
 LOGS = (FEED_RESPONSES, DICTIONARY_RESPONSES, DIVIDEND_PAGES, MESSAGES, DELIVERIES, TASK_EVENTS)

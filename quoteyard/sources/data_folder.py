@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteyard.operators.grouping import spread
 from quoteyard.schemas import DIVIDEND_PAGES, FEED_RESPONSES, MESSAGES, PAGE_ARCHIVE
 from quoteyard.sources.filesystem import Folder
 from quoteyard.spec import TableSpec
@@ -28,19 +29,19 @@ class DataFolder:
     def read(self, spec: TableSpec) -> DataFrame:
         """The whole table. Columns that its files lack are null."""
         rows = self.spark.read.schema(spec.ddl).parquet(f"{self._folder.path}/{spec.name}.parquet")
-        return self._spread_if_small(rows, spec)
+        return self._prepared(rows, spec)
 
     def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they land, at most ``files_per_batch`` in a micro-batch."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only when it is named by a pattern.
         rows = reader.schema(spec.ddl).parquet(f"{self._folder.path}/{{{spec.name}.parquet}}")
-        return self._spread_if_small(rows, spec)
+        return self._prepared(rows, spec)
 
-    def _spread_if_small(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """Deal documents out to all cores if their files are too small to occupy them."""
+    def _prepared(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        """Drop undeclared partition columns, and spread documents that fill too few scan tasks."""
+        rows = rows.selectExpr(*spec.columns)
         if spec not in _DOCUMENT_TABLES:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        small = self._folder.size_of(f"{spec.name}.parquet") < cores * _BYTES_PER_SCAN_TASK
-        return rows.repartition(cores) if small else rows
+        enough = self.spark.sparkContext.defaultParallelism * _BYTES_PER_SCAN_TASK
+        return rows if self._folder.size_of(f"{spec.name}.parquet") >= enough else spread(rows)

@@ -54,6 +54,11 @@ class StoredTable:
         """The current rows. Files of other partitions are not even listed."""
         return self._read(self.version, partitions)
 
+    def last_number(self) -> int:
+        """The greatest leading key of a log that is appended in its order, 0 if it is empty."""
+        newest = self._read_folders(self._live_folders(self.version)[-1:])
+        return newest.agg(F.max(self.spec.key[0])).first()[0] or 0
+
     def partitions(self) -> set[str]:
         """The labels of the partitions that have been written."""
         return set(map(_label, self._live_folders(self.version)))
@@ -105,13 +110,15 @@ class StoredTable:
     def _read(self, version: int, partitions: Partitions) -> DataFrame:
         if version == 0 and self._seed is not None:
             return self._seed if partitions is None else self._seed.where(self._lies_in(partitions))
-        paths = [
-            f"{self._folder.path}/{folder}"
-            for folder in self._live_folders(version)
-            if partitions is None or _label(folder) in partitions
-        ]
-        if not paths:
+        live = self._live_folders(version)
+        return self._read_folders(
+            [f for f in live if partitions is None or _label(f) in partitions]
+        )
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spec.empty(self.spark)
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
     def _lies_in(self, partitions: Collection[str]) -> Column:

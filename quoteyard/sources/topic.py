@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.functions.times import instant
-from quoteyard.operators.grouping import numbered
+from quoteyard.operators.grouping import concat, numbered
 from quoteyard.operators.joins import null_safe_join
 from quoteyard.schemas import MESSAGES
 from quoteyard.sources.data_folder import FILES_PER_BATCH
@@ -50,17 +50,18 @@ class Topic:
 
         Of the forwarded entries, only those in the messages' own range of positions are read.
         """
-        if "source_seq" not in messages.columns:
-            messages = messages.withColumn("source_seq", F.lit(None).cast("bigint"))
-        distinct = messages.dropDuplicates(_IDENTITY)
+        forwarded = "source_seq" in messages.columns
+        identity = _IDENTITY if forwarded else ["task_id"]
+        distinct = messages.dropDuplicates(identity)
         if not self._folder.count_numbered("log"):
             return distinct
         source = F.col("source_seq")
-        least, greatest, original = messages.agg(
-            F.min(source), F.max(source), F.bool_or(source.isNull())
-        ).first()
-        nearby = self.read().where(source.between(least, greatest) | (source.isNull() & original))
-        return null_safe_join(distinct, nearby.select(*_IDENTITY), _IDENTITY, "left_anti")
+        nearby = source.isNull()
+        if forwarded:
+            nearby = source.between(*messages.agg(F.min(source), F.max(source)).first())
+        entries = self.read().where(nearby).select(*identity)
+        held = null_safe_join(entries, distinct.select(*identity), identity, "left_semi")
+        return null_safe_join(distinct, held, identity, "left_anti")
 
     def publish(self, messages: DataFrame, now: datetime) -> None:
         """Append the unpublished ones of ``(task_id, header, message)`` rows.
@@ -69,7 +70,7 @@ class Topic:
         """
         latest = self._folder.count_numbered("log")
         last_seq = self._read(f"log/{latest}").agg(F.max("seq")).first()[0] if latest else 0
-        fresh = self.unpublished(messages).select(*_IDENTITY, "header", "message")
+        fresh = concat([TOPIC_ENTRIES.empty(self.spark), self.unpublished(messages)])
         entries = numbered(fresh, "seq", _IDENTITY, after=last_seq).withColumns(
             {
                 "topic": F.lit(self.name),

@@ -26,10 +26,8 @@ class TableChange:
     """What a write did to a table, counted in keys."""
 
     table_name: str
-    row_count: int
     inserted: int
     updated: int
-    untouched: int
 
 
 def upsert_into(
@@ -44,30 +42,31 @@ def upsert_into(
     incoming, partitions = enforce(source, spec)
     if truncate:
         table.overwrite(mutations.inserted_rows(source, spec, now))
-        return TableChange(spec.name, incoming, incoming, 0, 0)
+        return TableChange(spec.name, inserted=incoming, updated=0)
 
     merge = partial(mutations.upsert, source=source, spec=spec, now=now, insert_only=insert_only)
-    before, keys = table.read(), source.select(*spec.key)
-    known = mutations.join_on_key(table.read(partitions), keys, spec, "left_semi")
-    _, stored, updated = run_together(
-        table.spark, lambda: table.rewrite(merge, partitions), before.count, known.count
-    )
-    inserted = incoming - updated
-    return TableChange(spec.name, stored + inserted, inserted, updated, stored - updated)
+    known = mutations.matching_rows(table.read(partitions), source, spec)
+    _, updated = run_together(table.spark, lambda: table.rewrite(merge, partitions), known.count)
+    return TableChange(spec.name, inserted=incoming - updated, updated=updated)
+
+
+def put_staged_rows(table: StoredTable, rows: DataFrame) -> None:
+    """Store complete rows in the place of those with the same keys."""
+    partitions = enforce(rows, table.spec).partitions
+    table.rewrite(partial(mutations.replace_rows, rows=rows, spec=table.spec), partitions)
 
 
 def put_rows(table: StoredTable, rows: DataFrame) -> None:
-    """Stage complete rows and store them in the place of those with the same keys."""
+    """Compute complete rows once and store them in the place of those with the same keys."""
     with staged(rows.select(*table.spec.columns)) as changed:
-        partitions = enforce(changed, table.spec).partitions
-        table.rewrite(partial(mutations.replace_rows, rows=changed, spec=table.spec), partitions)
+        put_staged_rows(table, changed)
 
 
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     """One row for each key of ``rows`` that the table does not hold.
 
-    Only stored keys in the range of the incoming ones are read, and only from the partitions in
-    which a copy could lie. A micro-batch therefore does not pay for the age of the table.
+    Only the partitions in which a copy could lie are read, and of a numbered log only the range
+    of the incoming numbers. A micro-batch therefore does not pay for the age of the log.
     """
     spec = table.spec
     distinct = rows.dropDuplicates(list(spec.key))
@@ -79,7 +78,8 @@ def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     if leading.required and leading.type == "bigint":
         least, greatest = rows.agg(F.min(leading.name), F.max(leading.name)).first()
         stored = stored.where(F.col(leading.name).between(least, greatest))
-    return mutations.join_on_key(distinct, stored.select(*spec.key), spec, "left_anti")
+    seen = mutations.matching_rows(stored.select(*spec.key), distinct, spec)
+    return mutations.join_on_key(distinct, seen, spec, "left_anti")
 
 
 def append_unseen(table: StoredTable, rows: DataFrame) -> None:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteyard.dividends.pages import parse
-from quoteyard.dividends.payments import PAYMENT, trusted_sightings, unknown_payments
+from quoteyard.dividends.payments import (
+    PAYMENT,
+    first_sightings,
+    trusted_sightings,
+    unknown_payments,
+)
 from quoteyard.feed.history import screen_pages
 from quoteyard.feed.responses import accepted, statuses
 from quoteyard.functions.times import hour_start
@@ -80,11 +85,11 @@ def announce_dividends(runner: Runner, pages: DataFrame) -> StreamingQuery:
     """Announce, once, each payment that a page shows and the dividends table does not hold."""
     table = runner.target.table(ANNOUNCEMENTS)
 
-    def absorb(sightings: DataFrame) -> None:
-        append_unseen(table, unknown_payments(sightings, runner.target.read(DIVIDENDS)))
+    def absorb(sighted: DataFrame) -> None:
+        append_unseen(table, unknown_payments(sighted, runner.target.read(DIVIDENDS)))
 
-    sightings = trusted_sightings(parse(pages)).select(*PAYMENT, "fetch_id")
-    return runner.start("dividend-announcements", sightings, absorb)
+    sightings = trusted_sightings(parse(pages))
+    return runner.start("dividend-announcements", sightings, absorb, first_sightings)
 
 
 def watch_feed_health(runner: Runner, responses: DataFrame) -> StreamingQuery:

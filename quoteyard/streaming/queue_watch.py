@@ -166,9 +166,9 @@ def track_consumer_sessions(
         if not days:
             return
         append_unseen(seen, batch.withColumn("arrival", F.lit(seen.version + 1).cast("bigint")))
-        included = sessions.read().agg(F.max("arrival")).first()[0] or 0
-        pieces = session_pieces(seen.read(days).where(F.col("arrival") > included), gap)
         open_days = days | {day for day in sessions.partitions() if day >= min(days)}
+        included = sessions.read(open_days).agg(F.max("arrival")).first()[0] or 0
+        pieces = session_pieces(seen.read(days).where(F.col("arrival") > included), gap)
         sessions.rewrite(lambda stored: merge_sessions(stored.unionByName(pieces), gap), open_days)
 
     return runner.start("consumer-sessions", deliveries, absorb)

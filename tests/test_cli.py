@@ -2,9 +2,10 @@ import json
 
 import pytest
 
-from quoteyard.cli import COMMANDS, main
+from quoteyard.cli import COMMANDS, main, options
 from quoteyard.schemas import FEED_RESPONSES, HISTORY, SECURITIES
-from tests.samples import bar_cells, response, security, security_cells
+from tests.exchange import exchange
+from tests.samples import bar_cells, day, response, security, security_cells
 from tests.support import land, values
 
 
@@ -32,13 +33,7 @@ def test_load_query_delete_and_export(run, inbox, target, tmp_path):
     land(inbox, FEED_RESPONSES, [listing, response(2, "history", [bar_cells("A")], engine="stock")])
 
     report = run("load-securities", "--source", inbox, "--seed", inbox, "--now", "2024-08-01")
-    assert json.loads(report) == {
-        "table_name": SECURITIES.name,
-        "row_count": 2,
-        "inserted": 1,
-        "updated": 0,
-        "untouched": 1,
-    }
+    assert json.loads(report) == {"table_name": SECURITIES.name, "inserted": 1, "updated": 0}
     run("record-versions", "--source", inbox)
     assert "it's" in run("export", "securities_versions")
     run("backfill-history", "--source", inbox, "--engine", "stock")
@@ -53,6 +48,13 @@ def test_load_query_delete_and_export(run, inbox, target, tmp_path):
     assert json.loads(part.read_text())["secid"] == "it's"
 
 
+def test_a_live_backfill_fetches_every_day_of_its_range(run, target, monkeypatch):
+    monkeypatch.setattr(options, "HttpTransport", lambda connections, timeout: exchange("AB"))
+    run("backfill-history", "--live", "--first-day", day(0), "--last-day", day(2))
+    assert values(target.read(HISTORY), "tradedate") == [day(0), day(0), day(2), day(2)]
+    assert "ConnectionError" in run("export", "securities_hist_quarantine")
+
+
 def test_a_submitted_request_reaches_the_task_tables(run):
     task_id = run("submit", "SecuritiesHistory", "start_date=2024-07-01").strip()
     run("stream", "intake")

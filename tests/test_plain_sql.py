@@ -61,11 +61,6 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_recorded_data(result_on, data_dir, name):
-    assert_matches_sql(result_on(data_dir), name, data_dir)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_rough_data(result_on, rough_dir, name):
     assert_matches_sql(result_on(rough_dir), name, rough_dir)

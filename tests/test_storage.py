@@ -39,6 +39,13 @@ def history(inbox, target):
     return table
 
 
+def test_a_data_folder_may_be_partitioned(inbox, source):
+    rows = frame(HISTORY, [bar("A", JANUARY), bar("A", MARCH)])
+    monthly = rows.withColumn("month", F.month("tradedate")).write.partitionBy("month", "boardid")
+    monthly.parquet(str(inbox / "securities_hist.parquet"))
+    assert values(source.read(HISTORY)) == values(rows)
+
+
 def test_a_table_without_a_seed_starts_empty(target):
     table = target.table(SECURITIES)
     assert table.is_blank and table.read().count() == 0
@@ -56,7 +63,7 @@ def test_the_first_write_takes_over_the_rest_of_the_seed(inbox, target):
 def test_an_upsert_rewrites_only_the_months_it_touches(history):
     january, february = files(history, "2024-01-01"), files(history, "2024-02-01")
     change = upsert_into(history, bars(bar("A", FEBRUARY, value=2), bar("A", MARCH)), NOW)
-    assert change == TableChange(HISTORY.name, row_count=4, inserted=1, updated=1, untouched=2)
+    assert change == TableChange(HISTORY.name, inserted=1, updated=1)
     assert files(history, "2024-01-01") == january
     assert files(history, "2024-02-01") != february
 
