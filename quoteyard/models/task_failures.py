@@ -19,7 +19,8 @@ def first_attempts(events: DataFrame) -> DataFrame:
     seq = F.col("event_seq")
     start = F.when(is_kind(STARTED), seq)
     finish = F.when(is_kind(FINISHED) & (seq > F.col("first_start")), seq)
-    runs = events.where(is_kind(STARTED, FINISHED))
+    columns = ["task_id", "event_seq", "task_type", "kind", "success", "event_at"]
+    runs = events.where(is_kind(STARTED, FINISHED)).select(*columns).distinct()
     return (
         with_group_stats(runs, ["task_id"], ["event_seq"], first_start=F.min(start))
         .where(F.col("first_start").isNotNull())

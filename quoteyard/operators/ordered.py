@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size.
 
 A window sends a whole group to one task. That is the fastest plan while groups are small, so the
-largest group is measured first. Above a limit the rows are range-partitioned instead, which cuts
-a large group into consecutive slices. Each slice is scanned on its own and then corrected by a
-carry from the slices before it.
+largest group is measured first. If it would outweigh a whole shuffle partition, the rows are
+range-partitioned instead, which cuts a large group into consecutive slices. Each slice is scanned
+on its own and then corrected by a carry from the slices before it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quoteyard.operators.joins import null_safe_join
 from quoteyard.operators.reuse import materialize
 
-WINDOW_GROUP_LIMIT = 100_000
+_NEVER_WORTH_SLICING = 8_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,13 @@ _LAST = _Fold(
 )
 
 
+def has_large_group(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether one key has more rows than an average shuffle partition."""
+    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return total is not None and largest > max(_NEVER_WORTH_SLICING, total / partitions)
+
+
 def _earlier_rows(key: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -53,8 +60,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Measure the groups of ``rows``. The result also serves any subset of those rows."""
-        largest = rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        return cls(tuple(key), tuple(order), sliced=largest > WINDOW_GROUP_LIMIT)
+        return cls(tuple(key), tuple(order), sliced=has_large_group(rows, key))
 
     def reversed(self) -> OrderedGroups:
         """The same groups read from their last row to their first."""

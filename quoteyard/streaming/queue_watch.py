@@ -63,8 +63,8 @@ _SEEN_DELIVERIES = TableSpec(
 )
 
 
-def match_relays(messages: DataFrame, deadline: timedelta) -> DataFrame:
-    """Give each request the first message with its id on the worker topic within ``deadline``.
+def match_relays(messages: DataFrame, task_ids: DataFrame, deadline: timedelta) -> DataFrame:
+    """Give each request for one of ``task_ids`` its first relay within ``deadline``.
 
     The messages of an id are read from the newest back, carrying the nearest relay along. Requests
     and relays are never paired, so an id that is sent very often costs no more than its rows.
@@ -72,7 +72,8 @@ def match_relays(messages: DataFrame, deadline: timedelta) -> DataFrame:
     messages = messages.withColumn("is_relay", F.col("topic") == TASKS_TOPIC)
     sent = F.col("published_at")
     timeline = OrderedGroups.of(messages, ["task_id"], ["published_at", "is_relay", "seq"])
-    scanned = timeline.reversed().last_before(messages, next_relay=F.when(F.col("is_relay"), sent))
+    related = lookup(messages, task_ids, ["task_id"], "left_semi")
+    scanned = timeline.reversed().last_before(related, next_relay=F.when(F.col("is_relay"), sent))
     relayed = F.when(F.col("next_relay") <= sent + deadline, F.col("next_relay"))
     return scanned.where(~F.col("is_relay")).select(
         "seq",
@@ -104,8 +105,7 @@ def measure_relay_latency(
         append_unseen(seen, batch)
         affected_days = _days_near(seen, batch, deadline)
         around = seen.read(_days_near(seen, batch, 2 * deadline + timedelta(days=1)))
-        related = lookup(around, batch.select("task_id").distinct(), ["task_id"], "left_semi")
-        matches = match_relays(related, deadline)
+        matches = match_relays(around, batch.select("task_id").distinct(), deadline)
         put_rows(latency, matches.where(RELAY_LATENCY.division.label().isin(*affected_days)))
 
     both_topics = decode(messages.where(F.col("topic").isin(FRONT_TOPIC, TASKS_TOPIC)))

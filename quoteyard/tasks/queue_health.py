@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.functions.times import hour_start, instant, millis_between
 from quoteyard.operators.grouping import concat, top_per_key
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import broadcast_if_small, lookup
 from quoteyard.operators.ordered import OrderedGroups
 from quoteyard.operators.reuse import materialize
 from quoteyard.tasks.messages import FRONT_TOPIC, TASKS_TOPIC, WORKER_GROUP, in_topic, tasks_in
@@ -48,7 +48,7 @@ def group_positions(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     groups = materialize(consumers.join(progress, GROUP))
     slowest = groups.groupBy("topic").agg(F.min("seq").alias("slowest"))
     ahead = (
-        lookup(messages.select("topic", "seq"), slowest, ["topic"], "inner")
+        messages.join(broadcast_if_small(slowest), "topic")
         .where(F.col("seq") > F.col("slowest"))
         .select("topic", "seq")
         .distinct()

@@ -82,7 +82,7 @@ def configure(spark):
 @pytest.fixture
 def large_groups(monkeypatch, configure):
     """Treat every group as too large for one window, and keep its slices apart."""
-    monkeypatch.setattr(ordered, "WINDOW_GROUP_LIMIT", 0)
+    monkeypatch.setattr(ordered, "has_large_group", lambda rows, key: True)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 

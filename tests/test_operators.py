@@ -18,7 +18,7 @@ from quoteyard.operators.grouping import (
     with_group_stats,
 )
 from quoteyard.operators.joins import broadcast_if_small, lookup, within_date_ranges
-from quoteyard.operators.ordered import OrderedGroups, exact_median
+from quoteyard.operators.ordered import OrderedGroups, exact_median, has_large_group
 from tests.samples import day
 from tests.support import frame, physical_plan, values
 
@@ -86,6 +86,13 @@ def test_running_values(rows, table, either_plan, backwards):
     assert values(result, "n", "total", "last") == sorted(expected)
 
 
+def test_only_a_group_that_outweighs_a_partition_is_large(spark):
+    rows = spark.range(300_000).selectExpr("id % 20 AS even", "if(id % 3 = 0, 0, id) AS hot")
+    assert not has_large_group(rows, ["even"])
+    assert has_large_group(rows, ["hot"])
+    assert not has_large_group(rows.limit(3000), ["hot"])
+
+
 def test_exact_median(rows, table, either_plan):
     groups = by_key(row for row in rows if row["value"] is not None)
     result = exact_median(table.dropna(subset=["value"]), ["key"], "value", ["n"])
