@@ -131,7 +131,8 @@ class StoredTable:
         """Write evenly sized files, sorted so that filters on the leading key skip row groups."""
         division, write = self.spec.division, f"data/{uuid.uuid4().hex}"
         if division is None:
-            rows = rows.hint("rebalance").withColumn(_PARTITION, F.lit("all"))
+            # By key, so a retried task sends a row to the same place even if its values differ.
+            rows = rows.hint("rebalance", *self.spec.key).withColumn(_PARTITION, F.lit("all"))
         else:
             rows = rows.withColumn(_PARTITION, division.label()).hint("rebalance", _PARTITION)
         writer = rows.sortWithinPartitions(_PARTITION, self.spec.key[0]).write

@@ -37,7 +37,11 @@ def upsert_into(
     truncate: bool = False,
     insert_only: Collection[str] = (),
 ) -> TableChange:
-    """Upsert ``source``; with ``truncate``, make it the whole table in the same single step."""
+    """Upsert ``source``; with ``truncate``, make it the whole table in the same single step.
+
+    The source must have the column by which the table is divided. If only the stored rows know it,
+    use ``put_rows`` with ``upserted_rows``.
+    """
     spec = table.spec
     incoming, partitions = enforce(source, spec)
     if truncate:
@@ -84,7 +88,7 @@ def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def append_unseen(table: StoredTable, rows: DataFrame) -> None:
     """Append the rows whose keys are new. Copies and replays add nothing."""
-    table.append(unseen_rows(table, rows))
+    table.rewrite(lambda _: unseen_rows(table, rows), partitions=())
 
 
 def delete_from(table: StoredTable, condition: Column | str) -> None:

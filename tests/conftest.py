@@ -17,9 +17,12 @@ from tests.support import Stopped
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that retries tasks as a cluster does.
+
+    Its zone has daylight saving time, on which no result may depend.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,4]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
