@@ -14,6 +14,8 @@ FILES_PER_BATCH = 1000
 # Tables of documents, which cost far more to parse than their compressed size suggests.
 _DOCUMENT_TABLES = (FEED_RESPONSES, DIVIDEND_PAGES, PAGE_ARCHIVE, MESSAGES)
 _BYTES_PER_SCAN_TASK = 32 * 1024 * 1024
+# By default a stream skips a file that was written over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 class DataFolder:
@@ -33,7 +35,9 @@ class DataFolder:
 
     def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they land, at most ``files_per_batch`` in a micro-batch."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+        )
         # The file source accepts a single file only when it is named by a pattern.
         rows = reader.schema(spec.ddl).parquet(f"{self._folder.path}/{{{spec.name}.parquet}}")
         return self._prepared(rows, spec)

@@ -128,13 +128,18 @@ class StoredTable:
         return self._folder.read_text(f"versions/{version}/folders").splitlines() if version else []
 
     def _write_data(self, rows: DataFrame) -> list[str]:
-        """Write evenly sized files, sorted so that filters on the leading key skip row groups."""
+        """Write evenly sized files, sorted so that filters on the leading key skip row groups.
+
+        Rows are placed by their key or partition and never in turn, so a retried task sends them
+        to the same place. Months are few and large, and are placed day by day.
+        """
         division, write = self.spec.division, f"data/{uuid.uuid4().hex}"
         if division is None:
-            # By key, so a retried task sends a row to the same place even if its values differ.
-            rows = rows.hint("rebalance", *self.spec.key).withColumn(_PARTITION, F.lit("all"))
+            label, placement = F.lit("all"), self.spec.key
         else:
-            rows = rows.withColumn(_PARTITION, division.label()).hint("rebalance", _PARTITION)
+            label = division.label()
+            placement = [division.column if division.unit == "month" else _PARTITION]
+        rows = rows.withColumn(_PARTITION, label).hint("rebalance", *placement)
         writer = rows.sortWithinPartitions(_PARTITION, self.spec.key[0]).write
         writer.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{write}")
         names = self._folder.names_in(write)

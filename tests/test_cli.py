@@ -1,7 +1,10 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from quoteyard.catalog import named_queries
 from quoteyard.cli import COMMANDS, main, options
 from quoteyard.schemas import FEED_RESPONSES, HISTORY, SECURITIES
 from tests.exchange import exchange
@@ -97,3 +100,8 @@ def test_named_queries_are_listed_and_run(data_dir, capsys):
     assert "topic_stats" in capsys.readouterr().out
     main(["query", "topic_stats", "--data", data_dir])
     assert "front_topic" in capsys.readouterr().out
+
+
+def test_every_named_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(named_queries())

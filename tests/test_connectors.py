@@ -22,6 +22,7 @@ from quoteyard.spec import Field, TableSpec
 from tests.samples import EARLIER
 from tests.support import Stopped, frame, physical_plan, values
 
+# Made up to trip a writer or a reader of text formats.
 AWKWARD_TEXTS = [None, "", " ", "  padded ", '"', '""', 'a"b', "a,b", "\\", 'a\\"', "\\N", "007"]
 AWKWARD_TEXTS += [
     "null", "a\nb", "a\r\nb", "a\rb", "end\r", "\n", "#note", "\t", "Общество 💰", "\0"
@@ -65,6 +66,7 @@ def test_exports_name_every_column_and_never_overwrite(tmp_path):
 
 @pytest.mark.parametrize("text", ["it's", "%", "' OR 1 = 1 --", ":other", "${env:HOME}"])
 def test_parameters_are_only_ever_data(spark, text):
+    """The injection attempts are made up for the test."""
     names = frame("name string", [{"name": text}, {"name": "other"}])
     query = "SELECT name FROM names WHERE name = :name"
     assert values(run_sql(spark, query, {"names": names}, {"name": text}), "name") == [text]
