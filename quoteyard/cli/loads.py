@@ -95,7 +95,8 @@ def refresh_all(run: Invocation) -> None:
     full_refresh.refresh_all(run.source, run.target, run.now).show()
 
 
-_LOAD = (*ANSWERS, *TARGET, NOW)
+_RUN_NAME = option("--run-name", help="a live load repeated under its name reuses stored answers")
+_LOAD = (*ANSWERS, _RUN_NAME, *TARGET, NOW)
 _STRICT = flag("--strict", "fail on an invalid row instead of quarantining it")
 _REFRESH = (
     *_LOAD,

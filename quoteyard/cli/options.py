@@ -100,8 +100,13 @@ class Invocation:
     def provider(self) -> Provider:
         if not self.args.live:
             return RecordedProvider(self.source)
-        transport = HttpTransport(self.args.connections, self.args.timeout)
-        return LiveProvider(self.target, self.endpoints, transport, page_size=self.args.page_size)
+        return LiveProvider(
+            self.target,
+            self.endpoints,
+            HttpTransport(self.args.connections, self.args.timeout),
+            run=getattr(self.args, "run_name", None),
+            page_size=self.args.page_size,
+        )
 
     def deliver(self, rows: DataFrame) -> None:
         if not self.args.output:

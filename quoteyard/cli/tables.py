@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
-import os
 from pathlib import Path
 
 from quoteyard.catalog import named_queries
-from quoteyard.cli.options import OUTPUT, TARGET, Command, Invocation, assignment, option
+from quoteyard.cli.options import (
+    OUTPUT,
+    TARGET,
+    Command,
+    Invocation,
+    UsageError,
+    assignment,
+    option,
+)
 from quoteyard.plans.feed_loads import SECURITY_VERSIONS
 from quoteyard.plans.full_refresh import LOAD_STATUS
 from quoteyard.plans.migration import RELATIONAL_TABLES, import_tables
@@ -24,31 +31,54 @@ from quoteyard.schemas import (
 )
 from quoteyard.sources.adhoc_sql import run_sql
 from quoteyard.sources.database import Database
+from quoteyard.sources.table import StoredTable
+from quoteyard.sources.warehouse import Warehouse
 from quoteyard.sources.writes import delete_from
+from quoteyard.spec import TableSpec
 from quoteyard.streaming import market_data, queue_watch, task_tracking, topics
 from quoteyard.streaming.runner import dead_letters_of
 
 _VIEWS = (DICTIONARIES, TASK_REGISTRY, MESSAGES)
-_READABLE = {
-    spec.name: spec
-    for spec in (
-        *RELATIONAL_TABLES,
-        *_VIEWS,
-        *LOGS,
-        *map(quarantine_of, (DICTIONARIES, SECURITIES, HISTORY, DIVIDENDS)),
-        *map(dead_letters_of, ("intake", "relay", "routing", "worker")),
-        SECURITY_VERSIONS,
-        LOAD_STATUS,
-        DUPLICATE_SUBTASKS,
-        topics.ROUTED,
-        task_tracking.TRACKED_TASKS,
-        market_data.ANNOUNCEMENTS,
-        market_data.FEED_HEALTH,
-        queue_watch.RELAY_LATENCY,
-        queue_watch.SESSIONS,
-    )
-}
-_WRITABLE = {name: spec for name, spec in _READABLE.items() if spec not in _VIEWS}
+_KNOWN = (
+    *RELATIONAL_TABLES,
+    *_VIEWS,
+    *LOGS,
+    *map(quarantine_of, (DICTIONARIES, SECURITIES, HISTORY, DIVIDENDS)),
+    *map(dead_letters_of, ("intake", "relay", "routing", "worker")),
+    SECURITY_VERSIONS,
+    LOAD_STATUS,
+    DUPLICATE_SUBTASKS,
+    topics.ROUTED,
+    task_tracking.TRACKED_TASKS,
+    market_data.ANNOUNCEMENTS,
+    market_data.FEED_HEALTH,
+    market_data.SEEN_RESPONSES,
+    queue_watch.RELAY_LATENCY,
+    queue_watch.SEEN_MESSAGES,
+    queue_watch.SESSIONS,
+    queue_watch.SEEN_DELIVERIES,
+)
+
+
+def _specs(warehouse: Warehouse) -> dict[str, TableSpec]:
+    """The tables that can be named: those of the jobs, and one for each consumer group."""
+    consumed = [name for name in warehouse.table_names() if name.startswith(topics.CONSUMED_BY)]
+    groups = [topics.consumed_by(name.removeprefix(topics.CONSUMED_BY)) for name in consumed]
+    return {spec.name: spec for spec in (*_KNOWN, *groups)}
+
+
+def _named_spec(run: Invocation) -> TableSpec:
+    specs = _specs(run.target)
+    if run.args.table not in specs:
+        raise UsageError(f"no table {run.args.table}; there are {', '.join(sorted(specs))}")
+    return specs[run.args.table]
+
+
+def _named_table(run: Invocation) -> StoredTable:
+    spec = _named_spec(run)
+    if spec in _VIEWS:
+        raise UsageError(f"{spec.name} is a view and cannot be changed")
+    return run.target.table(spec)
 
 
 def queries(run: Invocation) -> None:
@@ -62,41 +92,46 @@ def query(run: Invocation) -> None:
     run.deliver(named_queries()[run.args.name](run.spark, run.args.data))
 
 
+def tables(run: Invocation) -> None:
+    """List the tables that have been written to a warehouse."""
+    print(*sorted(_specs(run.target).keys() & run.target.table_names()), sep="\n")
+
+
 def sql(run: Invocation) -> None:
     """Run SQL on the tables of a warehouse."""
     text, target = run.args.text, run.target
-    tables = {name: target.read(spec) for name, spec in _READABLE.items() if name in text.lower()}
-    run.deliver(run_sql(run.spark, text, tables, dict(run.args.param)))
+    used = {
+        name: target.read(s) for name, s in _specs(target).items() if name.lower() in text.lower()
+    }
+    run.deliver(run_sql(run.spark, text, used, dict(run.args.param)))
 
 
 def export(run: Invocation) -> None:
     """Show a table of a warehouse, or write it out as Parquet, JSON or CSV."""
-    run.deliver(run.target.read(_READABLE[run.args.table]))
+    run.deliver(run.target.read(_named_spec(run)))
 
 
 def delete(run: Invocation) -> None:
     """Delete the rows of a table for which a condition is true; 'true' empties the table."""
-    delete_from(run.target.table(_WRITABLE[run.args.table]), run.args.where)
+    delete_from(_named_table(run), run.args.where)
 
 
 def compact(run: Invocation) -> None:
     """Rewrite a table into evenly sized files and list the folders that it no longer uses."""
-    table = run.target.table(_WRITABLE[run.args.table])
+    table = _named_table(run)
     table.compact()
-    print(*table.superseded_folders(), sep=os.linesep)
+    print(*table.superseded_folders(), sep="\n")
 
 
 def import_database(run: Invocation) -> None:
     """Copy the tables of an existing relational database into a warehouse."""
     args = run.args
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    specs = [_WRITABLE[name] for name in args.table] or RELATIONAL_TABLES
+    specs = [spec for spec in RELATIONAL_TABLES if not args.table or spec.name in args.table]
     database = Database(run.spark, args.url, properties, args.slices)
     import_tables(database, run.target, specs, dict(args.source_name))
 
 
-_TABLE_TO_CHANGE = option("table", choices=_WRITABLE, metavar="TABLE")
-
 COMMANDS = (
     Command(queries),
     Command(
@@ -105,6 +140,7 @@ COMMANDS = (
         option("--data", required=True, help="data folder"),
         *OUTPUT,
     ),
+    Command(tables, *TARGET),
     Command(
         sql,
         option("text", help="a query, with :name for each parameter"),
@@ -112,15 +148,15 @@ COMMANDS = (
         *TARGET,
         *OUTPUT,
     ),
-    Command(export, option("table", choices=_READABLE, metavar="TABLE"), *TARGET, *OUTPUT),
-    Command(delete, _TABLE_TO_CHANGE, option("--where", required=True), *TARGET),
-    Command(compact, _TABLE_TO_CHANGE, *TARGET),
+    Command(export, option("table"), *TARGET, *OUTPUT),
+    Command(delete, option("table"), option("--where", required=True), *TARGET),
+    Command(compact, option("table"), *TARGET),
     Command(
         import_database,
         option("url", help="JDBC URL"),
         option("--properties", type=Path, help="JSON file of connection properties"),
         option("--slices", type=int, default=Database.slices, help="connections at a time"),
-        option("--table", action="append", default=[], choices=_WRITABLE, metavar="TABLE"),
+        option("--table", action="append", choices=[spec.name for spec in RELATIONAL_TABLES]),
         option("--source-name", action="append", default=[], type=assignment, metavar="TABLE=NAME"),
         *TARGET,
     ),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.feed.history import screen_batches, winning_bars
+from quoteyard.feed.history import batch_failures, screen_batches, winning_bars
 from quoteyard.feed.responses import (
     BATCH,
     HISTORY_BLOCK,
@@ -18,8 +18,8 @@ from quoteyard.feed.responses import (
     distinct_statuses,
     is_block,
     own_block,
-    statuses,
 )
+from quoteyard.feed.securities import incoming_securities
 from quoteyard.operators.constraints import list_violations
 from quoteyard.operators.grouping import last_per_key
 from quoteyard.operators.mutations import with_stored
@@ -124,17 +124,12 @@ def restatements(responses: DataFrame, history: DataFrame) -> DataFrame:
 
 def run_lineage(responses: DataFrame, history: DataFrame, requests: DataFrame) -> DataFrame:
     """Trace each history run from its decoded request to the bars it would leave in the table."""
+    batches = materialize(batch_failures(responses))
     runs = (
-        statuses(responses)
-        .groupBy(*BATCH)
-        .agg(
-            F.bool_or(F.col("row_count").isNull()).alias("failed"),
-            F.bool_or(is_block(HISTORY_BLOCK, PROBE_BLOCK)).alias("is_history"),
-        )
-        .groupBy("run_id")
+        batches.groupBy("run_id")
         .agg(
             F.count("*").alias("batches"),
-            F.count_if("failed").alias("failed_batches"),
+            F.count("failure").alias("failed_batches"),
             F.bool_or("is_history").alias("is_history"),
         )
         .where("is_history")
@@ -142,7 +137,7 @@ def run_lineage(responses: DataFrame, history: DataFrame, requests: DataFrame) -
     asked = requests.groupBy(F.col("task_id").alias("run_id")).agg(
         F.min_by("published_at", "seq").alias("requested_at")
     )
-    rows = accepted(screen_batches(responses)).select("run_id", *ROW_ORDER, *HISTORY.key)
+    rows = accepted(screen_batches(responses, batches)).select("run_id", *ROW_ORDER, *HISTORY.key)
     rows = materialize(rows.distinct())
     stored = history.select(*HISTORY.key, F.lit(True).alias("known"))
     won = (
@@ -162,3 +157,23 @@ def run_lineage(responses: DataFrame, history: DataFrame, requests: DataFrame) -
         .select("run_id", "requested_at", "batches", "failed_batches", *counts)
         .withColumn("superseded", F.col("accepted_rows") - F.col("inserted") - F.col("updated"))
     )
+
+
+def reload_losses(
+    responses: DataFrame, securities: DataFrame, history: DataFrame, dividends: DataFrame
+) -> DataFrame:
+    """The stored securities that the feed no longer lists, with the rows that point to them.
+
+    Replacing the list would drop these securities and leave those rows without one.
+    """
+    listed = incoming_securities(responses).select("secid").distinct()
+    bars = history.groupBy("secid").agg(
+        F.count("*").alias("bars"), F.max("tradedate").alias("last_tradedate")
+    )
+    return (
+        securities.select("secid", "shortname", "is_traded")
+        .join(listed, "secid", "left_anti")
+        .join(bars, "secid", "left")
+        .join(dividends.groupBy("secid").agg(F.count("*").alias("payments")), "secid", "left")
+        .fillna(0, ["bars", "payments"])
+    )

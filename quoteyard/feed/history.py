@@ -67,17 +67,22 @@ def screen_pages(responses: DataFrame) -> DataFrame:
     return screen(responses.where(is_block(HISTORY_BLOCK)), HISTORY.data_fields)
 
 
-def screen_batches(responses: DataFrame) -> DataFrame:
-    """Screen the history pages, refusing every page of a batch in which any response failed."""
-    failed = (
-        statuses(responses)
-        .where(F.col("failure").isNotNull())
-        .groupBy(*BATCH)
-        .agg(F.concat(F.lit("failed batch: "), first_failure()).alias("refusal"))
-    )
-    marked = responses.where(is_block(HISTORY_BLOCK, PROBE_BLOCK)).join(
-        broadcast_if_small(failed), BATCH, "left"
-    )
+def batch_failures(responses: DataFrame) -> DataFrame:
+    """Each batch with its first ``failure``, if any, and whether it fetched history."""
+    is_history = F.bool_or(is_block(HISTORY_BLOCK, PROBE_BLOCK))
+    batches = statuses(responses).groupBy(*BATCH)
+    return batches.agg(first_failure().alias("failure"), is_history.alias("is_history"))
+
+
+def screen_batches(responses: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    """Screen the history pages, refusing every page of a batch in which any response failed.
+
+    A caller that already has the ``batch_failures`` passes them in and saves a pass over the log.
+    """
+    batches = batch_failures(responses) if batches is None else batches
+    refusal = F.concat(F.lit("failed batch: "), "failure").alias("refusal")
+    failed = broadcast_if_small(batches.select(*BATCH, refusal).dropna())
+    marked = responses.where(is_block(HISTORY_BLOCK, PROBE_BLOCK)).join(failed, BATCH, "left")
     to_screen = marked.where(is_block(HISTORY_BLOCK) | F.col("refusal").isNotNull())
     return screen(to_screen, HISTORY.data_fields)
 

@@ -18,9 +18,10 @@ from quoteyard.feed.responses import (
     batch_outcomes,
     is_block,
     screen,
+    statuses,
 )
 from quoteyard.feed.securities import MAIN_BOARD_SHARES
-from quoteyard.schemas import DICTIONARIES, FEED_RESPONSES, HISTORY, MESSAGES, SECURITIES
+from quoteyard.schemas import DICTIONARIES, DIVIDENDS, FEED_RESPONSES, HISTORY, MESSAGES, SECURITIES
 from quoteyard.settings import AS_OF, ENDPOINTS
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.transport import fetch_once
@@ -136,3 +137,16 @@ def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     requests = tasks_in(data.read(MESSAGES), FRONT_TOPIC)
     return audits.run_lineage(data.read(FEED_RESPONSES), data.read(HISTORY), requests)
+
+
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history pages that a day's total calls for and whose last fetch failed or never came."""
+    pages = statuses(replay_history(DataFolder(spark, data_dir).read(FEED_RESPONSES)))
+    unanswered = pages.where(F.col("failure").isNotNull())
+    return unanswered.select("url", "trade_date", "page_start", "page_limit", "failure")
+
+
+def unlisted_securities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored securities that the feed no longer lists, with their bars and payments."""
+    data = DataFolder(spark, data_dir)
+    return audits.reload_losses(*map(data.read, (FEED_RESPONSES, SECURITIES, HISTORY, DIVIDENDS)))

@@ -101,13 +101,18 @@ def concatenated_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+def incoming_securities(responses: DataFrame) -> DataFrame:
+    """The valid rows of the waves that are kept."""
+    return accepted(screen(pages_in_waves(responses), SECURITIES.data_fields))
+
+
 def versions(securities: DataFrame, responses: DataFrame) -> DataFrame:
     """Each security's change history, from its stored row and its last row in every feed run.
 
     A version lasts from ``valid_from`` until an observation differs from it in any field.
     """
     columns = SECURITIES.data_columns
-    incoming = accepted(screen(pages_in_waves(responses), SECURITIES.data_fields)).select(
+    incoming = incoming_securities(responses).select(
         *columns, "run_id", *ROW_ORDER, F.col("fetched_at").alias("valid_from")
     )
     stored = securities.select(

@@ -1,15 +1,3 @@
--- uses: probe_totals, history_block_scan
-WITH totals AS (
-    SELECT url, trade_date, last(total ORDER BY response_id) AS total FROM probe_totals GROUP BY ALL
-),
-pages AS (
-    SELECT url, trade_date, page_start, page_limit, response_id
-    FROM read_responses
-    WHERE block_name = 'history' AND page_limit > 0
-    QUALIFY page_limit = arg_max(page_limit, response_id) OVER (PARTITION BY url, trade_date)
-        AND response_id
-            = max(response_id) OVER (PARTITION BY url, trade_date, page_start, page_limit)
-)
+-- uses: planned_pages, history_block_scan
 SELECT url, trade_date, page_start, b.* EXCLUDE (response_id, run_id, task_id)
-FROM pages JOIN totals USING (url, trade_date) JOIN history_block_scan b USING (response_id)
-WHERE page_start BETWEEN 0 AND total AND page_start % page_limit = 0
+FROM planned_pages JOIN history_block_scan b USING (response_id)

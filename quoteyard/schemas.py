@@ -221,6 +221,7 @@ DIVIDEND_PAGES = TableSpec(
         Field("fetched_at", TIME, required=True),
         Field("html"),
         Field("error_message"),
+        Field("run_id", internal=True),
     ),
     key=("fetch_id",),
 )

@@ -41,6 +41,10 @@ class Warehouse:
         path = f"{self._folder.path}/tables/{spec.name}"
         return StoredTable(self.spark, path, spec, self._seed_rows(spec))
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written."""
+        return self._folder.names_in("tables")
+
     def topic(self, name: str) -> Topic:
         return Topic(self.spark, f"{self._folder.path}/topics/{name}", name)
 

@@ -40,7 +40,7 @@ FEED_HEALTH = TableSpec(
     ),
     key=("block_name", "hour_start"),
 )
-_SEEN_RESPONSES = TableSpec(
+SEEN_RESPONSES = TableSpec(
     "feed_health_responses",
     (
         *map(FEED_RESPONSES.field, ("response_id", "block_name", "fetched_at")),
@@ -97,7 +97,7 @@ def watch_feed_health(runner: Runner, responses: DataFrame) -> StreamingQuery:
 
     The days that a batch touches are counted afresh from the responses seen so far.
     """
-    seen, health = runner.target.table(_SEEN_RESPONSES), runner.target.table(FEED_HEALTH)
+    seen, health = runner.target.table(SEEN_RESPONSES), runner.target.table(FEED_HEALTH)
 
     def absorb(batch: DataFrame) -> None:
         append_unseen(seen, batch)
@@ -114,4 +114,4 @@ def watch_feed_health(runner: Runner, responses: DataFrame) -> StreamingQuery:
         )
         put_rows(health, hours)
 
-    return runner.start("feed-health", statuses(responses).select(*_SEEN_RESPONSES.columns), absorb)
+    return runner.start("feed-health", statuses(responses).select(*SEEN_RESPONSES.columns), absorb)

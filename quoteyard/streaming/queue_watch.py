@@ -33,7 +33,7 @@ RELAY_LATENCY = TableSpec(
     key=("seq",),
     division=Division("published_at", "day"),
 )
-_SEEN_MESSAGES = TableSpec(
+SEEN_MESSAGES = TableSpec(
     "relay_latency_messages",
     (*map(MESSAGES.field, ("seq", "topic", "published_at")), Field("task_id")),
     MESSAGES.key,
@@ -55,7 +55,7 @@ SESSIONS = TableSpec(
     key=(*CONSUMER, "session_start"),
     division=Division("session_end", "day"),
 )
-_SEEN_DELIVERIES = TableSpec(
+SEEN_DELIVERIES = TableSpec(
     "consumer_session_deliveries",
     (*DELIVERIES.fields, _ARRIVAL),
     DELIVERIES.key,
@@ -99,7 +99,7 @@ def measure_relay_latency(
 
     Each batch has the requests matched again that share an id and a day with it.
     """
-    seen, latency = runner.target.table(_SEEN_MESSAGES), runner.target.table(RELAY_LATENCY)
+    seen, latency = runner.target.table(SEEN_MESSAGES), runner.target.table(RELAY_LATENCY)
 
     def absorb(batch: DataFrame) -> None:
         append_unseen(seen, batch)
@@ -109,7 +109,7 @@ def measure_relay_latency(
         put_rows(latency, matches.where(RELAY_LATENCY.division.label().isin(*affected_days)))
 
     both_topics = decode(messages.where(F.col("topic").isin(FRONT_TOPIC, TASKS_TOPIC)))
-    stream = both_topics.where("decodable").select(*_SEEN_MESSAGES.columns)
+    stream = both_topics.where("decodable").select(*SEEN_MESSAGES.columns)
     return runner.start("relay-latency", stream, absorb)
 
 
@@ -159,7 +159,7 @@ def track_consumer_sessions(
     New deliveries are stored first and then merged into the sessions that end late enough to meet
     them. Sessions record the last arrival they include, so nothing is counted twice after a stop.
     """
-    seen, sessions = runner.target.table(_SEEN_DELIVERIES), runner.target.table(SESSIONS)
+    seen, sessions = runner.target.table(SEEN_DELIVERIES), runner.target.table(SESSIONS)
 
     def absorb(batch: DataFrame) -> None:
         days = _days_near(seen, batch, gap)

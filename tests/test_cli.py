@@ -62,6 +62,9 @@ def test_a_submitted_request_reaches_the_task_tables(run):
     task_id = run("submit", "SecuritiesHistory", "start_date=2024-07-01").strip()
     run("stream", "intake")
     assert task_id in run("export", "task_registry")
+    run("consume", "audit")
+    assert task_id in run("export", "consumed_by_audit")
+    assert {"task_status", "task_details", "consumed_by_audit"} <= set(run("tables").split())
 
 
 @pytest.mark.parametrize(
@@ -75,7 +78,6 @@ def test_a_submitted_request_reaches_the_task_tables(run):
         ["resume-backfills"],
         ["append-subtasks"],
         ["record-message-ids"],
-        ["consume", "audit"],
         ["stream", "feed-health"],
     ],
     ids=" ".join,
@@ -87,7 +89,14 @@ def test_jobs_run_on_recorded_logs(run, data_root, tmp_path, arguments):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["load-securities"], ["backfill-history", "--live"], ["submit", "RetryTask"]]
+    "arguments",
+    [
+        ["load-securities"],
+        ["backfill-history", "--live"],
+        ["submit", "RetryTask"],
+        ["export", "nothing"],
+        ["compact", "task_registry"],
+    ],
 )
 def test_wrong_arguments_end_with_a_message(run, capsys, arguments):
     with pytest.raises(SystemExit, match="1"):

@@ -10,8 +10,8 @@ from email.message import Message
 import pytest
 from pyspark.errors import AnalysisException
 
+from quoteyard.cli import main
 from quoteyard.functions.urls import parameters
-from quoteyard.plans.migration import import_tables
 from quoteyard.schemas import DICTIONARY_TABLES, DIVIDENDS, HISTORY, SECURITIES
 from quoteyard.sources import http
 from quoteyard.sources.adhoc_sql import run_sql
@@ -111,9 +111,11 @@ def test_a_date_column_can_be_sliced(database):
     assert database.scan("old_dividends", "dividend_record_date").count() == 2
 
 
-def test_tables_are_imported_under_the_warehouse_names_and_types(database, target):
+def test_tables_are_imported_under_the_warehouse_names_and_types(database, target, tmp_path):
     markets = DICTIONARY_TABLES["markets"]
-    import_tables(database, target, [markets, DIVIDENDS], {DIVIDENDS.name: "old_dividends"})
+    command = ["import-database", database.url, "--target", str(tmp_path / "warehouse")]
+    command += ["--table", markets.name, "--table", DIVIDENDS.name]
+    main([*command, "--source-name", f"{DIVIDENDS.name}=old_dividends"])
     assert values(target.read(markets), "block_name", "engine", "entry_id", "entry_name") == [
         ("markets", None, 2, "odd"),
         ("markets", "stock", 1, "shares"),
