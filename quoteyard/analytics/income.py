@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteyard.analytics.series import as_double, primary_bars, so_far
+from quoteyard.analytics.series import SERIES, as_double, on_primary_board, priced, so_far
 from quoteyard.operators.grouping import concat
 from quoteyard.operators.joins import lookup
 from quoteyard.schemas import DIVIDENDS
@@ -20,7 +20,7 @@ _NEWTON_STEPS = 40
 
 
 def _closes(history: DataFrame, securities: DataFrame) -> DataFrame:
-    return primary_bars(history, securities).select("secid", "tradedate", "close_price")
+    return on_primary_board(priced(history), securities).select("secid", "tradedate", "close_price")
 
 
 def _positive(dividends: DataFrame) -> DataFrame:
@@ -142,9 +142,9 @@ def holding_returns(
     dividends: DataFrame, history: DataFrame, securities: DataFrame, least_days: int = 30
 ) -> DataFrame:
     """One plus the yearly internal rate of return of holding from the first close to the last."""
-    holdings = (
-        _closes(history, securities)
-        .groupBy("secid")
+    spans = (
+        priced(history)
+        .groupBy(*SERIES)
         .agg(
             F.min("tradedate").alias("first_date"),
             F.max("tradedate").alias("last_date"),
@@ -153,6 +153,7 @@ def holding_returns(
         )
         .where(F.datediff("last_date", "first_date") >= least_days)
     )
+    holdings = on_primary_board(spans, securities)
 
     def receipt(day: str, amount: str) -> Column:
         years = F.datediff(day, "first_date") / _DAYS_A_YEAR

@@ -12,7 +12,6 @@ from quoteyard.analytics.series import (
     as_double,
     month_start,
     priced,
-    primary_bars,
     series_timeline,
     so_far,
     trading_calendar,
@@ -25,18 +24,21 @@ _VANISHING_WEIGHT = 1e-100
 
 def latest_closes(history: DataFrame, securities: DataFrame) -> DataFrame:
     """Each traded security with its latest close on its primary board and that close's age."""
-    traded = securities.where(F.col("is_traded") == 1)
     quotes = (
-        primary_bars(history, traded)
-        .groupBy("secid")
+        priced(history)
+        .groupBy("secid", F.col("boardid").alias("primary_boardid"))
         .agg(
             F.max("tradedate").alias("tradedate"),
             *[F.max_by(name, "tradedate").alias(name) for name in ("close_price", "currencyid")],
         )
     )
     newest = history.agg(F.max("tradedate")).scalar()
-    listed = traded.select("secid", "shortname", "primary_boardid").join(quotes, "secid", "left")
-    return listed.withColumn("age_days", F.datediff(newest, "tradedate"))
+    return (
+        securities.where(F.col("is_traded") == 1)
+        .join(quotes, ["secid", "primary_boardid"], "left")
+        .select("secid", "shortname", "primary_boardid", "tradedate", "close_price", "currencyid")
+        .withColumn("age_days", F.datediff(newest, "tradedate"))
+    )
 
 
 def resample_monthly(history: DataFrame) -> DataFrame:

@@ -40,10 +40,10 @@ def priced(history: DataFrame) -> DataFrame:
     return history.where(F.col("close_price") > 0)
 
 
-def primary_bars(history: DataFrame, securities: DataFrame) -> DataFrame:
-    """The priced bars of each security on its primary board: at most one a day."""
+def on_primary_board(rows: DataFrame, securities: DataFrame) -> DataFrame:
+    """Of rows about series, those of each security's one series on its primary board."""
     primary = securities.select("secid", F.col("primary_boardid").alias("boardid"))
-    return priced(history).join(primary, SERIES, "left_semi")
+    return rows.join(primary, SERIES, "left_semi")
 
 
 def trading_calendar(history: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def page_plan(responses: DataFrame, page_size: Column | int) -> DataFrame:
     first = F.explode(F.sequence(F.lit(0), "total", stretch))
     last = F.least(F.col("_first") + stretch - 1, "total")
     offsets = F.explode(F.sequence("_first", last, size))
-    return spread(
-        probes.withColumn("_first", first)
-    ).withColumn("page_start", offsets).drop("_first")
+    stretches = spread(probes.withColumn("_first", first))
+    return stretches.withColumn("page_start", offsets).drop("_first")
 
 
 def page_requests(probes: DataFrame, page_size: Column | int) -> DataFrame:

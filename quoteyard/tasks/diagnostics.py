@@ -25,11 +25,10 @@ def tasks_to_retry(
     stuck = is_kind(STARTED) & (F.col("event_at") < instant(now - patience))
     candidates = (
         events.where(is_kind(*LIFECYCLE))
-        .dropDuplicates(["event_seq"])
         .groupBy("task_id")
         .agg(
             F.max_by(last, "event_seq").alias("last"),
-            F.count_if(is_kind(STARTED)).alias("attempts"),
+            F.count_distinct(F.when(is_kind(STARTED), F.col("event_seq"))).alias("attempts"),
         )
         .select("task_id", "last.*", "attempts")
         .where(failed() | stuck)

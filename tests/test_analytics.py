@@ -127,9 +127,8 @@ def test_a_dividend_is_reinvested_once_at_the_next_close():
 
 def bisected_holding_returns(folder):
     closes, dividends = defaultdict(dict), read_rows(folder, DIVIDENDS)
-    for secid, tradedate, close, *_ in duckdb_over(folder).sql(
-        plain_sql("primary_closes")
-    ).fetchall():
+    primary_closes = duckdb_over(folder).sql(plain_sql("primary_closes")).fetchall()
+    for secid, tradedate, close, *_ in primary_closes:
         closes[secid][tradedate] = float(close)
     for secid, prices_by_day in sorted(closes.items()):
         first, last = min(prices_by_day), max(prices_by_day)
@@ -152,8 +151,9 @@ def bisected_holding_returns(folder):
         yield secid, first, last, len(receipts) - 1, pytest.approx(math.exp(low), rel=1e-9, abs=0)
 
 
-def test_holding_returns_agree_with_bisection(spark, data_dir):
-    assert values(queries.holding_irr(spark, data_dir)) == list(bisected_holding_returns(data_dir))
+def test_holding_returns_agree_with_bisection(spark, data_dir, rough_dir):
+    for folder in (data_dir, rough_dir):
+        assert values(queries.holding_irr(spark, folder)) == list(bisected_holding_returns(folder))
 
 
 def test_extreme_holding_returns_are_not_clipped(spark, inbox):
@@ -208,20 +208,18 @@ def test_distinct_counts_are_within_three_percent(many_bars):
                 groups[board, month].append(row["secid"])
     estimates = {row[:2]: row[2:] for row in values(turnover.active_securities(many_bars))}
     assert estimates == {
-        key: (
-            len(secids), pytest.approx(len(set(secids)), rel=0.03)
-        ) for key, secids in groups.items()
+        key: (len(secids), pytest.approx(len(set(secids)), rel=0.03))
+        for key, secids in groups.items()
     }
 
 
 @pytest.mark.parametrize("sliced", [False, True])
-def test_task_latencies_are_within_half_a_percent_in_rank(spark, data_dir, request, sliced):
+def test_task_latencies_are_within_half_a_percent_in_rank(spark, rough_dir, request, sliced):
     if sliced:
         request.getfixturevalue("large_groups")
-    events = {(e["task_id"], e["event_seq"]): e for e in read_rows(data_dir, TASK_EVENTS)}
-    phases, groups = {
-        ("created", "started"): "wait", ("started", "finished"): "run"
-    }, defaultdict(list)
+    events = {(e["task_id"], e["event_seq"]): e for e in read_rows(rough_dir, TASK_EVENTS)}
+    phases = {("created", "started"): "wait", ("started", "finished"): "run"}
+    groups = defaultdict(list)
     for before, after in pairwise(events[key] for key in sorted(events)):
         phase = before["task_id"] == after["task_id"] and phases.get(
             (before["kind"], after["kind"])
@@ -229,7 +227,7 @@ def test_task_latencies_are_within_half_a_percent_in_rank(spark, data_dir, reque
         millis = (after["event_at"] - before["event_at"]) // timedelta(milliseconds=1)
         if phase and millis >= 0:
             groups[after["task_type"], phase].append(millis)
-    for task_type, phase, count, *estimates in values(approx_task_latency(spark, data_dir)):
+    for task_type, phase, count, *estimates in values(approx_task_latency(spark, rough_dir)):
         assert count == len(groups[task_type, phase])
         assert_quantiles(estimates, [0.5, 0.95, 0.99], groups.pop((task_type, phase)))
     assert not groups

@@ -36,17 +36,11 @@ def test_an_export_reads_back_without_loss(spark, tmp_path, file_format):
         "figure": Decimal("12345678901234567.0000000001"),
         "rate": 0.1,
     }
-    rows = frame(
-        "text string, at timestamp_ntz, figure decimal(38,10), rate float,"
-        " data binary, last string",
-        [
-            {"text": t, "data": t and t.encode() * 40, "last": t, **exact} for t in AWKWARD_TEXTS
-        ] + [{}],
-    )
-    export(rows, str(tmp_path / "out"), file_format)
-    assert values(
-        read_export(spark, str(tmp_path / "out"), file_format, rows.schema)
-    ) == values(rows)
+    filled = [{"text": t, "data": t and t.encode() * 40, "last": t, **exact} for t in AWKWARD_TEXTS]
+    typed = "at timestamp_ntz, figure decimal(38,10), rate float, data binary"
+    rows, path = frame(f"text string, {typed}, last string", [*filled, {}]), str(tmp_path / "out")
+    export(rows, path, file_format)
+    assert values(read_export(spark, path, file_format, rows.schema)) == values(rows)
 
 
 def test_exports_name_every_column_and_never_overwrite(tmp_path):

@@ -20,13 +20,12 @@ def assert_maps(function, cases: dict, input_type: str = "string"):
 
 
 def test_only_whole_standard_json_is_parsed():
+    objects = {' {"a": 1}\n': ["a"], "{}": [], '{"a": 1, "a": 2}': ["a", "a"]}
     not_objects = ['{"a": 1} x', '{"a": 1}}', "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     not_objects += ['{"a": ', "[]", '[{"a": 1}]', "5", "null", '""', "", None]
     assert_maps(
         lambda text: F.map_keys(parse_json(text, "map<string,string>")),
-        {
-            ' {"a": 1}\n': ["a"], "{}": [], '{"a": 1, "a": 2}': ["a", "a"]
-        } | dict.fromkeys(not_objects),
+        objects | dict.fromkeys(not_objects),
     )
 
 
