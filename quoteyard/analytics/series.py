@@ -13,6 +13,7 @@ SERIES = ["secid", "boardid"]
 
 
 def series_timeline() -> WindowSpec:
+    """The bars of one series in the order of their days."""
     return Window.partitionBy(*SERIES).orderBy("tradedate")
 
 

@@ -34,6 +34,7 @@ def _sql_files() -> dict[str, Path]:
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether SQL states the result of the query. For HTML, sketches and models it cannot."""
     return name in _sql_files()
 
 

@@ -23,6 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Wrong arguments and broken constraints end with a message and status 1."""
     parser = build_parser()
     args = parser.parse_args(argv)
     try:

@@ -109,6 +109,7 @@ class Invocation:
         )
 
     def deliver(self, rows: DataFrame) -> None:
+        """Write a result to the output folder, or show its first rows if there is none."""
         if not self.args.output:
             rows.show(truncate=60)
         elif self.args.format in FORMATS:

@@ -37,9 +37,11 @@ class Endpoints:
     dividend_page: str
 
     def feed_url(self, name: str, **values: Column) -> Column:
+        """The URL of one of ``PATHS``, filled from ``values`` or else from the row."""
         return fill_template(self.feed.replace("{path}", PATHS[name]), **values)
 
     def page_url(self) -> Column:
+        """The URL of the dividend page of the row's security."""
         return fill_template(self.dividend_page, secid=F.lower("secid"))
 
 

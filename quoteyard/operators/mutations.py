@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.functions.times import instant
 from quoteyard.operators.joins import null_safe_join
-from quoteyard.spec import CREATED, UPDATED, Field, TableSpec
+from quoteyard.spec import SYS_CREATED, SYS_UPDATED, Field, TableSpec
 
 
 def join_on_key(left: DataFrame, right: DataFrame, spec: TableSpec, how: str) -> DataFrame:
@@ -44,7 +44,7 @@ def with_stored(source: DataFrame, target: DataFrame, spec: TableSpec, how: str)
 def _initial_value(field: Field, supplied: Collection[str], now: datetime) -> Column:
     if field.name in supplied:
         return F.col(field.name)
-    return instant(now) if field == CREATED else F.lit(field.default).cast(field.type)
+    return instant(now) if field == SYS_CREATED else F.lit(field.default).cast(field.type)
 
 
 def inserted_rows(source: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
@@ -57,12 +57,12 @@ def _merged_rows(
     joined: DataFrame, spec: TableSpec, now: datetime, insert_only: Collection[str]
 ) -> DataFrame:
     supplied = joined.columns
-    known = F.col(f"stored_{CREATED.name}").isNotNull()
+    known = F.col(f"stored_{SYS_CREATED.name}").isNotNull()
 
     def value(field: Field) -> Column | str:
         if field.name in supplied and field.name not in insert_only:
             return field.name
-        if_known = instant(now) if field == UPDATED else F.col(f"stored_{field.name}")
+        if_known = instant(now) if field == SYS_UPDATED else F.col(f"stored_{field.name}")
         if_new = _initial_value(field, supplied, now)
         return F.when(known, if_known).otherwise(if_new).alias(field.name)
 

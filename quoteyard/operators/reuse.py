@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteyard.filesystem import scratch_folder
 from quoteyard.session import shared_folder
-from quoteyard.sources.filesystem import scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteyard.filesystem import Folder
 from quoteyard.operators.grouping import spread
 from quoteyard.schemas import DIVIDEND_PAGES, FEED_RESPONSES, MESSAGES, PAGE_ARCHIVE
-from quoteyard.sources.filesystem import Folder
 from quoteyard.spec import TableSpec
 
 FILES_PER_BATCH = 1000

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteyard.sources.filesystem import Folder
+from quoteyard.filesystem import Folder
 from quoteyard.spec import TableSpec
 
 Partitions = Collection[str] | None

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteyard.filesystem import Folder
 from quoteyard.functions.times import instant
 from quoteyard.operators.grouping import concat, numbered
 from quoteyard.operators.joins import null_safe_join
 from quoteyard.schemas import MESSAGES
 from quoteyard.sources.data_folder import FILES_PER_BATCH
-from quoteyard.sources.filesystem import Folder
 from quoteyard.spec import Field, TableSpec
 
 # A message is identified by its task and by the message that it was forwarded from, if any.

@@ -23,6 +23,8 @@ NO_RECORDING = "no recording"
 
 
 class Transport(Protocol):
+    """Answers requests."""
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add ``body`` and ``error_message`` to rows that have a ``url`` and a map of ``params``.
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteyard.filesystem import Folder
 from quoteyard.operators.grouping import concat
 from quoteyard.schemas import (
     DICTIONARIES,
@@ -19,11 +20,16 @@ from quoteyard.schemas import (
 )
 from quoteyard.session import new_work_folder
 from quoteyard.sources.data_folder import DataFolder
-from quoteyard.sources.filesystem import Folder
 from quoteyard.sources.table import StoredTable
 from quoteyard.sources.topic import Topic
 from quoteyard.spec import TableSpec
 
+# Tables that a data folder holds combined with others.
+_PART_OF = {
+    **dict.fromkeys(DICTIONARY_TABLES.values(), DICTIONARIES),
+    **dict.fromkeys((TASK_STATUS, TASK_DETAILS), TASK_REGISTRY),
+}
+
 
 class Warehouse:
     """The target of every job.
@@ -38,6 +44,7 @@ class Warehouse:
         self._seed = seed
 
     def table(self, spec: TableSpec) -> StoredTable:
+        """The stored table that ``spec`` describes. Its first write creates it."""
         path = f"{self._folder.path}/tables/{spec.name}"
         return StoredTable(self.spark, path, spec, self._seed_rows(spec))
 
@@ -46,6 +53,7 @@ class Warehouse:
         return self._folder.names_in("tables")
 
     def topic(self, name: str) -> Topic:
+        """The topic of that name, created if it is new."""
         return Topic(self.spark, f"{self._folder.path}/topics/{name}", name)
 
     def progress(self, name: str) -> str:
@@ -75,13 +83,11 @@ class Warehouse:
         return joined.withColumn("sys_updated", F.greatest("sys_updated", "status_updated"))
 
     def _seed_rows(self, spec: TableSpec) -> DataFrame | None:
-        is_dictionary = spec in DICTIONARY_TABLES.values()
-        is_task_table = spec in (TASK_STATUS, TASK_DETAILS)
-        origin = DICTIONARIES if is_dictionary else TASK_REGISTRY if is_task_table else spec
+        origin = _PART_OF.get(spec, spec)
         if self._seed is None or origin not in STORED_TABLES or not self._seed.has(origin):
             return None
         rows = self._seed.read(replace(spec, name=origin.name))
-        return rows.where(F.col("block_name") == spec.name) if is_dictionary else rows
+        return rows.where(F.col("block_name") == spec.name) if origin == DICTIONARIES else rows
 
 
 def trial_run(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:

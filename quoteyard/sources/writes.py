@@ -18,7 +18,7 @@ from quoteyard.operators.constraints import enforce
 from quoteyard.operators.reuse import staged
 from quoteyard.session import run_together
 from quoteyard.sources.table import StoredTable
-from quoteyard.spec import CREATED
+from quoteyard.spec import SYS_CREATED
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     if table.is_blank:
         return distinct
     leading = spec.field(spec.key[0])
-    copies_share_partition = spec.division is not None and spec.division.column != CREATED.name
+    copies_share_partition = spec.division is not None and spec.division.column != SYS_CREATED.name
     stored = table.read(table.partitions_of(rows) if copies_share_partition else None)
     if leading.required and leading.type == "bigint":
         least, greatest = rows.agg(F.min(leading.name), F.max(leading.name)).first()

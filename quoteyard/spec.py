@@ -26,9 +26,9 @@ class Field:
     internal: bool = False
 
 
-CREATED = Field("sys_created", "timestamp_ntz", required=True)
-UPDATED = Field("sys_updated", "timestamp_ntz")
-AUDIT_FIELDS = (CREATED, UPDATED)
+SYS_CREATED = Field("sys_created", "timestamp_ntz", required=True)
+SYS_UPDATED = Field("sys_updated", "timestamp_ntz")
+AUDIT_FIELDS = (SYS_CREATED, SYS_UPDATED)
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quoteyard.filesystem import Folder
 from quoteyard.operators import ordered
 from quoteyard.session import build_session
 from quoteyard.sources.data_folder import DataFolder
-from quoteyard.sources.filesystem import Folder
 from quoteyard.sources.warehouse import Warehouse
 from tests.rough_data import roughen
 from tests.support import Stopped

@@ -13,16 +13,14 @@ LOSSES = 3
 
 @pytest.fixture
 def losses(spark):
-    """Tell the scheduler a few times, each during a job, that its only executor is gone."""
+    """Tell the scheduler a few times, each during a job, that all shuffle output is gone."""
     context, finished, reported = spark.sparkContext._jsc.sc(), threading.Event(), []
-    scheduler, executor = context.dagScheduler(), context.env().executorId()
-    reason = spark._jvm.org.apache.spark.scheduler.ExecutorLossReason("made up by a test")
+    host = context.env().blockManager().blockManagerId().host()
 
     def keep_losing():
         while len(reported) < LOSSES and not finished.wait(0.02):
             if stages := spark.sparkContext.statusTracker().getActiveStageIds():
-                scheduler.executorLost(executor, reason)
-                scheduler.executorAdded(executor, "localhost")
+                context.dagScheduler().workerRemoved("worker", host, "made up by a test")
                 reported.append(stages)
                 finished.wait(0.5)
 

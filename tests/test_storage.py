@@ -9,11 +9,11 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from quoteyard.filesystem import Folder
 from quoteyard.operators.constraints import ConstraintError
 from quoteyard.operators.reuse import staged
 from quoteyard.schemas import HISTORY, SECURITIES
 from quoteyard.session import shared_folder
-from quoteyard.sources.filesystem import Folder
 from quoteyard.sources.history_reads import bars_on_days
 from quoteyard.sources.writes import TableChange, append_unseen, delete_from, upsert_into
 from quoteyard.spec import Division, Field, TableSpec
