@@ -24,6 +24,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, for clients other than Spark."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -51,10 +56,13 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file. An existing one is an error."""
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
 
     def new_draft(self) -> str:
         """A name for a folder that is to be published. Spark's readers skip such names."""

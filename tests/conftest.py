@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,9 @@ from quoteyard.sources.warehouse import Warehouse
 from tests.rough_data import roughen
 from tests.support import Stopped
 
+# Spark gives a stage four attempts.
+LOSSES = 3
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
@@ -102,3 +106,23 @@ def stop_before(monkeypatch):
 
     monkeypatch.setattr(Folder, "publish", publish_unless_doomed)
     return doomed.add
+
+
+@pytest.fixture
+def losses(spark):
+    """Tell the scheduler a few times, each during a job, that all shuffle output is gone."""
+    context, finished, reported = spark.sparkContext._jsc.sc(), threading.Event(), []
+    host = context.env().blockManager().blockManagerId().host()
+
+    def keep_losing():
+        while len(reported) < LOSSES and not finished.wait(0.02):
+            if stages := spark.sparkContext.statusTracker().getActiveStageIds():
+                context.dagScheduler().workerRemoved("worker", host, "made up by a test")
+                reported.append(stages)
+                finished.wait(0.5)
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    yield reported
+    finished.set()
+    thread.join()

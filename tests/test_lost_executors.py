@@ -1,35 +1,10 @@
 """Results stay exact when shuffle output disappears midway, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from quoteyard.catalog import named_queries, plain_sql
 from tests.support import assert_same_rows, duckdb_over
 
-# Spark gives a stage four attempts.
-LOSSES = 3
-
-
-@pytest.fixture
-def losses(spark):
-    """Tell the scheduler a few times, each during a job, that all shuffle output is gone."""
-    context, finished, reported = spark.sparkContext._jsc.sc(), threading.Event(), []
-    host = context.env().blockManager().blockManagerId().host()
-
-    def keep_losing():
-        while len(reported) < LOSSES and not finished.wait(0.02):
-            if stages := spark.sparkContext.statusTracker().getActiveStageIds():
-                context.dagScheduler().workerRemoved("worker", host, "made up by a test")
-                reported.append(stages)
-                finished.wait(0.5)
-
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    yield reported
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize(
     "name", ["backfill_history", "relay_messages", "task_tree_roots", "offset_paged_scan"]
