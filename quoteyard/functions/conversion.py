@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 # A cast alone would also accept padding, "2024" as a date and digits of other scripts.
 _INTEGER = r"\A[+-]?+\d++\z"
-_DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,4})?\z"
+_MANTISSA = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_DECIMAL = rf"{_MANTISSA}\z"
+_WITH_EXPONENT = rf"{_MANTISSA}[eE][+-]?+\d++\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "decimal": _DECIMAL, "date": _ISO_DATE}
 
@@ -21,7 +23,12 @@ def convert(text: Column, data_type: str) -> Column:
         return text
     shape = _SHAPES.get(data_type.partition("(")[0])
     value = text.try_cast(data_type)
-    return F.when(text.rlike(shape), value) if shape else value
+    if shape != _DECIMAL:
+        return F.when(text.rlike(shape), value) if shape else value
+    # A cast writes out all the zeros of an exponent. A double tells first whether that is needed.
+    magnitude = F.abs(text.try_cast("double"))
+    scaled = F.when(magnitude == 0, F.lit(0).cast(data_type)).when(magnitude < 1e39, value)
+    return F.when(text.rlike(shape), value).when(text.rlike(_WITH_EXPONENT), scaled)
 
 
 def dotted_date(text: Column) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -11,7 +14,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_UP_TO_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+'
+# A key that no text can know, and so cannot use to close the envelope itself.
+_SEAL = uuid.uuid4().hex
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NUMBER = rf'(?:[^"\d-]++|"{_CHARACTERS}")*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
@@ -21,27 +28,47 @@ def parse_json(text: Column, data_type: str) -> Column:
     ``from_json`` alone ignores trailing text and returns the readable part of a damaged value.
     Inside an envelope, both leave a trace.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, damage string",
+    parsed = F.from_json(
+        F.concat(F.lit('{"envelope":{"items":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        f"envelope map<string,array<{data_type}>>, damage string",
         _STRICT,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed.closed & parsed.damage.isNull() & (F.size(parsed["items"]) == 1),
-    )
-    return F.get(F.get(intact, 0)["items"], 0)
+
+    def content(parsed: Column) -> Column:
+        items = F.try_element_at(parsed.envelope, F.lit("items"))
+        sealed = F.map_keys(parsed.envelope) == F.lit(["items", _SEAL])
+        return F.when(sealed & parsed.damage.isNull() & (F.size(items) == 1), F.get(items, 0))
+
+    return F.get(F.transform(F.array(parsed), content), 0)
+
+
+def _tolerantly(marked: Column, data_type: DataType) -> Column:
+    """Take a JSON value apart one level at a time, as text. What has another shape is null.
+
+    Each string begins with an added ``~``, which tells it from an array or object.
+    """
+    if isinstance(data_type, ArrayType):
+        items = F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+        return F.transform(items, lambda item: _tolerantly(item, data_type.elementType))
+    if isinstance(data_type, StructType):
+        members = F.from_json(marked, ", ".join(f"`~{name}` string" for name in data_type.names))
+        fields = [_tolerantly(members[f"~{f.name}"], f.dataType).alias(f.name) for f in data_type]
+        return F.when(marked.startswith("{"), F.struct(*fields))
+    unmarked = F.regexp_replace(marked, f'"~({_CHARACTERS})"', '"$1"')
+    return F.when(marked.startswith("~"), F.substr(marked, F.lit(2))).otherwise(unmarked)
 
 
 def member(text: Column, key: Column, data_type: str) -> Column:
     """The value under ``key`` in a JSON object, with parts that do not fit ``data_type`` null.
 
-    The typed parser is the fast path. A document that it refuses is read again as a variant,
-    which tolerates members and array elements of other shapes.
+    The type is made of structs, arrays and strings. A document that does not fit it throughout is
+    read again by the same parser, level by level, so both ways accept the same documents.
     """
     typed = F.try_element_at(parse_json(text, f"map<string,{data_type}>"), key)
-    untyped = F.try_element_at(parse_json(text, "map<string,variant>"), key)
-    return F.coalesce(typed, F.try_variant_get(untyped, "$", data_type))
+    marked = F.regexp_replace(text, rf'\G([^"]*+)"({_CHARACTERS})"', '$1"~$2"')
+    value = F.try_element_at(parse_json(marked, "map<string,string>"), F.concat(F.lit("~"), key))
+    shape = DataType.fromDDL(data_type)
+    return F.coalesce(typed, F.get(F.transform(F.array(value), lambda v: _tolerantly(v, shape)), 0))
 
 
 def quote_numbers(text: Column) -> Column:

@@ -21,9 +21,11 @@ _NAME = r"/?[a-z][^\s/>]*+"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 
 # One piece of markup and the text after it. The content of an opaque element holds no markup.
+# A title that closes itself, as in an SVG image, has no content.
 _TOKEN = re.compile(
     rf"""
-    < (?: (?P<opaque>{_OPAQUE}) (?=[\s/>]) {_ATTRIBUTES} >?
+    < (?: (?! title {_ATTRIBUTES} (?<=/) > )
+          (?P<opaque>{_OPAQUE}) (?=[\s/>]) {_ATTRIBUTES} >?
           (?P<content>.*?) (?=</(?P=opaque)[\s/>]|\Z)
         | (?P<tag>{_NAME}) (?P<attributes>{_ATTRIBUTES}) >?
         | !-- (?:-?>|.*?(?:--!?>|\Z))
@@ -37,6 +39,7 @@ _PLAIN_STRETCH = re.compile(
     rf"(?: [^<]++ | <(?![a-z/!?]) | <(?!table|{_OPAQUE}) {_NAME} {_ATTRIBUTES} >? )*+", _FLAGS
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 _CELL_BOUNDARIES = {"td", "/td", "th"}
 _ROW_BOUNDARIES = {"tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
@@ -45,10 +48,20 @@ _PAGE_TYPE = "struct<title:string, rows:array<array<string>>>"
 _ARROW_PAGE_TYPE = pa.struct([("title", pa.string()), ("rows", pa.list_(pa.list_(pa.string())))])
 
 
+def _unescape(text: str) -> str:
+    """Resolve character references, also those with more digits than Python will convert.
+
+    Eight significant digits are already beyond Unicode, and stand for the replacement character.
+    """
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text)
+    return html.unescape(text)
+
+
 def _class_of(attributes: str) -> str:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return html.unescape("".join(value))
+            return _unescape("".join(value))
     return ""
 
 
@@ -70,7 +83,7 @@ def _rows_until_table_ends(page: str, start: int) -> list[list[str]]:
                 break
         if in_cell and (text or content):
             is_code = opaque.lower() in ("script", "style")
-            rows[-1].append(content if is_code else html.unescape(text or content))
+            rows[-1].append(content if is_code else _unescape(text or content))
     return [row for row in rows if row]
 
 
@@ -89,7 +102,7 @@ def read_page(page: str, class_marker: str) -> tuple[str | None, list[list[str]]
         position = token.end()
         opaque, content, tag, attributes, _ = token.groups("")
         if title is None and content and opaque.lower() == "title":
-            title = html.unescape(content)
+            title = _unescape(content)
         elif rows is None and tag.lower() == "table" and class_marker in _class_of(attributes):
             rows = _rows_until_table_ends(page, position)
     return title, rows
