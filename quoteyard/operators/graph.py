@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.operators.grouping import with_group_stats
+from quoteyard.operators.joins import salted_lookup
 from quoteyard.operators.reuse import materialize
 
 _DIRECTIONS = (("high", "low"), ("low", "high"))
@@ -16,7 +17,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(
         F.col("node").alias("top"), F.struct("top", "depth", "dangling").alias("onward")
     )
-    return walks.join(onward, "top").select(
+    return salted_lookup(walks, onward, ["top"], "node", "inner").select(
         "node",
         "onward.top",
         (F.col("depth") + F.col("onward.depth")).alias("depth"),
@@ -37,7 +38,7 @@ def tree_roots(links: DataFrame) -> DataFrame:
     at_top = F.col("linked").isNull()
     # ``dangling`` stays null for as long as a walk has not reached its root.
     walks = materialize(
-        links.join(present, "parent", "left").select(
+        salted_lookup(links, present, ["parent"], "node").select(
             "node",
             F.when(at_top, F.col("node")).otherwise(F.col("parent")).alias("top"),
             F.when(at_top, 0).otherwise(1).cast("bigint").alias("depth"),

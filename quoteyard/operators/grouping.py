@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteyard.operators.joins import null_safe_join
-
-_SALTS = 64
+from quoteyard.operators.joins import null_safe_join, salt_of
 
 
 def concat(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,7 +58,7 @@ def with_group_stats(
     Rows are salted by ``spread_by``. A group's result is copied only for the salts that its rows
     have, so small groups stay small. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", salt_of(*spread_by))
     groups = salted.groupBy(*key).agg(
         *[value.alias(name) for name, value in stats.items()],
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_used"),

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.functions.times import floor_div
 from quoteyard.operators.reuse import materialize
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+SALTS = 64
+_LISTED_KEYS = 200
 _DAYS_PER_MASK = 32
 
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A join in which null keys match each other. The result has the left side's keys."""
+    """A join in which null keys match each other. The result has each key once."""
     renamed = {name: f"_right_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, renamed[name]) for name in on})
+    return joined.drop(*renamed.values())
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +37,35 @@ def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     return facts.join(summary.hint("rebalance"), list(on), how)
 
 
+def salt_of(*columns: str) -> Column:
+    """One of ``SALTS`` numbers, by which the rows of a hot key are dealt out."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
+def salted_lookup(
+    facts: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but a hot key is split by ``spread_by`` whatever the session's settings.
+
+    A row of ``summary`` is copied only for the salts that its facts have. ``facts`` is read twice.
+    """
+    salted = facts.withColumn("_salt", salt_of(spread_by))
+    copies = summary.join(salted.select(*on, "_salt").distinct(), list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least the stored rows whose ``column`` has a value that ``batch`` has.
+
+    The values of a small batch go to the scan. In files that are sorted by the column it then reads
+    only the pages that can hold them, so the batch does not pay for the size of the table.
+    """
+    listed = [value for (value,) in batch.select(column).take(_LISTED_KEYS + 1)]
+    if len(listed) > _LISTED_KEYS or None in listed:
+        return stored
+    return stored.where(F.col(column).isin(listed))
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute and measure ``rows``, and mark them for broadcast if they fit in ``limit`` bytes.
 
@@ -43,6 +77,18 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows) if size <= limit else rows
 
 
+def without_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """One row for each value of ``identity``, for bulky rows of which few are repeated.
+
+    The repeated values are found on that column alone. If they can be broadcast, only their rows
+    are shuffled.
+    """
+    counts = rows.groupBy(identity).count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select(identity))
+    once = null_safe_join(rows, repeated, [identity], "left_semi").dropDuplicates([identity])
+    return null_safe_join(rows, repeated, [identity], "left_anti").unionByName(once)
+
+
 def within_date_ranges(rows: DataFrame, ranges: DataFrame, key: str, day: str) -> DataFrame:
     """The rows whose ``day`` lies in a range ``(key, first_day, last_day)``, ends included.
 

@@ -17,7 +17,14 @@ from quoteyard.operators.grouping import (
     top_per_key,
     with_group_stats,
 )
-from quoteyard.operators.joins import broadcast_if_small, lookup, within_date_ranges
+from quoteyard.operators.joins import (
+    broadcast_if_small,
+    lookup,
+    narrowed,
+    salted_lookup,
+    within_date_ranges,
+    without_copies,
+)
 from quoteyard.operators.ordered import OrderedGroups, exact_median, has_large_group
 from tests.samples import day
 from tests.support import frame, physical_plan, values
@@ -177,3 +184,28 @@ def test_components_of_a_long_chain_a_hub_and_random_links():
     assert values(connected_components(edges)) == sorted(
         (node, min(group)) for node, group in groups.items() if node != min(group)
     )
+
+
+def test_a_salted_lookup_splits_a_hot_key_without_adaptive_execution(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = spark.range(9000).selectExpr("id", "if(id % 3 > 0, 1, nullif(id, 0)) AS key")
+    summary = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(facts, summary, ["key"], "id")
+    assert values(joined) == values(facts.join(summary, "key", "left"))
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(values(tasks, "count")) < 9000 / 4
+
+
+def test_a_small_batch_hands_its_keys_to_the_scan(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    few = narrowed(stored, spark.range(5, 8), "id")
+    assert values(few, "id") == [5, 6, 7] and "PushedFilters: [In(id" in physical_plan(few)
+    assert narrowed(stored, spark.range(0), "id").count() == 0
+    assert set(range(900)) <= set(values(narrowed(stored, spark.range(900), "id"), "id"))
+
+
+def test_copies_are_removed():
+    rows = frame("id int, body string", [{"id": n, "body": str(n)} for n in (1, 2, 2, None, None)])
+    assert values(without_copies(rows, "id")) == [(None, "None"), (1, "1"), (2, "2")]
