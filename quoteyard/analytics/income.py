@@ -17,6 +17,7 @@ from quoteyard.schemas import DIVIDENDS
 _DAYS_A_YEAR = 365
 _TOTAL = "decimal(29,2)"
 _NEWTON_STEPS = 40
+_RATE_TOLERANCE = 1e-10
 
 
 def _closes(history: DataFrame, securities: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def _solve_log_rate(receipts: Column, lower_bound: Column) -> Column:
     """The continuous rate at which ``(years, amount)`` receipts are worth 1 today.
 
     The logarithm of their worth is convex and falling in the rate, so Newton's method climbs from
-    a lower bound to the root without ever overshooting.
+    a lower bound to the root without ever overshooting. Falling short of the root is an error.
     """
 
     def step(rate: Column, _: Column) -> Column:
@@ -135,7 +136,11 @@ def _solve_log_rate(receipts: Column, lower_bound: Column) -> Column:
 
         return F.aggregate(receipts, F.lit([0.0, 0.0]).cast("array<double>"), add, improved)
 
-    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), lower_bound, step)
+    def settled(rate: Column) -> Column:
+        close_enough = F.abs(step(rate, rate) - rate) <= _RATE_TOLERANCE * (1 + F.abs(rate))
+        return F.when(close_enough, rate).otherwise(F.raise_error("a rate has not converged"))
+
+    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), lower_bound, step, settled)
 
 
 def holding_returns(

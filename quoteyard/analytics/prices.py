@@ -16,6 +16,7 @@ from quoteyard.analytics.series import (
     so_far,
     trading_calendar,
 )
+from quoteyard.functions.exact import compare_ratios
 
 _TRADING_DAYS_A_YEAR = 252
 # The weight below which a close no longer shows in a double, given prices of up to 38 digits.
@@ -146,10 +147,10 @@ def indicators(history: DataFrame, span: int = 20) -> DataFrame:
     )
 
 
-def _in_smallest_units(name: str) -> Column:
-    """A price as a whole number in a double, so that equal ratios of prices come out equal."""
-    exact = F.try_multiply(name, F.lit(10**10))
-    return F.coalesce(as_double(exact), as_double(name) * 1e10)
+def _deeper(first: Column, later: Column) -> Column:
+    """The fall to the smaller share of its peak, and of two equal ones the first."""
+    order = compare_ratios(later.close_price, later.peak, first.close_price, first.peak)
+    return F.when(order < 0, later).otherwise(first)
 
 
 def deepest_falls(history: DataFrame) -> DataFrame:
@@ -157,19 +158,27 @@ def deepest_falls(history: DataFrame) -> DataFrame:
     timeline = series_timeline()
     close, peak, day = F.col("close_price"), F.col("peak"), F.col("tradedate")
     new_high = ~peak.eqNullSafe(F.lag("peak").over(timeline))
-    level = (_in_smallest_units("close_price") / _in_smallest_units("peak")).alias("level")
-    fall = F.when(close < peak, F.struct(level, "tradedate", "peak", "peak_date"))
     bars = (
         priced(history)
         .withColumn("peak", F.max(close).over(so_far(timeline)))
         .withColumn("high_on", F.when(new_high, day))
         .withColumn("peak_date", F.max("high_on").over(so_far(timeline)))
-        .withColumn("trough", F.min(fall).over(Window.partitionBy(*SERIES)))
+        .withColumn("level", as_double(close) / as_double(peak))
+        .withColumn("lowest", F.min("level").over(Window.partitionBy(*SERIES)))
     )
-    recovered = (day > F.col("trough.tradedate")) & (close >= F.col("trough.peak"))
-    return bars.groupBy(*SERIES).agg(
-        F.coalesce(1 - F.min("trough.level"), F.lit(0.0)).alias("max_drawdown"),
-        F.min("trough.peak_date").alias("peak_date"),
-        F.min("trough.tradedate").alias("trough_date"),
-        F.min(F.when(recovered, day)).alias("recovery_date"),
+    # Doubles leave the few falls that are deepest up to rounding, and these are compared exactly.
+    contends = (close < peak) & (F.col("level") <= F.col("lowest") * (1 + 1e-14))
+    fall = F.struct("tradedate", "level", "close_price", "peak", "peak_date")
+    series = bars.groupBy(*SERIES).agg(
+        F.sort_array(F.collect_list(F.when(contends, fall))).alias("falls"),
+        F.collect_list(F.when(close == peak, day)).alias("days_at_peak"),
+    )
+    trough = F.col("trough")
+    recoveries = F.filter("days_at_peak", lambda high: high > trough.tradedate)
+    return series.withColumn("trough", F.aggregate("falls", F.get("falls", 0), _deeper)).select(
+        *SERIES,
+        F.coalesce(1 - trough.level, F.lit(0.0)).alias("max_drawdown"),
+        trough.peak_date.alias("peak_date"),
+        trough.tradedate.alias("trough_date"),
+        F.array_min(recoveries).alias("recovery_date"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.analytics.series import SERIES, as_double, priced, series_timeline, trading_calendar
+from quoteyard.functions.exact import sign_of_sum
 from quoteyard.operators.graph import connected_components
 from quoteyard.operators.grouping import concat, with_group_stats
 from quoteyard.operators.reuse import with_costly_columns
@@ -63,13 +64,9 @@ def contradictions(history: DataFrame) -> DataFrame:
 
 
 def _far_from_mean(close: Column, lower: Column, upper: Column) -> Column:
-    def compared_as(number_type: str) -> Column:
-        price, low, high = (value.try_cast(number_type) for value in (close, lower, upper))
-        twice, total = price + price, low + high
-        return (twice > total * _SPIKE_FACTOR) | (twice * _SPIKE_FACTOR < total)
-
-    # Five spare digits keep the sums and multiples exact; longer prices fall back to doubles.
-    return F.coalesce(compared_as("decimal(33,10)"), compared_as("double"))
+    above = sign_of_sum((2, close), (-_SPIKE_FACTOR, lower), (-_SPIKE_FACTOR, upper))
+    below = sign_of_sum((2 * _SPIKE_FACTOR, close), (-1, lower), (-1, upper))
+    return (above > 0) | (below < 0)
 
 
 def spikes(history: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quoteyard.analytics.series import as_double, month_start
 from quoteyard.operators.grouping import top_per_key, with_group_stats
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import broadcast_if_small, lookup, null_safe_join
+from quoteyard.operators.ordered import OrderedGroups
 from quoteyard.operators.reuse import materialize
-from quoteyard.schemas import FIGURE
 
 _PERIOD = ["month_start", "currencyid"]
 _HIERARCHY = ["engine", "market", "boardid"]
@@ -100,19 +100,32 @@ def active_securities(history: DataFrame) -> DataFrame:
 
 
 def quantiles(history: DataFrame) -> DataFrame:
-    """Estimate the distribution of daily turnover on each board, from mergeable sketches."""
-    levels = list(_QUANTILES.values())
-    boards = _traded(history).groupBy("boardid", "currencyid")
-    summaries = boards.agg(
+    """Estimate the distribution of daily turnover on each board, from mergeable sketches.
+
+    Sketches hold doubles. A second pass finds the stored figures that round to each estimate, and
+    takes the one of them that is nearest to the wanted rank.
+    """
+    board, levels = ["boardid", "currencyid"], list(_QUANTILES.values())
+    bars, rounded = _traded(history).select(*board, "trade_value"), as_double("trade_value")
+    sketched = bars.groupBy(*board).agg(
         F.count("*").alias("bars"),
-        F.min("trade_value").alias("least"),
-        F.max("trade_value").alias("greatest"),
-        F.percentile_approx(as_double("trade_value"), levels, _QUANTILE_ACCURACY).alias("at"),
+        F.percentile_approx(rounded, levels, _QUANTILE_ACCURACY).alias("estimates"),
+    )
+    # All that lies below an estimate is counted under a null figure, which sorts first.
+    figure = F.when(rounded == F.col("estimate"), F.col("trade_value")).alias("figure")
+    tallies = materialize(
+        null_safe_join(bars, broadcast_if_small(sketched), board)
+        .select(*board, "bars", "trade_value", F.posexplode("estimates").alias("level", "estimate"))
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*board, "bars", "level", figure)
+        .count()
     )
+    ranks = OrderedGroups.of(tallies, [*board, "level"], ["figure"])
 
-    def estimate(position: int) -> Column:
-        """Rounding to a double and back must not leave the range of the data."""
-        return F.greatest("least", F.least("greatest", F.col("at")[position].try_cast(FIGURE)))
+    def nearest(level: int) -> Column:
+        own = F.when(F.col("level") == level, F.col("figure"))
+        reached = F.col("below") < levels[level] * F.col("bars")
+        return F.coalesce(F.max(F.when(reached, own)), F.min(own))
 
-    named = [estimate(position).alias(name) for position, name in enumerate(_QUANTILES)]
-    return summaries.select("boardid", "currencyid", "bars", *named)
+    named = [nearest(level).alias(name) for level, name in enumerate(_QUANTILES)]
+    return ranks.sum_before(tallies, below=F.col("count")).groupBy(*board, "bars").agg(*named)

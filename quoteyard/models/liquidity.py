@@ -18,7 +18,7 @@ from quoteyard.operators.reuse import materialize
 Point = tuple[float, float]
 
 _FEATURES = ["log_turnover", "traded_share"]
-_MAX_STEPS = 50
+_MAX_STEPS = 1000
 _SETTLED_SHIFT = 0.01
 _NOISE = 1e-12
 
@@ -87,6 +87,8 @@ def liquidity_tiers(history: DataFrame, tiers: int = 4, least_bars: int = 20) ->
         shift = max(math.dist(centres[mean.cluster], (mean.x, mean.y)) for mean in means)
         if len(means) == len(centres) and shift < _SETTLED_SHIFT:
             break
+    else:
+        raise RuntimeError(f"the tiers have not settled in {_MAX_STEPS} steps")
     by_turnover = [mean.cluster for mean in sorted(means, key=lambda mean: (-mean.x, -mean.y))]
     tier = F.array_position(F.lit(by_turnover), cluster).cast("int")
     return points.select(*series.columns, tier.alias("tier"))

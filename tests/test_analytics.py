@@ -231,3 +231,34 @@ def test_task_latencies_are_within_half_a_percent_in_rank(spark, rough_dir, requ
         assert count == len(groups[task_type, phase])
         assert_quantiles(estimates, [0.5, 0.95, 0.99], groups.pop((task_type, phase)))
     assert not groups
+
+
+def test_spikes_are_exact_for_long_prices():
+    around = [10**24] * 3
+    bars = history(*[series(s, [*around, 3 * 10**24 + n, *around]) for n, s in enumerate("AB")])
+    assert values(quality.spikes(bars), "secid", "tradedate") == [("B", day(3))]
+
+
+def test_the_deepest_fall_is_exact_for_long_prices():
+    unit = 10**24 + 7
+    deeper = series("A", [3 * unit, unit, 9 * unit, 3 * unit - 1])
+    equal = series("B", [3 * unit, unit, 9 * unit, 3 * unit])
+    falls = prices.deepest_falls(history(deeper, equal))
+    assert values(falls, "secid", "peak_date", "trough_date", "recovery_date") == [
+        ("A", day(2), day(3), None),
+        ("B", day(0), day(1), day(2)),
+    ]
+
+
+def test_quantiles_are_stored_figures_even_where_doubles_cannot_tell_them_apart():
+    figures = [1, *[Decimal(f"12345678901234567.{n}") for n in range(800, 898)], 10**20]
+    bars = history([bar("A", day(n), value=figure) for n, figure in enumerate(figures)])
+    assert values(turnover.quantiles(bars), "p10", "p50", "p90", "p99") == [
+        tuple(figures[rank - 1] for rank in (10, 50, 90, 99))
+    ]
+
+
+def test_a_rate_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(income, "_NEWTON_STEPS", 1)
+    with pytest.raises(Exception, match="has not converged"):
+        income.holding_returns(*with_payments({0: 100, 300: 50}, (10, 90))).collect()

@@ -1,5 +1,6 @@
 import base64
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.functions.conversion import comma_number, convert, dotted_date
 from quoteyard.functions.encoding import from_base64, stable_id, to_base64
+from quoteyard.functions.exact import compare_ratios, sign_of_sum
 from quoteyard.functions.json_text import member, parse_json, quote_numbers
 from quoteyard.functions.times import hour_start, instant, millis_between
 from quoteyard.functions.urls import fill_template, overlay_parameters, parameters, query_string
@@ -23,6 +25,7 @@ def test_only_whole_standard_json_is_parsed():
     objects = {' {"a": 1}\n': ["a"], "{}": [], '{"a": 1, "a": 2}': ["a", "a"]}
     not_objects = ['{"a": 1} x', '{"a": 1}}', "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     not_objects += ['{"a": ', "[]", '[{"a": 1}]', "5", "null", '""', "", None]
+    not_objects += ['{"a": 1}],"x":[{}', '{"a": 1}],"items":[{}', '{"a": 1}],"x":[]}} rest']
     assert_maps(
         lambda text: F.map_keys(parse_json(text, "map<string,string>")),
         objects | dict.fromkeys(not_objects),
@@ -38,6 +41,11 @@ def test_a_member_is_read_whatever_shape_the_rest_has():
             '{"a.b": {"data": [["x"], 7, "[1]", {}, null, []]}}': [
                 ["x"], None, None, None, None, []
             ],
+            '{"a.b": {"data": [["~\\"", true, ["y"]], 7]}, "meta": {"a": 1, "a": 2}}': [
+                ['~"', "true", '["y"]'], None
+            ],
+            '{"a.b": {"data": [["x"]]}}],"x":[1': None,
+            '{"a.b": "{\\"data\\": []}"}': None,
             '{"a.b": {"data": []}}': [],
             '{"a.b": {"data": "[]"}}': None,
             '{"a.b": {"data": {}}}': None,
@@ -151,3 +159,29 @@ def test_templates_and_parameters(spark):
     assert_maps(lambda name: fill_template("a/{x}/b", x=name), {"%s y": "a/%s y/b", None: None})
     merged = overlay_parameters(parameters(start=0, limit=100), parameters(limit=1, date="d"))
     assert values(spark.range(1).select(query_string(merged))) == [("date=d&limit=1&start=0",)]
+
+
+def test_exponents_of_any_length_convert():
+    zeros = ["1e-9999", "1e-10000", "-1e-2000000000", f"1e-{'9' * 30}", "0e50", f"0.0e{'9' * 30}"]
+    ones = [f"1{'0' * 10_000}e-10000", f"0.{'0' * 9_999}1e10000"]
+    too_large = ["1e28", "1e10000", "1e2147483647", f"1e{'9' * 30}"]
+    assert_maps(
+        lambda text: convert(text, "decimal(38,10)"),
+        dict.fromkeys(zeros, 0) | dict.fromkeys(ones, 1) | dict.fromkeys(too_large),
+    )
+
+
+def test_exact_comparisons_agree_with_integer_arithmetic():
+    chance, cases = random.Random(1), []
+    for digits in list(range(1, 38)) * 6:
+        a, b = (chance.randrange(1, 10**digits) for _ in range(2))
+        cases.append((a, b, 7 * a + chance.randint(-1, 1), chance.choice([7 * b, 1, 10**38 - 1])))
+    rows = frame(
+        ", ".join(f"{name} decimal(38,10)" for name in "abcd"),
+        [{name: Decimal(f"{units}e-10") for name, units in zip("abcd", case)} for case in cases],
+    )
+    a, b, c, d = map(F.col, "abcd")
+    signs = rows.select(compare_ratios(a, b, c, d), sign_of_sum((7, a), (-1, c))).collect()
+    assert list(map(tuple, signs)) == [
+        tuple((n > 0) - (n < 0) for n in (a * d - c * b, 7 * a - c)) for a, b, c, d in cases
+    ]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quoteyard.models import queries
+from quoteyard.models import liquidity, queries
 from quoteyard.models.liquidity import liquidity_tiers
 from quoteyard.models.task_failures import failure_risk, first_attempts
 from quoteyard.models.turnover_forecast import forecast
@@ -127,3 +127,9 @@ def test_forecasts_with_little_or_nothing_to_learn_from(first_day, turnover):
     assert values(rows, "forecast") == pytest.approx(
         [np.log1p(turnover)] * (10 - max(first_day, 5))
     )
+
+
+def test_tiers_that_have_not_settled_are_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(liquidity, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="have not settled"):
+        queries.liquidity_clusters(spark, data_dir)
