@@ -84,14 +84,14 @@ def list_violations(
 
 
 class Extent(NamedTuple):
-    """How many rows were checked, and their partitions if the table is divided."""
+    """How many keys were checked, and their partitions if the table is divided."""
 
     row_count: int
     partitions: set[str] | None
 
 
-def enforce(rows: DataFrame, spec: TableSpec) -> Extent:
-    """Raise ``ConstraintError`` if typed rows repeat a key or break a rule of their columns.
+def enforce(rows: DataFrame, spec: TableSpec, unique: bool = True) -> Extent:
+    """Raise ``ConstraintError`` if rows break a rule of their columns or repeat a ``unique`` key.
 
     The same pass finds out what a write of these rows needs to know.
     """
@@ -101,7 +101,8 @@ def enforce(rows: DataFrame, spec: TableSpec) -> Extent:
             broken[f"{field.name}:not_null"] = F.count(field.name) < F.count("*")
         if field.name in present and field.max_length is not None:
             broken[f"{field.name}:length"] = F.max(F.length(field.name)) > field.max_length
-    broken[f"{WHOLE_ROW}:duplicate_key"] = F.count("*") > 1
+    if unique:
+        broken[f"{WHOLE_ROW}:duplicate_key"] = F.count("*") > 1
     violations = F.concat_ws(",", *[F.when(test, pair) for pair, test in broken.items()])
 
     division = spec.division

@@ -53,20 +53,27 @@ def inserted_rows(source: DataFrame, spec: TableSpec, now: datetime) -> DataFram
     return source.select(*[_initial_value(f, supplied, now).alias(f.name) for f in spec.fields])
 
 
-def _merged_rows(
+def _merged_values(
     joined: DataFrame, spec: TableSpec, now: datetime, insert_only: Collection[str]
-) -> DataFrame:
+) -> dict[str, Column]:
     supplied = joined.columns
     known = F.col(f"stored_{SYS_CREATED.name}").isNotNull()
 
-    def value(field: Field) -> Column | str:
+    def value(field: Field) -> Column:
         if field.name in supplied and field.name not in insert_only:
-            return field.name
+            return F.col(field.name)
         if_known = instant(now) if field == SYS_UPDATED else F.col(f"stored_{field.name}")
         if_new = _initial_value(field, supplied, now)
-        return F.when(known, if_known).otherwise(if_new).alias(field.name)
+        return F.when(known, if_known).otherwise(if_new)
+
+    return {field.name: value(field) for field in spec.fields}
+
 
-    return joined.select(*map(value, spec.fields))
+def _merged_rows(
+    joined: DataFrame, spec: TableSpec, now: datetime, insert_only: Collection[str]
+) -> DataFrame:
+    values = _merged_values(joined, spec, now, insert_only)
+    return joined.select(*[value.alias(name) for name, value in values.items()])
 
 
 def upserted_rows(
@@ -113,6 +120,24 @@ def upsert(
     return upserted_rows(target, source, spec, now, insert_only).unionByName(others)
 
 
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    now: datetime,
+    insert_only: Collection[str] = (),
+) -> DataFrame:
+    """The result of ``upsert`` from a single join, for a source about as large as its target."""
+    joined = with_stored(source.withColumn("_supplied", F.lit(True)), target, spec, "full")
+    changed = _merged_values(joined, spec, now, insert_only)
+    values = [
+        F.when(F.col("_supplied"), value).otherwise(F.col(f"stored_{name}")).alias(name)
+        for name, value in changed.items()
+        if name not in spec.key
+    ]
+    return joined.select(*spec.key, *values).select(*spec.columns)
+
+
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     """The table without the rows for which ``condition`` is true. Null keeps a row."""
     return target.where(~condition.eqNullSafe(True))

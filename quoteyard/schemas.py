@@ -63,7 +63,7 @@ HISTORY = TableSpec(
         Field("source_response_id", "bigint", internal=True),
     ),
     key=("tradedate", "secid", "boardid"),
-    division=Division("tradedate", "month"),
+    division=Division("tradedate", "day", in_months=True),
 )
 
 DICTIONARIES = TableSpec(

@@ -14,9 +14,8 @@ from quoteyard.sources.table import StoredTable
 
 
 def bars_on_days(history: StoredTable, days: Collection[date]) -> DataFrame:
-    """The bars of all securities on the given days, read only from the months that hold them."""
-    months = {day.replace(day=1).isoformat() for day in days}
-    bars = history.read(months).where(F.col("tradedate").isin(*days))
+    """The bars of all securities on the given days, read only from the folders of those days."""
+    bars = history.read({day.isoformat() for day in days}).where(F.col("tradedate").isin(*days))
     return bars.select(*HISTORY.data_columns)
 
 

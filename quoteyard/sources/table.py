@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.filesystem import Folder
+from quoteyard.session import run_together
 from quoteyard.spec import TableSpec
 
 Partitions = Collection[str] | None
 _PARTITION = "part"
+_MONTH = "month"
 
 
 def _label(folder: str) -> str:
@@ -54,6 +56,10 @@ class StoredTable:
         """The current rows. Files of other partitions are not even listed."""
         return self._read(self.version, partitions)
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows after that many writes."""
+        return self._read(version, None)
+
     def last_number(self) -> int:
         """The greatest leading key of a log that is appended in its order, 0 if it is empty."""
         newest = self._read_folders(self._live_folders(self.version)[-1:])
@@ -70,16 +76,23 @@ class StoredTable:
         return set(rows.agg(F.collect_set(self.spec.division.label())).first()[0])
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Partitions = None,
+        first: Callable[[], object] = lambda: None,
     ) -> None:
-        """Replace partitions by what ``change`` makes of their rows. One left empty is dropped."""
+        """Replace partitions by what ``change`` makes of their rows. One left empty is dropped.
+
+        ``first`` runs while the files are written, and they take effect only if it has succeeded.
+        """
         version = self.version
         rows = change(self._read(version, partitions)).select(*self.spec.columns)
         live = self._live_folders(version)
         kept = [name for name in live if partitions is not None and _label(name) not in partitions]
         if version == 0 and self._seed is not None and partitions is not None:
             rows = rows.unionByName(self._seed.where(~self._lies_in(partitions)))
-        folders = kept + self._write_data(rows)
+        written, _ = run_together(self.spark, lambda: self._write_data(rows), first)
+        folders = kept + written
         if version == 0 or folders != live:
             draft = self._folder.new_draft()
             self._folder.write_text(f"{draft}/folders", "\n".join(folders))
@@ -111,6 +124,8 @@ class StoredTable:
         if version == 0 and self._seed is not None:
             return self._seed if partitions is None else self._seed.where(self._lies_in(partitions))
         live = self._live_folders(version)
+        if partitions and self.spec.division.in_months and any(_MONTH not in f for f in live):
+            raise RuntimeError(f"{self.spec.name} has months without days inside; compact it once")
         return self._read_folders(
             [f for f in live if partitions is None or _label(f) in partitions]
         )
@@ -131,16 +146,18 @@ class StoredTable:
         """Write evenly sized files, sorted so that filters on the leading key skip row groups.
 
         Rows are placed by their key or partition and never in turn, so a retried task sends them
-        to the same place. Months are few and large, and are placed day by day.
+        to the same place.
         """
         division, write = self.spec.division, f"data/{uuid.uuid4().hex}"
-        if division is None:
-            label, placement = F.lit("all"), self.spec.key
-        else:
-            label = division.label()
-            placement = [division.column if division.unit == "month" else _PARTITION]
-        rows = rows.withColumn(_PARTITION, label).hint("rebalance", *placement)
-        writer = rows.sortWithinPartitions(_PARTITION, self.spec.key[0]).write
-        writer.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{write}")
-        names = self._folder.names_in(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+        levels = {_PARTITION: division.label() if division else F.lit("all")}
+        if division and division.in_months:
+            levels = {_MONTH: F.trunc(division.column, "month").cast("string")} | levels
+        placement = [_PARTITION] if division else self.spec.key
+        rows = rows.withColumns(levels).hint("rebalance", *placement)
+        writer = rows.sortWithinPartitions(*levels, self.spec.key[0]).write
+        writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
+        folders = [write]
+        for level in levels:
+            inside = [(outer, name) for outer in folders for name in self._folder.names_in(outer)]
+            folders = [f"{outer}/{name}" for outer, name in inside if name.startswith(level)]
+        return folders

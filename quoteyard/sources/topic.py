@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteyard.filesystem import Folder
 from quoteyard.functions.times import instant
 from quoteyard.operators.grouping import concat, numbered
-from quoteyard.operators.joins import null_safe_join
+from quoteyard.operators.joins import narrowed, null_safe_join
 from quoteyard.schemas import MESSAGES
 from quoteyard.sources.data_folder import FILES_PER_BATCH
 from quoteyard.spec import Field, TableSpec
@@ -48,18 +48,19 @@ class Topic:
     def unpublished(self, messages: DataFrame) -> DataFrame:
         """One copy of each message that the topic does not hold yet.
 
-        Of the forwarded entries, only those in the messages' own range of positions are read.
+        Only the entries in the messages' own range of positions are read, or those with their ids.
         """
         forwarded = "source_seq" in messages.columns
         identity = _IDENTITY if forwarded else ["task_id"]
         distinct = messages.dropDuplicates(identity)
         if not self._folder.count_numbered("log"):
             return distinct
-        source = F.col("source_seq")
-        nearby = source.isNull()
+        source, entries = F.col("source_seq"), self.read().select(*_IDENTITY)
         if forwarded:
-            nearby = source.between(*messages.agg(F.min(source), F.max(source)).first())
-        entries = self.read().where(nearby).select(*identity)
+            first, last = messages.agg(F.min(source), F.max(source)).first()
+            entries = entries.where(source.between(first, last))
+        else:
+            entries = narrowed(entries.where(source.isNull()), messages, "task_id")
         held = null_safe_join(entries, distinct.select(*identity), identity, "left_semi")
         return null_safe_join(distinct, held, identity, "left_anti")
 

@@ -5,7 +5,7 @@ Except for ``put_rows``, these read their input more than once, so a costly one
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from quoteyard.operators import mutations
 from quoteyard.operators.constraints import enforce
+from quoteyard.operators.grouping import last_per_key
+from quoteyard.operators.joins import narrowed
 from quoteyard.operators.reuse import staged
 from quoteyard.session import run_together
 from quoteyard.sources.table import StoredTable
@@ -36,22 +38,31 @@ def upsert_into(
     now: datetime,
     truncate: bool = False,
     insert_only: Collection[str] = (),
+    order: Sequence[str] = (),
+    first: Callable[[], object] = lambda: None,
 ) -> TableChange:
     """Upsert ``source``; with ``truncate``, make it the whole table in the same single step.
 
+    With an ``order``, the source may repeat keys and the last row of each wins. ``first`` runs
+    after the checks and before the write takes effect.
+
     The source must have the column by which the table is divided. If only the stored rows know it,
     use ``put_rows`` with ``upserted_rows``.
     """
     spec = table.spec
-    incoming, partitions = enforce(source, spec)
+    incoming, partitions = enforce(source, spec, unique=not order)
+    if order:
+        source = last_per_key(source, spec.key, order)
     if truncate:
-        table.overwrite(mutations.inserted_rows(source, spec, now))
+        table.rewrite(lambda _: mutations.inserted_rows(source, spec, now), first=first)
         return TableChange(spec.name, inserted=incoming, updated=0)
 
-    merge = partial(mutations.upsert, source=source, spec=spec, now=now, insert_only=insert_only)
-    known = mutations.matching_rows(table.read(partitions), source, spec)
-    _, updated = run_together(table.spark, lambda: table.rewrite(merge, partitions), known.count)
-    return TableChange(spec.name, inserted=incoming - updated, updated=updated)
+    # The partitions that a load touches are about its own size. A whole table may be far larger.
+    upsert = mutations.upsert if partitions is None else mutations.merge
+    before = table.read(partitions)
+    table.rewrite(lambda stored: upsert(stored, source, spec, now, insert_only), partitions, first)
+    earlier, later = run_together(table.spark, before.count, table.read(partitions).count)
+    return TableChange(spec.name, inserted=later - earlier, updated=incoming - (later - earlier))
 
 
 def put_staged_rows(table: StoredTable, rows: DataFrame) -> None:
@@ -69,8 +80,8 @@ def put_rows(table: StoredTable, rows: DataFrame) -> None:
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     """One row for each key of ``rows`` that the table does not hold.
 
-    Only the partitions in which a copy could lie are read, and of a numbered log only the range
-    of the incoming numbers. A micro-batch therefore does not pay for the age of the log.
+    Only the partitions in which a copy could lie are read, and there only the incoming keys or the
+    range of the incoming numbers. A micro-batch therefore does not pay for the age of the log.
     """
     spec = table.spec
     distinct = rows.dropDuplicates(list(spec.key))
@@ -82,6 +93,8 @@ def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:
     if leading.required and leading.type == "bigint":
         least, greatest = rows.agg(F.min(leading.name), F.max(leading.name)).first()
         stored = stored.where(F.col(leading.name).between(least, greatest))
+    else:
+        stored = narrowed(stored, rows, leading.name)
     seen = mutations.matching_rows(stored.select(*spec.key), distinct, spec)
     return mutations.join_on_key(distinct, seen, spec, "left_anti")
 

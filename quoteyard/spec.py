@@ -33,18 +33,19 @@ AUDIT_FIELDS = (SYS_CREATED, SYS_UPDATED)
 
 @dataclass(frozen=True)
 class Division:
-    """Splits a table into partitions by a column that is never null and never changes."""
+    """Splits a table into partitions by a column that is never null and never changes.
+
+    With ``in_months``, the folders of the days lie inside a folder for each month.
+    """
 
     column: str
-    unit: Literal["month", "day", "value"]
+    unit: Literal["day", "value"]
+    in_months: bool = False
 
     def label(self, value: Column | None = None) -> Column:
         """The name of the partition that holds ``value``, by default the row's own."""
         value = F.col(self.column) if value is None else value
-        if self.unit == "value":
-            return value.cast("string")
-        day = value.cast("date")
-        return (F.trunc(day, "month") if self.unit == "month" else day).cast("string")
+        return (value.cast("date") if self.unit == "day" else value).cast("string")
 
 
 @dataclass(frozen=True)

@@ -27,8 +27,8 @@ def bars(*rows):
     return frame(HISTORY, rows).select(*HISTORY.data_columns)
 
 
-def files(table, month):
-    return table.read({month}).inputFiles()
+def files(table, day):
+    return table.read({day}).inputFiles()
 
 
 @pytest.fixture
@@ -61,23 +61,30 @@ def test_the_first_write_takes_over_the_rest_of_the_seed(inbox, target):
 
 
 def test_an_upsert_rewrites_only_the_months_it_touches(history):
-    january, february = files(history, "2024-01-01"), files(history, "2024-02-01")
+    january, february = files(history, "2024-01-09"), files(history, "2024-02-09")
     change = upsert_into(history, bars(bar("A", FEBRUARY, value=2), bar("A", MARCH)), NOW)
     assert change == TableChange(HISTORY.name, inserted=1, updated=1)
-    assert files(history, "2024-01-01") == january
-    assert files(history, "2024-02-01") != february
+    assert files(history, "2024-01-09") == january
+    assert files(history, "2024-02-09") != february
+
+
+def test_loading_one_day_leaves_the_other_days_of_its_month_alone(history):
+    before = set(history.read().inputFiles())
+    upsert_into(history, bars(bar("A", date(2024, 2, 10))), NOW)
+    (added,) = set(history.read().inputFiles()) ^ before
+    assert "/month=2024-02-01/part=2024-02-10/" in added
 
 
 def test_days_are_read_only_from_their_months(history):
     rows = bars_on_days(history, [FEBRUARY, FEBRUARY, MARCH])
     assert values(rows, "secid") == ["A", "B"]
-    assert rows.inputFiles() == files(history, "2024-02-01")
+    assert rows.inputFiles() == files(history, "2024-02-09")
 
 
 def test_a_delete_drops_a_month_that_loses_all_its_rows(history):
-    february = files(history, "2024-02-01")
+    february = files(history, "2024-02-09")
     delete_from(history, F.col("tradedate") == JANUARY)
-    assert history.partitions() == {"2024-02-01"} and history.read().inputFiles() == february
+    assert history.partitions() == {"2024-02-09"} and history.read().inputFiles() == february
     delete_from(history, "close_price > 0")
     delete_from(history, "close_price > 0")
     assert values(history.read(), "secid") == ["A"]
