@@ -5,7 +5,11 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, urlencode, urlsplit
+from contextlib import closing
+from http.client import HTTPConnection, HTTPResponse, HTTPSConnection
+from ssl import SSLEOFError
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode, urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,28 +19,88 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Get = Callable[[str, float], str]
 
+_CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
 _CHUNK_BYTES = 64 * 1024
 _ANSWERS_IN_MEMORY = 256
 
 
+def _read_text(response: HTTPResponse, deadline: float) -> str:
+    body = bytearray()
+    while chunk := response.read1(_CHUNK_BYTES):
+        body += chunk
+        if time.monotonic() > deadline:
+            raise TimeoutError("no complete answer within the timeout")
+    body += response.read()
+    return body.decode(response.headers.get_content_charset("utf-8"))
+
+
 def http_get(url: str, timeout: float) -> str:
     """The text at ``url``. The timeout also ends an answer that keeps trickling in."""
-    if urlsplit(url).scheme not in ("http", "https"):
+    if urlsplit(url).scheme not in _CONNECTIONS:
         raise ValueError(f"not an HTTP address: {url}")
     deadline = time.monotonic() + timeout
-    body = bytearray()
     with urllib.request.urlopen(url, timeout=timeout) as response:
-        while chunk := response.read1(_CHUNK_BYTES):
-            body += chunk
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no complete answer within {timeout} seconds")
-        return body.decode(response.headers.get_content_charset("utf-8"))
+        return _read_text(response, deadline)
+
+
+class Session:
+    """``http_get`` over connections that stay open, for any number of threads.
+
+    Redirects and proxies are left to ``http_get``.
+    """
+
+    def __init__(self):
+        self._idle: dict[tuple[str, str], list[HTTPConnection]] = {}
+        self._proxied = set(urllib.request.getproxies())
+
+    def get(self, url: str, timeout: float) -> str:
+        scheme, host, path, query, _ = urlsplit(url)
+        if scheme not in _CONNECTIONS or scheme in self._proxied:
+            return http_get(url, timeout)
+        deadline, idle = time.monotonic() + timeout, self._idle.setdefault((scheme, host), [])
+        try:
+            connection = idle.pop()
+        except IndexError:
+            connection = _CONNECTIONS[scheme](host, timeout=timeout)
+        try:
+            response = self._ask(connection, urlunsplit(("", "", path or "/", query, "")))
+            text = _read_text(response, deadline) if response.status < 300 else None
+        except Exception:
+            connection.close()
+            raise
+        if text is not None:
+            idle.append(connection)
+            return text
+        connection.close()
+        if response.status < 400:
+            return http_get(url, timeout)
+        raise HTTPError(url, response.status, response.reason, response.headers, None)
+
+    @staticmethod
+    def _ask(connection: HTTPConnection, target: str) -> HTTPResponse:
+        """Send a request, and send it once more if the server had closed the idle connection."""
+        was_open = connection.sock is not None
+        try:
+            connection.request("GET", target, headers={"User-Agent": "quoteyard"})
+            return connection.getresponse()
+        except (ConnectionError, SSLEOFError):
+            if not was_open:
+                raise
+            connection.close()
+            return Session._ask(connection, target)
+
+    def close(self) -> None:
+        for idle in self._idle.values():
+            while idle:
+                idle.pop().close()
 
 
 def answer_requests(
-    batches: Iterable[pa.RecordBatch], get: Get, threads: int, timeout: float
+    batches: Iterable[pa.RecordBatch], get: Get | None, threads: int, timeout: float
 ) -> Iterator[pa.RecordBatch]:
     """Add a ``body`` or an ``error_message`` to each row with a ``url`` and ``params``."""
+    session = Session()
+    get = get or session.get
 
     def answer(request: dict) -> tuple[str | None, str | None]:
         try:
@@ -46,7 +110,7 @@ def answer_requests(
         except Exception as error:
             return None, repr(error)
 
-    with ThreadPoolExecutor(threads) as pool:
+    with closing(session), ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                 part = batch.slice(start, _ANSWERS_IN_MEMORY)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteyard.functions.urls import query_string
-from quoteyard.operators.grouping import last_per_key
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import broadcast_if_small, salt_of
 from quoteyard.operators.reuse import staged
-from quoteyard.sources.http import Get, answer_requests, http_get
+from quoteyard.sources.http import Get, answer_requests
 from quoteyard.sources.table import StoredTable
 from quoteyard.sources.writes import unseen_rows
 
@@ -36,12 +35,13 @@ class Transport(Protocol):
 class HttpTransport:
     """Sends requests from the executors, at most ``connections`` at a time across the cluster.
 
-    ``get`` can be replaced, for instance by a client that renders pages in a browser.
+    Each task keeps its connections open. A ``get`` replaces the built-in client, for instance by
+    one that renders pages in a browser.
     """
 
     connections: int = 4
     timeout: float = 30.0
-    get: Get = http_get
+    get: Get | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
@@ -59,27 +59,32 @@ class RecordedTransport:
     recordings: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        address = ["url", "_query"]
+        """Recordings are chosen without their bodies, and equal requests are dealt out by salt."""
+        address, place = ["url", "_query"], ["url", "_query", "_salt"]
         query = query_string(F.col("params")).alias("_query")
-        recorded = self.recordings.select(
-            "url", query, F.col("response_id").alias("_recording"), "body", "error_message"
-        )
-        latest = last_per_key(recorded, address, ["_recording"])
+        recorded = self.recordings.withColumnRenamed("response_id", "_recording")
+        latest = recorded.groupBy("url", query).agg(F.max("_recording").alias("_recording"))
+        salt = salt_of(*[name for name, kind in requests.dtypes if "map<" not in kind])
+        asked = requests.select("*", query, salt.alias("_salt"))
+        chosen = broadcast_if_small(asked.select(*place).distinct().join(latest, address))
+        answers = recorded.select("_recording", "body", "error_message").join(chosen, "_recording")
         error = F.when(F.col("_recording").isNull(), NO_RECORDING).otherwise(F.col("error_message"))
-        answered = lookup(requests.select("*", query), latest, address)
+        answered = asked.join(answers.dropDuplicates(place), place, "left")
         return answered.select(*requests.columns, "body", error.alias("error_message"))
 
 
 def fetch_once(
-    requests: DataFrame, transport: Transport, answers: StoredTable, chunk_size: int = 1_000_000
+    requests: DataFrame, transport: Transport, answers: StoredTable, chunk_size: int | None = 2_000
 ) -> None:
     """Store an answer for each request whose key has none yet.
 
     Spark may compute a lazy result again, which would repeat its requests, so answers are only
     ever read from the table. They are stored a chunk at a time, and a stop loses one chunk at most.
+    Recordings, which cost little to ask again, need no ``chunk_size``.
     """
     with staged(unseen_rows(answers, requests)) as pending:
-        chunks = math.ceil(pending.count() / chunk_size)
+        waiting = pending.count()
+        chunks = math.ceil(waiting / chunk_size) if chunk_size else min(waiting, 1)
         chunk_of_row = F.pmod(F.xxhash64(*answers.spec.key), F.lit(chunks))
         for chunk in range(chunks):
             answers.append(transport.fetch(pending.where(chunk_of_row == chunk)))

@@ -184,3 +184,50 @@ def test_http_get_decodes_times_out_and_refuses_other_schemes(monkeypatch):
         http.http_get("https://x.example/", timeout=0.01)
     with pytest.raises(ValueError):
         http.http_get("file:///anything", timeout=5)
+
+
+@pytest.fixture
+def sockets(monkeypatch):
+    """Put made-up sockets, which answer from memory, under the HTTP client. Lists those opened."""
+    opened = []
+
+    class Socket:
+        dropped = False
+
+        def sendall(self, request):
+            self.path = request.split()[1]
+
+        def makefile(self, mode):
+            status = {b"/missing": 404, b"/moved": 302}.get(self.path, 200)
+            head = f"HTTP/1.1 {status} Why\r\nContent-Length: {len(self.path)}\r\n\r\n".encode()
+            return io.BytesIO(b"" if self.dropped else head + self.path)
+
+        def close(self):
+            self.dropped = True
+
+    def connect(connection):
+        connection.sock = Socket()
+        opened.append(connection.sock)
+
+    monkeypatch.setattr(http.HTTPConnection, "connect", connect)
+    monkeypatch.setattr(http.urllib.request, "getproxies", dict)
+    return opened
+
+
+def test_a_session_reuses_its_connection_and_replaces_one_that_was_dropped(sockets):
+    session = http.Session()
+    assert [session.get(f"http://x.example/a?n={n}", 5) for n in (1, 2)] == ["/a?n=1", "/a?n=2"]
+    assert len(sockets) == 1
+    sockets[0].dropped = True
+    assert session.get("http://x.example/b", 5) == "/b"
+    assert session.get("http://y.example", 5) == "/"
+    session.close()
+    assert [socket.dropped for socket in sockets] == [True] * 3
+
+
+def test_a_session_reports_errors_and_hands_on_redirects(sockets, monkeypatch):
+    monkeypatch.setattr(http, "http_get", lambda url, timeout: "followed")
+    session = http.Session()
+    with pytest.raises(http.HTTPError, match="404"):
+        session.get("http://x.example/missing", 5)
+    assert session.get("http://x.example/moved", 5) == "followed"
