@@ -51,26 +51,35 @@ def load_dictionaries(run: Invocation) -> None:
     _report(*feed_loads.load_dictionaries(responses, run.target, run.now, run.args.truncate))
 
 
-def _requested_days(run: Invocation) -> DataFrame:
+def _fetched_history(run: Invocation) -> DataFrame:
     args = run.args
     if not (args.first_day and args.last_day):
         raise UsageError("--live needs --first-day and --last-day")
-    return run.spark.range((args.last_day - args.first_day).days + 1).select(
-        F.lit(args.engine or DEFAULT_ENGINE).alias("engine"),
-        F.lit(args.market or DEFAULT_MARKET).alias("market"),
+    engine, market = args.engine or DEFAULT_ENGINE, args.market or DEFAULT_MARKET
+    if args.secid:
+        period = (args.first_day, args.last_day)
+        return run.provider.security_history(args.secid, *period, engine, market)
+    days = run.spark.range((args.last_day - args.first_day).days + 1).select(
+        F.lit(engine).alias("engine"),
+        F.lit(market).alias("market"),
         F.date_add(F.lit(args.first_day), F.col("id").cast("int")).alias("trade_date"),
     )
+    return run.provider.history(days)
 
 
 def backfill_history(run: Invocation) -> None:
-    """Upsert daily bars, rewriting only the months that they touch."""
+    """Upsert daily bars, rewriting only the days that they touch."""
     args = run.args
     if args.live:
-        responses = run.provider.history(_requested_days(run))
+        responses, filters = _fetched_history(run), ()
+    elif args.secid:
+        raise UsageError("--secid needs --live")
     else:
         responses = run.source.read(FEED_RESPONSES)
-    filters = (args.engine, args.market, args.first_day, args.last_day)
-    _report(feed_loads.backfill_history(responses, run.target, run.now, *filters, args.strict))
+        filters = (args.engine, args.market, args.first_day, args.last_day)
+    _report(
+        feed_loads.backfill_history(responses, run.target, run.now, *filters, strict=args.strict)
+    )
 
 
 def _refresh_arguments(run: Invocation) -> tuple:
@@ -122,6 +131,7 @@ COMMANDS = (
         *_LOAD,
         option("--engine"),
         option("--market"),
+        option("--secid", help="fetch only the bars of this security"),
         option("--first-day", type=date.fromisoformat),
         option("--last-day", type=date.fromisoformat),
         _STRICT,

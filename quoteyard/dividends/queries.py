@@ -47,8 +47,10 @@ def dividend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the page of each main-board share is current, stale, failing or never fetched."""
-    secids = MAIN_BOARD_SHARES.secids(DataFolder(spark, data_dir).read(SECURITIES))
-    return pages.coverage(_fetches(spark, data_dir), secids)
+    data = DataFolder(spark, data_dir)
+    secids = MAIN_BOARD_SHARES.secids(data.read(SECURITIES))
+    fetches = pages.parse_fetches(pages.pages_of(data.read(DIVIDEND_PAGES), secids))
+    return pages.coverage(fetches, secids)
 
 
 def reparse_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from quoteyard.feed.responses import (
     statuses,
 )
 from quoteyard.functions.urls import parameters
-from quoteyard.operators.grouping import last_per_key, spread
-from quoteyard.operators.joins import broadcast_if_small
+from quoteyard.operators.grouping import concat, last_per_key, spread
+from quoteyard.operators.joins import broadcast_if_small, without_copies
 from quoteyard.schemas import HISTORY
 
 MARKET_DAY = ["engine", "market", "trade_date"]
@@ -73,14 +73,32 @@ def batch_failures(responses: DataFrame) -> DataFrame:
     return batches.agg(first_failure().alias("failure"), is_history.alias("is_history"))
 
 
+def _refusals(batches: DataFrame) -> DataFrame:
+    refusal = F.concat(F.lit("failed batch: "), "failure").alias("refusal")
+    return broadcast_if_small(batches.select(*BATCH, refusal).dropna())
+
+
+def refuse_failed_batches(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Turn stored rows of ``screen_pages`` into those of ``screen_batches``, parsing no page again.
+
+    Of the other responses, only those that share a batch with history are parsed.
+    """
+    of_history = responses.where(is_block(HISTORY_BLOCK, PROBE_BLOCK)).select("response_id", *BATCH)
+    others = responses.where(~is_block(HISTORY_BLOCK)).join(of_history, BATCH, "left_semi")
+    unread = rows.where(F.col("row_pos").isNull()).withColumnRenamed("reject_reason", "failure")
+    outcome = ["response_id", *BATCH, "failure"]
+    outcomes = unread.select(*outcome).unionByName(statuses(others).select(*outcome))
+    failed = _refusals(outcomes.groupBy(*BATCH).agg(first_failure().alias("failure")))
+    refused = of_history.join(failed, BATCH).withColumnRenamed("refusal", "reject_reason")
+    return concat([rows.join(failed, BATCH, "left_anti"), refused])
+
+
 def screen_batches(responses: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Screen the history pages, refusing every page of a batch in which any response failed.
 
     A caller that already has the ``batch_failures`` passes them in and saves a pass over the log.
     """
-    batches = batch_failures(responses) if batches is None else batches
-    refusal = F.concat(F.lit("failed batch: "), "failure").alias("refusal")
-    failed = broadcast_if_small(batches.select(*BATCH, refusal).dropna())
+    failed = _refusals(batch_failures(responses) if batches is None else batches)
     marked = responses.where(is_block(HISTORY_BLOCK, PROBE_BLOCK)).join(failed, BATCH, "left")
     to_screen = marked.where(is_block(HISTORY_BLOCK) | F.col("refusal").isNotNull())
     return screen(to_screen, HISTORY.data_fields)
@@ -88,7 +106,7 @@ def screen_batches(responses: DataFrame, batches: DataFrame | None = None) -> Da
 
 def page_bars(responses: DataFrame) -> DataFrame:
     """Every valid bar of every readable history page, with its place in the feed."""
-    pages = responses.where(is_block(HISTORY_BLOCK)).dropDuplicates(["response_id"])
+    pages = without_copies(responses.where(is_block(HISTORY_BLOCK)), "response_id")
     return accepted(screen_pages(pages)).select(*ROW_ORDER, *BATCH, *HISTORY.data_columns)
 
 

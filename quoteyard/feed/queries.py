@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.feed import audits, history, securities
-from quoteyard.feed.providers import recorded_feed, replay_history
+from quoteyard.feed.providers import recorded_feed, replay_history, unanswered_pages
 from quoteyard.feed.requests import all_requests, probe_parameters
 from quoteyard.feed.responses import (
     HISTORY_BLOCK,
@@ -18,8 +18,8 @@ from quoteyard.feed.responses import (
     batch_outcomes,
     is_block,
     screen,
-    statuses,
 )
+from quoteyard.operators.joins import without_copies
 from quoteyard.feed.securities import MAIN_BOARD_SHARES
 from quoteyard.schemas import DICTIONARIES, DIVIDENDS, FEED_RESPONSES, HISTORY, MESSAGES, SECURITIES
 from quoteyard.settings import AS_OF, ENDPOINTS
@@ -70,7 +70,7 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     days = queued_days(data.read(MESSAGES)).select("seq", "task_id", "url", "request_date")
     answers = target.table(_PROBE_ANSWERS)
     probes = days.withColumn("params", probe_parameters(F.col("request_date")))
-    fetch_once(probes, recorded_feed(data.read(FEED_RESPONSES)), answers)
+    fetch_once(probes, recorded_feed(data.read(FEED_RESPONSES)), answers, chunk_size=None)
     return answers.read()
 
 
@@ -100,7 +100,7 @@ def cursor_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_block_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every readable securities page as typed columns, with what is wrong with it."""
     responses = DataFolder(spark, data_dir).read(FEED_RESPONSES).where(is_block(SECURITIES_BLOCK))
-    rows = screen(responses.dropDuplicates(["response_id"]), SECURITIES.data_fields)
+    rows = screen(without_copies(responses, "response_id"), SECURITIES.data_fields)
     single_rows = rows.where(F.col("row_pos").isNotNull())
     return single_rows.select(*ROW_ORDER, *SECURITIES.data_columns, "reject_reason")
 
@@ -141,8 +141,7 @@ def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history pages that a day's total calls for and whose last fetch failed or never came."""
-    pages = statuses(replay_history(DataFolder(spark, data_dir).read(FEED_RESPONSES)))
-    unanswered = pages.where(F.col("failure").isNotNull())
+    unanswered = unanswered_pages(DataFolder(spark, data_dir).read(FEED_RESPONSES))
     return unanswered.select("url", "trade_date", "page_start", "page_limit", "failure")
 
 

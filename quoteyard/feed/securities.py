@@ -49,15 +49,12 @@ class Selection:
 MAIN_BOARD_SHARES = Selection()
 
 
-def pages_in_waves(responses: DataFrame, start: int | None = None) -> DataFrame:
-    """The securities pages from offset ``start`` on, with ``wave_start`` and ``refusal``.
+def wave_verdicts(pages: DataFrame) -> DataFrame:
+    """Each wave of securities pages with its ``wave_start``, ``refusal`` and ``failure``.
 
     A run ends with its first wave that has a failed or an empty page. A failed wave is refused
-    whole, one with an empty page is kept whole, and any later wave is refused.
+    whole, one with an empty page is kept whole, and any later wave is refused and has no failure.
     """
-    pages = responses.where(is_block(SECURITIES_BLOCK))
-    if start:
-        pages = pages.where(F.col("page_start") >= start)
     waves = materialize(
         statuses(pages)
         .groupBy(*BATCH)
@@ -71,11 +68,20 @@ def pages_in_waves(responses: DataFrame, start: int | None = None) -> DataFrame:
     waves = with_group_stats(
         waves, ["run_id"], ["task_id"], last_wave=F.min(F.when(F.col("ends_run"), place))
     )
-    refusal = F.when(place > F.col("last_wave"), "wave after the end of its run").otherwise(
+    too_late = place > F.col("last_wave")
+    refusal = F.when(too_late, "wave after the end of its run").otherwise(
         F.concat(F.lit("failed wave: "), "failure")
     )
-    verdicts = waves.select(*BATCH, "wave_start", refusal.alias("refusal"))
-    return pages.join(broadcast_if_small(verdicts), BATCH)
+    failure = F.when(too_late, None).otherwise(F.col("failure"))
+    return waves.select(*BATCH, "wave_start", refusal.alias("refusal"), failure.alias("failure"))
+
+
+def pages_in_waves(responses: DataFrame, start: int | None = None) -> DataFrame:
+    """The securities pages from offset ``start`` on, each with the verdict on its wave."""
+    pages = responses.where(is_block(SECURITIES_BLOCK))
+    if start:
+        pages = pages.where(F.col("page_start") >= start)
+    return pages.join(broadcast_if_small(wave_verdicts(pages)), BATCH)
 
 
 def concatenated_rows(responses: DataFrame) -> DataFrame:

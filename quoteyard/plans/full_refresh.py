@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.functions.times import instant
 from quoteyard.operators.grouping import concat
+from quoteyard.operators.mutations import join_on_key
 from quoteyard.plans.dividend_refresh import refresh_dividends
 from quoteyard.plans.feed_loads import backfill_history, load_dictionaries, load_securities
 from quoteyard.schemas import (
@@ -25,9 +26,10 @@ from quoteyard.schemas import (
 )
 from quoteyard.session import run_together
 from quoteyard.sources.data_folder import DataFolder
+from quoteyard.sources.table import StoredTable
 from quoteyard.sources.warehouse import Warehouse
 from quoteyard.sources.writes import TableChange
-from quoteyard.spec import Field, TableSpec
+from quoteyard.spec import SYS_CREATED, Field, TableSpec
 from quoteyard.tasks.status import DONE, ERROR
 
 _CHANGES = "array<struct<table_name:string, inserted:bigint, updated:bigint>>"
@@ -42,6 +44,11 @@ LOAD_STATUS = TableSpec(
     ),
     key=("run_at", "load_name", "status", "error_message"),
 )
+LOAD_BASELINES = TableSpec(
+    "load_baselines",
+    (Field("run_at", TIME, required=True), Field("versions", "map<string,int>", required=True)),
+    key=("run_at",),
+)
 
 # Loads within a chain run in order, because dividends are selected from the new securities list.
 _CHAINS = (("dictionaries",), ("securities", "dividends"), ("history",))
@@ -57,6 +64,27 @@ def _report(changes: DataFrame, target: Warehouse) -> DataFrame:
     return sizes.join(changes, "table_name", "right").fillna(0).withColumn("untouched", untouched)
 
 
+def _baseline(target: Warehouse, now: datetime) -> dict[str, int]:
+    """The version of each table when the run for ``now`` first began."""
+    baselines = target.table(LOAD_BASELINES)
+    if begun := baselines.read().where(F.col("run_at") == instant(now)).first():
+        return begun.versions
+    versions = {spec.name: target.table(spec).version for spec in MARKET_TABLES}
+    as_map = F.from_json(F.lit(json.dumps(versions)), LOAD_BASELINES.field("versions").type)
+    entry = target.spark.range(1, numPartitions=1).select(instant(now), as_map)
+    baselines.append(entry.toDF(*LOAD_BASELINES.columns))
+    return versions
+
+
+def _since(version: int, change: TableChange, table: StoredTable, now: datetime) -> TableChange:
+    """Count as inserted also the keys that a stopped attempt at the same load had stored."""
+    if table.version <= version + 1:
+        return change
+    own = table.read().where(F.col(SYS_CREATED.name) == instant(now))
+    inserted = join_on_key(own, table.read_version(version), table.spec, "left_anti").count()
+    return TableChange(change.table_name, inserted, change.inserted + change.updated - inserted)
+
+
 def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFrame:
     """Run every load that has not yet finished for ``now`` and report what each table gained.
 
@@ -70,6 +98,11 @@ def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFr
         "dividends": lambda: refresh_dividends(sources.read(DIVIDEND_PAGES), target, now),
     }
     log, single_writer = target.table(LOAD_STATUS), Lock()
+    tables = {spec.name: target.table(spec) for spec in MARKET_TABLES}
+    baseline = _baseline(target, now)
+
+    def in_whole_run(change: TableChange) -> TableChange:
+        return _since(baseline[change.table_name], change, tables[change.table_name], now)
 
     def finished_loads() -> DataFrame:
         return log.read().where((F.col("run_at") == instant(now)) & (F.col("status") == DONE))
@@ -92,7 +125,7 @@ def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFr
             except Exception as error:
                 record(name, [], f"{type(error).__name__}: {error}")
                 raise
-            record(name, changes)
+            record(name, list(map(in_whole_run, changes)))
 
     finished = finished_loads().agg(F.collect_set("load_name")).first()[0]
     chains = [[name for name in chain if name not in finished] for chain in _CHAINS]
