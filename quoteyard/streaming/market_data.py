@@ -16,11 +16,10 @@ from quoteyard.dividends.payments import (
 from quoteyard.feed.history import screen_pages
 from quoteyard.feed.responses import accepted, statuses
 from quoteyard.functions.times import hour_start
-from quoteyard.operators.joins import broadcast_if_small
+from quoteyard.operators.joins import broadcast_if_small, narrowed
 from quoteyard.operators.mutations import with_stored
 from quoteyard.plans.quarantine import set_aside, settle
 from quoteyard.schemas import DIVIDENDS, FEED_RESPONSES, HISTORY, TIME
-from quoteyard.session import run_together
 from quoteyard.sources.table import StoredTable
 from quoteyard.sources.writes import append_unseen, put_rows, upsert_into
 from quoteyard.spec import Division, Field, TableSpec
@@ -70,11 +69,7 @@ def upsert_history(runner: Runner, responses: DataFrame) -> StreamingQuery:
         bars = accepted(rows).withColumnRenamed("response_id", "source_response_id")
         outdated = broadcast_if_small(_outdated(bars, table))
         newer = bars.join(outdated, list(HISTORY.key), "left_anti")
-        run_together(
-            runner.target.spark,
-            lambda: upsert_into(table, newer, now),
-            lambda: set_aside(rows, runner.target, HISTORY, now),
-        )
+        upsert_into(table, newer, now, first=lambda: set_aside(rows, runner.target, HISTORY, now))
 
     return runner.start(
         "history-upsert", screen_pages(responses), absorb, lambda rows: settle(rows, HISTORY)
@@ -86,7 +81,8 @@ def announce_dividends(runner: Runner, pages: DataFrame) -> StreamingQuery:
     table = runner.target.table(ANNOUNCEMENTS)
 
     def absorb(sighted: DataFrame) -> None:
-        append_unseen(table, unknown_payments(sighted, runner.target.read(DIVIDENDS)))
+        stored = narrowed(runner.target.read(DIVIDENDS), sighted, "secid")
+        append_unseen(table, unknown_payments(sighted, stored))
 
     sightings = trusted_sightings(parse(pages))
     return runner.start("dividend-announcements", sightings, absorb, first_sightings)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteyard.feed.providers import RecordedProvider
@@ -24,7 +23,7 @@ from quoteyard.sources.warehouse import Warehouse, trial_run
 from quoteyard.spec import TableSpec
 from quoteyard.streaming import market_data, queue_watch, task_tracking, topics, worker
 from quoteyard.streaming.runner import Runner
-from quoteyard.tasks.messages import TASKS_TOPIC, decode, in_topic
+from quoteyard.tasks.messages import decode
 
 
 def _after_streaming(
@@ -67,13 +66,12 @@ def track_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_task_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task registry after a worker has taken over the queued tasks and worked them all off.
+    """The task registry after a worker has worked off the queued tasks and waiting requests.
 
     The recorded logs stand in for the network.
     """
     data, target = trial_run(spark, data_dir)
-    backlog = decode(in_topic(data.read(MESSAGES), TASKS_TOPIC))
-    target.topic(TASKS_TOPIC).publish(backlog.withColumn("source_seq", F.col("seq")), AS_OF)
+    worker.take_over(data.read(MESSAGES), target, AS_OF)
     worker.drain(Runner(target, fixed_time=AS_OF), RecordedProvider(data), ENDPOINTS)
     return target.read(TASK_REGISTRY)
 

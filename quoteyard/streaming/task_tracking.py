@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteyard.operators.grouping import concat
-from quoteyard.schemas import TIME
 from quoteyard.sources.warehouse import Warehouse
-from quoteyard.sources.writes import put_rows
 from quoteyard.spec import Division, Field, TableSpec
 from quoteyard.streaming.runner import Runner
 from quoteyard.tasks.status import known_tasks, latest_settings, status_settings
 
-# A task stays in the partition of the day it was first seen, so finished days are left alone.
+# A task has a row for each day on which it had events. A batch therefore knows its partitions
+# without looking for its tasks, and all other days are left alone.
 TRACKED_TASKS = TableSpec(
     "tracked_tasks",
     (
@@ -25,10 +24,10 @@ TRACKED_TASKS = TableSpec(
         Field("error_message"),
         Field("status_seq", "bigint", required=True),
         Field("own_seq", "bigint", internal=True),
-        Field("first_seen", TIME, required=True, internal=True),
+        Field("event_day", "date", required=True, internal=True),
     ),
-    key=("task_id",),
-    division=Division("first_seen", "day"),
+    key=("task_id", "event_day"),
+    division=Division("event_day", "day"),
 )
 
 
@@ -36,17 +35,16 @@ def track_statuses(runner: Runner, events: DataFrame) -> StreamingQuery:
     """Fold each batch of events into the stored statuses. The greatest ``event_seq`` holds."""
     table = runner.target.table(TRACKED_TASKS)
 
-    def absorb(changes: DataFrame) -> None:
-        stored = table.read().join(changes, "task_id", "left_semi")
-        first_seen = F.coalesce(F.min("first_seen"), F.min("event_at")).alias("first_seen")
-        put_rows(table, latest_settings(concat([stored, changes]), first_seen))
+    def fold(*settings: DataFrame) -> DataFrame:
+        return latest_settings(concat(settings), "event_day")
 
-    def reduce(settings: DataFrame) -> DataFrame:
-        return latest_settings(settings, F.min("event_at").alias("event_at"))
+    def absorb(changes: DataFrame) -> None:
+        table.rewrite(lambda stored: fold(stored, changes), table.partitions_of(changes))
 
-    return runner.start("task-tracking", status_settings(events), absorb, reduce)
+    settings = status_settings(events).withColumn("event_day", F.col("event_at").cast("date"))
+    return runner.start("task-tracking", settings, absorb, fold)
 
 
 def tracked_statuses(warehouse: Warehouse) -> DataFrame:
     """The status of every task of which an event has been tracked."""
-    return known_tasks(warehouse.table(TRACKED_TASKS).read())
+    return known_tasks(latest_settings(warehouse.table(TRACKED_TASKS).read()))
