@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteyard.llm import queries
+from quoteyard.llm.__main__ import main
 from quoteyard.llm.sql import statement
 from tests.support import assert_same_rows, physical_plan
 
@@ -34,3 +35,10 @@ def test_scans_run_no_python(spark, data_dir, name):
     rows = getattr(queries, name)(spark, data_dir)
     assert not any(word in physical_plan(rows) for word in ("Python", "Arrow", "Pandas"))
     assert rows.count() > 0
+
+
+@pytest.mark.parametrize("name", ["source_mix", "stored_tokens", "packed_pieces"])
+def test_the_command_line_writes_a_result_for_every_document(spark, data_dir, tmp_path, name):
+    main([name, "--data", data_dir, "--output", f"{tmp_path}/result"])
+    written = spark.read.parquet(f"{tmp_path}/result").select("doc_id").distinct()
+    assert_same_rows(written, spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id"))
