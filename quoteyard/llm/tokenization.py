@@ -19,11 +19,16 @@ ID_TYPE = np.dtype("<u4")
 _MEMO_BYTES = 96 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 128
 _ENCODE_BYTES = 128 * 1024
+_WORDS_PER_TEXT = 64
 # The UTF-8 forms, of two or three bytes, of the white space beyond ASCII.
 _WIDE_SPACES = [
     int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
-_PROBE = " It's 12.5%,  isn't it?\n\n \tÉté\xa0 x\u2003\n y \u0301z (a-b)!\r\nThe  end.\n'll "
+_IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
+_PROBE = (
+    " So,\nif a.b x#$%&*:; It's 12.5%,  isn't it?\n\n"
+    " \tÉté\xa0 x\u2003\n y \u0301z (a-b)!\r\nThe  end.\n'll "
+)
 
 
 @dataclass(frozen=True)
@@ -77,12 +82,20 @@ def _word_ends(utf8: np.ndarray) -> np.ndarray:
     return np.delete(ends, wide[after_space])
 
 
+def _cuts(utf8: np.ndarray) -> np.ndarray:
+    """Where texts are cut: at word ends, before a mark that follows a letter, at a line's start."""
+    ends, is_letter = _word_ends(utf8), np.append((utf8 | 0x20) - ord("a") < 26, False)
+    marks = np.flatnonzero(_IS_MARK[utf8])
+    lines = ends[utf8[ends] == 0x0A] + 1
+    return np.concatenate([ends, marks[is_letter[marks - 1]], lines[is_letter[lines]]])
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives to whole texts, several times faster.
 
-    Most tokenizers never let a token reach from a word into the white space after it. Texts are cut
-    there, and the ids of the pieces are remembered. A tokenizer that encodes a probe differently
-    when it is cut gets whole texts, and no sentence ends are reported for it.
+    Most tokenizers never let a token reach from a word into the mark or white space after it. Texts
+    are cut there, and the ids of the pieces are remembered. A tokenizer that encodes a probe
+    differently when it is cut gets whole texts, and no sentence ends are reported for it.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -97,28 +110,44 @@ class Encoder:
         self.cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self.cuts_words = self.encode(pa.array([_PROBE])).ids[:-1].tolist() == whole and all(
-            len(token.content.split()) == 1 and not token.rstrip
+            not token.rstrip and not _cuts(np.frombuffer(token.content.encode(), np.uint8)).size
             for token in self._tokenizer.get_added_tokens_decoder().values()
         )
 
-    def _tokenize(self, pieces: list[str]) -> np.ndarray:
+    def _tokenize(self, pieces: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        return binary_slices(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
+        return binary_slices(ids, offsets_of(list(map(len, lists))))
+
+    def _tokenize_words(self, words: list[str]) -> pa.Array:
+        """``_tokenize`` for pieces of a space and letters, which can share the cost of one text.
+
+        The tokenizer tells which word each id came from, provided that it sees the same words.
+        """
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = ["".join(words[first : first + _WORDS_PER_TEXT]) for first in firsts]
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        sizes = [np.bincount(encoding.word_ids) for encoding in encodings]
+        if [len(some) for some in sizes] != [text.count(" ") for text in texts]:
+            return self._tokenize(words)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return binary_slices(ids, offsets_of(np.concatenate(sizes)))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece as bytes. Pieces are remembered until the memo is full."""
         pieces = distinct.to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(distinct).to_numpy()
         found = np.fromiter(map(self._memo.get, pieces), object, len(pieces))
         new = np.flatnonzero(np.equal(found, None))
-        sizes = pc.binary_length(distinct).to_numpy()[new]
-        for some in chunks(sizes, _ENCODE_BYTES):
-            asked = pieces[new[some]].tolist()
-            found[new[some]] = answers = self._tokenize(asked)
-            if self._memo_bytes < _MEMO_BYTES:
-                self._memo.update(zip(asked, answers))
-                self._memo_bytes += int(3 * sizes[some].sum()) + _MEMO_ENTRY_BYTES * len(asked)
+        is_word = pc.match_substring_regex(distinct.take(new), r"^ \pL+$")
+        is_word = is_word.to_numpy(zero_copy_only=False) & self.cuts_words
+        for kind, encode in ((new[is_word], self._tokenize_words), (new[~is_word], self._tokenize)):
+            for some in (kind[part] for part in chunks(sizes[kind], _ENCODE_BYTES)):
+                found[some] = encode(pieces[some].tolist()).to_numpy(zero_copy_only=False)
+                if self._memo_bytes < _MEMO_BYTES:
+                    self._memo.update(zip(pieces[some], found[some]))
+                    self._memo_bytes += 3 * int(sizes[some].sum()) + _MEMO_ENTRY_BYTES * len(some)
         return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Tokens:
@@ -127,7 +156,7 @@ class Encoder:
         is_cut = np.zeros(len(utf8) + 1, bool)
         is_cut[text_bounds] = True
         if self.cuts_words:
-            is_cut[_word_ends(utf8)] = True
+            is_cut[_cuts(utf8)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(binary_slices(utf8, cuts))
         known = self._ids_of(pieces.dictionary.cast(pa.string()))

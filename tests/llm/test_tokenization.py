@@ -10,7 +10,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from quoteyard.llm.settings import PACKING_TOKENIZER, STORE_TOKENIZER
 from quoteyard.llm.tokenization import Encoder, Vocabulary
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 \u3000\u0301.,'sΣİ中😀a7", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 \u3000\u0301.,'sΣİ中😀a7", "  ", "'ll"]
+FRAGMENTS += ["<|endoftext|>", " word", " Été", "!", "$"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=25)
 
 
