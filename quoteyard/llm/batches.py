@@ -20,11 +20,12 @@ from quoteyard.session import new_work_folder
 Batches = Iterable[pa.RecordBatch]
 
 PORTION_BYTES = 1024 * 1024
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
 
 
-def ship_code(spark: SparkSession) -> None:
+def _ship_code(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came to them as an archive."""
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -38,6 +39,17 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to run this library's Python on its executors.
+
+    Unless the session says otherwise, Arrow batches are limited to a few megabytes. Every core
+    holds several copies of one outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * PORTION_BYTES)
+    _ship_code(spark)
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive ranges starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -80,7 +92,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_code(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: iter(work(batches)), schema)
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.llm.batches import PORTION_BYTES, chunks, ship_code, text_bytes
+from quoteyard.llm.batches import PORTION_BYTES, chunks, prepare_session, text_bytes
 from quoteyard.llm.expressions import (
     WORD,
     count_words,
@@ -131,7 +131,7 @@ def judge_documents(
     A null text counts as empty and is rejected. Null hosts are one host. Blank lines are never
     removed. Ids play no part, repeated rows get equal results, and no rows give no rows.
     """
-    ship_code(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     text = text_or_empty("document.text")
     rows = wrapped(docs).withColumns(
         {"host": F.xxhash64(F.col("document")[host]), "lines": F.split(text, "\n")}

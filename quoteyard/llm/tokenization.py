@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -16,8 +17,8 @@ from quoteyard.llm.batches import chunks, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 96 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 128
+_MEMO_BYTES = 24 * 1024 * 1024
+_MEMO = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 _ENCODE_BYTES = 128 * 1024
 _WORDS_PER_TEXT = 64
 # The UTF-8 forms, of two or three bytes, of the white space beyond ASCII.
@@ -104,8 +105,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.RecordBatch.from_pylist([], _MEMO)
         self.largest_id = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self.cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -134,21 +134,24 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return binary_slices(ids, offsets_of(np.concatenate(sizes)))
 
+    def _entries(self, pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Pieces with their ids as bytes, in any order."""
+        is_word = pc.and_(pc.match_substring_regex(pieces, r"^ \pL+$"), self.cuts_words)
+        words, others = pieces.filter(is_word), pieces.filter(pc.invert(is_word))
+        for kind, tokenize in ((words, self._tokenize_words), (others, self._tokenize)):
+            for some in chunks(pc.binary_length(kind).to_numpy(), _ENCODE_BYTES):
+                ids = tokenize(kind[some].to_numpy(zero_copy_only=False).tolist())
+                yield pa.record_batch([kind[some], ids], _MEMO)
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each piece as bytes. Pieces are remembered until the memo is full."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        sizes = pc.binary_length(distinct).to_numpy()
-        found = np.fromiter(map(self._memo.get, pieces), object, len(pieces))
-        new = np.flatnonzero(np.equal(found, None))
-        is_word = pc.match_substring_regex(distinct.take(new), r"^ \pL+$")
-        is_word = is_word.to_numpy(zero_copy_only=False) & self.cuts_words
-        for kind, encode in ((new[is_word], self._tokenize_words), (new[~is_word], self._tokenize)):
-            for some in (kind[part] for part in chunks(sizes[kind], _ENCODE_BYTES)):
-                found[some] = encode(pieces[some].tolist()).to_numpy(zero_copy_only=False)
-                if self._memo_bytes < _MEMO_BYTES:
-                    self._memo.update(zip(pieces[some], found[some]))
-                    self._memo_bytes += 3 * int(sizes[some].sum()) + _MEMO_ENTRY_BYTES * len(some)
-        return pa.array(found, pa.large_binary())
+        """The ids of each piece. The memo then holds the pieces that were used most recently."""
+        used = pc.is_in(self._memo["piece"], distinct)
+        known, self._memo = self._memo.filter(used), self._memo.filter(pc.invert(used))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["piece"])))
+        entries = pa.concat_batches([known, *self._entries(new)])
+        memo = pa.concat_batches([entries, self._memo])
+        self._memo = memo[: len(memo) * _MEMO_BYTES // max(memo.nbytes, _MEMO_BYTES)]
+        return entries["ids"].take(pc.index_in(distinct, entries["piece"]))
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode texts that are not null, and append the end id to each."""
