@@ -8,9 +8,10 @@
    Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
 4. Only the texts of the remaining pairs are shuffled, and their similarity is computed exactly.
 
-Pairs never become rows: tasks hand on a count of links and one edge per text. Large buckets are cut
+No pair leaves a task: tasks hand on a count of links and one edge per text. Large buckets are cut
 into tiles, which bounds every task. Counting the links of n near copies still takes n**2 / 2
-comparisons in all.
+comparisons in all. Keeping one of each class does not, because texts that are already known to be
+of one class need not be compared.
 """
 
 from __future__ import annotations
@@ -28,9 +29,18 @@ from pyspark.sql import functions as F
 
 from quoteyard.llm.batches import Batches, chunks, joined_ranges, map_groups, map_texts, offsets_of
 from quoteyard.llm.expressions import fingerprint, unwrapped, wrapped
-from quoteyard.llm.linking import FINDINGS, classify, distinct_nodes, in_tiles, least_reachable
+from quoteyard.llm.linking import (
+    FINDINGS,
+    classify,
+    components_of,
+    distinct_nodes,
+    findings_of,
+    in_blocks,
+    in_tiles,
+    within_blocks,
+)
 from quoteyard.llm.words import Words
-from quoteyard.operators.joins import broadcast_if_small, null_safe_join
+from quoteyard.operators.joins import broadcast_if_small, lookup, null_safe_join
 from quoteyard.operators.reuse import materialize, staged
 
 # Four MinHash values of 16 bits make one bigint, which is both their storage and their band's key.
@@ -39,7 +49,9 @@ _VALUES_PER_STEP = 32
 BLOCK_TEXTS = 1024
 _BLOCK_BYTES = 4 * 1024 * 1024
 _PAIRS_AT_ONCE = 200_000
-_TILE = ("band", "bucket", "tile")
+_BUCKET = ("band", "bucket")
+_TILE = (*_BUCKET, "tile")
+_PLACE = (*_TILE, "side", "earlier_bands", "node")
 
 
 @dataclass(frozen=True)
@@ -110,23 +122,28 @@ def _partner_ranges(sides: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return firsts, ends - firsts
 
 
-def _prune(batch: pa.RecordBatch, bounds: np.ndarray, least_matches: list[int]) -> Batches:
-    """The nodes of each tile that are in a surviving pair. The earlier one lists the later."""
+def _likely_pairs(
+    batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows in tiles that the signatures cannot rule out.
+
+    A pair that agrees in one of the first ``earlier_bands`` is left to that band.
+    """
     bands = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
     steps = bands.view(np.uint16).reshape(len(batch), -1, _VALUES_PER_STEP)
-    own_band = batch["band"].to_numpy()
+    earlier = batch["earlier_bands"].to_numpy()
 
     def first_met_here(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for band in range(own_band[left].max(initial=0)):
-            new = (own_band[left] <= band) | (bands[left, band] != bands[right, band])
+        for band in range(earlier[left].max(initial=0)):
+            new = (earlier[left] <= band) | (bands[left, band] != bands[right, band])
             left, right = left[new], right[new]
         return left, right
 
     def likely(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         matches = np.zeros(len(left), np.int64)
-        for step, least in enumerate(least_matches):
+        for step in range(steps.shape[1]):
             matches += (steps[left, step] == steps[right, step]).sum(axis=1)
-            alive = matches >= least
+            alive = matches >= similarity.least_matches((step + 1) * _VALUES_PER_STEP)
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
 
@@ -135,11 +152,14 @@ def _prune(batch: pa.RecordBatch, bounds: np.ndarray, least_matches: list[int])
     for rows in chunks(counts, _PAIRS_AT_ONCE):
         left = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
         survivors.append(likely(*first_met_here(left, joined_ranges(firsts[rows], counts[rows]))))
-    left, right = map(np.concatenate, zip(*survivors))
-    listing, listed = (np.bincount(rows, minlength=len(batch)) for rows in (left, right))
-    partners = pa.ListArray.from_arrays(offsets_of(listing), batch["node"].take(right))
-    result = batch.select([*_TILE, "node"]).append_column("partners", partners)
-    yield result.filter(listing + listed > 0)
+    return tuple(map(np.concatenate, zip(*survivors)))
+
+
+def _prune(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Batches:
+    paired = np.zeros(len(batch), bool)
+    for rows in _likely_pairs(batch, bounds, similarity):
+        paired[rows] = True
+    yield batch.select(_PLACE).filter(paired)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
@@ -153,14 +173,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
     return [codes[start:end] for start, end in pairwise(bounds.tolist())], kinds
 
 
-def _verify(batch: pa.RecordBatch, _: np.ndarray, similarity: Similarity) -> Batches:
-    """Compute the similarity of the listed pairs, and sum up their links by node."""
-    listed = batch["node"].to_numpy()
-    nodes, rows, places = np.unique(listed, return_index=True, return_inverse=True)
+def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Batches:
+    """Find the likely pairs again, which is cheaper than storing them, and compare their texts."""
+    pairs = _likely_pairs(batch, bounds, similarity)
+    _, rows, places = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
     sets, kinds = _shingle_sets(batch["text"].take(rows), similarity.width)
-    sizes, copies = np.array([len(one) for one in sets]), batch["copies"].to_numpy()[rows]
-    left = places[pc.list_parent_indices(batch["partners"]).to_numpy()]
-    right = np.searchsorted(nodes, batch["partners"].flatten().to_numpy())
+    sizes = np.array([len(one) for one in sets])
+    left, right = (places[rows] for rows in pairs)
 
     shared, marked = np.empty(len(left), np.int64), np.zeros(kinds, bool)
     for start, end in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
@@ -173,38 +192,78 @@ def _verify(batch: pa.RecordBatch, _: np.ndarray, similarity: Similarity) -> Bat
         marked[own] = False
 
     similar = shared / (sizes[left] + sizes[right] - shared) >= similarity.threshold
-    left, right = left[similar], right[similar]
-    linked = np.zeros(len(nodes), np.int64)
-    np.add.at(linked, left, copies[right])
-    np.add.at(linked, right, copies[left])
-    roots = nodes[least_reachable(left, right, len(nodes))]
-    yield pa.record_batch({"node": nodes, "root": roots, "linked": linked}).filter(linked > 0)
-
-
-def candidate_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that the signatures cannot rule out, as lists of ``partners`` by tile and node."""
-    members = nodes.select("node", "bytes", F.posexplode("signature").alias("band", "bucket"))
-    load = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
-    tiles = in_tiles(members, ["band", "bucket"], F.least(load, F.lit(1))).drop("bytes")
-    compared = range(_VALUES_PER_STEP, similarity.values + 1, _VALUES_PER_STEP)
-    return map_groups(
-        tiles.join(nodes.select("node", "signature"), "node"),
-        _TILE,
-        partial(_prune, least_matches=[similarity.least_matches(count) for count in compared]),
-        "band int, bucket bigint, tile bigint, node bigint, partners array<bigint>",
-        order=["side"],
-    )
+    yield findings_of(batch, *[rows[similar] for rows in pairs])
 
 
-def _findings(
-    docs: DataFrame, nodes: DataFrame, candidates: DataFrame, similarity: Similarity
-) -> DataFrame:
-    wanted = nodes.join(candidates, "node", "left_semi").select(
-        F.col("first_id").alias("id"), "fingerprint", "node", "copies"
-    )
-    texts = null_safe_join(docs, broadcast_if_small(wanted), ["id", "fingerprint"])
-    tiles = candidates.join(texts.select("node", "copies", "text").dropDuplicates(["node"]), "node")
-    return map_groups(tiles, _TILE, partial(_verify, similarity=similarity), FINDINGS)
+def pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of ``tiles`` whose node has a partner there that the signatures cannot rule out."""
+    tiles = tiles.select(*_PLACE)
+    signed = tiles.join(nodes.select("node", "signature"), "node")
+    prune = partial(_prune, similarity=similarity)
+    return map_groups(signed, _TILE, prune, tiles.schema.toNullable(), order=["side"])
+
+
+class _Search:
+    """The signatures of a corpus, and the two ways to find what links its texts."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        self._docs = docs.select(
+            F.col("doc_id").cast("bigint").alias("id"),
+            fingerprint().alias("fingerprint"),
+            F.octet_length("text").alias("bytes"),
+            "text",
+        )
+        sign = partial(_sign, similarity=similarity)
+        schema = "id bigint, fingerprint binary, bytes int, signature array<bigint>"
+        self._signed = materialize(map_texts(self._docs, sign, schema))
+        worded = self._signed.where(F.size("signature") > 0)
+        self._nodes = distinct_nodes(worded, "bytes", "signature")
+        members = self._nodes.select("node", "bytes", F.posexplode("signature").alias(*_BUCKET))
+        self._members = members.withColumn("earlier_bands", F.col("band"))
+        load = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
+        self._load = F.least(load, F.lit(1))
+
+    def _findings(self, tiles: DataFrame) -> DataFrame:
+        with staged(pruned(tiles, self._nodes, self._similarity)) as candidates:
+            wanted = self._nodes.join(candidates, "node", "left_semi")
+            wanted = broadcast_if_small(wanted.selectExpr("first_id AS id", "fingerprint", "node"))
+            texts = null_safe_join(self._docs, wanted, ["id", "fingerprint"]).select("node", "text")
+            details = self._nodes.select("node", "copies", "signature")
+            rows = texts.dropDuplicates(["node"]).join(details, "node").join(candidates, "node")
+            verify = partial(_verify, similarity=self._similarity)
+            return materialize(map_groups(rows, _TILE, verify, FINDINGS, order=["side"]))
+
+    def all_links(self) -> DataFrame:
+        """The result of ``classify`` with every link counted."""
+        findings = self._findings(in_tiles(self._members, _BUCKET, self._load))
+        return classify(self._signed, self._nodes, findings)
+
+    def classes(self) -> DataFrame:
+        """The same classes without the counts, in linear time for a hot group of near copies.
+
+        Texts first meet only their own block. In a bucket of several blocks, those outside the
+        largest class found so far then meet all others.
+        """
+        # Two bands look at the same pairs, so that texts with equal signatures link their blocks.
+        earlier = F.when(F.col("band") > 1, F.col("band")).otherwise(0)
+        members = self._members.withColumn("earlier_bands", earlier)
+        blocks = materialize(in_blocks(members, _BUCKET, self._load))
+        findings = self._findings(within_blocks(blocks))
+        divided = blocks.where(F.col("blocks") > 1).select(*members.columns)
+        if not divided.isEmpty():
+            components = components_of(findings)
+            known = components.selectExpr("node", "component AS root", "0L AS linked")
+            findings = known.unionByName(self._findings(self._open_tiles(divided, components)))
+        return classify(self._signed, self._nodes, findings).drop("n_links")
+
+    def _open_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        members = members.join(components, "node", "left")
+        members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+        sizes = members.groupBy(*_BUCKET, "component").count()
+        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+        members = lookup(members, sizes.groupBy(*_BUCKET).agg(largest), _BUCKET)
+        return in_tiles(members, _BUCKET, self._load, F.col("component") == F.col("largest"))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -219,20 +278,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     each other and get equal results. Columns other than ``doc_id`` and ``text`` are ignored, and no
     rows give no rows.
     """
-    docs = docs.select(
-        F.col("doc_id").cast("bigint").alias("id"),
-        fingerprint().alias("fingerprint"),
-        F.octet_length("text").alias("bytes"),
-        "text",
-    )
-    schema = "id bigint, fingerprint binary, bytes int, signature array<bigint>"
-    signed = materialize(map_texts(docs, partial(_sign, similarity=similarity), schema))
-    nodes = distinct_nodes(signed.where(F.size("signature") > 0), "bytes", "signature")
-    with staged(candidate_pairs(nodes, similarity)) as candidates:
-        findings = materialize(_findings(docs, nodes, candidates, similarity))
-    return classify(signed, nodes, findings).selectExpr(
-        "id AS doc_id", "class_id", "n_links", "leads AS kept", "fingerprint"
-    )
+    linked = _Search(docs, similarity).all_links()
+    return linked.selectExpr("id AS doc_id", "class_id", "n_links", "leads AS kept", "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -240,13 +287,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both id and text, one stays.
     """
-    key = ["doc_id", "fingerprint"]
-    verdicts = jaccard_join(docs, similarity).groupBy(*key, "kept").count()
-    changes = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    key = ["id", "fingerprint"]
+    verdicts = _Search(docs, similarity).classes().groupBy(*key, "leads").count()
+    changes = materialize(verdicts.where(~F.col("leads") | (F.col("count") > 1)))
     changed = broadcast_if_small(changes.select(*key))
-    repeated = broadcast_if_small(changes.where("kept").select(*key))
+    repeated = broadcast_if_small(changes.where("leads").select(*key))
     rows = wrapped(docs).withColumns(
-        {"doc_id": F.col("document.doc_id"), "fingerprint": fingerprint("document.text")}
+        {"id": F.col("document.doc_id"), "fingerprint": fingerprint("document.text")}
     )
     untouched = null_safe_join(rows, changed, key, "left_anti")
     once = null_safe_join(rows, repeated, key, "left_semi").dropDuplicates(key)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteyard.llm.expressions import span
 from quoteyard.operators.graph import connected_components
 from quoteyard.operators.joins import lookup
 from quoteyard.operators.reuse import materialize
@@ -29,29 +31,47 @@ def distinct_nodes(items: DataFrame, *payload: str) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def in_blocks(members: DataFrame, key: Sequence[str], load: Column) -> DataFrame:
+def in_blocks(
+    members: DataFrame, key: Sequence[str], load: Column, settled: Column | bool = False
+) -> DataFrame:
     """Deal the nodes of each group into ``blocks`` blocks whose ``load`` sums to about 1 at most.
 
-    Adds ``block`` and ``blocks``. A node that is alone in its group is left out.
+    Adds ``block``, ``blocks`` and ``open_blocks``. The ``settled`` nodes get the blocks after the
+    open ones. A node that is alone in its group is left out.
     """
-    sizes = (
-        members.groupBy(*key)
-        .agg(F.count("*").alias("size"), F.ceil(F.sum(load)).cast("int").alias("blocks"))
-        .where(F.col("size") > 1)
-        .drop("size")
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, load).otherwise(0))).cast("int")
+
+    settled = F.lit(settled)
+    sizes = members.groupBy(*key).agg(
+        F.count("*").alias("size"),
+        blocks_for(~settled).alias("open_blocks"),
+        (blocks_for(~settled) + blocks_for(settled)).alias("blocks"),
     )
-    block = F.pmod(F.xxhash64("node", *key), F.col("blocks")).cast("int")
-    return lookup(members, sizes, key, "inner").withColumn("block", block)
+    draw, opened = F.xxhash64("node", *key), F.col("open_blocks")
+    later = opened + F.pmod(draw, F.col("blocks") - opened)
+    block = F.when(settled, later).otherwise(F.pmod(draw, opened)).cast("int")
+    shared = sizes.where(F.col("size") > 1).drop("size")
+    return lookup(members, shared, key, "inner").withColumn("block", block)
+
 
+def within_blocks(blocks: DataFrame) -> DataFrame:
+    """Make each block a tile, so that a node meets only its own block and the work stays linear."""
+    return blocks.withColumns({"tile": F.col("block").cast("bigint"), "side": F.lit(0)})
 
-def in_tiles(members: DataFrame, key: Sequence[str], load: Column) -> DataFrame:
+
+def in_tiles(
+    members: DataFrame, key: Sequence[str], load: Column, settled: Column | bool = False
+) -> DataFrame:
     """Copy nodes into tiles of two blocks, so that a hot group is shared by many bounded tasks.
 
-    Adds ``tile`` and ``side``. Two nodes of a group meet exactly once: on opposite sides (-1 and 1)
-    of a tile, or both on side 0 of the tile that holds only their own block.
+    Adds ``tile`` and ``side``. Two nodes of a group meet exactly once, unless both are ``settled``:
+    on opposite sides (-1 and 1) of a tile, or both on side 0 of a tile of only their own block.
     """
-    rows = in_blocks(members, key, load)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = F.when(F.lit(settled), F.col("open_blocks")).otherwise(F.col("blocks"))
+    rows = in_blocks(members, key, load, settled)
+    rows = rows.withColumn("other", F.explode(span(F.lit(0), met)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     return rows.select(
         *members.columns,
@@ -61,10 +81,7 @@ def in_tiles(members: DataFrame, key: Sequence[str], load: Column) -> DataFrame:
 
 
 def least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` numbered nodes, the least one that the given edges connect it to.
-
-    Tasks use it to hand on one edge per node in the place of all the links that they found.
-    """
+    """For each of ``size`` numbered nodes, the least one that the given edges connect it to."""
     roots = np.arange(size)
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
@@ -74,6 +91,22 @@ def least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarra
     return roots
 
 
+def findings_of(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Reduce links between ``(node, copies)`` rows to a count and one edge for each node."""
+    nodes, places = np.unique(rows["node"].to_numpy(), return_inverse=True)
+    linked, copies = np.zeros(len(nodes), np.int64), rows["copies"].to_numpy()
+    np.add.at(linked, places[left], copies[right])
+    np.add.at(linked, places[right], copies[left])
+    roots = nodes[least_reachable(places[left], places[right], len(nodes))]
+    return pa.record_batch({"node": nodes, "root": roots, "linked": linked}).filter(linked > 0)
+
+
+def components_of(findings: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that ``findings`` connect to a lesser one."""
+    edges = findings.where(F.col("root") < F.col("node"))
+    return connected_components(edges.selectExpr("node AS high", "root AS low"))
+
+
 def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Give every item ``n_links``, ``class_id`` and ``leads``.
 
@@ -82,11 +115,9 @@ def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFra
     id, and ``leads`` marks that item, with ties going to the least fingerprint. An item without a
     node is a class of its own.
     """
-    edges = findings.where(F.col("root") < F.col("node"))
-    components = connected_components(edges.selectExpr("node AS high", "root AS low"))
     degrees = findings.groupBy("node").agg(F.sum("linked").alias("linked"))
     placed = materialize(
-        nodes.join(components, "node", "left")
+        nodes.join(components_of(findings), "node", "left")
         .join(degrees, "node", "left")
         .select(
             "fingerprint",

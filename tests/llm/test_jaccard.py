@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quoteyard.llm import jaccard
-from quoteyard.llm.jaccard import Similarity, candidate_pairs, drop_near_duplicates, jaccard_join
+from quoteyard.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, pruned
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, words_of
 from tests.support import assert_same_rows, frame, values
 
@@ -64,13 +64,32 @@ def test_the_pruning_limit_is_where_the_posterior_crosses_the_tolerance():
     assert posterior(least - 1) < 1e-7 <= posterior(least)
 
 
-def test_a_pair_that_shares_one_band_only_is_pruned_and_a_close_one_is_listed_once():
+def test_a_pair_that_shares_one_band_only_is_pruned_and_a_close_one_is_looked_at_once():
     first, other = np.random.default_rng(1).integers(2**63, size=(2, 32)).tolist()
     signatures = [first, first[:28] + other[:4], first[:1] + other[1:]]
-    rows = [{"node": n, "bytes": 1, "signature": one} for n, one in enumerate(signatures)]
-    nodes = frame("node bigint, bytes int, signature array<bigint>", rows)
-    listed = values(candidate_pairs(nodes, Similarity()), "node", "partners")
-    assert listed in ([(0, [1]), (1, [])], [(0, []), (1, [0])])
+    rows = [{"node": n, "signature": one} for n, one in enumerate(signatures)]
+    nodes = frame("node bigint, signature array<bigint>", rows)
+    tiles = nodes.selectExpr("node", "posexplode(signature) AS (band, bucket)").selectExpr(
+        "*", "0L AS tile", "0 AS side", "band AS earlier_bands"
+    )
+    assert values(pruned(tiles, nodes, Similarity()), "node", "band") == [(0, 0), (1, 0)]
+
+
+def test_deduplication_finds_the_same_classes_without_pairing_a_hot_group(monkeypatch):
+    words, sizes = prose("hot").split(), []
+    hot = [" ".join(words) + " " * n for n in range(200)]
+    rows = numbered([*[row["text"] for row in families()], *hot])
+
+    def counted(tiles, nodes, similarity):
+        sizes.append(tiles.join(nodes.where(f"first_id >= {len(rows) - 200}"), "node").count())
+        return pruned(tiles, nodes, similarity)
+
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(jaccard, "pruned", counted)
+    kept = values(drop_near_duplicates(documents(rows)), "doc_id")
+    assert kept == sorted({row["class_id"] for row in all_pairs(rows)})
+    # Pairing all 25 blocks of each of the 32 bands would take 25 * 32 * 200 rows.
+    assert len(sizes) == 2 and sum(sizes) <= 3 * 32 * 200
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns():
