@@ -12,14 +12,14 @@ Generic Similarity Measures" (2011): a neighbour of a neighbour is likely to be
 4. Once passes stop finding links, a sample is compared with all vectors. If the lists lack too many
    of its links, the search goes on from further seeds.
 
-Every task is bounded by a tile, but the lists of n near copies hold n**2 ids in all.
+Every comparison is bounded by a tile. The lists of n near copies hold n**2 ids in all, so very
+large groups of them are folded beforehand, as equal vectors are; see ``crowds``.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.batches import Batches, chunks, map_batches, map_groups, offsets_of
+from quoteyard.llm.crowds import find_centres, fold_crowds
 from quoteyard.llm.expressions import fingerprint
 from quoteyard.llm.linking import (
     FINDINGS,
@@ -39,7 +40,10 @@ from quoteyard.llm.linking import (
     in_blocks,
     in_tiles,
     least_reachable,
+    within_blocks,
 )
+from quoteyard.llm.vectors import by_dimension, cosines_of, matrices, sampled
+from quoteyard.operators.grouping import concat
 from quoteyard.operators.reuse import materialize
 
 BLOCK_VECTORS = 1024
@@ -55,7 +59,8 @@ class Descent:
     A list starts with ``list_size`` places, and a vector pays ``visits`` visits in a pass. Seeding
     uses enough hyperplanes to bring ``seed_recall`` of the pairs right at the threshold together.
     Passes end when one adds no more than the share ``settled`` of the links. The audit samples
-    ``audit_size`` vectors and demands ``min_recall`` within ``attempts`` searches.
+    ``audit_size`` vectors and demands ``min_recall`` within ``attempts`` searches. Groups of about
+    ``crowd_size`` near copies or more are folded.
     """
 
     threshold: float = 0.9
@@ -66,6 +71,7 @@ class Descent:
     audit_size: int = 1024
     min_recall: float = 0.99
     attempts: int = 8
+    crowd_size: int = 2048
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.seed_recall < 1):
@@ -77,36 +83,9 @@ class Descent:
         return 2 * self.threshold**2 - 1
 
 
-def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the vectors of each length, and those vectors as rows of doubles.
-
-    Rows are scaled by powers of two, which changes no cosine and keeps their squares finite.
-    """
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products = left @ right.T
-    products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    return products
-
-
-def _blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Nodes and their vectors, at most a block at a time and of one length."""
-    for batch in batches:
-        for start in range(0, len(batch), BLOCK_VECTORS):
-            block = batch.slice(start, BLOCK_VECTORS)
-            for rows, matrix in _by_dimension(block["vector"]):
-                yield block["node"].to_numpy()[rows], matrix
-
-
 def _buckets(batches: Batches, tables: int, bits: int, seed: int) -> Batches:
     """A bucket for each node in each table: the sides of the table's planes on which it lies."""
-    for nodes, matrix in _blocks(batches):
+    for nodes, matrix in matrices(batches):
         random = np.random.default_rng([seed, matrix.shape[1]])
         sides = matrix @ random.standard_normal((matrix.shape[1], tables * bits)) > 0
         codes = sides.reshape(len(nodes), tables, bits) @ (1 << np.arange(bits))
@@ -138,8 +117,8 @@ def _compare(batch: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Bat
     found = []
     for start, end in pairwise(bounds):
         tile = batch[start:end]
-        for rows, matrix in _by_dimension(tile["vector"]):
-            sides, cosines = tile["side"].to_numpy()[rows], _cosines(matrix, matrix)
+        for rows, matrix in by_dimension(tile["vector"]):
+            sides, cosines = tile["side"].to_numpy()[rows], cosines_of(matrix, matrix)
             for side in (-1, 1):
                 cosines[np.ix_(sides == side, sides == side)] = -np.inf
             np.fill_diagonal(cosines, -np.inf)
@@ -180,8 +159,7 @@ def _seed_tiles(nodes: DataFrame, size: int, descent: Descent, attempt: int) ->
         partial(_buckets, tables=tables, bits=bits, seed=attempt),
         "node bigint, bucket bigint",
     )
-    blocks = in_blocks(materialize(members), ["bucket"], F.lit(1 / BLOCK_VECTORS))
-    return blocks.withColumns({"tile": F.col("block"), "side": F.lit(0)})
+    return within_blocks(in_blocks(materialize(members), ["bucket"], F.lit(1 / BLOCK_VECTORS)))
 
 
 def _visit_tiles(graph: DataFrame, descent: Descent, salt: str) -> DataFrame:
@@ -208,31 +186,27 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int)
 
 def _audited_recall(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int) -> float:
     """The mean share of its true links that a sampled node has found; 1 if none has any."""
-    sample = materialize(
-        nodes.orderBy(F.xxhash64("fingerprint", F.lit(attempt)))
-        .limit(descent.audit_size)
-        .select("node", "vector")
-    )
-    probes = nodes.sparkSession.sparkContext.broadcast(list(_blocks(sample.toArrow().to_batches())))
+    sample = sampled(nodes, descent.audit_size, attempt)
+    probes = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count_exactly(batches: Batches) -> Batches:
         counts = [np.zeros(len(ids), np.int64) for ids, _ in probes.value]
-        for others, matrix in _blocks(batches):
+        for others, matrix in matrices(batches):
             for total, (ids, vectors) in zip(counts, probes.value):
                 if vectors.shape[1] == matrix.shape[1]:
-                    linked = _cosines(vectors, matrix) >= descent.threshold
+                    linked = cosines_of(vectors, matrix) >= descent.threshold
                     total += (linked & (ids[:, None] != others)).sum(axis=1)
         for total, (ids, _) in zip(counts, probes.value):
             yield pa.record_batch({"node": ids, "due": total}).filter(total > 0)
 
     due = map_batches(nodes.select("node", "vector"), count_exactly, "node bigint, due bigint")
-    found = graph.join(F.broadcast(sample.select("node")), "node")
-    found = found.select("node", F.size("links").alias("found"))
-    share = F.coalesce(F.sum("found"), F.lit(0)) / F.sum("due")
-    shares = due.unionByName(found, True).groupBy("node").agg(share.alias("share"))
-    recall = shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    # At most one row for each sampled node.
+    due = materialize(due.groupBy("node").agg(F.sum("due").alias("due")))
     probes.destroy()
-    return recall
+    if not (audited := due.count()):
+        return 1.0
+    found = graph.join(F.broadcast(due), "node").agg(F.sum(F.size("links") / F.col("due")))
+    return (found.first()[0] or 0) / audited
 
 
 def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
@@ -287,9 +261,14 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         )
     )
     nodes = distinct_nodes(items.where(_has_direction(F.col("vector"))), "vector")
-    graph, recall = _search(nodes, descent)
+    findings, searched = [], nodes
+    if centres := find_centres(nodes, descent.threshold, descent.crowd_size):
+        folded, searched = fold_crowds(nodes, centres, descent.threshold)
+        findings.append(folded)
+    graph, recall = _search(searched, descent)
     lists = graph.where(F.size("links") > 0).join(nodes, "node").select("node", "copies", "links")
-    return classify(items, nodes, materialize(map_batches(lists, _findings, FINDINGS))).select(
+    findings.append(map_batches(lists, _findings, FINDINGS))
+    return classify(items, nodes, materialize(concat(findings))).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
