@@ -3,6 +3,9 @@
 Every write goes to a new folder under ``data``. It takes effect when a numbered list of the live
 folders appears under ``versions``. Until then readers see the previous list, and nothing that a
 list names is ever changed or removed. Of two writes that overlap in time, the later one fails.
+
+A table with days inside months takes over the months of its seed whole. The first write to a day of
+such a month splits it into days, and later writes replace only their own days.
 """
 
 from __future__ import annotations
@@ -21,12 +24,25 @@ from quoteyard.spec import TableSpec
 Partitions = Collection[str] | None
 _PARTITION = "part"
 _MONTH = "month"
+_MONTH_LENGTH = len("yyyy-MM")
 
 
 def _label(folder: str) -> str:
     return unquote(folder.partition(f"/{_PARTITION}=")[2])
 
 
+def _overlaps(folder: str, partitions: Partitions) -> bool:
+    """Whether a folder is one of the partitions, or a whole month that holds one."""
+    label = _label(folder)
+    if partitions is None or label in partitions:
+        return True
+    return f"{_MONTH}={label}/" in folder and label in _months(partitions)
+
+
+def _months(days: Collection[str]) -> set[str]:
+    return {day[:_MONTH_LENGTH] for day in days}
+
+
 class StoredTable:
     """The table at ``path``. Until its first write it holds ``seed``, or no rows.
 
@@ -88,10 +104,11 @@ class StoredTable:
         version = self.version
         rows = change(self._read(version, partitions)).select(*self.spec.columns)
         live = self._live_folders(version)
-        kept = [name for name in live if partitions is not None and _label(name) not in partitions]
-        if version == 0 and self._seed is not None and partitions is not None:
-            rows = rows.unionByName(self._seed.where(~self._lies_in(partitions)))
-        written, _ = run_together(self.spark, lambda: self._write_data(rows), first)
+        kept = [name for name in live if not _overlaps(name, partitions)]
+        source, has_more = self._holding(version, partitions)
+        if has_more:
+            rows = rows.unionByName(source.where(~self._lies_in(partitions)))
+        written, _ = run_together(self.spark, lambda: self._write_data(rows, partitions), first)
         folders = kept + written
         if version == 0 or folders != live:
             draft = self._folder.new_draft()
@@ -121,14 +138,19 @@ class StoredTable:
         return [f"{self._folder.path}/{folder}" for folder in unused if self._folder.has(folder)]
 
     def _read(self, version: int, partitions: Partitions) -> DataFrame:
+        source, has_more = self._holding(version, partitions)
+        return source.where(self._lies_in(partitions)) if has_more else source
+
+    def _holding(self, version: int, partitions: Partitions) -> tuple[DataFrame, bool]:
+        """The rows of the seed or folders that hold partitions, and whether they hold more."""
         if version == 0 and self._seed is not None:
-            return self._seed if partitions is None else self._seed.where(self._lies_in(partitions))
+            return self._seed, partitions is not None
         live = self._live_folders(version)
         if partitions and self.spec.division.in_months and any(_MONTH not in f for f in live):
-            raise RuntimeError(f"{self.spec.name} has months without days inside; compact it once")
-        return self._read_folders(
-            [f for f in live if partitions is None or _label(f) in partitions]
-        )
+            raise RuntimeError(f"{self.spec.name} has an earlier layout; compact it once")
+        folders = [folder for folder in live if _overlaps(folder, partitions)]
+        has_more = partitions is not None and any(_label(f) not in partitions for f in folders)
+        return self._read_folders(folders), has_more
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -142,7 +164,7 @@ class StoredTable:
     def _live_folders(self, version: int) -> list[str]:
         return self._folder.read_text(f"versions/{version}/folders").splitlines() if version else []
 
-    def _write_data(self, rows: DataFrame) -> list[str]:
+    def _write_data(self, rows: DataFrame, partitions: Partitions) -> list[str]:
         """Write evenly sized files, sorted so that filters on the leading key skip row groups.
 
         Rows are placed by their key or partition and never in turn, so a retried task sends them
@@ -151,7 +173,9 @@ class StoredTable:
         division, write = self.spec.division, f"data/{uuid.uuid4().hex}"
         levels = {_PARTITION: division.label() if division else F.lit("all")}
         if division and division.in_months:
-            levels = {_MONTH: F.trunc(division.column, "month").cast("string")} | levels
+            day, month = division.label(), F.substring(division.label(), 1, _MONTH_LENGTH)
+            by_day = month.isin(*_months(partitions)) if partitions else F.lit(True)
+            levels = {_MONTH: month, _PARTITION: F.when(by_day, day).otherwise(month)}
         placement = [_PARTITION] if division else self.spec.key
         rows = rows.withColumns(levels).hint("rebalance", *placement)
         writer = rows.sortWithinPartitions(*levels, self.spec.key[0]).write

@@ -72,7 +72,20 @@ def test_loading_one_day_leaves_the_other_days_of_its_month_alone(history):
     before = set(history.read().inputFiles())
     upsert_into(history, bars(bar("A", date(2024, 2, 10))), NOW)
     (added,) = set(history.read().inputFiles()) ^ before
-    assert "/month=2024-02-01/part=2024-02-10/" in added
+    assert "/month=2024-02/part=2024-02-10/" in added
+
+
+def test_a_month_of_the_seed_is_split_into_days_when_it_is_first_written_to(inbox, target):
+    tenth = date(2024, 2, 10)
+    land(inbox, HISTORY, [bar("A", day) for day in (JANUARY, FEBRUARY, tenth)])
+    table = target.table(HISTORY)
+    upsert_into(table, bars(bar("A", MARCH)), NOW)
+    assert table.partitions() == {"2024-01", "2024-02", "2024-03-09"}
+    assert values(table.read({"2024-02-10"}), "tradedate") == [tenth]
+    change = upsert_into(table, bars(bar("A", tenth, value=2)), NOW)
+    assert change == TableChange(HISTORY.name, inserted=0, updated=1)
+    assert table.partitions() == {"2024-01", "2024-02-09", "2024-02-10", "2024-03-09"}
+    assert values(table.read(), "trade_value") == [1, 1, 1, 2]
 
 
 def test_days_are_read_only_from_their_months(history):
