@@ -7,6 +7,7 @@ task fetched form a batch, which loads as a whole or not at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def own_block(fields: str, body: Column | None = None) -> Column:
     return F.when(F.col("error_message").isNull(), block)
 
 
+@cache
 def block_rows() -> Column:
     """The block's rows with every value as the feed wrote it; null if the response failed."""
     return own_block("data:array<array<string>>", quote_numbers(F.col("body")))["data"]
@@ -49,13 +51,17 @@ def announced_total() -> Column:
     return F.get(F.filter(usable, lambda number: number >= 0), 0)
 
 
+@cache
+def _row_count() -> Column:
+    return F.array_size(own_block("data:array<string>")["data"])
+
+
 def statuses(responses: DataFrame, **details: Column) -> DataFrame:
     """Replace each body by its ``row_count`` and any ``details`` that are computed from it.
 
     ``failure`` is the error of a failed response, whose row count is null. Copies are kept.
     """
-    row_count = F.array_size(own_block("data:array<string>")["data"])
-    counted = with_costly_columns(responses, row_count=row_count, **details)
+    counted = with_costly_columns(responses, row_count=_row_count(), **details)
     failure = F.when(F.col("row_count").isNull(), F.coalesce("error_message", F.lit(UNREADABLE)))
     return counted.withColumn("failure", failure).drop("body", "error_message")
 

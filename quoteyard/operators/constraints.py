@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,23 @@ def _violation(field: Field, given: Column) -> Column:
     return found.when(value.isNull(), f"{field.name}:type")
 
 
+@cache
+def _binding(fields: tuple[Field, ...]) -> tuple[dict[str, Column], Column]:
+    """The expressions of ``bind``, which take longer to build than a small batch takes to run."""
+    cells = [F.get("cells", position) for position in range(len(fields))]
+    values = {field.name: convert(cell, field.type) for field, cell in zip(fields, cells)}
+    listed = F.concat_ws(",", *[_violation(field, cell) for field, cell in zip(fields, cells)])
+    return values, F.when(F.size("cells") == len(fields), listed).otherwise(f"{WHOLE_ROW}:width")
+
+
 def bind(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Convert the text array ``cells`` by position into one typed column per field.
 
     ``violations`` lists what is wrong as ``column:rule`` pairs joined by commas, and is null for a
     clean row. The rules are ``width``, ``not_null``, ``length`` and ``type``.
     """
-    cells = [F.get("cells", position) for position in range(len(fields))]
-    typed = with_costly_columns(
-        rows, **{field.name: convert(cell, field.type) for field, cell in zip(fields, cells)}
-    )
-    listed = F.concat_ws(",", *[_violation(field, cell) for field, cell in zip(fields, cells)])
-    found = F.when(F.size("cells") == len(fields), listed).otherwise(f"{WHOLE_ROW}:width")
-    checked = with_costly_columns(typed, violations=found)
+    values, violations = _binding(tuple(fields))
+    checked = with_costly_columns(with_costly_columns(rows, **values), violations=violations)
     return checked.withColumn("violations", F.nullif("violations", F.lit("")))
 
 

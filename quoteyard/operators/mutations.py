@@ -53,27 +53,19 @@ def inserted_rows(source: DataFrame, spec: TableSpec, now: datetime) -> DataFram
     return source.select(*[_initial_value(f, supplied, now).alias(f.name) for f in spec.fields])
 
 
-def _merged_values(
+def _completed(
     joined: DataFrame, spec: TableSpec, now: datetime, insert_only: Collection[str]
-) -> dict[str, Column]:
+) -> DataFrame:
+    """Fill in the columns that the source does not set, from the stored row or else anew."""
     supplied = joined.columns
     known = F.col(f"stored_{SYS_CREATED.name}").isNotNull()
 
     def value(field: Field) -> Column:
-        if field.name in supplied and field.name not in insert_only:
-            return F.col(field.name)
         if_known = instant(now) if field == SYS_UPDATED else F.col(f"stored_{field.name}")
-        if_new = _initial_value(field, supplied, now)
-        return F.when(known, if_known).otherwise(if_new)
-
-    return {field.name: value(field) for field in spec.fields}
-
+        return F.when(known, if_known).otherwise(_initial_value(field, supplied, now))
 
-def _merged_rows(
-    joined: DataFrame, spec: TableSpec, now: datetime, insert_only: Collection[str]
-) -> DataFrame:
-    values = _merged_values(joined, spec, now, insert_only)
-    return joined.select(*[value.alias(name) for name, value in values.items()])
+    unset = [f for f in spec.fields if f.name not in supplied or f.name in insert_only]
+    return joined.withColumns({field.name: value(field) for field in unset})
 
 
 def upserted_rows(
@@ -88,14 +80,16 @@ def upserted_rows(
     A known key takes every supplied value, nulls too, except those named in ``insert_only``, and
     is stamped as updated even if nothing differs. A new key is completed as by ``inserted_rows``.
     """
-    return _merged_rows(with_stored(source, target, spec, "left"), spec, now, insert_only)
+    joined = with_stored(source, target, spec, "left")
+    return _completed(joined, spec, now, insert_only).select(*spec.columns)
 
 
 def updated_rows(
     target: DataFrame, changes: DataFrame, spec: TableSpec, now: datetime
 ) -> DataFrame:
     """The complete rows that an update writes. Changes for unknown keys give none."""
-    return _merged_rows(with_stored(changes, target, spec, "inner"), spec, now, ())
+    joined = with_stored(changes, target, spec, "inner")
+    return _completed(joined, spec, now, ()).select(*spec.columns)
 
 
 def replace_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -129,13 +123,11 @@ def merge(
 ) -> DataFrame:
     """The result of ``upsert`` from a single join, for a source about as large as its target."""
     joined = with_stored(source.withColumn("_supplied", F.lit(True)), target, spec, "full")
-    changed = _merged_values(joined, spec, now, insert_only)
     values = [
-        F.when(F.col("_supplied"), value).otherwise(F.col(f"stored_{name}")).alias(name)
-        for name, value in changed.items()
-        if name not in spec.key
+        f"`{name}`" if name in spec.key else f"if(_supplied, `{name}`, `stored_{name}`) AS `{name}`"
+        for name in spec.columns
     ]
-    return joined.select(*spec.key, *values).select(*spec.columns)
+    return _completed(joined, spec, now, insert_only).selectExpr(*values)
 
 
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:
