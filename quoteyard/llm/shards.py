@@ -10,12 +10,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteyard.llm.batches import chunks
 from quoteyard.llm.expressions import text_or_empty
 from quoteyard.operators.reuse import staged
 
 # Shards grow once there would be more, which bounds the list of their boundaries.
 MAX_SHARDS = 2**16
-_SAMPLES_PER_SHARD = 16
+_MAX_SAMPLES = 2**20
+_SAMPLES_PER_SHARD = 256
 
 
 def _sort_key() -> Column:
@@ -32,10 +34,12 @@ def _boundaries(keyed: DataFrame, shard_bytes: int) -> list[str]:
         shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
         if shards <= 1:
             return []
-        samples = shards * _SAMPLES_PER_SHARD
-        drawn = F.pmod(F.xxhash64("key"), F.lit(math.ceil(total / samples))) < F.col("bytes")
-        keys = sizes.where(drawn).select("key").distinct().toArrow().sort_by("key")["key"]
-    return keys[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD].to_pylist()
+        samples = min(shards * _SAMPLES_PER_SHARD, _MAX_SAMPLES)
+        step = F.lit(math.ceil(total / samples))
+        drawn = sizes.where(F.pmod(F.xxhash64("key"), step) < F.col("bytes")).groupBy("key")
+        sample = drawn.agg(F.sum(F.greatest("bytes", step)).alias("bytes")).toArrow().sort_by("key")
+    runs = chunks(sample["bytes"].to_numpy(), sample["bytes"].to_numpy().sum() // shards + 1)
+    return [sample["key"][run.start].as_py() for run in runs][1:]
 
 
 def _count_not_above(boundaries: list[str], key: Column) -> Column:
