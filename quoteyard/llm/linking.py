@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.llm.expressions import span
 from quoteyard.operators.graph import connected_components
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import lookup, salted_lookup
 from quoteyard.operators.reuse import materialize
 
 FINDINGS = "node bigint, root bigint, linked bigint"
@@ -128,7 +128,8 @@ def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFra
     )
     rank = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
     leaders = placed.groupBy("component").agg(F.min(rank).alias("leader"))
-    named = items.join(lookup(placed, leaders, ["component"]), "fingerprint", "left")
+    classes = materialize(lookup(placed, leaders, ["component"]))
+    named = salted_lookup(items.select("id", "fingerprint"), classes, ["fingerprint"], "id")
     leads = F.col("leader.first_id").eqNullSafe(F.col("id")) & (
         F.col("leader.fingerprint") == F.col("fingerprint")
     )
