@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ PORTION_BYTES = 1024 * 1024
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_SHIPPING = Lock()
 
 
 def _ship_code(spark: SparkSession) -> None:
@@ -47,7 +49,8 @@ def prepare_session(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, 4 * PORTION_BYTES)
-    _ship_code(spark)
+    with _SHIPPING:
+        _ship_code(spark)
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -179,7 +179,7 @@ def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -
     _, rows, places = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
     sets, kinds = _shingle_sets(batch["text"].take(rows), similarity.width)
     sizes = np.array([len(one) for one in sets])
-    left, right = (places[rows] for rows in pairs)
+    left, right = (places[ends] for ends in pairs)
 
     shared, marked = np.empty(len(left), np.int64), np.zeros(kinds, bool)
     for start, end in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
@@ -192,7 +192,7 @@ def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -
         marked[own] = False
 
     similar = shared / (sizes[left] + sizes[right] - shared) >= similarity.threshold
-    yield findings_of(batch, *[rows[similar] for rows in pairs])
+    yield findings_of(batch, *[ends[similar] for ends in pairs])
 
 
 def pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -137,7 +137,7 @@ def plan_mix(
     The sources share ``volume`` times all words by the rows ``(source, weight)`` of ``weights``,
     but none is taken more than ``max_epochs`` times. The result has ``doc_id``, ``source`` and the
     text's ``fingerprint``, its ``size`` in words, the ``source_size`` and ``target`` of its source,
-    its ``copies`` and the words ``taken``. A source misses its target by less than its largest
+    its ``copies`` and the words ``taken``. A source misses its target by at most its largest
     document. The same rows and ``seed`` give the same mix, however they are partitioned.
 
     A null text has no words. The null source is a source like any other. A source without a
