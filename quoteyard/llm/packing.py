@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from quoteyard.llm.batches import Batches, joined_ranges, map_batches, text_portions
 from quoteyard.llm.shards import in_id_order
-from quoteyard.llm.tokenization import ID_TYPE, Tokens, Vocabulary, binary_slices, encoder_for
+from quoteyard.llm.tokenization import (
+    ID_TYPE,
+    RUN_BYTES,
+    Tokens,
+    Vocabulary,
+    binary_slices,
+    encoder_for,
+)
 
-_RUN_BYTES = 4 * 1024 * 1024
 _PIECES = (
     "doc_id bigint, repeat int, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -87,7 +93,7 @@ def best_cuts(positions: list[int], penalties: list[int], length: int) -> list[i
 
 def _pack_shard(batches: Batches, vocabulary: Vocabulary, packing: Packing) -> Batches:
     packed = 0
-    for run in text_portions(batches, _RUN_BYTES):
+    for run in text_portions(batches, RUN_BYTES):
         tokens = encoder_for(vocabulary).encode(run["text"])
         positions, penalties = allowed_cuts(tokens, packing)
         cuts = np.array(best_cuts(positions.tolist(), penalties.tolist(), packing.length))

@@ -28,7 +28,7 @@ from quoteyard.filesystem import Folder
 from quoteyard.llm.batches import PORTION_BYTES, Batches, map_batches, offsets_of, text_portions
 from quoteyard.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from quoteyard.llm.shards import in_id_order
-from quoteyard.llm.tokenization import ID_TYPE, Vocabulary, binary_slices, encoder_for
+from quoteyard.llm.tokenization import ID_TYPE, RUN_BYTES, Vocabulary, binary_slices, encoder_for
 
 _DOCUMENTS = "doc_id bigint, file string, frame bigint, n_tokens bigint"
 _FILES = "file string, first_token bigint"
@@ -41,7 +41,7 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def _write_shard(batches: Batches, uri: str, vocabulary: Vocabulary, level: int) -> Batches:
-    portions = text_portions(batches, 4 * PORTION_BYTES)
+    portions = text_portions(batches, RUN_BYTES)
     if (first := next(portions, None)) is None:
         return
     encoder, (files, folder) = encoder_for(vocabulary), _open_folder(uri)

@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 from quoteyard.llm.batches import chunks, offsets_of
 
 ID_TYPE = np.dtype("<u4")
+# How much text to encode at once. The working arrays are some twenty times as large.
+RUN_BYTES = 5 * 512 * 1024
 
 _MEMO_BYTES = 24 * 1024 * 1024
 _MEMO = pa.schema({"piece": pa.string(), "ids": pa.binary()})
@@ -155,6 +157,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode texts that are not null, and append the end id to each."""
+        # Arrow and NumPy each hold on to freed memory that the other cannot use.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         utf8, text_bounds = _flat(texts, np.dtype(np.uint8))
         is_cut = np.zeros(len(utf8) + 1, bool)
         is_cut[text_bounds] = True
