@@ -3,6 +3,9 @@
 FP-growth finds the combinations of tokens that are frequent among blocked URLs. Those that are
 rarely wrong over all labelled URLs, and that no shorter one makes needless, become rules. A rule is
 indexed under its rarest token, so a URL meets only rules that it is likely to fit.
+
+URLs with so many frequent tokens that FP-growth would not end are mined by pattern growth of a
+bounded length, so every token of every URL counts.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from quoteyard.operators.reuse import materialize
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Letters and digits in a row, but no bare number, which names a page rather than a kind of page.
 _TOKEN = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*"
+# FP-growth lists every subset of a frequent set, which for this many tokens is still 4,096 at most.
+_SHORT_BASKET = 12
 
 
 @dataclass(frozen=True)
@@ -48,16 +53,12 @@ class Mining:
     It has at most ``max_length`` tokens. It occurs in the share ``min_support`` of the blocked
     URLs, and in ``min_count`` of them at least. Of all labelled URLs that have it, the share
     ``min_confidence`` is blocked.
-
-    FP-growth lists every subset of a frequent set, so it is shown only the ``telling_tokens``
-    tokens of each URL that are most often blocked. Support, confidence and matching use all tokens.
     """
 
     min_support: float = 0.001
     min_count: int = 10
     min_confidence: float = 0.8
     max_length: int = 3
-    telling_tokens: int = 12
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -91,25 +92,52 @@ def _tally(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def _baskets(occurrences: DataFrame) -> DataFrame:
+    return materialize(occurrences.groupBy("url").agg(F.collect_list("token").alias("items")))
+
+
+def _of_short_baskets(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    if (size := baskets.count()) < least:
+        return baskets.select("items").limit(0)
+    frequent = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
+    return frequent.where(F.size("items") <= mining.max_length).select("items")
+
+
+def _of_long_baskets(
+    baskets: DataFrame, occurrences: DataFrame, least: int, mining: Mining
+) -> DataFrame:
+    """The frequent combinations of the tokens that ``baskets`` have, counted in all blocked URLs.
+
+    Patterns grow by prefix, which can stop at ``max_length``. A token that is a rule by itself
+    makes every longer combination needless, so none is grown from it.
+    """
+    occurrences = occurrences.join(
+        baskets.select(F.explode("items").alias("token")).distinct(), "token", "left_semi"
+    )
+    is_rule = F.col("confidence") >= mining.min_confidence
+    alone = occurrences.where(is_rule).select(F.array("token").alias("items")).distinct()
+    sequences = _baskets(occurrences.where(~is_rule)).select(F.array("items").alias("sequence"))
+    if (size := sequences.count()) < least:
+        return alone
+    growth = PrefixSpan(minSupport=(least - 0.5) / size, maxPatternLength=mining.max_length)
+    patterns = growth.findFrequentSequentialPatterns(sequences)
+    return alone.unionByName(patterns.select(F.flatten("sequence").alias("items")))
+
+
 def _frequent_combinations(
     examples: DataFrame, tokens: DataFrame, least: int, mining: Mining
 ) -> DataFrame:
-    """The sorted ``items`` that at least ``least`` blocked URLs have among their telling tokens."""
-    rank = F.struct(-F.col("confidence"), "token")
-    telling = F.slice(F.sort_array(F.collect_list(rank)), 1, mining.telling_tokens)["token"]
-    baskets = materialize(
-        examples.where("blocked")
-        .select("url", F.explode("tokens").alias("token"))
-        .join(tokens, "token")
-        .groupBy("url")
-        .agg(telling.alias("items"))
-        .select("items")
-    )
-    if (size := baskets.count()) < least:
-        return baskets.limit(0)
-    frequent = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
-    short = frequent.where(F.size("items") <= mining.max_length)
-    return short.select(F.sort_array("items").alias("items"))
+    """The sorted ``items`` that at least ``least`` blocked URLs have, some of them twice.
+
+    A combination is frequent among the short baskets alone, or else a long one has all its tokens.
+    """
+    blocked = examples.where("blocked").select("url", F.explode("tokens").alias("token"))
+    occurrences = blocked.join(tokens, "token")
+    baskets, is_long = _baskets(occurrences), F.size("items") > _SHORT_BASKET
+    found = _of_short_baskets(baskets.where(~is_long), least, mining)
+    if not (long := baskets.where(is_long)).isEmpty():
+        found = found.unionByName(_of_long_baskets(long, occurrences, least, mining))
+    return found.select(F.sort_array("items").alias("items"))
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:

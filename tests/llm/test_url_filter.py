@@ -101,6 +101,27 @@ def test_many_shared_tokens_do_not_make_mining_explode():
     assert {len(items) for items in values(mine_block_rules(labelled(rows)), "items")} == {1}
 
 
+@pytest.mark.parametrize("n_long", [3, 12])
+def test_a_rule_is_found_behind_many_tokens_that_look_worse(n_long):
+    noise = "/".join(f"part{n}" for n in range(14))
+    kinds = [
+        (f"free/pills/{noise}", True, n_long),
+        ("free/pills", True, 12 - n_long),
+        (noise, True, 10),
+        (noise, False, 10),
+        ("free", False, 60),
+        ("pills", False, 60),
+    ]
+    rows = [
+        {"url": f"http://a.test/{path}/{n + 100 * blocked}", "blocked": blocked}
+        for path, blocked, size in kinds
+        for n in range(size)
+    ]
+    mined = values(mine_block_rules(labelled(rows)), "items", "support", "confidence")
+    assert (["path:free", "path:pills"], 12, 1.0) in mined
+    assert len(mined) == 1 + (2 * 14 if n_long >= 10 else 0)
+
+
 def test_no_labels_and_no_pages(rules):
     none = mine_block_rules(labelled([]))
     assert values(judge_urls(pages(["http://casino.test/"]), none), "verdict") == ["allow"]
