@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.batches import Batches, map_batches, map_groups
-from quoteyard.llm.linking import FINDINGS, findings_of, in_tiles
+from quoteyard.llm.linking import FINDINGS, findings_of, in_tiles, within_crowds
 from quoteyard.llm.vectors import by_dimension, cosines_of, matrices, sampled
-from quoteyard.operators.grouping import with_group_stats
 from quoteyard.operators.reuse import materialize
 
 _SAMPLE_SIZE = 1024
@@ -78,9 +77,6 @@ def fold_crowds(
     place = partial(_place, centres=centres, threshold=threshold)
     schema = "node bigint, crowd bigint, settled boolean"
     placed = materialize(map_batches(nodes.select("node", "vector"), place, schema))
-    members = placed.where("settled").join(nodes.select("node", "copies"), "node")
-    totals = {"root": F.min("node"), "size": F.sum("copies")}
-    within = with_group_stats(members, ["crowd"], ["node"], **totals)
     tiles = in_tiles(placed, ["crowd"], F.lit(1 / _BLOCK), F.col("settled"))
     beyond = map_groups(
         tiles.join(nodes.select("node", "copies", "vector"), "node"),
@@ -88,5 +84,5 @@ def fold_crowds(
         partial(_link_outsiders, threshold=threshold),
         FINDINGS,
     )
-    findings = within.selectExpr("node", "root", "size - copies AS linked").unionByName(beyond)
+    findings = within_crowds(placed.where("settled"), nodes).unionByName(beyond)
     return findings, materialize(nodes.join(placed.where("settled"), "node", "left_anti"))

@@ -9,9 +9,9 @@
 4. Only the texts of the remaining pairs are shuffled, and their similarity is computed exactly.
 
 No pair leaves a task: tasks hand on a count of links and one edge per text. Large buckets are cut
-into tiles, which bounds every task. Counting the links of n near copies still takes n**2 / 2
-comparisons in all. Keeping one of each class does not, because texts that are already known to be
-of one class need not be compared.
+into tiles, which bounds every task. A very large group of near copies is not compared pair by pair:
+its links are counted as in ``text_crowds``, and where only classes are wanted, texts that are
+already known to be of one class do not meet.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ from quoteyard.llm.linking import (
     in_blocks,
     in_tiles,
     within_blocks,
+    within_crowds,
 )
-from quoteyard.llm.words import Words
+from quoteyard.llm.text_crowds import find_crowds, in_hot_buckets
+from quoteyard.llm.words import shingles
 from quoteyard.operators.joins import broadcast_if_small, lookup, null_safe_join
 from quoteyard.operators.reuse import materialize, staged
 
@@ -90,16 +92,9 @@ class Similarity:
         return sum(posterior < self.tolerance for posterior in posteriors)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of every shingle."""
-    words = Words(pc.utf8_lower(texts))
-    firsts, hashes = words.windows(width)
-    return words.owners[firsts], hashes
-
-
 def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Replace each text by its signature, which is empty if it has no word."""
-    owners, hashes = _shingles(batch["text"], similarity.width)
+    owners, hashes = shingles(batch["text"], similarity.width)
     starts = np.flatnonzero(np.diff(owners, prepend=-1))
     keys = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     multipliers = np.random.default_rng(0).integers(2**32, size=similarity.values, dtype=np.uint32)
@@ -127,13 +122,17 @@ def _likely_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows in tiles that the signatures cannot rule out.
 
-    A pair that agrees in one of the first ``earlier_bands`` is left to that band.
+    A pair that agrees in one of the first ``earlier_bands`` is left to that band. Nodes with the
+    same ``crowd``, where that column is given, are known to be linked and make no pair.
     """
     bands = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
     steps = bands.view(np.uint16).reshape(len(batch), -1, _VALUES_PER_STEP)
     earlier = batch["earlier_bands"].to_numpy()
+    crowds = batch["crowd" if "crowd" in batch.schema.names else "node"].to_numpy()
 
     def first_met_here(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        apart = crowds[left] != crowds[right]
+        left, right = left[apart], right[apart]
         for band in range(earlier[left].max(initial=0)):
             new = (earlier[left] <= band) | (bands[left, band] != bands[right, band])
             left, right = left[new], right[new]
@@ -164,7 +163,7 @@ def _prune(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) ->
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
     """The distinct shingles of each text as small numbers, and how many numbers are in use."""
-    owners, hashes = _shingles(texts, width)
+    owners, hashes = shingles(texts, width)
     encoded = pc.dictionary_encode(pa.array(hashes))
     kinds = len(encoded.dictionary)
     entries = np.sort(owners * kinds + encoded.indices.to_numpy())
@@ -195,14 +194,23 @@ def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -
     yield findings_of(batch, *[ends[similar] for ends in pairs])
 
 
+def _details(nodes: DataFrame, *more: str) -> DataFrame:
+    return nodes.select("node", "signature", *more, *{"crowd"} & set(nodes.columns))
+
+
 def pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``tiles`` whose node has a partner there that the signatures cannot rule out."""
     tiles = tiles.select(*_PLACE)
-    signed = tiles.join(nodes.select("node", "signature"), "node")
+    signed = tiles.join(_details(nodes), "node")
     prune = partial(_prune, similarity=similarity)
     return map_groups(signed, _TILE, prune, tiles.schema.toNullable(), order=["side"])
 
 
+def _in_buckets(nodes: DataFrame, *more: str) -> DataFrame:
+    members = nodes.select("node", "bytes", *more, F.posexplode("signature").alias(*_BUCKET))
+    return members.withColumn("earlier_bands", F.col("band"))
+
+
 class _Search:
     """The signatures of a corpus, and the two ways to find what links its texts."""
 
@@ -219,26 +227,40 @@ class _Search:
         self._signed = materialize(map_texts(self._docs, sign, schema))
         worded = self._signed.where(F.size("signature") > 0)
         self._nodes = distinct_nodes(worded, "bytes", "signature")
-        members = self._nodes.select("node", "bytes", F.posexplode("signature").alias(*_BUCKET))
-        self._members = members.withColumn("earlier_bands", F.col("band"))
+        self._members = _in_buckets(self._nodes)
         load = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
         self._load = F.least(load, F.lit(1))
 
-    def _findings(self, tiles: DataFrame) -> DataFrame:
-        with staged(pruned(tiles, self._nodes, self._similarity)) as candidates:
-            wanted = self._nodes.join(candidates, "node", "left_semi")
-            wanted = broadcast_if_small(wanted.selectExpr("first_id AS id", "fingerprint", "node"))
-            texts = null_safe_join(self._docs, wanted, ["id", "fingerprint"]).select("node", "text")
-            details = self._nodes.select("node", "copies", "signature")
-            rows = texts.dropDuplicates(["node"]).join(details, "node").join(candidates, "node")
+    def _texts(self, chosen: DataFrame) -> DataFrame:
+        """The text of each chosen node, as often as the row with its least id is repeated."""
+        wanted = self._nodes.join(chosen, "node", "left_semi")
+        wanted = broadcast_if_small(wanted.selectExpr("first_id AS id", "fingerprint", "node"))
+        return null_safe_join(self._docs, wanted, ["id", "fingerprint"]).select("node", "text")
+
+    def _findings(self, tiles: DataFrame, nodes: DataFrame) -> DataFrame:
+        with staged(pruned(tiles, nodes, self._similarity)) as candidates:
+            texts = self._texts(candidates).dropDuplicates(["node"])
+            rows = texts.join(_details(nodes, "copies"), "node").join(candidates, "node")
             verify = partial(_verify, similarity=self._similarity)
             return materialize(map_groups(rows, _TILE, verify, FINDINGS, order=["side"]))
 
     def all_links(self) -> DataFrame:
         """The result of ``classify`` with every link counted."""
-        findings = self._findings(in_tiles(self._members, _BUCKET, self._load))
+        hot, similarity = in_hot_buckets(self._members, _BUCKET, BLOCK_TEXTS), self._similarity
+        crowds = find_crowds(hot, self._nodes, self._texts, similarity.threshold, similarity.width)
+        if crowds is None:
+            findings = self._findings(in_tiles(self._members, _BUCKET, self._load), self._nodes)
+        else:
+            findings = within_crowds(crowds, self._nodes).unionByName(self._beyond(crowds))
         return classify(self._signed, self._nodes, findings)
 
+    def _beyond(self, crowds: DataFrame) -> DataFrame:
+        """The findings for all links that do not lie within a crowd."""
+        # A node outside all crowds gets one of its own, with a negative number.
+        crowd = F.coalesce("crowd", -1 - F.col("node"))
+        nodes = materialize(self._nodes.join(crowds, "node", "left").withColumn("crowd", crowd))
+        return self._findings(self._open_tiles(_in_buckets(nodes, "crowd"), "crowd"), nodes)
+
     def classes(self) -> DataFrame:
         """The same classes without the counts, in linear time for a hot group of near copies.
 
@@ -249,21 +271,25 @@ class _Search:
         earlier = F.when(F.col("band") > 1, F.col("band")).otherwise(0)
         members = self._members.withColumn("earlier_bands", earlier)
         blocks = materialize(in_blocks(members, _BUCKET, self._load))
-        findings = self._findings(within_blocks(blocks))
+        findings = self._findings(within_blocks(blocks), self._nodes)
         divided = blocks.where(F.col("blocks") > 1).select(*members.columns)
         if not divided.isEmpty():
             components = components_of(findings)
             known = components.selectExpr("node", "component AS root", "0L AS linked")
-            findings = known.unionByName(self._findings(self._open_tiles(divided, components)))
+            divided = divided.join(components, "node", "left")
+            divided = materialize(divided.withColumn("component", F.coalesce("component", "node")))
+            tiles = self._open_tiles(divided, "component")
+            findings = known.unionByName(self._findings(tiles, self._nodes))
         return classify(self._signed, self._nodes, findings).drop("n_links")
 
-    def _open_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        members = members.join(components, "node", "left")
-        members = materialize(members.withColumn("component", F.coalesce("component", "node")))
-        sizes = members.groupBy(*_BUCKET, "component").count()
-        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        members = lookup(members, sizes.groupBy(*_BUCKET).agg(largest), _BUCKET)
-        return in_tiles(members, _BUCKET, self._load, F.col("component") == F.col("largest"))
+    def _open_tiles(self, members: DataFrame, group: str) -> DataFrame:
+        """Tiles in which the nodes of each bucket's largest ``group`` do not meet each other."""
+        sizes = members.groupBy(*_BUCKET, group).count()
+        largest = F.max(F.struct("count", group))[group].alias("largest")
+        buckets = sizes.groupBy(*_BUCKET).agg(largest, F.count("*").alias("groups"))
+        mixed = buckets.where(F.col("groups") > 1).drop("groups")
+        members = lookup(members, mixed, _BUCKET, "inner")
+        return in_tiles(members, _BUCKET, self._load, F.col(group) == F.col("largest"))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

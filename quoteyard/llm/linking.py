@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.llm.expressions import span
 from quoteyard.operators.graph import connected_components
+from quoteyard.operators.grouping import with_group_stats
 from quoteyard.operators.joins import lookup, salted_lookup
 from quoteyard.operators.reuse import materialize
 
@@ -101,6 +102,14 @@ def findings_of(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa
     return pa.record_batch({"node": nodes, "root": roots, "linked": linked}).filter(linked > 0)
 
 
+def within_crowds(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The findings for rows ``(node, crowd)`` of crowds in which all are linked to each other."""
+    members = members.join(nodes.select("node", "copies"), "node")
+    totals = {"root": F.min("node"), "size": F.sum("copies")}
+    counted = with_group_stats(members, ["crowd"], ["node"], **totals)
+    return counted.selectExpr("node", "root", "size - copies AS linked")
+
+
 def components_of(findings: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``findings`` connect to a lesser one."""
     edges = findings.where(F.col("root") < F.col("node"))

@@ -72,3 +72,10 @@ class Words:
         for shift in range(width):
             covered[repeated + shift] = True
         return self.total(covered)
+
+
+def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text and the hash of every window of ``width`` lower-cased words."""
+    words = Words(pc.utf8_lower(texts))
+    firsts, hashes = words.windows(width)
+    return words.owners[firsts], hashes

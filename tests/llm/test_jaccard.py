@@ -92,6 +92,25 @@ def test_deduplication_finds_the_same_classes_without_pairing_a_hot_group(monkey
     assert len(sizes) == 2 and sum(sizes) <= 3 * 32 * 200
 
 
+def test_the_links_of_a_hot_group_are_counted_without_pairing_it(monkeypatch):
+    """Two crowds, with exact copies among their members and texts on either side of their edges."""
+    hot = [edited(prose(f"hot {n % 2}", 150), n, 1) for n in range(300)]
+    fringe = [edited(prose(f"hot {n % 2}", 150), -n, 2 + n % 3) for n in range(6)]
+    rows, sizes = numbered([*hot, *fringe, *hot[:5], *fringe[:2]]), []
+    rows += [rows[0], rows[1] | {"doc_id": None}]
+
+    def counted(tiles, nodes, similarity):
+        sizes.append(tiles.count())
+        return pruned(tiles, nodes, similarity)
+
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(jaccard, "pruned", counted)
+    joined = jaccard_join(documents(rows))
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), all_pairs(rows))
+    # Pairing some 16 blocks of each crowd in each of the 32 bands would take 16 * 32 * 300 rows.
+    assert sum(sizes) <= 2 * 32 * 300
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns():
     copies = numbered([edited(prose(1, 200), n, n % 2) for n in range(6)])
     tie = {"doc_id": 0, "text": edited(prose(1, 200), "tie", 1)}
