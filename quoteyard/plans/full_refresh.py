@@ -28,8 +28,8 @@ from quoteyard.session import run_together
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.table import StoredTable
 from quoteyard.sources.warehouse import Warehouse
-from quoteyard.sources.writes import TableChange
-from quoteyard.spec import SYS_CREATED, Field, TableSpec
+from quoteyard.sources.writes import TableChange, put_rows
+from quoteyard.spec import SYS_CREATED, SYS_UPDATED, Field, TableSpec
 from quoteyard.tasks.status import DONE, ERROR
 
 _CHANGES = "array<struct<table_name:string, inserted:bigint, updated:bigint>>"
@@ -76,12 +76,21 @@ def _baseline(target: Warehouse, now: datetime) -> dict[str, int]:
     return versions
 
 
-def _since(version: int, change: TableChange, table: StoredTable, now: datetime) -> TableChange:
-    """Count as inserted also the keys that a stopped attempt at the same load had stored."""
+def _as_unbroken(
+    version: int, change: TableChange, table: StoredTable, now: datetime
+) -> TableChange:
+    """Undo the traces of a stopped attempt that had written ``table`` after ``version``.
+
+    The repeated load took that attempt's new keys for known ones. They get their first stamps back
+    and count as inserted.
+    """
     if table.version <= version + 1:
         return change
-    own = table.read().where(F.col(SYS_CREATED.name) == instant(now))
-    inserted = join_on_key(own, table.read_version(version), table.spec, "left_anti").count()
+    spec, own = table.spec, table.read().where(F.col(SYS_CREATED.name) == instant(now))
+    new = join_on_key(own, table.read_version(version), spec, "left_anti")
+    if inserted := new.count():
+        first_stamps = table.read_version(version + 1).select(*spec.key, SYS_UPDATED.name)
+        put_rows(table, join_on_key(new.drop(SYS_UPDATED.name), first_stamps, spec, "inner"))
     return TableChange(change.table_name, inserted, change.inserted + change.updated - inserted)
 
 
@@ -89,7 +98,7 @@ def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFr
     """Run every load that has not yet finished for ``now`` and report what each table gained.
 
     The outcome of each load is appended to ``load_status``. After a stop, call this again with
-    the same ``now``.
+    the same ``now``; tables and report are then those of an unbroken run.
     """
     loads: dict[str, Callable[[], list[TableChange]]] = {
         "dictionaries": lambda: load_dictionaries(sources.read(DICTIONARY_RESPONSES), target, now),
@@ -102,7 +111,7 @@ def refresh_all(sources: DataFolder, target: Warehouse, now: datetime) -> DataFr
     baseline = _baseline(target, now)
 
     def in_whole_run(change: TableChange) -> TableChange:
-        return _since(baseline[change.table_name], change, tables[change.table_name], now)
+        return _as_unbroken(baseline[change.table_name], change, tables[change.table_name], now)
 
     def finished_loads() -> DataFrame:
         return log.read().where((F.col("run_at") == instant(now)) & (F.col("status") == DONE))
