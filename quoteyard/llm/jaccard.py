@@ -42,7 +42,7 @@ from quoteyard.llm.linking import (
 )
 from quoteyard.llm.text_crowds import find_crowds, in_hot_buckets
 from quoteyard.llm.words import shingles
-from quoteyard.operators.joins import broadcast_if_small, lookup, null_safe_join
+from quoteyard.operators.joins import broadcast_if_small, null_safe_join, salted_lookup
 from quoteyard.operators.reuse import materialize, staged
 
 # Four MinHash values of 16 bits make one bigint, which is both their storage and their band's key.
@@ -288,7 +288,7 @@ class _Search:
         largest = F.max(F.struct("count", group))[group].alias("largest")
         buckets = sizes.groupBy(*_BUCKET).agg(largest, F.count("*").alias("groups"))
         mixed = buckets.where(F.col("groups") > 1).drop("groups")
-        members = lookup(members, mixed, _BUCKET, "inner")
+        members = salted_lookup(members, mixed, _BUCKET, "node", "inner")
         return in_tiles(members, _BUCKET, self._load, F.col(group) == F.col("largest"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteyard.llm.expressions import span
 from quoteyard.operators.graph import connected_components
 from quoteyard.operators.grouping import with_group_stats
-from quoteyard.operators.joins import lookup, salted_lookup
+from quoteyard.operators.joins import salted_lookup
 from quoteyard.operators.reuse import materialize
 
 FINDINGS = "node bigint, root bigint, linked bigint"
@@ -45,16 +45,18 @@ def in_blocks(
         return F.ceil(F.sum(F.when(chosen, load).otherwise(0))).cast("int")
 
     settled = F.lit(settled)
-    sizes = members.groupBy(*key).agg(
-        F.count("*").alias("size"),
-        blocks_for(~settled).alias("open_blocks"),
-        (blocks_for(~settled) + blocks_for(settled)).alias("blocks"),
+    sized = with_group_stats(
+        members,
+        key,
+        ["node"],
+        shared=F.count("*") > 1,
+        open_blocks=blocks_for(~settled),
+        blocks=blocks_for(~settled) + blocks_for(settled),
     )
     draw, opened = F.xxhash64("node", *key), F.col("open_blocks")
     later = opened + F.pmod(draw, F.col("blocks") - opened)
     block = F.when(settled, later).otherwise(F.pmod(draw, opened)).cast("int")
-    shared = sizes.where(F.col("size") > 1).drop("size")
-    return lookup(members, shared, key, "inner").withColumn("block", block)
+    return sized.where("shared").drop("shared").withColumn("block", block)
 
 
 def within_blocks(blocks: DataFrame) -> DataFrame:
@@ -136,9 +138,8 @@ def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFra
         )
     )
     rank = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
-    leaders = placed.groupBy("component").agg(F.min(rank).alias("leader"))
-    classes = materialize(lookup(placed, leaders, ["component"]))
-    named = salted_lookup(items.select("id", "fingerprint"), classes, ["fingerprint"], "id")
+    led = materialize(with_group_stats(placed, ["component"], ["fingerprint"], leader=F.min(rank)))
+    named = salted_lookup(items.select("id", "fingerprint"), led, ["fingerprint"], "id")
     leads = F.col("leader.first_id").eqNullSafe(F.col("id")) & (
         F.col("leader.fingerprint") == F.col("fingerprint")
     )

@@ -25,7 +25,7 @@ from quoteyard.llm.expressions import (
     wrapped,
 )
 from quoteyard.llm.words import Words
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import salted_lookup
 from quoteyard.operators.reuse import materialize, with_costly_columns
 
 _WINDOW = 5
@@ -66,6 +66,10 @@ def _word_counts(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _lines() -> Column:
+    return F.split(text_or_empty("document.text"), "\n")
+
+
 def _line_keys(lines: Column, host: Column) -> Column:
     """A hash of each line and its host that ignores case, spacing and the values of numbers.
 
@@ -90,11 +94,29 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
     above_share = F.col("count") > rules.max_line_share * F.col("texts")
-    return lookup(counts, hosts, ["host"], "inner").where(above_share).select("key").distinct()
+    compared = salted_lookup(counts, hosts, ["host"], "key", "inner")
+    return compared.where(above_share).select("key").distinct()
+
+
+def _true_at(places: Column, size: Column) -> Column:
+    """``size`` truth values that are true at the ascending ``places``, in linear time."""
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, i: Column) -> Column:
+            gap = end - F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
+            return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
+
+        return F.flatten(F.transform(ends, run))
+
+    return F.slice(let(F.concat(F.coalesce(places, F.array()), F.array(size)), runs), 1, size)
 
 
 def _with_boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add ``boilerplate``, a truth value for each of the ``lines``."""
+    """Add ``boilerplate``, a truth value for each of the ``lines``.
+
+    Beyond ``INLINE_LINES``, texts are shuffled once, without their lines, to meet their marks. A
+    frequent line is salted by its text and a group of copies by its ids.
+    """
     keys, identity = _line_keys(F.col("lines"), F.col("host")), ["host", "fingerprint"]
     rows = rows.withColumn("fingerprint", fingerprint("document.text"))
     texts = materialize(rows.select(*identity, keys.alias("keys")).dropDuplicates(identity))
@@ -104,14 +126,12 @@ def _with_boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         marks = F.expr(f"transform(keys, key -> (key IN ({listed})) IS TRUE)")
         return with_costly_columns(rows.withColumn("keys", keys), boilerplate=marks)
 
-    mark = F.struct("place", F.col("frequent").isNotNull().alias("frequent"))
-    marked_texts = (
-        texts.select(*identity, F.posexplode("keys").alias("place", "key"))
-        .join(frequent.withColumn("frequent", F.lit(True)), "key", "left")
-        .groupBy(*identity)
-        .agg(F.sort_array(F.collect_list(mark))["frequent"].alias("boilerplate"))
-    )
-    return lookup(rows, marked_texts, identity)
+    lines = texts.select(*identity, F.posexplode("keys").alias("place", "key"))
+    found = salted_lookup(lines, frequent, ["key"], "fingerprint", "inner").groupBy(*identity)
+    places = found.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    placed = salted_lookup(rows.drop("lines"), places, identity, "document.doc_id")
+    placed = placed.withColumn("lines", _lines())
+    return with_costly_columns(placed, boilerplate=_true_at(F.col("places"), F.size("lines")))
 
 
 def judge_documents(
@@ -129,13 +149,12 @@ def judge_documents(
     - ``n_removed_lines`` of boilerplate, and ``n_left_words`` without them.
 
     A null text counts as empty and is rejected. Null hosts are one host. Blank lines are never
-    removed. Ids play no part, repeated rows get equal results, and no rows give no rows.
+    removed. Ids decide nothing, repeated rows get equal results, and no rows give no rows.
     """
     prepare_session(docs.sparkSession)
     text = text_or_empty("document.text")
-    rows = wrapped(docs).withColumns(
-        {"host": F.xxhash64(F.col("document")[host]), "lines": F.split(text, "\n")}
-    )
+    site = F.xxhash64(F.col("document")[host])
+    rows = wrapped(docs).withColumns({"host": site, "lines": _lines()})
     removed = F.filter("lines", lambda _, place: F.col("boilerplate")[place])
     left = F.filter("lines", lambda _, place: ~F.col("boilerplate")[place])
     worded = F.filter("lines", lambda line: line.rlike(WORD))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.llm.batches import map_texts
 from quoteyard.llm.words import shingles
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.grouping import with_group_stats
 from quoteyard.operators.reuse import materialize
 
 _SAMPLE_SIZE = 1024
@@ -77,9 +77,9 @@ def _settle(
 
 def in_hot_buckets(members: DataFrame, key: Sequence[str], crowd_size: int) -> DataFrame:
     """Each node in a bucket of more than ``crowd_size``, with the ``size`` of its largest."""
-    hot = members.groupBy(*key).count().where(F.col("count") > crowd_size)
-    rows = lookup(members.select("node", *key), hot, key, "inner")
-    return materialize(rows.groupBy("node").agg(F.max("count").alias("size")))
+    sized = with_group_stats(members.select("node", *key), key, ["node"], size=F.count("*"))
+    hot = sized.where(F.col("size") > crowd_size)
+    return materialize(hot.groupBy("node").agg(F.max("size").alias("size")))
 
 
 def find_crowds(
