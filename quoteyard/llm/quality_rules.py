@@ -2,7 +2,7 @@
 
 Menus, footers and banners are lines that many documents of one host have in common. Lines are
 normalised and hashed, so only hashes are counted and shuffled. A document that is depleted once
-those lines are gone is rejected.
+those lines are gone is rejected. Near copies share their lines too, so one of them keeps these.
 """
 
 from __future__ import annotations
@@ -41,15 +41,19 @@ class QualityRules:
     ``max_repeat_percent`` of them in five-word windows that it has twice.
 
     A line is boilerplate if more than ``max_line_documents`` of a host's distinct texts have it,
-    and more than the share ``max_line_share`` of them. Copies thus do not make their own lines
-    frequent. A document is depleted if fewer than ``min_words`` words, or less than the share
-    ``min_left_share`` of its words, are left without its boilerplate.
+    however large the host is. Copies thus do not make their own lines frequent. A caller may demand
+    more than the share ``max_line_share`` of those texts as well. A document is depleted if fewer
+    than ``min_words`` words, or less than the share ``min_left_share`` of its words, are left
+    without its boilerplate.
+
+    A text counts as a near copy if frequent lines make up most of its characters. A line whose
+    texts are mostly near copies is their content, and stays in the one that shares most characters.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 10
-    max_line_share: float = 0.005
+    max_line_share: float = 0.0
     min_left_share: float = 0.25
 
 
@@ -92,12 +96,32 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
         .count()
         .where(F.col("count") > rules.max_line_documents)
     )
+    if not rules.max_line_share:
+        return counts.select("key").distinct()
     hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
     above_share = F.col("count") > rules.max_line_share * F.col("texts")
     compared = salted_lookup(counts, hosts, ["host"], "key", "inner")
     return compared.where(above_share).select("key").distinct()
 
 
+def _keepers(found: DataFrame) -> DataFrame:
+    """``(key, keeper)`` for each frequent line in ``found`` that is the content of near copies.
+
+    All lines rank their texts alike, ties by fingerprint, so the first of a group stays whole.
+    """
+    texts = found.groupBy("host", "fingerprint", "text_chars").agg(
+        F.sum("chars").alias("shared"), F.collect_set("key").alias("keys")
+    )
+    is_copy = 2 * F.col("shared") > F.col("text_chars")
+    first = F.min(F.when(is_copy, F.struct(-F.col("shared"), "fingerprint")))["fingerprint"]
+    keeper = F.when(2 * F.count_if(is_copy) > F.count("*"), first).alias("keeper")
+    return texts.withColumn("key", F.explode("keys")).groupBy("key").agg(keeper).dropna()
+
+
+def _listed(hashes: DataFrame) -> str:
+    return ", ".join(["NULL", *[f"{value}L" for (value,) in hashes.collect()]])
+
+
 def _true_at(places: Column, size: Column) -> Column:
     """``size`` truth values that are true at the ascending ``places``, in linear time."""
 
@@ -118,16 +142,28 @@ def _with_boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
     frequent line is salted by its text and a group of copies by its ids.
     """
     keys, identity = _line_keys(F.col("lines"), F.col("host")), ["host", "fingerprint"]
-    rows = rows.withColumn("fingerprint", fingerprint("document.text"))
-    texts = materialize(rows.select(*identity, keys.alias("keys")).dropDuplicates(identity))
+    chars = F.transform("lines", lambda line: F.when(line.rlike(WORD), F.length(line)).otherwise(0))
+    rows = with_costly_columns(rows, fingerprint=fingerprint("document.text"))
+    texts = rows.select(*identity, keys.alias("keys"), chars.alias("chars"))
+    texts = materialize(texts.dropDuplicates(identity))
     frequent = materialize(_frequent_lines(texts, rules))
+    lines = (
+        texts.withColumn("text_chars", F.aggregate("chars", F.lit(0), lambda a, b: a + b))
+        .select(*identity, "text_chars", F.posexplode(F.arrays_zip("keys", "chars")))
+        .selectExpr(*identity, "text_chars", "pos AS place", "col.keys AS key", "col.chars")
+    )
     if frequent.count() <= INLINE_LINES:
-        listed = ", ".join(["NULL", *[f"{row.key}L" for row in frequent.collect()]])
-        marks = F.expr(f"transform(keys, key -> (key IN ({listed})) IS TRUE)")
+        spared = _keepers(lines.join(F.broadcast(frequent), "key"))
+        spared = _listed(spared.select(F.xxhash64("key", "keeper")))
+        marks = F.expr(
+            f"transform(keys, key -> (key IN ({_listed(frequent)})) IS TRUE"
+            f" AND (xxhash64(key, fingerprint) IN ({spared})) IS NOT TRUE)"
+        )
         return with_costly_columns(rows.withColumn("keys", keys), boilerplate=marks)
 
-    lines = texts.select(*identity, F.posexplode("keys").alias("place", "key"))
-    found = salted_lookup(lines, frequent, ["key"], "fingerprint", "inner").groupBy(*identity)
+    found = materialize(salted_lookup(lines, frequent, ["key"], "fingerprint", "inner"))
+    found = salted_lookup(found, _keepers(found), ["key"], "fingerprint")
+    found = found.where(~F.col("keeper").eqNullSafe(F.col("fingerprint"))).groupBy(*identity)
     places = found.agg(F.sort_array(F.collect_list("place")).alias("places"))
     placed = salted_lookup(rows.drop("lines"), places, identity, "document.doc_id")
     placed = placed.withColumn("lines", _lines())

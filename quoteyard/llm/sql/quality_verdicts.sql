@@ -1,21 +1,30 @@
 WITH texts AS (
   SELECT row_number() OVER (ORDER BY source, text) AS text_id, *,
-    count(*) OVER (PARTITION BY source) AS source_texts,
+    sha256(text) AS fingerprint,
     regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
   FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)
 ), lines AS (
   SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
     regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS plain
   FROM (
-    SELECT text_id, source, source_texts, unnest(string_split(text, chr(10))) AS line FROM texts
+    SELECT text_id, source, fingerprint, unnest(string_split(text, chr(10))) AS line FROM texts
   )
-), marked AS (
-  SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, plain)
-    > greatest(10, 0.005 * source_texts) AS frequent
+), tallied AS (
+  SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, plain) > 10 AS frequent
   FROM lines WHERE len(words) > 0
+), weighed AS (
+  SELECT *, sum(if(frequent, length(line), 0)) OVER (PARTITION BY text_id) AS shared,
+    2 * shared > sum(length(line)) OVER (PARTITION BY text_id) AS is_copy
+  FROM tallied
+), marked AS (
+  SELECT *, frequent AND NOT (
+    2 * count(DISTINCT text_id) FILTER (is_copy) OVER same > count(DISTINCT text_id) OVER same
+    AND text_id = first_value(text_id) OVER (same ORDER BY is_copy DESC, shared DESC, fingerprint)
+  ) AS removed
+  FROM weighed WINDOW same AS (PARTITION BY source, plain)
 ), line_counts AS (
   SELECT text_id, count(*) - count(DISTINCT line) AS dup_lines,
-    count(*) FILTER (frequent) AS removed_lines, sum(len(words)) FILTER (frequent) AS removed_words
+    count(*) FILTER (removed) AS removed_lines, sum(len(words)) FILTER (removed) AS removed_words
   FROM marked GROUP BY text_id
 ), windows AS (
   SELECT text_id, place, string_agg(word, ' ') OVER (

@@ -23,6 +23,10 @@ def site():
     return numbered([*pages, f"Nearly nothing\n{FOOTER.format(7)}"])
 
 
+def near_copies(seed, size):
+    return [f"{prose(seed)}\nSeen by {'x' * n}\n{FOOTER.format(n)}" for n in range(size)]
+
+
 def test_counts_worked_by_hand():
     text = "a b c d e f\n\n#é& <x>\n\na b c d e f\n a b c d"
     (row,) = as_dicts(judge_documents(documents(numbered([text]))).drop("document"))
@@ -57,13 +61,29 @@ def test_a_line_must_be_above_both_limits():
     assert removed(site(), max_line_share=1) == 0
 
 
+def test_a_footer_goes_from_a_large_host_as_from_a_small_one(either_plan):
+    large = numbered([row["text"] for row in site()] + [prose(n, 12) for n in range(3000)], "b")
+    judged = judge_documents(documents(site() + large)).where("n_removed_lines > 0")
+    assert values(judged, "document.source", "document.doc_id", "kept") == [
+        (source, n, n < 10) for source in "ab" for n in range(11)
+    ]
+
+
+def test_each_group_of_near_copies_leaves_one_whole_document(either_plan):
+    pages = [f"{prose(n)}\n{FOOTER.format(n)}" for n in range(60)]
+    docs = documents(numbered(pages + near_copies("one", 30) + near_copies("other", 12)))
+    bodies = [text.split("\nSeen by")[0] for text in values(filter_documents(docs), "text")]
+    assert sorted(bodies) == sorted(map(prose, [*range(60), "one", "other"]))
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_frequent():
     texts = [prose(1)] * 40 + [prose(2, 900) + "\nagain" * 20]
     assert filter_documents(documents(numbered(texts))).where("n_chars > 400").count() == 41
 
 
 def test_odd_rows_agree_with_plain_sql(spark, tmp_path, either_plan):
-    docs = documents([row | {"source": None} for row in site()] + ODD_ROWS)
+    copies = numbered(near_copies("one", 15), "c")
+    docs = documents([row | {"source": None} for row in site()] + ODD_ROWS + copies)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     connection = duckdb.connect()
     connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").select(
