@@ -9,8 +9,8 @@ Generic Similarity Measures" (2011): a neighbour of a neighbour is likely to be
    compared. All choose by one hash, so that lists which overlap lead to the same places, and a
    vector is shuffled equally often however long its list is.
 3. A list that is saturated with links doubles, so no link is ever pushed out of it.
-4. Once passes stop finding links, a sample is compared with all vectors. If the lists lack too many
-   of its links, the search goes on from further seeds.
+4. Once passes stop finding links, samples are compared with all vectors until enough of the sampled
+   ones have links. If the lists lack too many of those, the search goes on from further seeds.
 
 Every comparison is bounded by a tile. The lists of n near copies hold n**2 ids in all, so very
 large groups of them are folded beforehand, as equal vectors are; see ``crowds``.
@@ -33,21 +33,14 @@ from pyspark.sql import functions as F
 from quoteyard.llm.batches import Batches, chunks, map_batches, map_groups, offsets_of
 from quoteyard.llm.crowds import find_centres, fold_crowds
 from quoteyard.llm.expressions import fingerprint
-from quoteyard.llm.linking import (
-    FINDINGS,
-    classify,
-    distinct_nodes,
-    in_blocks,
-    in_tiles,
-    least_reachable,
-    within_blocks,
-)
-from quoteyard.llm.vectors import by_dimension, cosines_of, matrices, sampled
+from quoteyard.llm.linking import FINDINGS, classify, distinct_nodes, in_tiles, least_reachable
+from quoteyard.llm.vectors import by_dimension, collected, cosines_of, matrices
 from quoteyard.operators.grouping import concat
 from quoteyard.operators.reuse import materialize
 
 BLOCK_VECTORS = 1024
 _LINKS_AT_ONCE = 1_000_000
+_SAMPLES_AT_ONCE = 8
 _LISTS = "node bigint, links array<bigint>, near array<struct<cosine: float, node: bigint>>"
 _LOG = logging.getLogger(__name__)
 
@@ -58,9 +51,10 @@ class Descent:
 
     A list starts with ``list_size`` places, and a vector pays ``visits`` visits in a pass. Seeding
     uses enough hyperplanes to bring ``seed_recall`` of the pairs right at the threshold together.
-    Passes end when one adds no more than the share ``settled`` of the links. The audit samples
-    ``audit_size`` vectors and demands ``min_recall`` within ``attempts`` searches. Groups of about
-    ``crowd_size`` near copies or more are folded.
+    Passes end when one adds no more than the share ``settled`` of the links. The audit draws
+    samples of about ``audit_size`` vectors until ``audit_linked`` of them have links or all are
+    drawn, and demands ``min_recall`` within ``attempts`` searches. Groups of about ``crowd_size``
+    near copies or more are folded.
     """
 
     threshold: float = 0.9
@@ -72,6 +66,7 @@ class Descent:
     min_recall: float = 0.99
     attempts: int = 8
     crowd_size: int = 2048
+    audit_linked: int = 300
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.seed_recall < 1):
@@ -150,7 +145,7 @@ def _improved(
 
 
 def _seed_tiles(nodes: DataFrame, size: int, descent: Descent, attempt: int) -> DataFrame:
-    """Hyperplane buckets, finer with each attempt. Large ones are cut, for the passes to mend."""
+    """Hyperplane buckets, finer with each attempt. All nodes of a bucket meet, however many."""
     bits = max(1, math.ceil(math.log2(2 * max(size, 1) / BLOCK_VECTORS))) + 2 * attempt
     together = (1 - math.acos(descent.threshold) / math.pi) ** bits
     tables = math.ceil(math.log1p(-descent.seed_recall) / math.log1p(-together))
@@ -159,7 +154,7 @@ def _seed_tiles(nodes: DataFrame, size: int, descent: Descent, attempt: int) ->
         partial(_buckets, tables=tables, bits=bits, seed=attempt),
         "node bigint, bucket bigint",
     )
-    return within_blocks(in_blocks(materialize(members), ["bucket"], F.lit(1 / BLOCK_VECTORS)))
+    return in_tiles(materialize(members), ["bucket"], F.lit(1 / BLOCK_VECTORS))
 
 
 def _visit_tiles(graph: DataFrame, descent: Descent, salt: str) -> DataFrame:
@@ -184,10 +179,9 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int)
             return graph
 
 
-def _audited_recall(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int) -> float:
-    """The mean share of its true links that a sampled node has found; 1 if none has any."""
-    sample = sampled(nodes, descent.audit_size, attempt)
-    probes = nodes.sparkSession.sparkContext.broadcast(sample)
+def _true_links(sample: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """``(node, due)``: the number of links of each sampled node that has any."""
+    probes = nodes.sparkSession.sparkContext.broadcast(collected(sample))
 
     def count_exactly(batches: Batches) -> Batches:
         counts = [np.zeros(len(ids), np.int64) for ids, _ in probes.value]
@@ -203,20 +197,33 @@ def _audited_recall(graph: DataFrame, nodes: DataFrame, descent: Descent, attemp
     # At most one row for each sampled node.
     due = materialize(due.groupBy("node").agg(F.sum("due").alias("due")))
     probes.destroy()
-    if not (audited := due.count()):
-        return 1.0
-    found = graph.join(F.broadcast(due), "node").agg(F.sum(F.size("links") / F.col("due")))
-    return (found.first()[0] or 0) / audited
-
-
-def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    return due
+
+
+def _audited_recall(
+    graph: DataFrame, nodes: DataFrame, size: int, descent: Descent, attempt: int
+) -> float | None:
+    """The mean share of its true links that a sampled node has found; None if no node has any."""
+    samples = math.ceil(size / descent.audit_size)
+    number = F.pmod(F.xxhash64("fingerprint", F.lit(attempt)), F.lit(samples))
+    drawn, audited, found = 0, 0, 0.0
+    while drawn < samples and audited < descent.audit_linked:
+        first, drawn = drawn, drawn + min(drawn + 1, _SAMPLES_AT_ONCE)
+        due = _true_links(nodes.where(number.between(first, drawn - 1)), nodes, descent)
+        shares = graph.join(F.broadcast(due), "node").agg(F.sum(F.size("links") / F.col("due")))
+        audited += due.count()
+        found += shares.first()[0] or 0
+    return found / audited if audited else None
+
+
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     graph, recall, size = None, 0.0, nodes.count()
     for attempt in range(descent.attempts):
         graph = _improved(graph, _seed_tiles(nodes, size, descent, attempt), nodes, descent)
         graph = _descend(graph, nodes, descent, attempt)
-        recall = _audited_recall(graph, nodes, descent, attempt)
-        _LOG.info("search %d has reached an audited recall of %.4f", attempt + 1, recall)
-        if recall >= descent.min_recall:
+        recall = _audited_recall(graph, nodes, size, descent, attempt)
+        _LOG.info("search %d has reached an audited recall of %s", attempt + 1, recall)
+        if recall is None or recall >= descent.min_recall:
             return graph, recall
     raise RuntimeError(f"recall is {recall:.4f} after {descent.attempts} searches")
 
@@ -246,7 +253,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     ``n_links`` counts the other rows that it is linked to directly; no link is below the threshold.
     ``component_id`` is the least ``vec_id`` that links lead to, ``kept`` tells that this is the
     row's own, and ``audited_recall`` is what the last audit measured. If the demanded recall is not
-    reached, that is an error.
+    reached, that is an error. It is null if the searched vectors have no link to measure it by.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths link. Repeated rows are linked to each other and get equal
@@ -273,5 +280,5 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         "n_links",
         F.col("class_id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )

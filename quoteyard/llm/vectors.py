@@ -42,7 +42,11 @@ def cosines_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
+def collected(nodes: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ``matrices`` of nodes that are few enough for one process."""
+    return list(matrices(nodes.select("node", "vector").toArrow().combine_chunks().to_batches()))
+
+
 def sampled(nodes: DataFrame, size: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The ``matrices`` of at most ``size`` nodes, drawn by hash."""
-    drawn = nodes.orderBy(F.xxhash64("fingerprint", F.lit(seed))).limit(size)
-    return list(matrices(drawn.select("node", "vector").toArrow().combine_chunks().to_batches()))
+    return collected(nodes.orderBy(F.xxhash64("fingerprint", F.lit(seed))).limit(size))
