@@ -4,8 +4,8 @@ FP-growth finds the combinations of tokens that are frequent among blocked URLs.
 rarely wrong over all labelled URLs, and that no shorter one makes needless, become rules. A rule is
 indexed under its rarest token, so a URL meets only rules that it is likely to fit.
 
-URLs with so many frequent tokens that FP-growth would not end are mined by pattern growth of a
-bounded length, so every token of every URL counts.
+URLs with so many frequent tokens that FP-growth would not end are mined level by level, growing
+only what can still become a rule. Every token of every URL counts, and rules have any length.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,7 @@ from quoteyard.operators.joins import broadcast_if_small, lookup
 from quoteyard.operators.reuse import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# Letters and digits in a row, but no bare number, which names a page rather than a kind of page.
-_TOKEN = r"(?<![\p{L}\p{N}])\p{N}*+\p{L}[\p{L}\p{N}]*"
+_TOKEN = r"[\p{L}\p{N}]+"
 # FP-growth lists every subset of a frequent set, which for this many tokens is still 4,096 at most.
 _SHORT_BASKET = 12
 
@@ -50,15 +49,13 @@ class SiteRule:
 class Mining:
     """What a combination of tokens needs to become a rule.
 
-    It has at most ``max_length`` tokens. It occurs in the share ``min_support`` of the blocked
-    URLs, and in ``min_count`` of them at least. Of all labelled URLs that have it, the share
-    ``min_confidence`` is blocked.
+    It occurs in the share ``min_support`` of the blocked URLs, and in ``min_count`` of them at
+    least. Of all labelled URLs that have it, the share ``min_confidence`` is blocked.
     """
 
     min_support: float = 0.001
     min_count: int = 10
     min_confidence: float = 0.8
-    max_length: int = 3
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -96,32 +93,56 @@ def _baskets(occurrences: DataFrame) -> DataFrame:
     return materialize(occurrences.groupBy("url").agg(F.collect_list("token").alias("items")))
 
 
-def _of_short_baskets(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+def _of_short_baskets(baskets: DataFrame, least: int) -> DataFrame:
     if (size := baskets.count()) < least:
         return baskets.select("items").limit(0)
-    frequent = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
-    return frequent.where(F.size("items") <= mining.max_length).select("items")
+    return FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets.select("items")
+
+
+def _grown(examples: DataFrame, stems: DataFrame, least: int) -> DataFrame:
+    """Tally the frequent combinations that leave one of ``stems`` whichever token is taken out.
+
+    Each token must shut out an allowed URL that the others fit. If it does not, any rule with all
+    of them is at least as sure without it, and so is needless.
+    """
+    later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+    rows = _fitting(examples, stems.select("items", F.col("items")[0].alias("anchor")))
+    rows = rows.select("blocked", "items", F.explode(later).alias("token"))
+    longer = _tally(rows.withColumn("items", F.array_append("items", F.col("token"))), "items")
+    allowed = F.col("urls") - F.col("support")
+    shorter = F.transform("items", lambda item: F.array_remove("items", item))
+    return (
+        longer.where(F.col("support") >= least)
+        .withColumn("stem", F.explode(shorter))
+        .join(stems.select(F.col("items").alias("stem"), allowed.alias("before")), "stem")
+        .where(allowed < F.col("before"))
+        .groupBy(*longer.columns)
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .drop("count")
+    )
 
 
 def _of_long_baskets(
-    baskets: DataFrame, occurrences: DataFrame, least: int, mining: Mining
+    baskets: DataFrame, examples: DataFrame, least: int, mining: Mining
 ) -> DataFrame:
-    """The frequent combinations of the tokens that ``baskets`` have, counted in all blocked URLs.
+    """The rules among the tokens that ``baskets`` have, counted in all labelled URLs.
 
-    Patterns grow by prefix, which can stop at ``max_length``. A token that is a rule by itself
-    makes every longer combination needless, so none is grown from it.
+    A rule makes every longer combination needless, so none is grown from it.
     """
-    occurrences = occurrences.join(
+    occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token")).join(
         baskets.select(F.explode("items").alias("token")).distinct(), "token", "left_semi"
     )
+    examples = materialize(
+        occurrences.groupBy("url", "blocked").agg(F.collect_list("token").alias("tokens"))
+    )
     is_rule = F.col("confidence") >= mining.min_confidence
-    alone = occurrences.where(is_rule).select(F.array("token").alias("items")).distinct()
-    sequences = _baskets(occurrences.where(~is_rule)).select(F.array("items").alias("sequence"))
-    if (size := sequences.count()) < least:
-        return alone
-    growth = PrefixSpan(minSupport=(least - 0.5) / size, maxPatternLength=mining.max_length)
-    patterns = growth.findFrequentSequentialPatterns(sequences)
-    return alone.unionByName(patterns.select(F.flatten("sequence").alias("items")))
+    level = materialize(_tally(occurrences.withColumn("items", F.array("token")), "items"))
+    rules = level.where(is_rule)
+    while not (stems := level.where(~is_rule)).isEmpty():
+        level = materialize(_grown(examples, stems, least))
+        rules = rules.unionByName(level.where(is_rule))
+    return rules.select("items")
 
 
 def _frequent_combinations(
@@ -130,13 +151,14 @@ def _frequent_combinations(
     """The sorted ``items`` that at least ``least`` blocked URLs have, some of them twice.
 
     A combination is frequent among the short baskets alone, or else a long one has all its tokens.
+    Of the latter, those that cannot be rules are left out.
     """
     blocked = examples.where("blocked").select("url", F.explode("tokens").alias("token"))
     occurrences = blocked.join(tokens, "token")
     baskets, is_long = _baskets(occurrences), F.size("items") > _SHORT_BASKET
-    found = _of_short_baskets(baskets.where(~is_long), least, mining)
+    found = _of_short_baskets(baskets.where(~is_long), least)
     if not (long := baskets.where(is_long)).isEmpty():
-        found = found.unionByName(_of_long_baskets(long, occurrences, least, mining))
+        found = found.unionByName(_of_long_baskets(long, examples, least, mining))
     return found.select(F.sort_array("items").alias("items"))
 
 

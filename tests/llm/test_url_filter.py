@@ -122,6 +122,29 @@ def test_a_rule_is_found_behind_many_tokens_that_look_worse(n_long):
     assert len(mined) == 1 + (2 * 14 if n_long >= 10 else 0)
 
 
+@pytest.mark.parametrize("n_shared", [0, 20])
+def test_a_rule_may_need_five_tokens(n_shared):
+    words, shared = tuple("abcde"), [f"part{n}" for n in range(n_shared)]
+    rows = [
+        {"url": "/".join(["http://a.test", *some, *shared, f"{n}x"]), "blocked": some == words}
+        for some in [words, *combinations(words, 4)]
+        for n in range(12)
+    ]
+    mined = values(mine_block_rules(labelled(rows)), "items", "support", "confidence")
+    assert mined == [([f"path:{word}" for word in words], 12, 1.0)]
+
+
+def test_numbers_can_be_rules():
+    sites = {"888.a.test": True, "www.a.test": False, "192.0.2.77": True, "192.0.2.5": False}
+    rows = [
+        {"url": f"http://{site}/{n}", "blocked": blocked}
+        for site, blocked in (sites | {"www.a.test/666": True}).items()
+        for n in range(12)
+    ]
+    mined = values(mine_block_rules(labelled(rows)), "items")
+    assert mined == [["host:77"], ["host:888"], ["path:666"]]
+
+
 def test_no_labels_and_no_pages(rules):
     none = mine_block_rules(labelled([]))
     assert values(judge_urls(pages(["http://casino.test/"]), none), "verdict") == ["allow"]
