@@ -2,8 +2,9 @@
 
 Every long run of one character class is a candidate. A window slides along it while the count of
 each character and the sum behind the Shannon entropy are updated for the character that enters and
-the one that leaves. A candidate is a secret if some window looks random and no entry of the
-allow-list explains it. All of this is column expressions on one row, without a shuffle.
+the one that leaves. The parts that the allow-list explains are skipped, and a candidate is a secret
+if some window of the rest looks random. All of this is column expressions on one row, without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -75,15 +76,18 @@ ALLOW_LIST = (
     # UUIDs.
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     # Integrity digests of web pages and lock files.
-    r"^sha(?:1|256|384|512)-",
+    r"^sha(?:1|256|384|512)-[A-Za-z0-9+/]*+",
+    # The sample keys of manuals, whose own last letters say so.
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*EXAMPLE(?:KEY)?$",
     # Placeholders, alphabets and keyboard rows.
-    r"(?i)example|placeholder|changeme|abcdefghij|0123456789|qwertyuiop",
+    r"(?i)example|placeholder|changeme",
+    r"(?i)abcdefghij(?:klmnopqrstuvwxyz)?|0123456789|qwertyuiop(?:asdfghjkl(?:zxcvbnm)?)?",
 )
 
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The ``allow_list`` suppresses only findings by entropy."""
+    """What to look for. The ``allow_list`` hides only what it matches, and only from entropy."""
 
     known: Sequence[KnownSecret] = KNOWN_SECRETS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
@@ -161,8 +165,14 @@ def _random_spans(
 ) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
+    def is_random(rest: Column) -> Column:
+        long_enough = F.length(rest) >= characters.window
+        return long_enough & (highest_entropy(rest, characters) >= characters.min_entropy)
+
     def looks_random(run: Column) -> Column:
-        return ~run.rlike(allowed) & (highest_entropy(run, characters) >= characters.min_entropy)
+        # Anchored entries apply to each remaining part too, such as the path around a UUID.
+        parts = F.transform(F.split(run, allowed), lambda part: F.regexp_replace(part, allowed, ""))
+        return let(F.array_join(parts, ""), is_random)
 
     runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
     return _spans(text, runs, rank, looks_random)

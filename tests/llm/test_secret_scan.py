@@ -107,6 +107,14 @@ def test_the_allow_list_suppresses_entropy_but_not_known_kinds():
     assert spans_in(["password=changeme"]) == [[("assign", 0, 17)]]
 
 
+def test_the_allow_list_hides_only_the_part_of_a_run_that_it_matches():
+    uuid = "3f2b8c1e-9a4d-4e7b-b6c5-0d1f8a7e2c94"
+    runs = [f"hooks/{uuid}/{RANDOM}", f"example_{RANDOM}", f"{RANDOM}-{uuid}", f"{RANDOM}/EXAMPLE"]
+    assert spans_in(runs) == [[("entropy_mixed", 0, len(run))] for run in runs]
+    harmless = [f"src/main/java/org/quickly/BrownFoxJumpsOver2/{uuid}", f"{uuid}/{uuid}"]
+    assert not any(spans_in([*harmless, string.ascii_letters + string.digits + "+/"]))
+
+
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else():
     texts = [f'é😀 token = "{HEX}" and {RANDOM}', f"{HEX}\n\ufeffend"]
     masked = ['é😀 [REDACTED]" and [REDACTED]', "[REDACTED]\n\ufeffend"]
