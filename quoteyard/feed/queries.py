@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.feed import audits, history, securities
-from quoteyard.feed.providers import recorded_feed, replay_history, unanswered_pages
+from quoteyard.feed.paging import crawl_report
+from quoteyard.feed.providers import LiveProvider, recorded_feed, replay_history, unanswered_pages
+from quoteyard.feed.recorded_crawls import recorded_crawls
 from quoteyard.feed.requests import all_requests, probe_parameters
 from quoteyard.feed.responses import (
     HISTORY_BLOCK,
@@ -19,12 +21,12 @@ from quoteyard.feed.responses import (
     is_block,
     screen,
 )
-from quoteyard.operators.joins import without_copies
 from quoteyard.feed.securities import MAIN_BOARD_SHARES
+from quoteyard.operators.joins import without_copies
 from quoteyard.schemas import DICTIONARIES, DIVIDENDS, FEED_RESPONSES, HISTORY, MESSAGES, SECURITIES
 from quoteyard.settings import AS_OF, ENDPOINTS
+from quoteyard.sources.answers import fetch_once
 from quoteyard.sources.data_folder import DataFolder
-from quoteyard.sources.transport import fetch_once
 from quoteyard.sources.warehouse import trial_run
 from quoteyard.spec import Field, TableSpec
 from quoteyard.tasks.messages import FRONT_TOPIC, tasks_in
@@ -34,11 +36,13 @@ from quoteyard.tasks.subtasks import queued_days
 _PROBE_ANSWERS = TableSpec(
     "probe_answers",
     (
+        Field("response_id", "bigint", required=True),
         Field("seq", "bigint", required=True),
         *map(Field, ("task_id", "url", "request_date", "body", "error_message")),
     ),
-    key=("seq",),
+    key=("response_id",),
 )
+_WAVE_PAGES = 2
 
 
 def nonqual_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +72,18 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to the probe of every queued history day, replayed from the feed log."""
     data, target = trial_run(spark, data_dir)
     days = queued_days(data.read(MESSAGES)).select("seq", "task_id", "url", "request_date")
-    answers = target.table(_PROBE_ANSWERS)
+    answers = target.log(_PROBE_ANSWERS)
     probes = days.withColumn("params", probe_parameters(F.col("request_date")))
-    fetch_once(probes, recorded_feed(data.read(FEED_RESPONSES)), answers, chunk_size=None)
-    return answers.read()
+    fetch_once(probes, recorded_feed(data.read(FEED_RESPONSES)), answers, ["seq"], chunk_size=None)
+    return answers.read().drop("response_id")
+
+
+def crawl_securities_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that crawling each recorded securities run in waves of two asks for and keeps."""
+    data, target = trial_run(spark, data_dir)
+    with recorded_crawls(data.read(FEED_RESPONSES), _WAVE_PAGES) as feed:
+        provider = LiveProvider(target, ENDPOINTS, feed, wave_pages=_WAVE_PAGES, chunk_size=None)
+        return crawl_report(provider.crawl(feed.crawls))
 
 
 def fetch_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,17 @@ class Folder:
         if not renamed or self.has(f"{name}/{posixpath.basename(draft)}"):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    @contextmanager
+    def handed_in(self, draft: str, inbox: str) -> Iterator[None]:
+        """Put a draft of this run into a subfolder until the ``with`` block has used it up.
+
+        If the block fails, it stays there for whoever takes up the work.
+        """
+        name = f"{inbox}/{uuid.uuid4().hex}"
+        self.publish(draft, name)
+        yield
+        self._files.delete(self._at(name), True)
+
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:

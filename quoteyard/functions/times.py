@@ -13,11 +13,18 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. A moment with a zone is converted to UTC first."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def day_label(moment: datetime) -> str:
+    """The daily partition of the rows that are stamped with the ``instant`` of a moment."""
+    return _in_utc(moment).date().isoformat()
 
 
 def floor_div(value: Column, divisor: int) -> Column:

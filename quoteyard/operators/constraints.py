@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteyard.functions.conversion import convert
@@ -88,34 +88,55 @@ def list_violations(
     )
 
 
-class Extent(NamedTuple):
-    """How many keys were checked, and their partitions if the table is divided."""
+def _broken_rules(spec: TableSpec, columns: Collection[str]) -> Column:
+    """The ``column:rule`` pairs that typed ``columns`` break, joined by commas; empty if none."""
+    pairs = []
+    for field in spec.fields:
+        if field.name in columns and field.required:
+            pairs.append(F.when(F.isnull(field.name), f"{field.name}:not_null"))
+        if field.name in columns and field.max_length is not None:
+            pairs.append(F.when(F.length(field.name) > field.max_length, f"{field.name}:length"))
+    return F.concat_ws(",", *pairs)
+
 
-    row_count: int
-    partitions: set[str] | None
+def enforce(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise ``ConstraintError`` if rows repeat a key or break a rule of a column that they have."""
+    repeated = F.when(F.count("*") > 1, f"{WHOLE_ROW}:duplicate_key")
+    broken = F.max(F.nullif(_broken_rules(spec, rows.columns), F.lit("")))
+    keys = rows.groupBy(*spec.key).agg(F.concat_ws(",", broken, repeated).alias("violations"))
+    fail_on_any(keys.where(F.col("violations") != ""), f"rows do not fit {spec.name}")
 
 
-def enforce(rows: DataFrame, spec: TableSpec, unique: bool = True) -> Extent:
-    """Raise ``ConstraintError`` if rows break a rule of their columns or repeat a ``unique`` key.
+class WriteCheck:
+    """Checks and counts rows on their way into files, so that neither takes a pass of its own.
 
-    The same pass finds out what a write of these rows needs to know.
+    The rows carry the ``MARKS``: ``_sent`` is set on those that the write brings, of which the
+    ``supplied`` columns are checked, and ``_new`` on those whose key was not stored before.
     """
-    present, broken = set(rows.columns), {}
-    for field in spec.fields:
-        if field.name in present and field.required:
-            broken[f"{field.name}:not_null"] = F.count(field.name) < F.count("*")
-        if field.name in present and field.max_length is not None:
-            broken[f"{field.name}:length"] = F.max(F.length(field.name)) > field.max_length
-    if unique:
-        broken[f"{WHOLE_ROW}:duplicate_key"] = F.count("*") > 1
-    violations = F.concat_ws(",", *[F.when(test, pair) for pair, test in broken.items()])
-
-    division = spec.division
-    place = F.min(division.column) if division else F.lit(None)
-    keys = rows.groupBy(*spec.key).agg(violations.alias("violations"), place.alias("_place"))
-    offender = F.when(F.col("violations") != "", F.struct(*spec.key, "violations"))
-    labels = F.collect_set(division.label(F.col("_place"))) if division else F.lit(None)
-    count, partitions, example = keys.agg(F.count("*"), labels, F.min(offender)).first()
-    if example:
-        raise ConstraintError(f"rows do not fit {spec.name}, for example {example.asDict()}")
-    return Extent(count, set(partitions) if division else None)
+
+    MARKS = (Field("_sent", "boolean"), Field("_new", "boolean"))
+
+    def __init__(self, spec: TableSpec, supplied: Collection[str]):
+        self._spec = spec
+        self._violations = _broken_rules(spec, supplied)
+        self.inserted = self.updated = 0
+
+    @contextmanager
+    def watching(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Lend ``rows`` to a block that writes them, and then raise ``ConstraintError`` if due.
+
+        No shuffle may follow. Spark counts a task of the last stage once, but a task of an earlier
+        one again whenever a lost executor makes it run again.
+        """
+        offender = F.to_json(F.struct(*self._spec.key, self._violations.alias("violations")))
+        seen = Observation()
+        yield rows.observe(
+            seen,
+            F.count("_sent").alias("sent"),
+            F.count("_new").alias("new"),
+            F.min(F.when(F.col("_sent") & (self._violations != ""), offender)).alias("offender"),
+        )
+        metrics = seen.get
+        if example := metrics["offender"]:
+            raise ConstraintError(f"rows do not fit {self._spec.name}, for example {example}")
+        self.inserted, self.updated = metrics["new"], metrics["sent"] - metrics["new"]

@@ -66,15 +66,28 @@ def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).isin(listed))
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def _bytes_in(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute and measure ``rows``, and mark them for broadcast if they fit in ``limit`` bytes.
 
     This spares a bulky other side its shuffle. Larger rows come back unmarked and are joined by
     an ordinary shuffle, in which adaptive execution splits hot keys.
     """
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    rows, limit = materialize(rows), BROADCAST_BYTES if limit is None else limit
+    return F.broadcast(rows) if _bytes_in(rows) <= limit else rows
+
+
+def skew_safe_lookup(
+    facts: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A broadcast join if ``summary`` is measured to be small, and else a ``salted_lookup``."""
+    summary = materialize(summary)
+    if _bytes_in(summary) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(summary), list(on), how)
+    return salted_lookup(facts, summary, on, spread_by, how)
 
 
 def without_copies(rows: DataFrame, identity: str) -> DataFrame:

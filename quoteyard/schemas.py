@@ -10,6 +10,9 @@ FIGURE = "decimal(38,10)"
 MONEY = "decimal(19,2)"
 TIME = "timestamp_ntz"
 
+# All rows of a security share a bucket, so one refreshed page rewrites one bucket of each table.
+_BY_SECURITY = Division("secid", "hash")
+
 SECURITIES = TableSpec(
     "securities_dict",
     (
@@ -30,6 +33,7 @@ SECURITIES = TableSpec(
         *AUDIT_FIELDS,
     ),
     key=("secid",),
+    division=_BY_SECURITY,
 )
 
 HISTORY = TableSpec(
@@ -126,6 +130,7 @@ DIVIDENDS = TableSpec(
         *AUDIT_FIELDS,
     ),
     key=("secid", "dividend_record_date", "dividend_value"),
+    division=_BY_SECURITY,
 )
 
 PAGE_ARCHIVE = TableSpec(
@@ -139,6 +144,7 @@ PAGE_ARCHIVE = TableSpec(
         *AUDIT_FIELDS,
     ),
     key=("secid",),
+    division=_BY_SECURITY,
 )
 
 TASK_STATUS = TableSpec(
@@ -274,4 +280,5 @@ MARKET_TABLES = (*DICTIONARY_TABLES.values(), SECURITIES, HISTORY, DIVIDENDS, PA
 
 # What a data folder may hold.
 STORED_TABLES = (SECURITIES, HISTORY, DICTIONARIES, DIVIDENDS, PAGE_ARCHIVE, TASK_REGISTRY)
-LOGS = (FEED_RESPONSES, DICTIONARY_RESPONSES, DIVIDEND_PAGES, MESSAGES, DELIVERIES, TASK_EVENTS)
+ANSWER_LOGS = (FEED_RESPONSES, DICTIONARY_RESPONSES, DIVIDEND_PAGES)
+LOGS = (*ANSWER_LOGS, MESSAGES, DELIVERIES, TASK_EVENTS)

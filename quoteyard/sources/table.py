@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.filesystem import Folder
+from quoteyard.operators.constraints import WriteCheck
 from quoteyard.session import run_together
 from quoteyard.spec import TableSpec
 
@@ -31,18 +34,6 @@ def _label(folder: str) -> str:
     return unquote(folder.partition(f"/{_PARTITION}=")[2])
 
 
-def _overlaps(folder: str, partitions: Partitions) -> bool:
-    """Whether a folder is one of the partitions, or a whole month that holds one."""
-    label = _label(folder)
-    if partitions is None or label in partitions:
-        return True
-    return f"{_MONTH}={label}/" in folder and label in _months(partitions)
-
-
-def _months(days: Collection[str]) -> set[str]:
-    return {day[:_MONTH_LENGTH] for day in days}
-
-
 class StoredTable:
     """The table at ``path``. Until its first write it holds ``seed``, or no rows.
 
@@ -96,20 +87,22 @@ class StoredTable:
         change: Callable[[DataFrame], DataFrame],
         partitions: Partitions = None,
         first: Callable[[], object] = lambda: None,
+        check: WriteCheck | None = None,
     ) -> None:
         """Replace partitions by what ``change`` makes of their rows. One left empty is dropped.
 
-        ``first`` runs while the files are written, and they take effect only if it has succeeded.
+        ``first`` runs while the files are written. They take effect only if it and ``check`` pass.
         """
         version = self.version
-        rows = change(self._read(version, partitions)).select(*self.spec.columns)
+        rows = change(self._read(version, partitions))
         live = self._live_folders(version)
-        kept = [name for name in live if not _overlaps(name, partitions)]
+        kept = [name for name in live if not self._overlaps(name, partitions)]
         source, has_more = self._holding(version, partitions)
         if has_more:
-            rows = rows.unionByName(source.where(~self._lies_in(partitions)))
-        written, _ = run_together(self.spark, lambda: self._write_data(rows, partitions), first)
-        folders = kept + written
+            rest = source.where(~self._lies_in(partitions))
+            rows = rows.unionByName(rest, allowMissingColumns=True)
+        write = partial(self._write_data, rows, partitions, check)
+        folders = kept + run_together(self.spark, write, first)[0]
         if version == 0 or folders != live:
             draft = self._folder.new_draft()
             self._folder.write_text(f"{draft}/folders", "\n".join(folders))
@@ -145,13 +138,15 @@ class StoredTable:
         """The rows of the seed or folders that hold partitions, and whether they hold more."""
         if version == 0 and self._seed is not None:
             return self._seed, partitions is not None
-        live = self._live_folders(version)
-        if partitions and self.spec.division.in_months and any(_MONTH not in f for f in live):
-            raise RuntimeError(f"{self.spec.name} has an earlier layout; compact it once")
-        folders = [folder for folder in live if _overlaps(folder, partitions)]
+        folders = [f for f in self._live_folders(version) if self._overlaps(f, partitions)]
         has_more = partitions is not None and any(_label(f) not in partitions for f in folders)
         return self._read_folders(folders), has_more
 
+    def _overlaps(self, folder: str, partitions: Partitions) -> bool:
+        if partitions is None or _label(folder) in partitions:
+            return True
+        return bool(partitions) and self.spec.division.spans(_label(folder), partitions)
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spec.empty(self.spark)
@@ -164,7 +159,9 @@ class StoredTable:
     def _live_folders(self, version: int) -> list[str]:
         return self._folder.read_text(f"versions/{version}/folders").splitlines() if version else []
 
-    def _write_data(self, rows: DataFrame, partitions: Partitions) -> list[str]:
+    def _write_data(
+        self, rows: DataFrame, partitions: Partitions, check: WriteCheck | None
+    ) -> list[str]:
         """Write evenly sized files, sorted so that filters on the leading key skip row groups.
 
         Rows are placed by their key or partition and never in turn, so a retried task sends them
@@ -174,12 +171,15 @@ class StoredTable:
         levels = {_PARTITION: division.label() if division else F.lit("all")}
         if division and division.in_months:
             day, month = division.label(), F.substring(division.label(), 1, _MONTH_LENGTH)
-            by_day = month.isin(*_months(partitions)) if partitions else F.lit(True)
+            touched = {label[:_MONTH_LENGTH] for label in partitions or ()}
+            by_day = month.isin(*touched) if touched else F.lit(True)
             levels = {_MONTH: month, _PARTITION: F.when(by_day, day).otherwise(month)}
         placement = [_PARTITION] if division else self.spec.key
         rows = rows.withColumns(levels).hint("rebalance", *placement)
-        writer = rows.sortWithinPartitions(*levels, self.spec.key[0]).write
-        writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
+        with check.watching(rows) if check else nullcontext(rows) as rows:
+            rows = rows.select(*self.spec.columns, *levels)
+            writer = rows.sortWithinPartitions(*levels, self.spec.key[0]).write
+            writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         folders = [write]
         for level in levels:
             inside = [(outer, name) for outer in folders for name in self._folder.names_in(outer)]

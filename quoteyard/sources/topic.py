@@ -1,18 +1,24 @@
-"""An append-only message log in Parquet that Spark's file source can follow as a stream."""
+"""A topic of messages: the output of one streaming query with Spark's file sink.
+
+A publisher puts its messages into an inbox and runs the query. The query's state knows which
+messages it has passed on, and the sink's commit log shows readers whole batches only.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.filesystem import Folder
 from quoteyard.functions.times import instant
-from quoteyard.operators.grouping import concat, numbered
-from quoteyard.operators.joins import narrowed, null_safe_join
+from quoteyard.operators.grouping import concat
 from quoteyard.schemas import MESSAGES
 from quoteyard.sources.data_folder import FILES_PER_BATCH
+from quoteyard.sources.numbering import write_numbered
 from quoteyard.spec import Field, TableSpec
 
 # A message is identified by its task and by the message that it was forwarded from, if any.
@@ -20,71 +26,50 @@ _IDENTITY = ["source_seq", "task_id"]
 TOPIC_ENTRIES = TableSpec(
     "topic", (*MESSAGES.fields, Field("source_seq", "bigint"), Field("task_id")), MESSAGES.key
 )
+# Starting a query a second time would stop its first run, so threads take turns.
+_TURNS: defaultdict[str, Lock] = defaultdict(Lock)
 
 
 class Topic:
-    """Each publication is a numbered folder under ``log``.
-
-    The folder is written elsewhere and then renamed, so a reader sees all of it or nothing. Of two
-    publications that overlap in time, the later one fails and can be repeated.
-    """
+    """The topic at ``path``. Of two jobs that publish at once, one may fail and can be repeated."""
 
     def __init__(self, spark: SparkSession, path: str, name: str):
         self.spark = spark
         self.name = name
         self._folder = Folder(spark, path)
-        self._folder.make("log")
+        self._folder.make("entries")
 
     def read(self) -> DataFrame:
         """All entries, with the ``source_seq`` and ``task_id`` that identify them."""
-        return self._read("log")
+        return self.spark.read.schema(TOPIC_ENTRIES.ddl).parquet(f"{self._folder.path}/entries")
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """All messages from the beginning, at most ``files_per_batch`` files at a time."""
-        options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
-        reader = self.spark.readStream.schema(MESSAGES.ddl).options(**options)
-        return reader.parquet(f"{self._folder.path}/log")
-
-    def unpublished(self, messages: DataFrame) -> DataFrame:
-        """One copy of each message that the topic does not hold yet.
-
-        Only the entries in the messages' own range of positions are read, or those with their ids.
-        """
-        forwarded = "source_seq" in messages.columns
-        identity = _IDENTITY if forwarded else ["task_id"]
-        distinct = messages.dropDuplicates(identity)
-        if not self._folder.count_numbered("log"):
-            return distinct
-        source, entries = F.col("source_seq"), self.read().select(*_IDENTITY)
-        if forwarded:
-            first, last = messages.agg(F.min(source), F.max(source)).first()
-            entries = entries.where(source.between(first, last))
-        else:
-            entries = narrowed(entries.where(source.isNull()), messages, "task_id")
-        held = null_safe_join(entries, distinct.select(*identity), identity, "left_semi")
-        return null_safe_join(distinct, held, identity, "left_anti")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(MESSAGES.ddl).parquet(f"{self._folder.path}/entries")
 
     def publish(self, messages: DataFrame, now: datetime) -> None:
         """Append the unpublished ones of ``(task_id, header, message)`` rows.
 
         Forwarded messages also carry their ``source_seq`` and keep its order.
         """
-        latest = self._folder.count_numbered("log")
-        last_seq = self._read(f"log/{latest}").agg(F.max("seq")).first()[0] if latest else 0
-        fresh = concat([TOPIC_ENTRIES.empty(self.spark), self.unpublished(messages)])
-        entries = numbered(fresh, "seq", _IDENTITY, after=last_seq).withColumns(
-            {
-                "topic": F.lit(self.name),
-                "message_id": F.format_string("%d-0", "seq"),
-                "published_at": instant(now),
-            }
-        )
-        draft = self._folder.new_draft()
-        written = f"{draft}/messages"
-        entries.select(*TOPIC_ENTRIES.columns).write.parquet(f"{self._folder.path}/{written}")
-        if not self._read(written).isEmpty():
-            self._folder.publish(draft, f"log/{latest + 1}")
-
-    def _read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(TOPIC_ENTRIES.ddl).option("recursiveFileLookup", "true")
-        return reader.parquet(f"{self._folder.path}/{name}")
+        path, draft = self._folder.path, self._folder.new_draft()
+        entries = concat([TOPIC_ENTRIES.empty(self.spark), messages])
+        entries = entries.withColumns({"topic": F.lit(self.name), "published_at": instant(now)})
+
+        def write(rows: DataFrame) -> None:
+            rows = rows.withColumn("message_id", F.format_string("%d-0", "seq"))
+            rows.write.parquet(f"{path}/{draft}/messages")
+
+        entries = entries.select(*TOPIC_ENTRIES.columns)
+        with _TURNS[path]:
+            if write_numbered(entries, "seq", _IDENTITY, self._folder, write):
+                with self._folder.handed_in(draft, "inbox"):
+                    self._pass_on()
+
+    def _pass_on(self) -> None:
+        path, reader = self._folder.path, self.spark.readStream.schema(TOPIC_ENTRIES.ddl)
+        inbox = reader.parquet(f"{path}/inbox", recursiveFileLookup=True)
+        writer = inbox.dropDuplicates(_IDENTITY).writeStream.trigger(availableNow=True)
+        query = writer.start(f"{path}/entries", "parquet", checkpointLocation=f"{path}/progress")
+        query.awaitTermination()

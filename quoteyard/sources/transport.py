@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -13,10 +12,7 @@ from pyspark.sql.types import StructType
 
 from quoteyard.functions.urls import query_string
 from quoteyard.operators.joins import broadcast_if_small, salt_of
-from quoteyard.operators.reuse import staged
 from quoteyard.sources.http import Get, answer_requests
-from quoteyard.sources.table import StoredTable
-from quoteyard.sources.writes import unseen_rows
 
 NO_RECORDING = "no recording"
 
@@ -71,20 +67,3 @@ class RecordedTransport:
         error = F.when(F.col("_recording").isNull(), NO_RECORDING).otherwise(F.col("error_message"))
         answered = asked.join(answers.dropDuplicates(place), place, "left")
         return answered.select(*requests.columns, "body", error.alias("error_message"))
-
-
-def fetch_once(
-    requests: DataFrame, transport: Transport, answers: StoredTable, chunk_size: int | None = 2_000
-) -> None:
-    """Store an answer for each request whose key has none yet.
-
-    Spark may compute a lazy result again, which would repeat its requests, so answers are only
-    ever read from the table. They are stored a chunk at a time, and a stop loses one chunk at most.
-    Recordings, which cost little to ask again, need no ``chunk_size``.
-    """
-    with staged(unseen_rows(answers, requests)) as pending:
-        waiting = pending.count()
-        chunks = math.ceil(waiting / chunk_size) if chunk_size else min(waiting, 1)
-        chunk_of_row = F.pmod(F.xxhash64(*answers.spec.key), F.lit(chunks))
-        for chunk in range(chunks):
-            answers.append(transport.fetch(pending.where(chunk_of_row == chunk)))

@@ -1,7 +1,8 @@
-"""The folder in which jobs keep their tables, topics and stream progress."""
+"""The folder in which jobs keep their tables, fetched answers, topics and stream progress."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteyard.filesystem import Folder
 from quoteyard.operators.grouping import concat
 from quoteyard.schemas import (
+    ANSWER_LOGS,
     DICTIONARIES,
     DICTIONARY_TABLES,
     MESSAGES,
@@ -19,10 +21,11 @@ from quoteyard.schemas import (
     TASK_STATUS,
 )
 from quoteyard.session import new_work_folder
+from quoteyard.sources.answers import AnswerLog
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.table import StoredTable
 from quoteyard.sources.topic import Topic
-from quoteyard.spec import TableSpec
+from quoteyard.spec import TableSpec, buckets_named_by
 
 # Tables that a data folder holds combined with others.
 _PART_OF = {
@@ -43,14 +46,38 @@ class Warehouse:
         self._folder = Folder(spark, path)
         self._seed = seed
 
-    def table(self, spec: TableSpec) -> StoredTable:
-        """The stored table that ``spec`` describes. Its first write creates it."""
-        path = f"{self._folder.path}/tables/{spec.name}"
-        return StoredTable(self.spark, path, spec, self._seed_rows(spec))
+    def table(self, spec: TableSpec, buckets: int | None = None) -> StoredTable:
+        """The stored table that ``spec`` describes. Its first write creates it.
+
+        A table that is divided by hash keeps its number of buckets, unless ``buckets`` names
+        another. Its next write then divides all its rows anew.
+        """
+        path, seed = f"{self._folder.path}/tables/{spec.name}", self._seed_rows(spec)
+        table = StoredTable(self.spark, path, spec, seed)
+        if spec.division is None or spec.division.unit != "hash":
+            return table
+        written = max(map(buckets_named_by, table.partitions()), default=0)
+        division = replace(spec.division, buckets=buckets or written or spec.division.buckets)
+        return StoredTable(self.spark, path, replace(spec, division=division), seed)
 
     def table_names(self) -> list[str]:
-        """The tables that have been written."""
-        return self._folder.names_in("tables")
+        """The tables and logs of answers that have been written."""
+        logs = [spec.name for spec in ANSWER_LOGS if not self.log(spec).is_blank]
+        return self._folder.names_in("tables") + logs
+
+    def written_rows(self, specs: Sequence[TableSpec], columns: str) -> DataFrame:
+        """A stream of the ``columns``, given as DDL, of every row that is written to some tables.
+
+        It includes the rows of writes that were stopped or have since been replaced.
+        """
+        names = ",".join(spec.name for spec in specs)
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        reader = self.spark.readStream.schema(columns).options(**options)
+        return reader.parquet(f"{self._folder.path}/tables/{{{names}}}/data")
+
+    def log(self, spec: TableSpec) -> AnswerLog:
+        """The log of fetched answers that ``spec`` describes. The logs form a data folder."""
+        return AnswerLog(self.spark, f"{self._folder.path}/logs", spec)
 
     def topic(self, name: str) -> Topic:
         """The topic of that name, created if it is new."""
@@ -72,6 +99,8 @@ class Warehouse:
         elif spec == MESSAGES:
             topics = [self.topic(name).read() for name in self._folder.names_in("topics")]
             rows = concat([spec.empty(self.spark), *topics])
+        elif spec in ANSWER_LOGS:
+            rows = self.log(spec).read()
         else:
             rows = self.table(spec).read()
         return rows.select(*spec.public_columns)

@@ -1,4 +1,4 @@
-"""Apply mutations to stored tables, checking constraints first and rewriting as little as possible.
+"""Apply mutations to stored tables, within their constraints and rewriting as little as possible.
 
 Except for ``put_rows``, these read their input more than once, so a costly one should be staged.
 """
@@ -6,7 +6,7 @@ Except for ``put_rows``, these read their input more than once, so a costly one
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.operators import mutations
-from quoteyard.operators.constraints import enforce
+from quoteyard.operators.constraints import WriteCheck, enforce
 from quoteyard.operators.grouping import last_per_key
 from quoteyard.operators.joins import narrowed
 from quoteyard.operators.reuse import staged
 from quoteyard.session import run_together
-from quoteyard.sources.table import StoredTable
-from quoteyard.spec import SYS_CREATED
+from quoteyard.sources.table import Partitions, StoredTable
+from quoteyard.spec import SYS_CREATED, TableSpec
+
+Action = Callable[[], object]
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,20 @@ class TableChange:
     updated: int
 
 
+def _with_marks(rows: DataFrame, value: bool | None) -> DataFrame:
+    return rows.withColumns({mark.name: F.lit(value).cast(mark.type) for mark in WriteCheck.MARKS})
+
+
+def _marked(spec: TableSpec) -> TableSpec:
+    return replace(spec, fields=(*spec.fields, *WriteCheck.MARKS))
+
+
+def _with_unique_keys(rows: DataFrame, spec: TableSpec, action: Action) -> Action:
+    """``action``, and beside it the one check that needs a shuffle: that of the keys alone."""
+    unique = partial(enforce, rows.select(*spec.key), spec)
+    return partial(run_together, rows.sparkSession, unique, action)
+
+
 def upsert_into(
     table: StoredTable,
     source: DataFrame,
@@ -39,42 +55,58 @@ def upsert_into(
     truncate: bool = False,
     insert_only: Collection[str] = (),
     order: Sequence[str] = (),
-    first: Callable[[], object] = lambda: None,
+    first: Action = lambda: None,
 ) -> TableChange:
     """Upsert ``source``; with ``truncate``, make it the whole table in the same single step.
 
     With an ``order``, the source may repeat keys and the last row of each wins. ``first`` runs
-    after the checks and before the write takes effect.
+    before the write takes effect. Columns are checked and keys counted by the write itself.
 
     The source must have the column by which the table is divided. If only the stored rows know it,
     use ``put_rows`` with ``upserted_rows``.
     """
-    spec = table.spec
-    incoming, partitions = enforce(source, spec, unique=not order)
+    spec, marked = table.spec, _marked(table.spec)
+    partitions = None if truncate else table.partitions_of(source)
     if order:
         source = last_per_key(source, spec.key, order)
-    if truncate:
-        table.rewrite(lambda _: mutations.inserted_rows(source, spec, now), first=first)
-        return TableChange(spec.name, inserted=incoming, updated=0)
+    else:
+        first = _with_unique_keys(source, spec, first)
+    check, source = WriteCheck(spec, source.columns), _with_marks(source, True)
+    # The days that a load touches are about its own size. A bucket may be far larger.
+    by_day = spec.division is not None and spec.division.unit == "day"
+    upsert = mutations.merge if by_day else mutations.upsert
+
+    def change(stored: DataFrame) -> DataFrame:
+        if truncate:
+            return mutations.inserted_rows(source, marked, now)
+        return upsert(_with_marks(stored, None), source, marked, now, [*insert_only, "_new"])
 
-    # The partitions that a load touches are about its own size. A whole table may be far larger.
-    upsert = mutations.upsert if partitions is None else mutations.merge
-    before = table.read(partitions)
-    table.rewrite(lambda stored: upsert(stored, source, spec, now, insert_only), partitions, first)
-    earlier, later = run_together(table.spark, before.count, table.read(partitions).count)
-    return TableChange(spec.name, inserted=later - earlier, updated=incoming - (later - earlier))
+    table.rewrite(change, partitions, first, check)
+    return TableChange(spec.name, check.inserted, check.updated)
 
 
-def put_staged_rows(table: StoredTable, rows: DataFrame) -> None:
-    """Store complete rows in the place of those with the same keys."""
-    partitions = enforce(rows, table.spec).partitions
-    table.rewrite(partial(mutations.replace_rows, rows=rows, spec=table.spec), partitions)
+def put_staged_rows(
+    table: StoredTable, rows: DataFrame, stored_in: Partitions = None, first: Action = lambda: None
+) -> None:
+    """Store complete rows in the place of those with the same keys.
+
+    A caller that knows the partitions which those are ``stored_in`` names them. Rows for any other
+    partition are then added to it without reading it.
+    """
+    spec = table.spec
+    sent = _with_marks(rows.select(*spec.columns), True)
+    table.rewrite(
+        lambda stored: mutations.replace_rows(_with_marks(stored, None), sent, _marked(spec)),
+        table.partitions_of(rows) if stored_in is None else stored_in,
+        _with_unique_keys(rows, spec, first),
+        WriteCheck(spec, spec.columns),
+    )
 
 
-def put_rows(table: StoredTable, rows: DataFrame) -> None:
-    """Compute complete rows once and store them in the place of those with the same keys."""
+def put_rows(table: StoredTable, rows: DataFrame, stored_in: Partitions = None) -> None:
+    """Compute complete rows once, and then ``put_staged_rows``."""
     with staged(rows.select(*table.spec.columns)) as changed:
-        put_staged_rows(table, changed)
+        put_staged_rows(table, changed, stored_in)
 
 
 def unseen_rows(table: StoredTable, rows: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_OF = "-of-"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,18 +38,34 @@ AUDIT_FIELDS = (SYS_CREATED, SYS_UPDATED)
 class Division:
     """Splits a table into partitions by a column that is never null and never changes.
 
-    With ``in_months``, the folders of the days lie inside a folder for each month.
+    With ``in_months``, the folders of the days lie inside a folder for each month. By ``hash``,
+    the values are dealt into ``buckets`` partitions, for keys that have no natural grouping.
     """
 
     column: str
-    unit: Literal["day", "value"]
+    unit: Literal["day", "value", "hash"]
     in_months: bool = False
+    buckets: int = 16
 
     def label(self, value: Column | None = None) -> Column:
         """The name of the partition that holds ``value``, by default the row's own."""
         value = F.col(self.column) if value is None else value
+        if self.unit == "hash":
+            bucket = F.pmod(F.xxhash64(value), F.lit(self.buckets))
+            return F.concat(bucket.cast("string"), F.lit(f"{_OF}{self.buckets}"))
         return (value.cast("date") if self.unit == "day" else value).cast("string")
 
+    def spans(self, label: str, partitions: Collection[str]) -> bool:
+        """Whether a partition of a coarser or earlier division can hold rows of ``partitions``."""
+        if self.unit == "hash":
+            return buckets_named_by(label) != self.buckets
+        return self.in_months and any(day.startswith(label) for day in partitions)
+
+
+def buckets_named_by(label: str) -> int:
+    """How many buckets a table had when it got a partition such as ``3-of-16``; 0 if none."""
+    return int(label.partition(_OF)[2] or 0)
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -1,7 +1,7 @@
 """Streaming jobs that keep a warehouse current as log files land.
 
 Rows arrive late by days, and copies arrive any time after their originals. A watermark would drop
-the first and forget the second, so these jobs keep no state in the stream. Each micro-batch is
-merged into stored tables in a way that a replay does not change, and progress is recorded only
-after that.
+the first and forget the second, so these jobs have none. Each micro-batch is merged into stored
+tables in a way that a replay does not change, and progress is recorded only after that. Where a
+batch cannot tell which partitions it touches, keyed state does.
 """
