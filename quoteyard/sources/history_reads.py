@@ -9,12 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.operators.joins import within_date_ranges
+from quoteyard.operators.reuse import materialize
 from quoteyard.schemas import HISTORY
 from quoteyard.sources.table import StoredTable
 
 
-def bars_on_days(history: StoredTable, days: Collection[date]) -> DataFrame:
+def on_days(bars: DataFrame, days: DataFrame, **partitioned_by: Column) -> DataFrame:
+    """The bars whose ``tradedate`` is among those of ``days``, which may repeat or be null.
+
+    Spark's dynamic partition pruning skips the other partitions of files that are partitioned by
+    ``tradedate``. For files that are partitioned by something that follows from the day, tell how:
+    ``month=F.date_format("tradedate", "yyyy-MM")``. The calendar bounds what is broadcast.
+    """
+    # Spark prunes only by a side that has a filter of its own, and a test for null does not count.
+    dated = days.where(F.col("tradedate") <= F.lit(date.max.isoformat()).cast("date"))
+    wanted = dated.select("tradedate").distinct().withColumns(partitioned_by)
+    return bars.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*HISTORY.data_columns)
+
+
+def bars_on_days(history: StoredTable, days: Collection[date] | DataFrame) -> DataFrame:
     """The bars of all securities on the given days, read only from the folders of those days."""
+    if isinstance(days, DataFrame):
+        days = materialize(days.select("tradedate").distinct())
+        return on_days(history.read(history.partitions_of(days)), days)
     bars = history.read({day.isoformat() for day in days}).where(F.col("tradedate").isin(*days))
     return bars.select(*HISTORY.data_columns)
 

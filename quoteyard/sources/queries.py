@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.operators.grouping import concat
-from quoteyard.schemas import DIVIDENDS, HISTORY, SECURITIES
+from quoteyard.schemas import DIVIDENDS, HISTORY, MESSAGES, SECURITIES
 from quoteyard.session import new_work_folder, run_together
+from quoteyard.settings import AS_OF
 from quoteyard.sources.adhoc_sql import run_sql
 from quoteyard.sources.data_folder import DataFolder
 from quoteyard.sources.export import FORMATS, export, read_export
-from quoteyard.sources.history_reads import bars_in_ranges, bars_on_days
+from quoteyard.sources.history_reads import bars_in_ranges, bars_on_days, on_days
 from quoteyard.sources.warehouse import trial_run
+from quoteyard.tasks.requests import history_days, user_requests
 
 _REPORT_DAYS = ("2023-12-29", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-03", "2024-06-28")
 _DAYS_AROUND_DIVIDEND = 10
@@ -39,6 +41,13 @@ def history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_on_days(warehouse.table(HISTORY), [date.fromisoformat(d) for d in _REPORT_DAYS])
 
 
+def history_by_requested_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that the queued backfills may overwrite, to save them beforehand."""
+    data = DataFolder(spark, data_dir)
+    requested = history_days(user_requests(data.read(MESSAGES), AS_OF.date()))
+    return on_days(data.read(HISTORY), requested.select(F.col("trade_date").alias("tradedate")))
+
+
 def history_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of each security in the ten days before and after each of its dividends."""
     data = DataFolder(spark, data_dir)

@@ -1,6 +1,7 @@
 """Stored tables, topics and the shared folder."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from quoteyard.filesystem import Folder
 from quoteyard.operators.constraints import ConstraintError
 from quoteyard.operators.reuse import staged
-from quoteyard.schemas import HISTORY, SECURITIES
+from quoteyard.schemas import DIVIDENDS, HISTORY, PAGE_ARCHIVE, SECURITIES
 from quoteyard.session import shared_folder
-from quoteyard.sources.history_reads import bars_on_days
-from quoteyard.sources.writes import TableChange, append_unseen, delete_from, upsert_into
+from quoteyard.sources.history_reads import bars_on_days, on_days
+from quoteyard.sources.writes import TableChange, append_unseen, delete_from, put_rows, upsert_into
 from quoteyard.spec import Division, Field, TableSpec
-from tests.samples import NOW, bar
-from tests.support import Stopped, frame, land, values
+from tests.samples import NOW, bar, payment
+from tests.support import Stopped, frame, land, physical_plan, unreadable, values
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 9), date(2024, 2, 9), date(2024, 3, 9)
 
@@ -94,6 +95,69 @@ def test_days_are_read_only_from_their_months(history):
     assert rows.inputFiles() == files(history, "2024-02-09")
 
 
+def days(*dates):
+    return frame("tradedate date", [{"tradedate": one} for one in dates])
+
+
+def test_a_table_of_days_reads_only_their_folders(history):
+    rows = bars_on_days(history, days(FEBRUARY, FEBRUARY, None, MARCH))
+    assert values(rows, "secid") == ["A", "B"]
+    assert rows.inputFiles() == files(history, "2024-02-09")
+
+
+@pytest.mark.parametrize("level", ["tradedate", "month"])
+def test_a_table_of_days_prunes_partitioned_files_while_the_query_runs(spark, tmp_path, level):
+    derived = {"month": F.month("tradedate")} if level == "month" else {}
+    rows = bars(bar("A", JANUARY), bar("A", FEBRUARY), bar("B", date(2024, 2, 10)))
+    rows.withColumns(derived).write.partitionBy(level).parquet(f"{tmp_path}/bars")
+    stored = spark.read.parquet(f"{tmp_path}/bars")
+    chosen = on_days(stored, days(FEBRUARY, FEBRUARY, None, MARCH), **derived)
+    with unreadable(name for name in stored.inputFiles() if "=1/" in name or "-01-09/" in name):
+        assert values(chosen, "secid", "tradedate") == [("A", FEBRUARY)]
+    assert "dynamicpruning" in physical_plan(chosen)
+
+
+def keyed(spec, secids):
+    rows = [payment(secid, MARCH, 1) | {"dividends_flag": True} for secid in secids]
+    return frame(spec, rows).select(*spec.data_columns)
+
+
+@pytest.mark.parametrize("spec", [SECURITIES, DIVIDENDS, PAGE_ARCHIVE], ids=lambda spec: spec.name)
+def test_an_upsert_of_one_key_leaves_the_other_buckets_alone(target, spec):
+    table, one = target.table(spec), keyed(spec, ["7"])
+    upsert_into(table, keyed(spec, map(str, range(200))), NOW)
+    others = set(table.read().inputFiles()) - set(table.read(table.partitions_of(one)).inputFiles())
+    with unreadable(others):
+        assert upsert_into(table, one, NOW) == TableChange(spec.name, inserted=0, updated=1)
+    assert len(others) == 15 and others < set(table.read().inputFiles())
+    assert values(table.read().groupBy("sys_updated").count()) == [(None, 199), (NOW, 1)]
+
+
+def test_a_table_is_divided_anew_if_it_had_no_buckets_or_gets_another_number(target):
+    undivided = target.table(replace(SECURITIES, division=None))
+    upsert_into(undivided, keyed(SECURITIES, "ABCDEFGH"), NOW)
+    for buckets in (None, 3, None):
+        assert upsert_into(target.table(SECURITIES, buckets), keyed(SECURITIES, "A"), NOW).updated
+        assert values(target.read(SECURITIES), "secid") == list("ABCDEFGH")
+    assert {label[1:] for label in target.table(SECURITIES).partitions()} == {"-of-3"}
+
+
+@pytest.mark.parametrize("rule", ["not_null", "length"])
+def test_a_write_that_meets_a_bad_value_does_not_take_effect(history, rule):
+    rows = [bar("A", MARCH), bar("B", FEBRUARY, shortname="x" * 190 if rule == "length" else None)]
+    with pytest.raises(ConstraintError, match=f"shortname:{rule}"):
+        upsert_into(history, bars(*rows), NOW)
+    with pytest.raises(ConstraintError, match=f"shortname:{rule}"):
+        put_rows(history, frame(HISTORY, rows))
+    assert history.version == 1
+
+
+def test_a_write_counts_each_key_once_although_shuffle_output_is_lost(history, losses):
+    rows = bars(*[bar(secid, FEBRUARY) for secid in "ABCDE"])
+    assert upsert_into(history, rows, NOW) == TableChange(HISTORY.name, inserted=3, updated=2)
+    assert losses
+
+
 def test_a_delete_drops_a_month_that_loses_all_its_rows(history):
     february = files(history, "2024-02-09")
     delete_from(history, F.col("tradedate") == JANUARY)
@@ -181,6 +245,26 @@ def test_a_topic_only_grows_and_takes_each_message_once(target):
     assert entries[:2] == first and [task_id for _, task_id in entries] == ["b", "c", "a"]
 
 
+def test_publishing_reads_no_entry_and_completes_a_stopped_publication(target, monkeypatch):
+    def publish(numbers):
+        rows = [{"task_id": str(n), "header": "{}", "message": "{}"} for n in numbers]
+        topic.publish(frame("task_id string, header string, message string", rows), NOW)
+
+    def stop():
+        raise Stopped()
+
+    topic = target.topic("tasks_topic")
+    publish(range(1000))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(topic, "_pass_on", stop)
+        publish(range(500, 1500))
+    assert topic.read().count() == 1000
+    with unreadable(topic.read().inputFiles()):
+        publish(range(500, 1500))
+    assert values(topic.read(), "task_id") == sorted(map(str, range(1500)))
+    assert len(set(values(topic.read(), "seq"))) == 1500
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_removed(spark):
     with staged(spark.range(3)) as rows:
         folder = Path(urlsplit(rows.inputFiles()[0]).path).parent
