@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteyard.analytics.series import SERIES, as_double, on_primary_board, priced, so_far
+from quoteyard.analytics.series import (
+    SERIES,
+    as_double,
+    month_start,
+    on_primary_board,
+    priced,
+    so_far,
+)
+from quoteyard.functions.exact import difference
 from quoteyard.operators.grouping import concat
 from quoteyard.operators.joins import lookup
 from quoteyard.schemas import DIVIDENDS
@@ -20,7 +28,8 @@ _NEWTON_STEPS = 40
 _RATE_TOLERANCE = 1e-10
 
 
-def _closes(history: DataFrame, securities: DataFrame) -> DataFrame:
+def primary_closes(history: DataFrame, securities: DataFrame) -> DataFrame:
+    """The usable closes of each security on its primary board, at most one a day."""
     return on_primary_board(priced(history), securities).select("secid", "tradedate", "close_price")
 
 
@@ -51,7 +60,7 @@ def payment_yields(
     is_bar = F.col("close_price").isNotNull()
     bar = F.when(is_bar, F.struct(F.col("tradedate").alias("price_date"), "close_price"))
     prices = (
-        concat([_closes(history, securities), days])
+        concat([primary_closes(history, securities), days])
         .withColumn("bar", F.last(bar, ignorenulls=True).over(so_far(_timeline())))
         .where(~is_bar & (F.datediff("tradedate", "bar.price_date") <= max_age_days))
         .select("secid", F.col("tradedate").alias("dividend_record_date"), "bar.*")
@@ -79,7 +88,7 @@ def trailing_yields(dividends: DataFrame, history: DataFrame, securities: DataFr
         "dividends": _running_total("dividends").cast(_TOTAL),
     }
     return (
-        concat([_closes(history, securities), entering, leaving])
+        concat([primary_closes(history, securities), entering, leaving])
         .withColumns(totals)
         .where(F.col("close_price").isNotNull())
         .withColumn("trailing_yield", 100 * as_double("dividends") / as_double("close_price"))
@@ -111,7 +120,7 @@ def total_return(dividends: DataFrame, history: DataFrame, securities: DataFrame
     shares_held = F.exp(F.sum(F.log1p(as_double("dividends") / close)).over(so_far(timeline)))
     price_index = 100 * (close / F.first(close).over(so_far(timeline)))
     return (
-        concat([_closes(history, securities), _daily_payments(_positive(dividends))])
+        concat([primary_closes(history, securities), _daily_payments(_positive(dividends))])
         .withColumn("paid", _running_total("dividends"))
         .where(F.col("close_price").isNotNull())
         .select("secid", "tradedate", "close_price", received.alias("dividends"))
@@ -119,6 +128,61 @@ def total_return(dividends: DataFrame, history: DataFrame, securities: DataFrame
     )
 
 
+def gap_recoveries(
+    dividends: DataFrame, history: DataFrame, securities: DataFrame, max_age_days: int = 14
+) -> DataFrame:
+    """How far the close fell over each record date, and when it first regained its earlier level.
+
+    A security's closes are gathered by month, each month with its highest. A search then passes
+    over whole months and looks into two at most, and no payment is ever joined to a bar.
+    """
+    bar = F.struct("tradedate", "close_price")
+    months = (
+        primary_closes(history, securities)
+        .withColumn("before", F.lag(bar).over(Window.partitionBy("secid").orderBy("tradedate")))
+        .groupBy("secid", month_start())
+        .agg(
+            F.max("tradedate").alias("last_day"),
+            F.max("close_price").alias("highest"),
+            F.sort_array(F.collect_list(bar.withField("before", F.col("before")))).alias("bars"),
+        )
+        .groupBy("secid")
+        .agg(F.sort_array(F.collect_list(F.struct("last_day", "highest", "bars"))).alias("months"))
+    )
+    paid = _daily_payments(_positive(dividends)).groupBy("secid")
+    events = paid.agg(F.collect_list(F.struct("tradedate", "dividends")).alias("events"))
+
+    def first_bar(since: Column, level: Column) -> Column:
+        reaching = F.filter("months", lambda m: (m.last_day >= since) & (m.highest >= level))
+        bars = F.flatten(F.slice(reaching, 1, 2)["bars"])
+        return F.get(F.filter(bars, lambda b: (b.tradedate >= since) & (b.close_price >= level)), 0)
+
+    def with_gap(event: Column) -> Column:
+        return event.withField("after", first_bar(event.tradedate, F.lit(0)))
+
+    def with_recovery(event: Column) -> Column:
+        return event.withField("back", first_bar(event.tradedate, event.after.before.close_price))
+
+    measured = F.inline(F.transform(F.transform("events", with_gap), with_recovery))
+    after, base = F.col("after"), F.col("after.before")
+    return (
+        events.join(months, "secid")
+        .select("secid", measured)
+        .where(F.datediff("tradedate", base.tradedate) <= max_age_days)
+        .select(
+            "secid",
+            F.col("tradedate").alias("dividend_record_date"),
+            F.col("dividends").cast(_TOTAL),
+            base.tradedate.alias("base_date"),
+            base.close_price.alias("base_close"),
+            after.tradedate.alias("gap_date"),
+            difference(base.close_price, after.close_price).alias("gap"),
+            F.col("back.tradedate").alias("recovery_date"),
+            F.datediff("back.tradedate", after.tradedate).alias("recovery_days"),
+        )
+    )
+
+
 def _solve_log_rate(receipts: Column, lower_bound: Column) -> Column:
     """The continuous rate at which ``(years, amount)`` receipts are worth 1 today.
 

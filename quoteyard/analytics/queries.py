@@ -135,3 +135,8 @@ def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_irr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal rate of return of holding each security through its whole history."""
     return income.holding_returns(*_read(spark, data_dir, DIVIDENDS, HISTORY, SECURITIES))
+
+
+def dividend_gap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each security's price drops at a dividend, and how long it takes to recover."""
+    return income.gap_recoveries(*_read(spark, data_dir, DIVIDENDS, HISTORY, SECURITIES))

@@ -1,4 +1,4 @@
-"""Exact comparisons of ``decimal(38,10)`` figures whose sums and products fit no decimal."""
+"""Exact arithmetic on ``decimal(38,10)`` figures whose sums and products fit no decimal."""
 
 from __future__ import annotations
 
@@ -30,6 +30,16 @@ def _sign(columns: Sequence[Column]) -> Column:
     return F.signum(total)
 
 
+def difference(a: Column, b: Column) -> Column:
+    """``a - b`` for figures that are not negative. Spark's own would round it to nine places."""
+    high, low = F.greatest(a, b), F.least(a, b)
+    borrow = (high % 1 < low % 1).cast("int")
+    whole = (F.floor(high) - F.floor(low) - borrow).cast("string")
+    places = ((high % 1 - low % 1 + borrow) * _BASE).cast("bigint")
+    text = F.concat(F.when(a < b, "-").when(a >= b, ""), whole, F.format_string(".%010d", places))
+    return text.cast("decimal(38,10)")
+
+
 def sign_of_sum(*terms: tuple[int, Column]) -> Column:
     """The sign of a sum of figures, each times a small whole factor."""
     scaled = [[factor * digit for digit in _digits(figure)] for factor, figure in terms]

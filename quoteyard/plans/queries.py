@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.feed.securities import MAIN_BOARD_SHARES
-from quoteyard.plans import dividend_refresh, feed_loads, full_refresh, task_tables
+from quoteyard.plans import backtest, dividend_refresh, feed_loads, full_refresh, task_tables
 from quoteyard.schemas import (
     DELIVERIES,
     DICTIONARIES,
@@ -101,6 +101,13 @@ def refresh_all_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh.refresh_all(*trial_run(spark, data_dir), AS_OF)
 
 
+def backtest_dividend_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios of shares by dividend yield, and one of non-payers, grew each month."""
+    data, target = trial_run(spark, data_dir)
+    backtest.backtest_dividend_portfolios(*map(data.read, (DIVIDENDS, HISTORY, SECURITIES)), target)
+    return target.read(backtest.RESULTS)
+
+
 def append_subtasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task registry after inserting the subtasks in the worker topic."""
     data, target = trial_run(spark, data_dir)
