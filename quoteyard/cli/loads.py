@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quoteyard.cli.options import (
     ANSWERS,
+    CLIENT,
     NOW,
+    OUTPUT,
     SOURCE,
     TARGET,
     Command,
@@ -20,9 +22,11 @@ from quoteyard.cli.options import (
     flag,
     option,
 )
+from quoteyard.feed.paging import RANGE
+from quoteyard.feed.providers import LiveProvider
 from quoteyard.feed.requests import DEFAULT_ENGINE, DEFAULT_MARKET
 from quoteyard.feed.securities import MAIN_BOARD_SHARES, Selection
-from quoteyard.plans import dividend_refresh, feed_loads, full_refresh
+from quoteyard.plans import dividend_refresh, feed_loads, full_refresh, live_loads
 from quoteyard.schemas import FEED_RESPONSES, SECURITIES
 from quoteyard.sources.writes import TableChange
 
@@ -39,6 +43,14 @@ def load_securities(run: Invocation) -> None:
     _report(feed_loads.load_securities(responses, run.target, run.now, **options))
 
 
+def crawl_securities(run: Invocation) -> None:
+    """Fetch the securities list in waves into the log of responses, and report each page."""
+    args = run.args
+    paging = {"start": args.start, "page_size": args.page_size, "wave_pages": args.wave_pages}
+    client = run.transport, run.target, run.endpoints
+    run.deliver(live_loads.crawl_securities(*client, **paging, run=args.run_name))
+
+
 def record_versions(run: Invocation) -> None:
     """Rebuild the change history of the securities from a stored list and the feed runs since."""
     responses, baseline = run.source.read(FEED_RESPONSES), run.source.read(SECURITIES)
@@ -57,8 +69,8 @@ def _fetched_history(run: Invocation) -> DataFrame:
         raise UsageError("--live needs --first-day and --last-day")
     engine, market = args.engine or DEFAULT_ENGINE, args.market or DEFAULT_MARKET
     if args.secid:
-        period = (args.first_day, args.last_day)
-        return run.provider.security_history(args.secid, *period, engine, market)
+        values = map(F.lit, (args.secid, args.first_day, args.last_day, engine, market))
+        return run.provider.security_history(run.spark.range(1).select(*values).toDF(*RANGE))
     days = run.spark.range((args.last_day - args.first_day).days + 1).select(
         F.lit(engine).alias("engine"),
         F.lit(market).alias("market"),
@@ -82,6 +94,25 @@ def backfill_history(run: Invocation) -> None:
     )
 
 
+def _ranges(run: Invocation) -> DataFrame:
+    args = run.args
+    if args.ranges:
+        return run.spark.read.parquet(args.ranges)
+    if not (args.first_day and args.last_day):
+        raise UsageError("give --ranges, or --first-day and --last-day")
+    secids = Selection(args.is_traded, args.group, args.board).secids(run.target.read(SECURITIES))
+    period = {"first_day": F.lit(args.first_day), "last_day": F.lit(args.last_day)}
+    return secids.withColumns(period)
+
+
+def backfill_securities(run: Invocation) -> None:
+    """Fetch and upsert the daily bars of many securities, each for its own range of days."""
+    args = run.args
+    feed = {"engine": args.engine, "market": args.market, "page_size": args.page_size}
+    job = _ranges(run), run.transport, run.target, run.endpoints, run.now
+    _report(live_loads.backfill_security_history(*job, **feed, run=args.run_name))
+
+
 def _refresh_arguments(run: Invocation) -> tuple:
     selection = Selection(run.args.is_traded, run.args.group, run.args.board)
     pages = run.provider.dividend_pages(selection.secids(run.target.read(SECURITIES)))
@@ -107,11 +138,19 @@ def refresh_all(run: Invocation) -> None:
 _RUN_NAME = option("--run-name", help="a live load repeated under its name reuses stored answers")
 _LOAD = (*ANSWERS, _RUN_NAME, *TARGET, NOW)
 _STRICT = flag("--strict", "fail on an invalid row instead of quarantining it")
-_REFRESH = (
-    *_LOAD,
+_START = option("--start", type=int, default=0, help="first offset to read")
+_DAYS = (
+    option("--first-day", type=date.fromisoformat),
+    option("--last-day", type=date.fromisoformat),
+)
+_SELECTION = (
     option("--is-traded", type=int, default=MAIN_BOARD_SHARES.is_traded),
     option("--group", default=MAIN_BOARD_SHARES.sec_group),
     option("--board", default=MAIN_BOARD_SHARES.primary_boardid),
+)
+_REFRESH = (
+    *_LOAD,
+    *_SELECTION,
     flag("--truncate", "empty the archive first; dividends always stay"),
 )
 
@@ -119,10 +158,19 @@ COMMANDS = (
     Command(
         load_securities,
         *_LOAD,
-        option("--start", type=int, default=0, help="first offset to read"),
+        _START,
         flag("--truncate", "drop the securities that the feed no longer lists"),
         _STRICT,
     ),
+    Command(
+        crawl_securities,
+        *CLIENT,
+        _RUN_NAME,
+        *TARGET,
+        _START,
+        option("--wave-pages", type=int, default=LiveProvider.wave_pages, help="pages per wave"),
+        *OUTPUT,
+    ),
     Command(
         load_dictionaries, *_LOAD, flag("--truncate", "drop entries that are no longer listed")
     ),
@@ -132,10 +180,21 @@ COMMANDS = (
         option("--engine"),
         option("--market"),
         option("--secid", help="fetch only the bars of this security"),
-        option("--first-day", type=date.fromisoformat),
-        option("--last-day", type=date.fromisoformat),
+        *_DAYS,
         _STRICT,
     ),
+    Command(
+        backfill_securities,
+        *CLIENT,
+        _RUN_NAME,
+        *TARGET,
+        NOW,
+        option("--ranges", help="Parquet of secid, first_day and last_day; else the selection"),
+        *_SELECTION,
+        *_DAYS,
+        option("--engine", default=DEFAULT_ENGINE),
+        option("--market", default=DEFAULT_MARKET),
+    ),
     Command(refresh_dividends, *_REFRESH),
     Command(refresh_archive, *_REFRESH),
     Command(refresh_all, SOURCE, *TARGET, NOW),

@@ -52,14 +52,13 @@ URLS = (
     option("--feed-url", default=ENDPOINTS.feed, help="URL template of the feed, with {path}"),
     option("--page-url", default=ENDPOINTS.dividend_page, help="of a dividend page, with {secid}"),
 )
-ANSWERS = (
-    SOURCE,
-    flag("--live", "fetch over HTTP instead of reading recorded logs"),
+CLIENT = (
     *URLS,
     option("--connections", type=int, default=HttpTransport.connections, help="requests at a time"),
     option("--timeout", type=float, default=HttpTransport.timeout, help="seconds for one request"),
     option("--page-size", type=int, default=PAGE_SIZE, help="rows per feed page"),
 )
+ANSWERS = (SOURCE, flag("--live", "fetch over HTTP instead of reading recorded logs"), *CLIENT)
 OUTPUT = (
     option("--output", help="new folder for the result; without it the first rows are shown"),
     option("--format", choices=("parquet", *FORMATS), default="parquet"),
@@ -96,6 +95,10 @@ class Invocation:
     def endpoints(self) -> Endpoints:
         return Endpoints(self.args.feed_url, self.args.page_url)
 
+    @property
+    def transport(self) -> HttpTransport:
+        return HttpTransport(self.args.connections, self.args.timeout)
+
     @property
     def provider(self) -> Provider:
         if not self.args.live:
@@ -103,7 +106,7 @@ class Invocation:
         return LiveProvider(
             self.target,
             self.endpoints,
-            HttpTransport(self.args.connections, self.args.timeout),
+            self.transport,
             run=getattr(self.args, "run_name", None),
             page_size=self.args.page_size,
         )

@@ -15,12 +15,15 @@ from quoteyard.cli.options import (
     assignment,
     option,
 )
+from quoteyard.plans.backtest import HOLDINGS, PORTFOLIOS, RESULTS, backtest_dividend_portfolios
 from quoteyard.plans.feed_loads import SECURITY_VERSIONS
 from quoteyard.plans.full_refresh import LOAD_STATUS
+from quoteyard.plans.live_loads import FAILED_RANGES
 from quoteyard.plans.migration import RELATIONAL_TABLES, import_tables
 from quoteyard.plans.quarantine import quarantine_of
 from quoteyard.plans.task_tables import DUPLICATE_SUBTASKS
 from quoteyard.schemas import (
+    ANSWER_LOGS,
     DICTIONARIES,
     DIVIDENDS,
     HISTORY,
@@ -48,6 +51,9 @@ _KNOWN = (
     SECURITY_VERSIONS,
     LOAD_STATUS,
     DUPLICATE_SUBTASKS,
+    FAILED_RANGES,
+    HOLDINGS,
+    RESULTS,
     topics.ROUTED,
     task_tracking.TRACKED_TASKS,
     market_data.ANNOUNCEMENTS,
@@ -74,11 +80,11 @@ def _named_spec(run: Invocation) -> TableSpec:
     return specs[run.args.table]
 
 
-def _named_table(run: Invocation) -> StoredTable:
+def _named_table(run: Invocation, buckets: int | None = None) -> StoredTable:
     spec = _named_spec(run)
-    if spec in _VIEWS:
-        raise UsageError(f"{spec.name} is a view and cannot be changed")
-    return run.target.table(spec)
+    if spec in (*_VIEWS, *ANSWER_LOGS):
+        raise UsageError(f"{spec.name} is a view or a log and cannot be changed")
+    return run.target.table(spec, buckets)
 
 
 def queries(run: Invocation) -> None:
@@ -118,11 +124,19 @@ def delete(run: Invocation) -> None:
 
 def compact(run: Invocation) -> None:
     """Rewrite a table into evenly sized files and list the folders that it no longer uses."""
-    table = _named_table(run)
+    table = _named_table(run, run.args.buckets)
     table.compact()
     print(*table.superseded_folders(), sep="\n")
 
 
+def backtest(run: Invocation) -> None:
+    """Sort the stored shares into portfolios by dividend yield each month, and follow them."""
+    target = run.target
+    stored = map(target.read, (DIVIDENDS, HISTORY, SECURITIES))
+    backtest_dividend_portfolios(*stored, target, run.args.portfolios)
+    run.deliver(target.read(RESULTS))
+
+
 def import_database(run: Invocation) -> None:
     """Copy the tables of an existing relational database into a warehouse."""
     args = run.args
@@ -150,7 +164,13 @@ COMMANDS = (
     ),
     Command(export, option("table"), *TARGET, *OUTPUT),
     Command(delete, option("table"), option("--where", required=True), *TARGET),
-    Command(compact, option("table"), *TARGET),
+    Command(
+        compact,
+        option("table"),
+        option("--buckets", type=int, help="new number of buckets of a table divided by hash"),
+        *TARGET,
+    ),
+    Command(backtest, option("--portfolios", type=int, default=PORTFOLIOS), *TARGET, *OUTPUT),
     Command(
         import_database,
         option("url", help="JDBC URL"),

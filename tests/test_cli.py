@@ -58,6 +58,16 @@ def test_a_live_backfill_fetches_every_day_of_its_range(run, target, monkeypatch
     assert "ConnectionError" in run("export", "securities_hist_quarantine")
 
 
+def test_a_crawl_is_loaded_and_the_bars_of_its_shares_are_fetched(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(options, "HttpTransport", lambda connections, timeout: exchange("AB"))
+    assert run("crawl-securities", "--wave-pages", 2).count("true") == 2
+    run("load-securities", "--source", tmp_path / "warehouse" / "logs")
+    report = run("backfill-securities", "--first-day", day(30), "--last-day", day(31))
+    assert json.loads(report)["inserted"] == 4
+    assert FEED_RESPONSES.name in run("tables")
+    assert "2024-01-31|2024-02-01" in run("backtest")
+
+
 def test_a_submitted_request_reaches_the_task_tables(run):
     task_id = run("submit", "SecuritiesHistory", "start_date=2024-07-01").strip()
     run("stream", "intake")
