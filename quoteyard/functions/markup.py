@@ -22,7 +22,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 
 # One piece of markup and the text after it. The content of an opaque element holds no markup.
 # A title that closes itself, as in an SVG image, has no content.
-_TOKEN = re.compile(
+TOKEN = re.compile(
     rf"""
     < (?: (?! title {_ATTRIBUTES} (?<=/) > )
           (?P<opaque>{_OPAQUE}) (?=[\s/>]) {_ATTRIBUTES} >?
@@ -38,7 +38,7 @@ _TOKEN = re.compile(
 _PLAIN_STRETCH = re.compile(
     rf"(?: [^<]++ | <(?![a-z/!?]) | <(?!table|{_OPAQUE}) {_NAME} {_ATTRIBUTES} >? )*+", _FLAGS
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 _CELL_BOUNDARIES = {"td", "/td", "th"}
@@ -48,7 +48,7 @@ _PAGE_TYPE = "struct<title:string, rows:array<array<string>>>"
 _ARROW_PAGE_TYPE = pa.struct([("title", pa.string()), ("rows", pa.list_(pa.list_(pa.string())))])
 
 
-def _unescape(text: str) -> str:
+def unescape(text: str) -> str:
     """Resolve character references, also those with more digits than Python will convert.
 
     Eight significant digits are already beyond Unicode, and stand for the replacement character.
@@ -59,9 +59,9 @@ def _unescape(text: str) -> str:
 
 
 def _class_of(attributes: str) -> str:
-    for name, *value in _ATTRIBUTE.findall(attributes):
+    for name, *value in ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return _unescape("".join(value))
+            return unescape("".join(value))
     return ""
 
 
@@ -69,7 +69,7 @@ def _rows_until_table_ends(page: str, start: int) -> list[list[str]]:
     rows: list[list[str]] = [[]]
     in_cell = False
     nested_tables = 0
-    for token in _TOKEN.finditer(page, start):
+    for token in TOKEN.finditer(page, start):
         opaque, content, tag, _, text = token.groups("")
         tag = tag.lower()
         if tag in _CELL_BOUNDARIES and not nested_tables:
@@ -83,7 +83,7 @@ def _rows_until_table_ends(page: str, start: int) -> list[list[str]]:
                 break
         if in_cell and (text or content):
             is_code = opaque.lower() in ("script", "style")
-            rows[-1].append(content if is_code else _unescape(text or content))
+            rows[-1].append(content if is_code else unescape(text or content))
     return [row for row in rows if row]
 
 
@@ -96,13 +96,13 @@ def read_page(page: str, class_marker: str) -> tuple[str | None, list[list[str]]
     title = rows = None
     position = 0
     while title is None or rows is None:
-        token = _TOKEN.match(page, _PLAIN_STRETCH.match(page, position).end())
+        token = TOKEN.match(page, _PLAIN_STRETCH.match(page, position).end())
         if token is None:
             break
         position = token.end()
         opaque, content, tag, attributes, _ = token.groups("")
         if title is None and content and opaque.lower() == "title":
-            title = _unescape(content)
+            title = unescape(content)
         elif rows is None and tag.lower() == "table" and class_marker in _class_of(attributes):
             rows = _rows_until_table_ends(page, position)
     return title, rows
