@@ -41,9 +41,9 @@ def yield_holdings(
 ) -> DataFrame:
     """Every period's holdings, each with its ``portfolio``, ``trailing_yield`` and ``growth``.
 
-    A period holds the ``securities`` that have a close on its first day. Those that paid in the year
-    up to then fill the portfolios from 1 on, highest yield first and ties by ``secid``, and the
-    others form portfolio 0. Nothing later bears on that. A holding that stops trading keeps its
+    A period holds the ``securities`` that have a close on its first day. Those that paid in the
+    year up to then fill the portfolios from 1 on, highest yield first and ties by ``secid``, and
+    the others form portfolio 0. Nothing later bears on that. A holding that stops trading keeps its
     last value.
     """
     if portfolios < 1:

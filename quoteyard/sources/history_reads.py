@@ -21,9 +21,9 @@ def on_days(bars: DataFrame, days: DataFrame, **partitioned_by: Column) -> DataF
     ``tradedate``. For files that are partitioned by something that follows from the day, tell how:
     ``month=F.date_format("tradedate", "yyyy-MM")``. The calendar bounds what is broadcast.
     """
-    # Spark prunes only by a side that has a filter of its own, and a test for null does not count.
-    dated = days.where(F.col("tradedate") <= F.lit(date.max.isoformat()).cast("date"))
-    wanted = dated.select("tradedate").distinct().withColumns(partitioned_by)
+    # Spark prunes only by a side that has a filter, and it cannot optimize this one away.
+    distinct = days.groupBy("tradedate").count().where(F.col("count") > 0)
+    wanted = distinct.select("tradedate").withColumns(partitioned_by)
     return bars.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*HISTORY.data_columns)
 
 
