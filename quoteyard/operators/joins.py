@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteyard.functions.times import floor_div
@@ -66,8 +66,10 @@ def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).isin(listed))
 
 
-def _bytes_in(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` checkpointed, and about how many bytes they hold, which the same job finds out."""
+    seen, size = Observation(), F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    return materialize(rows.observe(seen, size.alias("bytes"))), seen.get["bytes"] or 0
 
 
 def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
@@ -76,16 +78,16 @@ def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     This spares a bulky other side its shuffle. Larger rows come back unmarked and are joined by
     an ordinary shuffle, in which adaptive execution splits hot keys.
     """
-    rows, limit = materialize(rows), BROADCAST_BYTES if limit is None else limit
-    return F.broadcast(rows) if _bytes_in(rows) <= limit else rows
+    rows, size = _measured(rows)
+    return F.broadcast(rows) if size <= (BROADCAST_BYTES if limit is None else limit) else rows
 
 
 def skew_safe_lookup(
     facts: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """A broadcast join if ``summary`` is measured to be small, and else a ``salted_lookup``."""
-    summary = materialize(summary)
-    if _bytes_in(summary) <= BROADCAST_BYTES:
+    summary, size = _measured(summary)
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(summary), list(on), how)
     return salted_lookup(facts, summary, on, spread_by, how)
 
