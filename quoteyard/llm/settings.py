@@ -15,6 +15,8 @@ WEIGHT_CYCLE = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
+PHRASES_PER_LANG = 2_000
+
 END_ID = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
 STORE_TOKENIZER = "byte_bpe_50k.json"

@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from quoteyard.llm.batches import joined_ranges, offsets_of
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
@@ -56,7 +56,7 @@ class Words:
         padded[joined_ranges(padded_starts[:-1], self.counts)] = self.hashes[self.codes]
         hashes = padded[:-width].copy()
         for shift in range(1, width):
-            hashes *= _MULTIPLIER
+            hashes *= MULTIPLIER
             hashes += padded[shift : shift - width]
         per_text = np.maximum(self.counts - width + 1, self.counts > 0)
         firsts = joined_ranges(offsets_of(self.counts)[:-1], per_text)
@@ -65,7 +65,7 @@ class Words:
     def in_repeated_windows(self, width: int) -> np.ndarray:
         """How many words of each text lie in a window that the text has more than once."""
         firsts, hashes = self.windows(width)
-        keys = hashes * _MULTIPLIER + self.owners[firsts].astype(np.uint64)
+        keys = hashes * MULTIPLIER + self.owners[firsts].astype(np.uint64)
         kinds = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
         repeated = firsts[np.bincount(kinds)[kinds] > 1]
         covered = np.zeros(len(self.codes), bool)
