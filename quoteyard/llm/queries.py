@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteyard.llm import settings
+from quoteyard.llm.collocations import frequent_phrases, score_phrases, strongest_phrases
+from quoteyard.llm.conversation_repair import Repair
 from quoteyard.llm.jaccard import jaccard_join
 from quoteyard.llm.license_scan import scan_licenses
+from quoteyard.llm.main_text import fit_extractor, marked_articles
 from quoteyard.llm.mixing import cycled_weights, plan_mix
 from quoteyard.llm.neighbours import near_duplicate_vectors
 from quoteyard.llm.packing import pack_documents
@@ -17,7 +20,7 @@ from quoteyard.llm.secret_scan import KNOWN_SECRETS, scan_secrets
 from quoteyard.llm.token_store import TokenStore
 from quoteyard.llm.tokenization import Vocabulary
 from quoteyard.llm.url_filter import judge_urls, mine_block_rules, url_parts
-from quoteyard.operators.joins import lookup
+from quoteyard.operators.joins import salted_lookup
 from quoteyard.session import new_work_folder
 
 
@@ -33,10 +36,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = _table(spark, data_dir, "pages")
     number = F.regexp_extract(url_parts(F.col("url"))["path"], r"/([0-9]+)(?:/|\.\w+)?$", 1)
-    shown = pages.select("url", number.try_cast("bigint").alias("doc_id"))
+    shown = pages.select("page_id", "url", number.try_cast("bigint").alias("doc_id"))
     blocked = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = _table(spark, data_dir, "labels").select("doc_id", blocked.alias("blocked"))
-    rules = mine_block_rules(lookup(shown, labels.distinct(), ["doc_id"], "inner"))
+    rules = mine_block_rules(salted_lookup(shown, labels, ["doc_id"], "page_id", "inner"))
     return judge_urls(pages, rules, settings.SITE_RULES).drop("url")
 
 
@@ -138,3 +141,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed_lines",
         "n_left_words",
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's frequent phrases that hold together most strongly."""
+    scored = score_phrases(frequent_phrases(_table(spark, data_dir, "documents")))
+    return strongest_phrases(scored, settings.PHRASES_PER_LANG)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learnt from the pages that mark their article."""
+    pages = _table(spark, data_dir, "pages")
+    texts = fit_extractor(marked_articles(pages)).extract(pages)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well formed."""
+    return Repair(_table(spark, data_dir, "conversations")).conversations()

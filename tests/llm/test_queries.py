@@ -16,7 +16,7 @@ def plain_result(data_dir, name):
     return connection.sql(statement(name)).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", ["similar_documents", "quality_verdicts"])
+@pytest.mark.parametrize("name", ["similar_documents", "quality_verdicts", "collocations"])
 def test_a_query_equals_plain_sql_although_shuffle_output_is_lost(spark, data_dir, losses, name):
     rows = getattr(queries, name)(spark, data_dir).toArrow()
     assert losses
