@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last give documents with the columns that they were given, extra ones included. No rows give no
-rows.
+the last give documents with the columns that they were given, extra ones included. Every stage
+reads very long texts whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -24,28 +24,44 @@ from quoteyard.session import new_work_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate. Null, short, repetitive and depleted texts go."""
+    """Strip each source's boilerplate. Null, short, repetitive and depleted texts go.
+
+    Null sources are one source, and repeated rows stay or go together. The lines of many near
+    copies stay in the one with the least id.
+    """
     return filter_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, copies and near copies, the one with the least id stays."""
+    """Of each group of repeated rows, copies and near copies, the one with the least id stays.
+
+    Null ids rank last, and ties go to the least hash of the text. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets. Every document stays, and one without a secret or a text is unchanged."""
+    """Mask secrets. Every document stays, and one without a secret or a text is unchanged.
+
+    Repeated rows are masked alike.
+    """
     return redact_secrets(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that every source, null too, meets its target."""
+    """Take each document never, once or twice, so that every source, null too, meets its target.
+
+    A null or empty text counts no words and is drawn like any other. So is each repeated row.
+    """
     weights = cycled_weights(docs, settings.WEIGHT_CYCLE)
     return mix_documents(docs, weights, settings.MIX_VOLUME, settings.MAX_EPOCHS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of the sequences with their ids. ``repeat`` tells a text's copies apart."""
+    """Give the pieces of the sequences with their ids. ``repeat`` tells a text's copies apart.
+
+    A null or empty text is the end id alone. Null ids come last, and ties go by a hash of the text.
+    """
     vocabulary = Vocabulary.named(settings.PACKING_TOKENIZER, settings.END_ID)
     return pack_documents(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
 
