@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from quoteyard.filesystem import scratch_folder
 from quoteyard.session import shared_folder
 
+_EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` to the shared folder, for results that are returned lazily."""
@@ -31,6 +33,21 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in a ``with`` block as soon as it has ended.
+
+    They would otherwise stay until the driver collects its garbage. A job whose steps each start
+    from a checkpoint then needs the disk space of its largest step, and not that of all together.
+    """
+    before = spark.conf.get(_EARLY_CLEANUP)
+    spark.conf.set(_EARLY_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_EARLY_CLEANUP, before)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, however often later steps use them.
 

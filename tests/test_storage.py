@@ -1,5 +1,6 @@
 """Stored tables, topics and the shared folder."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.filesystem import Folder
 from quoteyard.operators.constraints import ConstraintError
-from quoteyard.operators.reuse import staged
+from quoteyard.operators.reuse import materialize, shuffles_freed_early, staged
 from quoteyard.schemas import DIVIDENDS, HISTORY, PAGE_ARCHIVE, SECURITIES
 from quoteyard.session import shared_folder
 from quoteyard.sources.history_reads import bars_on_days, on_days
@@ -272,6 +273,22 @@ def test_staged_rows_lie_in_the_shared_folder_and_are_removed(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_shuffle_files_can_be_freed_as_soon_as_a_checkpoint_holds_their_result(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def large_shuffle_files():
+        files = [path for folder in folders for path in Path(folder.getPath()).glob("*/*.data")]
+        return {path for path in files if spark._jvm.java.io.File(str(path)).length() > 2_000_000}
+
+    before = large_shuffle_files()
+    with shuffles_freed_early(spark):
+        rows = materialize(spark.range(0, 300_000, 1, 1).selectExpr("xxhash64(id)").repartition(2))
+    deadline = time.monotonic() + 10
+    while large_shuffle_files() - before:
+        assert time.monotonic() < deadline
+    assert rows.count() == 300_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
