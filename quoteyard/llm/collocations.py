@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.expressions import text_or_empty
-from quoteyard.llm.phrase_scan import PhraseSet, count_extensions, count_phrases, pieces_holding
+from quoteyard.llm.phrase_scan import PhraseScan, PhraseSet
 from quoteyard.operators.grouping import concat, top_per_key
 from quoteyard.operators.joins import salted_lookup, skew_safe_lookup
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import materialize, shuffles_freed_early
 
 UNKNOWN_LANG = "und"
+_BYTES_PER_KEY = 4
 _PHRASE = ["lang", "phrase"]
 _LOG = logging.getLogger(__name__)
 
@@ -68,35 +69,46 @@ def _frequent(counts: DataFrame, mining: PhraseMining) -> DataFrame:
     return materialize(counts.where(F.col("count") >= mining.min_count))
 
 
-def _proposals(texts: DataFrame, mining: PhraseMining) -> PhraseSet:
+def _scan_for(sample: DataFrame, share: float) -> PhraseScan:
+    """Keys just long enough that the rare phrases which share one seldom add up to a failure."""
+    sampled_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0]
+    keys = sampled_bytes / share / _BYTES_PER_KEY if sampled_bytes else 2**62
+    return PhraseScan(key_bits=math.ceil(math.log2(max(keys, 2**16))))
+
+
+def _proposals(sample: DataFrame, scan: PhraseScan, mining: PhraseMining) -> PhraseSet:
     """The phrases that are frequent in the sample, found length by length."""
-    sample = materialize(texts.sample(fraction=float(mining.sample_share), seed=mining.seed))
     proposed = PhraseSet()
     for shortest, beyond in pairwise([0, *range(2, mining.max_words + 2)]):
-        with proposed.lent(texts.sparkSession) as known:
-            counts = count_phrases(sample, range(shortest, beyond), known)
+        with proposed.lent(sample.sparkSession) as known:
+            counts = scan.count(sample, range(shortest, beyond), known)
             proposed |= PhraseSet.of(counts.where(F.col("count") >= mining.sample_count))
     return proposed
 
 
-def _overlooked(texts: DataFrame, counted: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
-    """The failures among the ``counted`` phrases by name, and then what each further pass finds."""
-    spark, longest = texts.sparkSession, mining.max_words
-    frequent, failures = PhraseSet.of(counted), PhraseSet.of(counted.where("phrase IS NULL"))
-    # What a pass finds is longer than the failure that led to it.
-    shortest = 2
+def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
+    """The frequent phrases that each pass finds. Some may be found again by a later one."""
+    spark, longest, is_named = texts.sparkSession, mining.max_words, F.col("phrase").isNotNull()
+    sample = materialize(texts.sample(fraction=float(mining.sample_share), seed=mining.seed))
+    scan = _scan_for(sample, mining.sample_share)
+    reached = _proposals(sample, scan, mining)
+    with reached.lent(spark) as proposed:
+        counted = _frequent(scan.count(texts, range(longest + 1), proposed, proposed), mining)
+    yield counted.where(is_named)
+
+    # What a further pass finds is longer than the failure that led to it.
+    failures, shortest = PhraseSet.of(counted.where(~is_named)), 2
     while failures:
         _LOG.info("border failures call for a pass over phrases of %d words or more", shortest)
-        with frequent.lent(spark) as known, failures.lent(spark) as failed:
-            texts = materialize(pieces_holding(texts, longest, known, failed))
+        reached |= failures
+        with reached.lent(spark) as known, failures.lent(spark) as failed:
+            texts = materialize(scan.pieces_holding(texts, longest, known, failed))
             if shortest == 2:
-                by_name = count_phrases(texts, range(longest + 1), known, failed).dropna()
-                yield _frequent(by_name, mining)
-            longer = count_extensions(texts, range(shortest, longest + 1), known, failed)
+                recounted = scan.count(texts, range(longest + 1), known, named=failed)
+                yield _frequent(recounted.where(is_named), mining)
+            longer = scan.count_extensions(texts, range(shortest, longest + 1), known, failed)
             yield (found := _frequent(longer, mining))
-        failures = PhraseSet.of(found.where(_n_words() < longest))
-        frequent |= failures
-        shortest += 1
+        failures, shortest = PhraseSet.of(found.where(_n_words() < longest)), shortest + 1
 
 
 def frequent_phrases(docs: DataFrame, mining: PhraseMining = PhraseMining()) -> DataFrame:
@@ -110,11 +122,8 @@ def frequent_phrases(docs: DataFrame, mining: PhraseMining = PhraseMining()) ->
     """
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANG))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
-    with _proposals(texts, mining).lent(docs.sparkSession) as proposed:
-        counts = count_phrases(texts, range(mining.max_words + 1), proposed, named=proposed)
-        counted = _frequent(counts, mining)
-    found = concat([counted.dropna(), *_overlooked(texts, counted, mining)])
-    return materialize(found.drop("key").distinct())
+    with shuffles_freed_early(docs.sparkSession):
+        return materialize(concat(_passes(texts, mining)).drop("key").distinct())
 
 
 def _parts() -> Column:

@@ -26,8 +26,8 @@ from quoteyard.llm.words import MULTIPLIER, Words
 
 # A filter has at most this many cells of 64 bits: 32 MB, which serve some 30 million phrases well.
 FILTER_CELLS = 2**22
-# Where the numbers of a phrase's bits lie in its key, and where the number of its cell begins.
-_BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12, 18), 24
+# The numbers of a phrase's bits are taken from the middle of a product that fits 63 bits.
+_MODULUS, _FACTOR, _BIT_SHIFTS = 2**31 - 1, 2_654_435_761, (14, 20, 26, 32)
 _COUNTED_AT_ONCE = 4 * PORTION_BYTES
 _COUNTS = "key bigint, lang string, phrase string, count bigint"
 
@@ -54,8 +54,9 @@ class PhraseSet:
     @classmethod
     def of(cls, phrases: DataFrame) -> PhraseSet:
         """The cluster fills the cells, so the driver receives no more than one row for each."""
-        bits = " | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in _BIT_SHIFTS)
-        cell = (F.shiftrightunsigned("key", _CELL_SHIFT) % FILTER_CELLS).alias("cell")
+        mixed = f"(key % {_MODULUS} * {_FACTOR})"
+        bits = " | ".join(f"shiftleft(1L, int(({mixed} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
+        cell = (F.col("key") % FILTER_CELLS).alias("cell")
         filled = phrases.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
         made = cls()
         made._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
@@ -81,15 +82,15 @@ class _Windows(NamedTuple):
     keys: np.ndarray
 
     def kinds_in(self, phrases: Broadcast) -> np.ndarray:
-        bits = np.zeros(len(self.keys), np.uint64)
+        bits, mixed = np.zeros(len(self.keys), np.uint64), self.keys % _MODULUS * _FACTOR
         for shift in _BIT_SHIFTS:
-            bits |= np.uint64(1) << ((self.keys >> shift) & 63)
-        cells = (self.keys >> _CELL_SHIFT).view(np.int64) & (len(phrases.value) - 1)
+            bits |= np.uint64(1) << ((mixed >> shift) & 63)
+        cells = self.keys.view(np.int64) & (len(phrases.value) - 1)
         return phrases.value[cells] & bits == bits
 
 
-def _extended(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    mixed = (keys + word_hashes) * MULTIPLIER
+def _extended(hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+    mixed = (hashes + word_hashes) * MULTIPLIER
     return mixed ^ (mixed >> 32)
 
 
@@ -106,7 +107,7 @@ class _Pieces:
         self.langs = batch["lang"].take(pc.list_parent_indices(pieces))
         self.words = Words(self.texts)
 
-    def windows(self, longest: int, known: Broadcast) -> Iterator[_Windows]:
+    def windows(self, longest: int, known: Broadcast, key_bits: int) -> Iterator[_Windows]:
         """By length, the windows whose parts came before and are ``known``.
 
         Every word is a window, and so is the empty phrase before it.
@@ -114,15 +115,15 @@ class _Pieces:
         words, n_words = self.words, max(len(self.words.vocabulary), 1)
         langs = pc.dictionary_encode(self.langs)
         names = langs.dictionary.to_pylist()
-        keys = np.array([xxh3_64_intdigest(name.encode(), seed=1) for name in names], np.uint64)
+        hashes = np.array([xxh3_64_intdigest(name.encode(), seed=1) for name in names], np.uint64)
         starts, kinds = np.arange(len(words.codes)), langs.indices.to_numpy()[words.owners]
-        yield _Windows(0, starts, kinds, keys)
+        yield _Windows(0, starts, kinds, hashes >> (64 - key_bits))
         for size in range(1, longest + 1):
             pairs = kinds.astype(np.int64) * n_words + words.codes[starts + size - 1]
             encoded = pc.dictionary_encode(pa.array(pairs))
             stems, lasts = np.divmod(encoded.dictionary.to_numpy(), n_words)
-            keys = _extended(keys[stems], words.hashes[lasts])
-            level = _Windows(size, starts, encoded.indices.to_numpy(), keys)
+            hashes = _extended(hashes[stems], words.hashes[lasts])
+            level = _Windows(size, starts, encoded.indices.to_numpy(), hashes >> (64 - key_bits))
             yield level
             held = level.kinds_in(known)[level.kinds]
             follows = (np.diff(starts) == 1) & (np.diff(words.owners[starts]) == 0)
@@ -144,61 +145,71 @@ class _Pieces:
         listed = pa.ListArray.from_arrays(ends, words.vocabulary.take(words.codes[places]))
         phrases = pc.binary_join(listed, pa.scalar(" ", words.vocabulary.type))
         yield rows(named, self.langs.take(words.owners[examples[named]]), phrases)
-        yield rows(unnamed, *[pa.nulls(unnamed.sum(), phrases.type)] * 2)
+        # Rows that differ from the one before in few bytes compress far better in the shuffle.
+        likeness = level.keys[unnamed] | (counts[unnamed] > 1).astype(np.uint64) << 63
+        in_order = np.flatnonzero(unnamed)[np.argsort(likeness)]
+        yield rows(in_order, *[pa.nulls(len(in_order), phrases.type)] * 2)
 
 
-def _summed(texts: DataFrame, count: Callable[[_Pieces], Batches]) -> DataFrame:
-    """Each task sums its own counts, so a phrase that is in every text is shuffled once by each."""
+class PhraseScan(NamedTuple):
+    """Passes over ``(lang, text)`` rows, in which a phrase's key is a hash of ``key_bits`` bits."""
 
-    def run(batches: Batches) -> Batches:
-        for portion in text_portions(batches, _COUNTED_AT_ONCE):
-            yield from count(_Pieces(portion))
+    key_bits: int
 
-    counts = map_batches(texts, run, _COUNTS)
-    return counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
+    def count(
+        self, texts: DataFrame, sizes: range, known: Broadcast, named: Broadcast | None = None
+    ) -> DataFrame:
+        """``(key, lang, phrase, count)`` for the phrases of ``sizes`` words with ``known`` parts.
 
+        Most of them are rare, so only the ``named`` ones carry their language and text. The others
+        go by their key alone, which can make a count too high but never too low.
+        """
 
-def count_phrases(
-    texts: DataFrame, sizes: range, known: Broadcast, named: Broadcast | None = None
-) -> DataFrame:
-    """``(key, lang, phrase, count)`` for the phrases of ``sizes`` words with ``known`` parts.
+        def tally(pieces: _Pieces) -> Batches:
+            for level in pieces.windows(sizes[-1], known, self.key_bits):
+                if level.size in sizes:
+                    has_name = level.kinds_in(named) if named else np.zeros(len(level.keys), bool)
+                    yield from pieces.tallies(level, has_name, ~has_name)
 
-    Most of them are rare, so only the ``named`` ones carry their language and text. The others go
-    by their 64-bit key alone, which can make a count too high but never too low.
-    """
+        return _summed(texts, tally)
 
-    def count(pieces: _Pieces) -> Batches:
-        for level in pieces.windows(sizes[-1], known):
-            if level.size in sizes:
-                has_name = level.kinds_in(named) if named else np.zeros(len(level.keys), bool)
-                yield from pieces.tallies(level, has_name, ~has_name)
+    def count_extensions(
+        self, texts: DataFrame, sizes: range, known: Broadcast, of: Broadcast
+    ) -> DataFrame:
+        """Like ``count``, by name, for only the phrases that have a part ``of`` another set."""
 
-    return _summed(texts, count)
+        def tally(pieces: _Pieces) -> Batches:
+            starts_one = np.zeros(len(pieces.words.codes) + 1, bool)
+            for level in pieces.windows(sizes[-1], known, self.key_bits):
+                if level.size in sizes:
+                    extends = np.zeros(len(level.keys), bool)
+                    extends[level.kinds] = starts_one[level.starts] | starts_one[level.starts + 1]
+                    yield from pieces.tallies(level, extends, np.zeros_like(extends))
+                starts_one[level.starts] = level.kinds_in(of)[level.kinds]
 
+        return _summed(texts, tally)
 
-def count_extensions(texts: DataFrame, sizes: range, known: Broadcast, of: Broadcast) -> DataFrame:
-    """Like ``count_phrases``, by name, for only the phrases that have a part ``of`` another set."""
+    def pieces_holding(
+        self, texts: DataFrame, longest: int, known: Broadcast, of: Broadcast
+    ) -> DataFrame:
+        """As ``(lang, text)``, the pieces that hold a phrase ``of`` a set, with known parts."""
 
-    def count(pieces: _Pieces) -> Batches:
-        starts_one = np.zeros(len(pieces.words.codes) + 1, bool)
-        for level in pieces.windows(sizes[-1], known):
-            if level.size in sizes:
-                extends = np.zeros(len(level.keys), bool)
-                extends[level.kinds] = starts_one[level.starts] | starts_one[level.starts + 1]
-                yield from pieces.tallies(level, extends, np.zeros_like(extends))
-            starts_one[level.starts] = level.kinds_in(of)[level.kinds]
+        def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+            pieces = _Pieces(batch)
+            holds = np.zeros(len(pieces.texts), bool)
+            for level in pieces.windows(longest, known, self.key_bits):
+                holds[pieces.words.owners[level.starts[level.kinds_in(of)[level.kinds]]]] = True
+            return pa.record_batch({"lang": pieces.langs, "text": pieces.texts}).filter(holds)
 
-    return _summed(texts, count)
+        return map_texts(texts, choose, "lang string, text string")
 
 
-def pieces_holding(texts: DataFrame, longest: int, known: Broadcast, of: Broadcast) -> DataFrame:
-    """As ``(lang, text)``, the pieces of texts that hold a phrase ``of`` a set with known parts."""
+def _summed(texts: DataFrame, tally: Callable[[_Pieces], Batches]) -> DataFrame:
+    """Each task sums its own counts, so a phrase that is in every text is shuffled once by each."""
 
-    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pieces = _Pieces(batch)
-        holds = np.zeros(len(pieces.texts), bool)
-        for level in pieces.windows(longest, known):
-            holds[pieces.words.owners[level.starts[level.kinds_in(of)[level.kinds]]]] = True
-        return pa.record_batch({"lang": pieces.langs, "text": pieces.texts}).filter(holds)
+    def run(batches: Batches) -> Batches:
+        for portion in text_portions(batches, _COUNTED_AT_ONCE):
+            yield from tally(_Pieces(portion))
 
-    return map_texts(texts, choose, "lang string, text string")
+    counts = map_batches(texts, run, _COUNTS)
+    return counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
