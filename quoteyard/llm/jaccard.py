@@ -8,26 +8,21 @@
    Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
 4. Only the texts of the remaining pairs are shuffled, and their similarity is computed exactly.
 
-No pair leaves a task: tasks hand on a count of links and one edge per text. Large buckets are cut
-into tiles, which bounds every task. A very large group of near copies is not compared pair by pair:
-its links are counted as in ``text_crowds``, and where only classes are wanted, texts that are
-already known to be of one class do not meet.
+No pair leaves a task: tasks hand on a count of links and one edge per text. Buckets are cut into
+tiles, which bounds every task. The texts of hot buckets meet only once and not in every band, as
+``text_crowds`` tells. Where only classes are wanted, texts known to be of one class do not meet.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.llm.batches import Batches, chunks, joined_ranges, map_groups, map_texts, offsets_of
+from quoteyard.llm.batches import Batches, map_groups, map_texts
 from quoteyard.llm.expressions import fingerprint, unwrapped, wrapped
 from quoteyard.llm.linking import (
     FINDINGS,
@@ -38,159 +33,36 @@ from quoteyard.llm.linking import (
     in_blocks,
     in_tiles,
     within_blocks,
-    within_crowds,
 )
-from quoteyard.llm.text_crowds import find_crowds, in_hot_buckets
+from quoteyard.llm.minhash import Similarity, as_sets, likely_pairs, overlaps, sign
+from quoteyard.llm.text_crowds import crowds_of, links_in_crowds
 from quoteyard.llm.words import shingles
+from quoteyard.operators.grouping import concat, with_group_stats
 from quoteyard.operators.joins import broadcast_if_small, null_safe_join, salted_lookup
-from quoteyard.operators.reuse import materialize, staged
+from quoteyard.operators.reuse import materialize, shuffles_freed_early, staged
 
-# Four MinHash values of 16 bits make one bigint, which is both their storage and their band's key.
-_VALUES_PER_BAND = 4
-_VALUES_PER_STEP = 32
 BLOCK_TEXTS = 1024
 _BLOCK_BYTES = 4 * 1024 * 1024
-_PAIRS_AT_ONCE = 200_000
 _BUCKET = ("band", "bucket")
 _TILE = (*_BUCKET, "tile")
 _PLACE = (*_TILE, "side", "earlier_bands", "node")
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of shingles have a Jaccard index of ``threshold`` or more.
-
-    A shingle is ``width`` consecutive words, lower-cased and compared by a 64-bit hash. A link at
-    the threshold is missed with a chance of the order of ``tolerance``, a closer one far less.
-    """
-
-    threshold: float = 0.8
-    width: int = 5
-    tolerance: float = 1e-7
-
-    def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.tolerance < 1 and self.width > 0):
-            raise ValueError("threshold and tolerance lie between 0 and 1, and width is positive")
-
-    @property
-    def values(self) -> int:
-        """The length of a signature with which a link escapes all bands within the tolerance."""
-        bands = math.log(self.tolerance) / math.log1p(-(self.threshold**_VALUES_PER_BAND))
-        return math.ceil(bands * _VALUES_PER_BAND / _VALUES_PER_STEP) * _VALUES_PER_STEP
-
-    def least_matches(self, compared: int) -> int:
-        """The fewest equal values among ``compared`` with which a pair stays a candidate.
-
-        Under a uniform prior, m matches in n make the similarity Beta(m + 1, n - m + 1). Its mass
-        above the threshold is the chance of at most m successes in n + 1 trials at the threshold.
-        """
-        trials, hit, miss = compared + 1, math.log(self.threshold), math.log1p(-self.threshold)
-        posteriors = accumulate(
-            math.exp(math.log(math.comb(trials, m)) + m * hit + (trials - m) * miss)
-            for m in range(compared)
-        )
-        return sum(posterior < self.tolerance for posterior in posteriors)
-
-
-def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Replace each text by its signature, which is empty if it has no word."""
-    owners, hashes = shingles(batch["text"], similarity.width)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    keys = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    multipliers = np.random.default_rng(0).integers(2**32, size=similarity.values, dtype=np.uint32)
-    minima = np.empty((len(starts), similarity.values), np.uint32)
-    for place, multiplier in enumerate(multipliers | np.uint32(1)):
-        minima[:, place] = np.minimum.reduceat(keys * multiplier, starts)
-    bands = ((minima >> 1) ^ (minima >> 17)).astype(np.uint16).view(np.int64)
-    sizes = np.zeros(len(batch), np.int64)
-    sizes[owners[starts]] = bands.shape[1]
-    signatures = pa.ListArray.from_arrays(offsets_of(sizes), bands.ravel())
-    return batch.drop_columns("text").append_column("signature", signatures)
-
-
-def _partner_ranges(sides: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the number of the later rows that each row meets, in tiles sorted by side."""
-    sizes = np.diff(bounds)
-    ends = np.repeat(bounds[1:], sizes)
-    far_side = ends - np.repeat(np.add.reduceat(sides > 0, bounds[:-1], dtype=np.int64), sizes)
-    firsts = np.select([sides == 0, sides < 0], [np.arange(len(sides)) + 1, far_side], ends)
-    return firsts, ends - firsts
-
-
-def _likely_pairs(
-    batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows in tiles that the signatures cannot rule out.
-
-    A pair that agrees in one of the first ``earlier_bands`` is left to that band. Nodes with the
-    same ``crowd``, where that column is given, are known to be linked and make no pair.
-    """
-    bands = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
-    steps = bands.view(np.uint16).reshape(len(batch), -1, _VALUES_PER_STEP)
-    earlier = batch["earlier_bands"].to_numpy()
-    crowds = batch["crowd" if "crowd" in batch.schema.names else "node"].to_numpy()
-
-    def first_met_here(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        apart = crowds[left] != crowds[right]
-        left, right = left[apart], right[apart]
-        for band in range(earlier[left].max(initial=0)):
-            new = (earlier[left] <= band) | (bands[left, band] != bands[right, band])
-            left, right = left[new], right[new]
-        return left, right
-
-    def likely(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        matches = np.zeros(len(left), np.int64)
-        for step in range(steps.shape[1]):
-            matches += (steps[left, step] == steps[right, step]).sum(axis=1)
-            alive = matches >= similarity.least_matches((step + 1) * _VALUES_PER_STEP)
-            left, right, matches = left[alive], right[alive], matches[alive]
-        return left, right
-
-    firsts, counts = _partner_ranges(batch["side"].to_numpy(), bounds)
-    survivors = []
-    for rows in chunks(counts, _PAIRS_AT_ONCE):
-        left = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
-        survivors.append(likely(*first_met_here(left, joined_ranges(firsts[rows], counts[rows]))))
-    return tuple(map(np.concatenate, zip(*survivors)))
-
-
 def _prune(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Batches:
     paired = np.zeros(len(batch), bool)
-    for rows in _likely_pairs(batch, bounds, similarity):
+    for rows in likely_pairs(batch, bounds, similarity):
         paired[rows] = True
     yield batch.select(_PLACE).filter(paired)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
-    """The distinct shingles of each text as small numbers, and how many numbers are in use."""
-    owners, hashes = shingles(texts, width)
-    encoded = pc.dictionary_encode(pa.array(hashes))
-    kinds = len(encoded.dictionary)
-    entries = np.sort(owners * kinds + encoded.indices.to_numpy())
-    owners, codes = np.divmod(entries[np.diff(entries, prepend=-1) > 0], kinds)
-    bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
-    return [codes[start:end] for start, end in pairwise(bounds.tolist())], kinds
-
-
 def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Batches:
     """Find the likely pairs again, which is cheaper than storing them, and compare their texts."""
-    pairs = _likely_pairs(batch, bounds, similarity)
+    pairs = likely_pairs(batch, bounds, similarity)
     _, rows, places = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
-    sets, kinds = _shingle_sets(batch["text"].take(rows), similarity.width)
+    sets = as_sets(*shingles(batch["text"].take(rows), similarity.width), len(rows))
     sizes = np.array([len(one) for one in sets])
     left, right = (places[ends] for ends in pairs)
-
-    shared, marked = np.empty(len(left), np.int64), np.zeros(kinds, bool)
-    for start, end in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
-        own, others = sets[left[start]], right[start:end]
-        marked[own] = True
-        for some in chunks(sizes[others], _BLOCK_BYTES // 8):
-            hits = marked[np.concatenate([sets[other] for other in others[some].tolist()])]
-            starts = offsets_of(sizes[others[some]])[:-1]
-            shared[start:end][some] = np.add.reduceat(hits, starts, dtype=np.int64)
-        marked[own] = False
-
-    similar = shared / (sizes[left] + sizes[right] - shared) >= similarity.threshold
+    similar = similarity.links(overlaps(sets, left, right), sizes[left] + sizes[right])
     yield findings_of(batch, *[ends[similar] for ends in pairs])
 
 
@@ -206,11 +78,6 @@ def pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     return map_groups(signed, _TILE, prune, tiles.schema.toNullable(), order=["side"])
 
 
-def _in_buckets(nodes: DataFrame, *more: str) -> DataFrame:
-    members = nodes.select("node", "bytes", *more, F.posexplode("signature").alias(*_BUCKET))
-    return members.withColumn("earlier_bands", F.col("band"))
-
-
 class _Search:
     """The signatures of a corpus, and the two ways to find what links its texts."""
 
@@ -222,44 +89,49 @@ class _Search:
             F.octet_length("text").alias("bytes"),
             "text",
         )
-        sign = partial(_sign, similarity=similarity)
         schema = "id bigint, fingerprint binary, bytes int, signature array<bigint>"
-        self._signed = materialize(map_texts(self._docs, sign, schema))
+        signed = partial(sign, similarity=similarity)
+        self._signed = materialize(map_texts(self._docs, signed, schema))
         worded = self._signed.where(F.size("signature") > 0)
         self._nodes = distinct_nodes(worded, "bytes", "signature")
-        self._members = _in_buckets(self._nodes)
+        buckets = F.posexplode("signature").alias(*_BUCKET)
+        self._members = self._nodes.select("node", "bytes", buckets)
         load = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
         self._load = F.least(load, F.lit(1))
 
-    def _texts(self, chosen: DataFrame) -> DataFrame:
-        """The text of each chosen node, as often as the row with its least id is repeated."""
-        wanted = self._nodes.join(chosen, "node", "left_semi")
-        wanted = broadcast_if_small(wanted.selectExpr("first_id AS id", "fingerprint", "node"))
-        return null_safe_join(self._docs, wanted, ["id", "fingerprint"]).select("node", "text")
+    def _texts(self, nodes: DataFrame, *more: str) -> DataFrame:
+        """``(node, text)`` and ``more`` columns for some of the nodes."""
+        wanted = nodes.selectExpr("first_id AS id", "fingerprint", "node", *more)
+        texts = null_safe_join(self._docs, broadcast_if_small(wanted), ["id", "fingerprint"])
+        return texts.select("node", "text", *more).dropDuplicates(["node"])
 
     def _findings(self, tiles: DataFrame, nodes: DataFrame) -> DataFrame:
         with staged(pruned(tiles, nodes, self._similarity)) as candidates:
-            texts = self._texts(candidates).dropDuplicates(["node"])
+            texts = self._texts(nodes.join(candidates, "node", "left_semi"))
             rows = texts.join(_details(nodes, "copies"), "node").join(candidates, "node")
             verify = partial(_verify, similarity=self._similarity)
             return materialize(map_groups(rows, _TILE, verify, FINDINGS, order=["side"]))
 
     def all_links(self) -> DataFrame:
-        """The result of ``classify`` with every link counted."""
-        hot, similarity = in_hot_buckets(self._members, _BUCKET, BLOCK_TEXTS), self._similarity
-        crowds = find_crowds(hot, self._nodes, self._texts, similarity.threshold, similarity.width)
-        if crowds is None:
-            findings = self._findings(in_tiles(self._members, _BUCKET, self._load), self._nodes)
-        else:
-            findings = within_crowds(crowds, self._nodes).unionByName(self._beyond(crowds))
-        return classify(self._signed, self._nodes, findings)
-
-    def _beyond(self, crowds: DataFrame) -> DataFrame:
-        """The findings for all links that do not lie within a crowd."""
-        # A node outside all crowds gets one of its own, with a negative number.
-        crowd = F.coalesce("crowd", -1 - F.col("node"))
-        nodes = materialize(self._nodes.join(crowds, "node", "left").withColumn("crowd", crowd))
-        return self._findings(self._open_tiles(_in_buckets(nodes, "crowd"), "crowd"), nodes)
+        """The result of ``classify`` with every link counted.
+
+        Most texts are alone in all their buckets. Those rows are dropped by the first step, which
+        is the only one that sees the whole table of bands.
+        """
+        stats = {"size": F.count("*"), "anchor": F.min("node")}
+        sized = with_group_stats(self._members, _BUCKET, ["node"], **stats)
+        nodes, findings, is_hot = self._nodes, [], F.col("size") > BLOCK_TEXTS
+        with staged(sized.where(F.col("size") > 1)) as members:
+            if not members.where(is_hot).isEmpty():
+                crowds = crowds_of(members.where(is_hot))
+                texts = self._texts(nodes.join(crowds, "node"), "crowd", "copies")
+                findings.append(links_in_crowds(materialize(texts), BLOCK_TEXTS, self._similarity))
+                # A node outside all crowds gets one of its own, with a negative number.
+                crowd = F.coalesce("crowd", -1 - F.col("node"))
+                nodes = nodes.join(crowds, "node", "left").withColumn("crowd", crowd)
+            others = members.where(~is_hot).withColumn("earlier_bands", F.col("band"))
+            findings.append(self._findings(in_tiles(others, _BUCKET, self._load), nodes))
+        return classify(self._signed, self._nodes, concat(findings))
 
     def classes(self) -> DataFrame:
         """The same classes without the counts, in linear time for a hot group of near copies.
@@ -299,12 +171,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     ``doc_id`` that links lead to, and ``kept`` marks that document. ``fingerprint`` tells rows with
     one id and different texts apart.
 
-    A text with fewer words than a shingle is one shingle. A null, empty or blank text links with
-    nothing. Null ids rank last, and ties go to the least fingerprint. Repeated rows are linked to
-    each other and get equal results. Columns other than ``doc_id`` and ``text`` are ignored, and no
-    rows give no rows.
+    A text with fewer words than a shingle is one shingle, and a very long one is compared whole. A
+    null, empty or blank text links with nothing. Null ids rank last, and ties go to the least
+    fingerprint. Repeated rows are linked to each other and get equal results. Columns other than
+    ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
-    linked = _Search(docs, similarity).all_links()
+    with shuffles_freed_early(docs.sparkSession):
+        linked = _Search(docs, similarity).all_links()
     return linked.selectExpr("id AS doc_id", "class_id", "n_links", "leads AS kept", "fingerprint")
 
 
@@ -315,12 +188,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     key = ["id", "fingerprint"]
     verdicts = _Search(docs, similarity).classes().groupBy(*key, "leads").count()
-    changes = materialize(verdicts.where(~F.col("leads") | (F.col("count") > 1)))
-    changed = broadcast_if_small(changes.select(*key))
-    repeated = broadcast_if_small(changes.where("leads").select(*key))
+    changes = verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count")
+    changes = broadcast_if_small(changes)
     rows = wrapped(docs).withColumns(
         {"id": F.col("document.doc_id"), "fingerprint": fingerprint("document.text")}
     )
-    untouched = null_safe_join(rows, changed, key, "left_anti")
-    once = null_safe_join(rows, repeated, key, "left_semi").dropDuplicates(key)
-    return unwrapped(untouched.unionByName(once))
+    kept = null_safe_join(rows, changes, key, "left_anti")
+    # Without repeated rows, the texts are joined only once.
+    if not (repeated := changes.where("leads")).isEmpty():
+        once = null_safe_join(rows, broadcast_if_small(repeated), key, "left_semi")
+        kept = kept.unionByName(once.dropDuplicates(key))
+    return unwrapped(kept)

@@ -49,14 +49,14 @@ def in_blocks(
         members,
         key,
         ["node"],
-        shared=F.count("*") > 1,
+        accompanied=F.count("*") > 1,
         open_blocks=blocks_for(~settled),
         blocks=blocks_for(~settled) + blocks_for(settled),
     )
     draw, opened = F.xxhash64("node", *key), F.col("open_blocks")
     later = opened + F.pmod(draw, F.col("blocks") - opened)
     block = F.when(settled, later).otherwise(F.pmod(draw, opened)).cast("int")
-    return sized.where("shared").drop("shared").withColumn("block", block)
+    return sized.where("accompanied").drop("accompanied").withColumn("block", block)
 
 
 def within_blocks(blocks: DataFrame) -> DataFrame:

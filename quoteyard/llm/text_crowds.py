@@ -1,107 +1,155 @@
-"""Count the links within very large groups of near copies of a text without comparing them.
+"""Find the links among the texts of hot buckets without pairing them all.
 
-A group's centre is the set of shingles that most of a few of its members have. Let the centre have
-c shingles, of which a text misses m, and let the text have e others. Two texts share at least
-c - m1 - m2 shingles out of at most c + e1 + e2. They therefore reach the threshold t if each has
-m + t * e <= (1 - t) * c / 2. The texts that meet this bound form a crowd, in which all are linked.
+Texts that hot buckets connect form a crowd. Its centre is the set of shingles that most of a few
+members have, and each member is described by its differences from that. The shingles in which two
+members differ are exactly the differences that only one of them has. This saves work in three ways:
 
-Centres come from a bounded sample. Which groups it notices decides only how much work is saved.
+- A difference that no other member has counts only by its number. Members that are alike but for
+  those are of one kind, and one of them is compared in the place of all.
+- A member with too many such differences links with no other and is left out. That is the usual
+  case if texts share no more than a passage.
+- Members so close to the centre that any two must be linked do not meet each other.
+
+The choice of the centre decides only how much work is saved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.llm.batches import map_texts
+from quoteyard.llm.batches import Batches, map_groups, map_texts
+from quoteyard.llm.expressions import fingerprint
+from quoteyard.llm.linking import FINDINGS, findings_of, in_tiles
+from quoteyard.llm.minhash import Similarity, as_sets, likely_pairs, overlaps, sign
 from quoteyard.llm.words import shingles
-from quoteyard.operators.grouping import with_group_stats
+from quoteyard.operators.graph import connected_components
+from quoteyard.operators.grouping import concat, top_per_key, with_group_stats
+from quoteyard.operators.joins import broadcast_if_small, skew_safe_lookup
 from quoteyard.operators.reuse import materialize
 
-_SAMPLE_SIZE = 1024
-_LEAST_FOUNDERS = 3
-_MOST_FOUNDERS = 15
-# Bounds the texts that are gathered, and with them the centres that are sent to every task.
-_FOUNDER_BYTES = 8 * 1024 * 1024
+_FOUNDERS = 15
+_BLOCK_DIFFERENCES = 500_000
 _ROUNDING = 1e-6
+_HASHES = pa.list_(pa.int64())
+_DESCRIBED = (
+    "crowd bigint, node bigint, copies bigint, signature array<bigint>, size bigint,"
+    " differences array<bigint>"
+)
+
+
+def crowds_of(members: DataFrame) -> DataFrame:
+    """``(node, crowd)`` for the rows of hot buckets, whose least node is their ``anchor``."""
+    anchors = F.min("anchor").alias("low"), F.collect_set("anchor").alias("anchors")
+    nodes = materialize(members.groupBy("node").agg(*anchors))
+    bridges = nodes.withColumn("high", F.explode("anchors")).where("high > low")
+    merged = connected_components(bridges).withColumnRenamed("node", "low")
+    placed = skew_safe_lookup(nodes, merged, ["low"], "node")
+    return broadcast_if_small(placed.select("node", F.coalesce("component", "low").alias("crowd")))
 
 
-def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     owners, hashes = shingles(texts, width)
-    kinds, codes = np.unique(hashes, return_inverse=True)
-    entries = np.sort(owners * len(kinds) + codes)
-    owners, codes = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(kinds))
-    return owners, kinds[codes]
-
-
-def _founders(sample: pa.Table, threshold: float) -> Iterator[list[int]]:
-    """A few nodes of each group of alike signatures, the largest group first."""
-    signatures = sample["signature"].combine_chunks().flatten().to_numpy()
-    values = signatures.view(np.uint16).reshape(len(sample), -1)
-    alike = np.array([(values == own).mean(axis=1) >= threshold for own in values])
-    nodes, sizes, room = sample["node"].to_numpy(), sample["bytes"].to_numpy(), _FOUNDER_BYTES
-    while (counts := alike.sum(axis=1)).max() >= _LEAST_FOUNDERS:
-        group = np.flatnonzero(alike[counts.argmax()])
-        alike[:, group] = False
-        chosen = group[sizes[group].cumsum() <= room][:_MOST_FOUNDERS]
-        if len(chosen):
-            room -= sizes[chosen].sum()
-            yield nodes[chosen].tolist()
-
-
-def _centre(texts: list[str], width: int) -> np.ndarray:
-    _, hashes = _distinct_shingles(pa.array(texts), width)
-    kinds, counts = np.unique(hashes, return_counts=True)
-    return kinds[2 * counts > len(texts)]
-
-
-def _settle(
-    batch: pa.RecordBatch, centres: list[np.ndarray], threshold: float, width: int
-) -> pa.RecordBatch:
-    """The nodes that a crowd holds, each with the first such crowd."""
-    owners, hashes = _distinct_shingles(batch["text"], width)
-    sizes, crowds = np.bincount(owners, minlength=len(batch)), np.full(len(batch), -1)
-    for crowd, centre in enumerate(centres):
-        bound = (1 - threshold) * len(centre) / 2 - _ROUNDING
-        eligible = (crowds < 0) & (threshold * np.abs(sizes - len(centre)) <= bound)
-        tried = np.flatnonzero(eligible[owners])
-        shared = np.bincount(owners[tried[np.isin(hashes[tried], centre)]], minlength=len(batch))
-        crowds[eligible & (len(centre) - shared + threshold * (sizes - shared) <= bound)] = crowd
-    return pa.record_batch({"node": batch["node"], "crowd": crowds}).filter(crowds >= 0)
-
-
-def in_hot_buckets(members: DataFrame, key: Sequence[str], crowd_size: int) -> DataFrame:
-    """Each node in a bucket of more than ``crowd_size``, with the ``size`` of its largest."""
-    sized = with_group_stats(members.select("node", *key), key, ["node"], size=F.count("*"))
-    hot = sized.where(F.col("size") > crowd_size)
-    return materialize(hot.groupBy("node").agg(F.max("size").alias("size")))
-
-
-def find_crowds(
-    hot: DataFrame,
-    nodes: DataFrame,
-    texts_of: Callable[[DataFrame], DataFrame],
-    threshold: float,
-    width: int,
-) -> DataFrame | None:
-    """``(node, crowd)`` for the ``hot`` nodes that lie in a crowd; ``None`` if none is noticed.
-
-    ``texts_of`` gives ``(node, text)`` at least once for each of some nodes. A node is sampled in
-    proportion to the size of its bucket, and so a group by the comparisons that it would cause.
+    starts = np.searchsorted(owners, np.arange(1, len(texts)))
+    return [np.unique(own) for own in np.split(hashes.view(np.int64), starts)]
+
+
+def _centres(batch: pa.RecordBatch, bounds: np.ndarray, width: int) -> Batches:
+    sets, centres = _shingle_sets(batch["text"], width), []
+    for start, end in pairwise(bounds):
+        hashes, counts = np.unique(np.concatenate(sets[start:end]), return_counts=True)
+        centres.append(hashes[2 * counts > end - start])
+    crowds = batch["crowd"].take(bounds[:-1])
+    yield pa.record_batch({"crowd": crowds, "centre": pa.array(centres, _HASHES)})
+
+
+def _describe(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    sets = _shingle_sets(batch["text"], similarity.width)
+    centres = (centre.values.to_numpy() for centre in batch["centre"])
+    apart = [np.setxor1d(own, centre, assume_unique=True) for own, centre in zip(sets, centres)]
+    signed = sign(batch.drop_columns("centre"), similarity)
+    sized = signed.append_column("size", pa.array(map(len, sets), pa.int64()))
+    return sized.append_column("differences", pa.array(apart, _HASHES))
+
+
+def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each text by its ``signature``, its ``size`` in shingles and its ``n_differences``.
+
+    ``shared`` lists those of its differences from the centre that another member has too.
     """
-    candidates = nodes.join(hot, "node")
-    uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint"), 11) + 1) / 2**53
-    drawn = candidates.orderBy(-F.log(uniform) / F.col("size")).limit(_SAMPLE_SIZE)
-    sample = drawn.select("node", "bytes", "signature").toArrow()
-    if not len(sample) or not (groups := list(_founders(sample, threshold))):
-        return None
-    chosen = hot.where(F.col("node").isin([node for group in groups for node in group]))
-    texts = dict(texts_of(chosen).dropDuplicates(["node"]).collect())
-    centres = [_centre([texts[node] for node in group], width) for group in groups]
-    settle = partial(_settle, centres=centres, threshold=threshold, width=width)
-    return materialize(map_texts(texts_of(hot), settle, "node bigint, crowd bigint").distinct())
+    founders = top_per_key(texts, ["crowd"], [F.xxhash64("node")], _FOUNDERS)
+    find_centres = partial(_centres, width=similarity.width)
+    centres = map_groups(founders, ["crowd"], find_centres, "crowd bigint, centre array<bigint>")
+    rows = skew_safe_lookup(texts, centres, ["crowd"], "node", "inner")
+    rows = rows.select("crowd", "node", "copies", "text", "centre")
+    members = materialize(map_texts(rows, partial(_describe, similarity=similarity), _DESCRIBED))
+
+    entries = members.select("crowd", "node", F.explode("differences").alias("difference"))
+    entries = with_group_stats(entries, ["crowd", "difference"], ["node"], owners=F.count("*"))
+    lists = entries.where("owners > 1").groupBy("node").agg(F.collect_list("difference"))
+    shared = F.sort_array(F.coalesce("shared", F.array()))
+    described = members.join(lists.toDF("node", "shared"), "node", "left")
+    return described.withColumns({"shared": shared, "n_differences": F.size("differences")})
+
+
+def _verify(batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity) -> Batches:
+    """Prune the pairs of kinds by their signatures, and compare the differences of the rest."""
+    left, right = likely_pairs(batch, bounds, similarity)
+    owners = pc.list_parent_indices(batch["shared"]).to_numpy()
+    sets = as_sets(owners, batch["shared"].flatten().to_numpy(), len(batch))
+    sizes, differences = batch["size"].to_numpy(), batch["n_differences"].to_numpy()
+    apart = differences[left] + differences[right] - 2 * overlaps(sets, left, right)
+    both_sizes = sizes[left] + sizes[right]
+    similar = similarity.links((both_sizes - apart) // 2, both_sizes)
+    yield findings_of(batch, left[similar], right[similar])
+
+
+def _is_central(similarity: Similarity) -> Column:
+    """Texts are linked if they differ in at most a certain share of the shingles of both."""
+    allowance = (1 - similarity.threshold) / (1 + similarity.threshold)
+    return F.col("n_differences") <= allowance * F.col("size") - _ROUNDING
+
+
+def _compared(kinds: DataFrame, block_kinds: int, similarity: Similarity) -> DataFrame:
+    """The findings for the links between different kinds that are not both central."""
+    load = F.greatest(F.size("shared") / _BLOCK_DIFFERENCES, F.lit(1 / block_kinds))
+    tiles = in_tiles(kinds, ["crowd"], F.least(load, F.lit(1)), _is_central(similarity))
+    tiles = tiles.withColumnRenamed("crowd", "bucket").withColumn("earlier_bands", F.lit(0))
+    verify = partial(_verify, similarity=similarity)
+    return materialize(map_groups(tiles, ["bucket", "tile"], verify, FINDINGS, order=["side"]))
+
+
+def links_in_crowds(texts: DataFrame, block_kinds: int, similarity: Similarity) -> DataFrame:
+    """The findings for all links within crowds, from rows ``(crowd, node, copies, text)``."""
+    size, own = F.col("size"), F.col("n_differences") - F.size("shared")
+    alike, central = ["crowd", "size", "n_differences", "shared"], _is_central(similarity)
+    members = _members(texts, similarity).where(similarity.links(size, 2 * size + own))
+    kind = fingerprint(F.to_json(F.struct(*alike)))
+    members = materialize(members.drop("differences").withColumn("kind", kind))
+    first = [F.min_by(name, "node").alias(name) for name in ("node", "signature", *alike)]
+    kinds = materialize(members.groupBy("kind").agg(*first, F.sum("copies").alias("copies")))
+
+    compared = _compared(kinds, block_kinds, similarity)
+    by_kind = concat([compared, kinds]).groupBy(F.col("node").alias("first_of_kind"))
+    of_kinds = by_kind.agg(
+        F.max("kind").alias("kind"),
+        F.max("copies").alias("in_kind"),
+        F.coalesce(F.sum("linked"), F.lit(0)).alias("found"),
+    )
+    cores = kinds.where(central).groupBy("crowd")
+    of_crowds = cores.agg(F.min("node").alias("first_central"), F.sum("copies").alias("centrals"))
+    counted = skew_safe_lookup(members, of_kinds, ["kind"], "node")
+    counted = skew_safe_lookup(counted, of_crowds, ["crowd"], "node")
+
+    likes_are_linked = similarity.links(size - own, 2 * size)
+    circle = F.when(central, F.col("centrals")).when(likes_are_linked, F.col("in_kind"))
+    linked = F.col("found") + F.coalesce(circle - F.col("copies"), F.lit(0))
+    root = F.when(central, F.col("first_central")).otherwise(F.col("first_of_kind"))
+    counts = counted.select("node", root.alias("root"), linked.alias("linked")).where("linked > 0")
+    return counts.union(compared.withColumn("linked", F.lit(0)))

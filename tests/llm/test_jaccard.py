@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from quoteyard.llm import jaccard
+from quoteyard.llm import jaccard, text_crowds
 from quoteyard.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, pruned
+from quoteyard.llm.linking import in_tiles
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, words_of
 from tests.support import assert_same_rows, frame, values
 
@@ -92,7 +93,31 @@ def test_deduplication_finds_the_same_classes_without_pairing_a_hot_group(monkey
     assert len(sizes) == 2 and sum(sizes) <= 3 * 32 * 200
 
 
-def test_the_links_of_a_hot_group_are_counted_without_pairing_it(monkeypatch):
+@pytest.fixture
+def crowd_tiles(monkeypatch):
+    """The numbers of rows in the tiles of crowds."""
+    sizes = []
+
+    def counted(*given):
+        sizes.append(in_tiles(*given).count())
+        return in_tiles(*given)
+
+    monkeypatch.setattr(text_crowds, "in_tiles", counted)
+    return sizes
+
+
+def test_loose_copies_and_a_common_passage_cost_two_rows_for_each_kind(monkeypatch, crowd_tiles):
+    loose = [edited(" ".join(prose("loose", 60).split()), n, 1) for n in range(300)]
+    quoting = [f"{prose('passage', 60)} {prose(n, 25)}" for n in range(200)]
+    rows = numbered([*loose, *quoting, *loose[:3], quoting[0].upper()])
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 64)
+    joined = jaccard_join(documents(rows))
+    assert_same_rows(joined.select("doc_id", "class_id", "n_links"), all_pairs(rows))
+    # There is a kind for each place of the changed word, however many copies there are.
+    assert 0 < sum(crowd_tiles) <= 2 * 60
+
+
+def test_the_links_of_a_hot_group_are_counted_without_pairing_it(monkeypatch, crowd_tiles):
     """Two crowds, with exact copies among their members and texts on either side of their edges."""
     hot = [edited(prose(f"hot {n % 2}", 150), n, 1) for n in range(300)]
     fringe = [edited(prose(f"hot {n % 2}", 150), -n, 2 + n % 3) for n in range(6)]
@@ -108,7 +133,7 @@ def test_the_links_of_a_hot_group_are_counted_without_pairing_it(monkeypatch):
     joined = jaccard_join(documents(rows))
     assert_same_rows(joined.select("doc_id", "class_id", "n_links"), all_pairs(rows))
     # Pairing some 16 blocks of each crowd in each of the 32 bands would take 16 * 32 * 300 rows.
-    assert sum(sizes) <= 2 * 32 * 300
+    assert sum(sizes + crowd_tiles) <= 2 * 32 * 300
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns():
