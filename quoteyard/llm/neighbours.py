@@ -3,17 +3,18 @@
 The method is that of Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
 Generic Similarity Measures" (2011): a neighbour of a neighbour is likely to be a neighbour.
 
-1. Equal vectors are folded. Vectors on the same sides of some random hyperplanes seed each other's
-   neighbour lists.
-2. In each pass, every vector visits a few members of its list, and those who visit the same one are
+1. Equal vectors are folded. Each vector's first neighbours are its nearest few of some random
+   pivots; see ``pivots``.
+2. In each pass, every vector visits a few of its neighbours, and those who visit the same one are
    compared. All choose by one hash, so that lists which overlap lead to the same places, and a
    vector is shuffled equally often however long its list is.
-3. A list that is saturated with links doubles, so no link is ever pushed out of it.
-4. Once passes stop finding links, samples are compared with all vectors until enough of the sampled
-   ones have links. If the lists lack too many of those, the search goes on from further seeds.
+3. A list keeps the nearest vectors that it has met, at any cosine. One that is saturated with links
+   doubles, so no link is ever pushed out of it.
+4. Once passes stop finding links, recall is audited; see ``recall_audit``. If it falls short, the
+   descent goes on from other pivots.
 
-Every comparison is bounded by a tile. The lists of n near copies hold n**2 ids in all, so very
-large groups of them are folded beforehand, as equal vectors are; see ``crowds``.
+All visitors of a neighbour meet, in bounded tiles. The lists of n near copies hold n**2 ids in all,
+so very large groups of them are folded as soon as their saturated lists show them; see ``crowds``.
 """
 
 from __future__ import annotations
@@ -34,14 +35,17 @@ from quoteyard.llm.batches import Batches, chunks, map_batches, map_groups, offs
 from quoteyard.llm.crowds import find_centres, fold_crowds
 from quoteyard.llm.expressions import fingerprint
 from quoteyard.llm.linking import FINDINGS, classify, distinct_nodes, in_tiles, least_reachable
-from quoteyard.llm.vectors import by_dimension, collected, cosines_of, matrices
+from quoteyard.llm.pivots import best_offers, nearest_pivots, visits_of
+from quoteyard.llm.recall_audit import Audit, real_links
+from quoteyard.llm.vectors import NEAR, by_dimension, cosines_of, nearest
 from quoteyard.operators.grouping import concat
 from quoteyard.operators.reuse import materialize
 
 BLOCK_VECTORS = 1024
+# Neighbours with few visitors share a tile of about this many, which is as cheap to compare.
+_POOLED_VISITORS = 128
 _LINKS_AT_ONCE = 1_000_000
-_SAMPLES_AT_ONCE = 8
-_LISTS = "node bigint, links array<bigint>, near array<struct<cosine: float, node: bigint>>"
+_LISTS = f"node bigint, links array<bigint>, near {NEAR}"
 _LOG = logging.getLogger(__name__)
 
 
@@ -49,63 +53,37 @@ _LOG = logging.getLogger(__name__)
 class Descent:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
-    A list starts with ``list_size`` places, and a vector pays ``visits`` visits in a pass. Seeding
-    uses enough hyperplanes to bring ``seed_recall`` of the pairs right at the threshold together.
-    Passes end when one adds no more than the share ``settled`` of the links. The audit draws
-    samples of about ``audit_size`` vectors until ``audit_linked`` of them have links or all are
-    drawn, and demands ``min_recall`` within ``attempts`` searches. Groups of about ``crowd_size``
-    near copies or more are folded.
+    A list starts with ``list_size`` places, and a vector pays ``visits`` visits in a pass. A pivot
+    has about ``pivot_visitors``. Passes end when one adds no more than the share ``settled`` of the
+    links. The audit has ``audit_size`` probes and up to ``audit_plants`` planted copies, whatever
+    the size of the table, and demands ``min_recall`` within ``attempts`` descents. Groups of about
+    ``crowd_size`` near copies or more are folded, which should be a few times ``pivot_visitors``.
     """
 
     threshold: float = 0.9
     list_size: int = 8
     visits: int = 4
-    seed_recall: float = 0.999
+    pivot_visitors: int = 512
     settled: float = 1e-4
     audit_size: int = 1024
+    audit_plants: int = 300
     min_recall: float = 0.99
     attempts: int = 8
     crowd_size: int = 2048
-    audit_linked: int = 300
 
     def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.seed_recall < 1):
-            raise ValueError("threshold and seed_recall lie between 0 and 1")
-
-    @property
-    def reach(self) -> float:
-        """The cosine across two links. A vector farther away shares no link, and is not listed."""
-        return 2 * self.threshold**2 - 1
-
-
-def _buckets(batches: Batches, tables: int, bits: int, seed: int) -> Batches:
-    """A bucket for each node in each table: the sides of the table's planes on which it lies."""
-    for nodes, matrix in matrices(batches):
-        random = np.random.default_rng([seed, matrix.shape[1]])
-        sides = matrix @ random.standard_normal((matrix.shape[1], tables * bits)) > 0
-        codes = sides.reshape(len(nodes), tables, bits) @ (1 << np.arange(bits))
-        buckets = codes ^ random.integers(2**63, size=tables)
-        yield pa.record_batch({"node": np.repeat(nodes, tables), "bucket": buckets.ravel()})
+        if not (0 < self.threshold < 1 and min(self.list_size, self.visits, self.attempts) > 0):
+            raise ValueError("threshold lies between 0 and 1, and the sizes are positive")
 
 
 def _lists(nodes: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.RecordBatch:
-    """All links of each node, and the closest of its other neighbours within reach."""
-    rows, others = np.nonzero(cosines >= descent.reach)
-    values = np.maximum(cosines[rows, others], cosines[others, rows])
-    linked = values >= descent.threshold
-    near = np.flatnonzero(~linked)
-    near = near[np.lexsort((-values[near], rows[near]))]
-    near = near[np.arange(len(near)) - np.searchsorted(rows[near], rows[near]) < descent.list_size]
-    entries = pa.StructArray.from_arrays(
-        [values[near].astype(np.float32), nodes[others[near]]], ["cosine", "node"]
-    )
-    n_links, n_near = (np.bincount(rows[some], minlength=len(nodes)) for some in (linked, near))
-    lists = {
-        "node": nodes,
-        "links": pa.ListArray.from_arrays(offsets_of(n_links), nodes[others[linked]]),
-        "near": pa.ListArray.from_arrays(offsets_of(n_near), entries),
-    }
-    return pa.record_batch(lists).filter(n_links + n_near > 0)
+    """All links of each node, and the nearest of the others."""
+    linked = cosines >= descent.threshold
+    linked |= linked.T
+    cosines[linked] = -np.inf
+    links = pa.ListArray.from_arrays(offsets_of(linked.sum(axis=1)), nodes[linked.nonzero()[1]])
+    near = nearest(cosines, nodes, descent.list_size)
+    return pa.record_batch({"node": nodes, "links": links, "near": near})
 
 
 def _compare(batch: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Batches:
@@ -122,110 +100,90 @@ def _compare(batch: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Bat
 
 
 def _improved(
-    graph: DataFrame | None, tiles: DataFrame, nodes: DataFrame, descent: Descent
+    graph: DataFrame | None, visits: DataFrame, nodes: DataFrame, descent: Descent
 ) -> DataFrame:
-    """Compare the nodes of each tile, and merge what they find into their lists."""
-
-    def united(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
-
-    members = tiles.select("bucket", "tile", "side", "node")
+    """One pass: compare the visitors of each bucket, and merge what they find into their lists."""
+    tiles = in_tiles(visits, ["bucket"], F.lit(1 / BLOCK_VECTORS))
     found = map_groups(
-        members.join(nodes.select("node", "vector"), "node"),
+        tiles.join(nodes.select("node", "vector"), "node"),
         ["bucket", "tile"],
         partial(_compare, descent=descent),
         _LISTS,
     )
     offers = found if graph is None else found.unionByName(graph)
-    merged = offers.groupBy("node").agg(united("links"), united("near"))
-    taken = F.size("links")
-    doublings = F.greatest(F.ceil(F.log2((taken + 1) / descent.list_size)), F.lit(0))
-    free = (descent.list_size * F.pow(2, doublings)).cast("int") - taken
-    return materialize(merged.withColumn("near", F.slice(F.sort_array("near", False), 1, free)))
-
-
-def _seed_tiles(nodes: DataFrame, size: int, descent: Descent, attempt: int) -> DataFrame:
-    """Hyperplane buckets, finer with each attempt. All nodes of a bucket meet, however many."""
-    bits = max(1, math.ceil(math.log2(2 * max(size, 1) / BLOCK_VECTORS))) + 2 * attempt
-    together = (1 - math.acos(descent.threshold) / math.pi) ** bits
-    tables = math.ceil(math.log1p(-descent.seed_recall) / math.log1p(-together))
-    members = map_batches(
-        nodes.select("node", "vector"),
-        partial(_buckets, tables=tables, bits=bits, seed=attempt),
-        "node bigint, bucket bigint",
-    )
-    return in_tiles(materialize(members), ["bucket"], F.lit(1 / BLOCK_VECTORS))
+    links = F.array_distinct(F.flatten(F.collect_list("links")))
+    doublings = F.greatest(F.ceil(F.log2((F.size(links) + 1) / descent.list_size)), F.lit(0))
+    free = (descent.list_size * F.pow(2, doublings)).cast("int") - F.size(links)
+    return materialize(offers.groupBy("node").agg(links.alias("links"), best_offers(free)))
 
 
-def _visit_tiles(graph: DataFrame, descent: Descent, salt: str) -> DataFrame:
-    """Group nodes by the neighbours that they visit; a node may also stay at home."""
+def _visits(graph: DataFrame, size: int, descent: Descent, salt: str) -> DataFrame:
+    """``(node, bucket)`` for the neighbours that each node visits. It may also stay at home."""
     hosts = F.concat(F.array("node"), "links", F.col("near.node"))
     ranked = F.sort_array(F.transform(hosts, lambda host: F.xxhash64(host, F.lit(salt))))
-    chosen = F.array_distinct(F.slice(ranked, 1, descent.visits))
-    visits = graph.select("node", F.explode(chosen).alias("bucket"))
-    return in_tiles(visits, ["bucket"], F.lit(1 / BLOCK_VECTORS))
+    pools = F.lit(size * descent.visits // _POOLED_VISITORS + 1)
+    buckets = F.transform(F.slice(ranked, 1, descent.visits), lambda host: F.pmod(host, pools))
+    return graph.select("node", F.explode(F.array_distinct(buckets)).alias("bucket"))
 
 
-def _count_links(graph: DataFrame) -> int:
-    return graph.agg(F.sum(F.size("links"))).first()[0] or 0
-
-
-def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
-    links = _count_links(graph)
+def _descend(
+    graph: DataFrame | None, seeds: DataFrame, nodes: DataFrame, descent: Descent, attempt: int
+) -> DataFrame:
+    visits, links = visits_of(seeds), -math.inf
     for step in count():
-        graph = _improved(graph, _visit_tiles(graph, descent, f"{attempt}/{step}"), nodes, descent)
-        before, links = links, _count_links(graph)
+        graph, before = _improved(graph, visits, nodes, descent), links
+        size, links = graph.agg(F.count("*"), F.ifnull(F.sum(F.size("links")), F.lit(0))).first()
+        _LOG.info("after pass %d the lists hold %d links", step + 1, links)
         if links - before <= descent.settled * links:
             return graph
+        visits = _visits(graph, size, descent, f"{attempt}/{step}")
+
 
+def _seeds(nodes: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
+    return nearest_pivots(nodes, descent.visits, descent.visits / descent.pivot_visitors, attempt)
 
-def _true_links(sample: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
-    """``(node, due)``: the number of links of each sampled node that has any."""
-    probes = nodes.sparkSession.sparkContext.broadcast(collected(sample))
-
-    def count_exactly(batches: Batches) -> Batches:
-        counts = [np.zeros(len(ids), np.int64) for ids, _ in probes.value]
-        for others, matrix in matrices(batches):
-            for total, (ids, vectors) in zip(counts, probes.value):
-                if vectors.shape[1] == matrix.shape[1]:
-                    linked = cosines_of(vectors, matrix) >= descent.threshold
-                    total += (linked & (ids[:, None] != others)).sum(axis=1)
-        for total, (ids, _) in zip(counts, probes.value):
-            yield pa.record_batch({"node": ids, "due": total}).filter(total > 0)
-
-    due = map_batches(nodes.select("node", "vector"), count_exactly, "node bigint, due bigint")
-    # At most one row for each sampled node.
-    due = materialize(due.groupBy("node").agg(F.sum("due").alias("due")))
-    probes.destroy()
-    return due
-
-
-def _audited_recall(
-    graph: DataFrame, nodes: DataFrame, size: int, descent: Descent, attempt: int
-) -> float | None:
-    """The mean share of its true links that a sampled node has found; None if no node has any."""
-    samples = math.ceil(size / descent.audit_size)
-    number = F.pmod(F.xxhash64("fingerprint", F.lit(attempt)), F.lit(samples))
-    drawn, audited, found = 0, 0, 0.0
-    while drawn < samples and audited < descent.audit_linked:
-        first, drawn = drawn, drawn + min(drawn + 1, _SAMPLES_AT_ONCE)
-        due = _true_links(nodes.where(number.between(first, drawn - 1)), nodes, descent)
-        shares = graph.join(F.broadcast(due), "node").agg(F.sum(F.size("links") / F.col("due")))
-        audited += due.count()
-        found += shares.first()[0] or 0
-    return found / audited if audited else None
-
-
-def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
-    graph, recall, size = None, 0.0, nodes.count()
+
+def _without_crowds(
+    nodes: DataFrame, descent: Descent
+) -> tuple[list[DataFrame], DataFrame, DataFrame]:
+    """The findings for very large groups of near copies, the other nodes, and their seeds.
+
+    Such a group holds many pivots, so the first lists of its members are saturated with links.
+    """
+    findings, size = [], nodes.count()
+    while True:
+        seeds = _seeds(nodes, descent)
+        saturated = seeds.where(F.get("near.cosine", descent.visits - 1) >= descent.threshold)
+        if saturated.count() < descent.crowd_size:
+            return findings, nodes, seeds
+        suspects = nodes.join(saturated, "node", "left_semi")
+        if not (centres := find_centres(suspects, descent.threshold, descent.crowd_size)):
+            return findings, nodes, seeds
+        folded, others = fold_crowds(nodes, centres, descent.threshold)
+        size, size_before = others.count(), size
+        if size == size_before:
+            return findings, nodes, seeds
+        findings, nodes = [*findings, folded], others
+
+
+def _search(
+    nodes: DataFrame, seeds: DataFrame, descent: Descent
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The graph, and the figures of its audit."""
+    graph, audit = None, Audit(nodes, descent.threshold, descent.audit_size, descent.audit_plants)
     for attempt in range(descent.attempts):
-        graph = _improved(graph, _seed_tiles(nodes, size, descent, attempt), nodes, descent)
-        graph = _descend(graph, nodes, descent, attempt)
-        recall = _audited_recall(graph, nodes, size, descent, attempt)
-        _LOG.info("search %d has reached an audited recall of %s", attempt + 1, recall)
+        if attempt or audit.planted:
+            seeds = _seeds(audit.nodes, descent, attempt)
+        graph = _descend(graph, seeds, audit.nodes, descent, attempt)
+        recall = audit.recall(graph)
+        _LOG.info("descent %d has reached an audited recall of %s", attempt + 1, recall)
         if recall is None or recall >= descent.min_recall:
-            return graph, recall
-    raise RuntimeError(f"recall is {recall:.4f} after {descent.attempts} searches")
+            return graph, {
+                "audited_recall": F.lit(recall).cast("double"),
+                "audited_links": F.lit(sum(audit.due.values())).cast("bigint"),
+                "planted_links": F.lit(len(audit.planted)).cast("bigint"),
+            }
+    raise RuntimeError(f"recall is {recall:.4f} after {descent.attempts} descents")
 
 
 def _findings(batches: Batches) -> Batches:
@@ -252,33 +210,32 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
     ``n_links`` counts the other rows that it is linked to directly; no link is below the threshold.
     ``component_id`` is the least ``vec_id`` that links lead to, ``kept`` tells that this is the
-    row's own, and ``audited_recall`` is what the last audit measured. If the demanded recall is not
-    reached, that is an error. It is null if the searched vectors have no link to measure it by.
+    row's own, and ``audited_recall`` is what the last audit measured, on ``audited_links`` of the
+    table and ``planted_links`` of its own. If the demanded recall is not reached, that is an error.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths link. Repeated rows are linked to each other and get equal
     results. A null id is kept only in a component without any other id. Columns other than
     ``vec_id`` and ``embedding`` are ignored, and no rows give no rows.
     """
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
     items = materialize(
         embeddings.select(
             F.col("vec_id").cast("bigint").alias("id"),
             fingerprint(F.col("embedding").cast("string")).alias("fingerprint"),
-            F.col("embedding").alias("vector"),
+            F.col("embedding").cast(f"array<{'float' if is_single else 'double'}>").alias("vector"),
         )
     )
     nodes = distinct_nodes(items.where(_has_direction(F.col("vector"))), "vector")
-    findings, searched = [], nodes
-    if centres := find_centres(nodes, descent.threshold, descent.crowd_size):
-        folded, searched = fold_crowds(nodes, centres, descent.threshold)
-        findings.append(folded)
-    graph, recall = _search(searched, descent)
-    lists = graph.where(F.size("links") > 0).join(nodes, "node").select("node", "copies", "links")
+    findings, searched, seeds = _without_crowds(nodes, descent)
+    graph, audit_figures = _search(searched, seeds, descent)
+    lists = graph.select("node", real_links().alias("links")).where(F.size("links") > 0)
+    lists = lists.join(nodes.select("node", "copies"), "node")
     findings.append(map_batches(lists, _findings, FINDINGS))
     return classify(items, nodes, materialize(concat(findings))).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("class_id")).alias("kept"),
-        F.lit(recall).cast("double").alias("audited_recall"),
+        *[figure.alias(name) for name, figure in audit_figures.items()],
     )

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteyard.llm.batches import Batches
+from quoteyard.llm.batches import Batches, offsets_of
 
+NEAR = "array<struct<cosine: float, node: bigint>>"
 _ROWS_AT_ONCE = 1024
 
 
@@ -42,6 +43,17 @@ def cosines_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
+def nearest(cosines: np.ndarray, nodes: np.ndarray, count: int) -> pa.Array:
+    """As ``NEAR``, the ``count`` greatest finite cosines of each row with their columns' nodes."""
+    count = min(count, len(nodes))
+    columns = np.argpartition(cosines, -count)[:, -count:] if count else cosines.astype(int)
+    values = np.take_along_axis(cosines, columns, axis=1)
+    found = np.isfinite(values)
+    fields = [values[found].astype(np.float32), nodes[columns[found]]]
+    entries = pa.StructArray.from_arrays(fields, ["cosine", "node"])
+    return pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), entries)
+
+
 def collected(nodes: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """The ``matrices`` of nodes that are few enough for one process."""
     return list(matrices(nodes.select("node", "vector").toArrow().combine_chunks().to_batches()))
