@@ -4,8 +4,9 @@ FP-growth finds the combinations of tokens that are frequent among blocked URLs.
 rarely wrong over all labelled URLs, and that no shorter one makes needless, become rules. A rule is
 indexed under its rarest token, so a URL meets only rules that it is likely to fit.
 
-URLs with so many frequent tokens that FP-growth would not end are mined level by level, growing
-only what can still become a rule. Every token of every URL counts, and rules have any length.
+FP-growth lists every subset of a frequent set, so it is spared the tokens that cannot be part of a
+longer rule, and gets those that always occur together as one. No rule is lost by that, at any
+length.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.llm.expressions import lower_ascii, text_or_empty
-from quoteyard.operators.joins import broadcast_if_small, lookup
+from quoteyard.operators.grouping import spread
+from quoteyard.operators.joins import skew_safe_lookup
 from quoteyard.operators.reuse import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
-# FP-growth lists every subset of a frequent set, which for this many tokens is still 4,096 at most.
-_SHORT_BASKET = 12
 
 
 @dataclass(frozen=True)
@@ -77,89 +77,71 @@ def url_tokens(url: Column) -> Column:
 def _fitting(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Join rows that have ``tokens`` to the rules ``(anchor, items)`` whose items they all have."""
     probes = rows.withColumn("anchor", F.explode("tokens"))
-    has_all = F.forall("items", lambda item: F.array_contains("tokens", item))
-    return probes.join(broadcast_if_small(index), "anchor").where(has_all)
+    has_all = F.size(F.array_except("items", "tokens")) == 0
+    return skew_safe_lookup(probes, index, ["anchor"], "tokens", "inner").where(has_all)
 
 
-def _tally(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(
-        F.count("*").alias("urls"),
-        F.count_if("blocked").alias("support"),
-        (F.count_if("blocked") / F.count("*")).alias("confidence"),
-    )
-
-
-def _baskets(occurrences: DataFrame) -> DataFrame:
-    return materialize(occurrences.groupBy("url").agg(F.collect_list("token").alias("items")))
-
+def _confidence() -> Column:
+    return F.col("support") / (F.col("support") + F.col("allowed"))
 
-def _of_short_baskets(baskets: DataFrame, least: int) -> DataFrame:
-    if (size := baskets.count()) < least:
-        return baskets.select("items").limit(0)
-    return FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets.select("items")
 
-
-def _grown(examples: DataFrame, stems: DataFrame, least: int) -> DataFrame:
-    """Tally the frequent combinations that leave one of ``stems`` whichever token is taken out.
-
-    Each token must shut out an allowed URL that the others fit. If it does not, any rule with all
-    of them is at least as sure without it, and so is needless.
-    """
-    later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
-    rows = _fitting(examples, stems.select("items", F.col("items")[0].alias("anchor")))
-    rows = rows.select("blocked", "items", F.explode(later).alias("token"))
-    longer = _tally(rows.withColumn("items", F.array_append("items", F.col("token"))), "items")
-    allowed = F.col("urls") - F.col("support")
-    shorter = F.transform("items", lambda item: F.array_remove("items", item))
-    return (
-        longer.where(F.col("support") >= least)
-        .withColumn("stem", F.explode(shorter))
-        .join(stems.select(F.col("items").alias("stem"), allowed.alias("before")), "stem")
-        .where(allowed < F.col("before"))
-        .groupBy(*longer.columns)
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .drop("count")
+def _frequent_tokens(occurrences: DataFrame, least: int) -> DataFrame:
+    """``(token, support, allowed, item)``. Tokens of exactly the same URLs are one ``item``."""
+    tokens = occurrences.groupBy("token").agg(
+        F.count_if("blocked").alias("support"),
+        F.count_if(~F.col("blocked")).alias("allowed"),
+        F.bit_xor(F.xxhash64("url", "blocked")).alias("item"),
     )
+    return materialize(tokens.where(F.col("support") >= least))
+
+
+def _sure_itemsets(baskets: DataFrame, tokens: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The frequent sets of several ``items`` that are sure enough, with their rarest as anchor."""
+    blocked = spread(baskets.where("blocked").select(F.col("tokens").alias("items")))
+    miner = FPGrowth(minSupport=(least - 0.5) / max(blocked.count(), least))
+    itemsets = miner.fit(blocked).freqItemsets.where(F.size("items") > 1)
+    entries = itemsets.selectExpr("items", "freq AS support", "explode(items) AS item")
+    rarities = tokens.select("item", "allowed").distinct()
+    candidates = materialize(
+        skew_safe_lookup(entries, rarities, ["item"], "items")
+        .groupBy("items", "support")
+        .agg(F.min_by("item", "allowed").alias("anchor"))
+    )
+    # Equal baskets are matched once. Each meets many candidates, so even a few are spread out.
+    alike = spread(baskets.where(~F.col("blocked")).groupBy("tokens").count())
+    errors = _fitting(alike, candidates).groupBy("items").agg(F.sum("count").alias("allowed"))
+    tallied = candidates.join(errors, "items", "left").fillna({"allowed": 0})
+    return materialize(tallied.where(_confidence() >= mining.min_confidence))
 
 
-def _of_long_baskets(
-    baskets: DataFrame, examples: DataFrame, least: int, mining: Mining
-) -> DataFrame:
-    """The rules among the tokens that ``baskets`` have, counted in all labelled URLs.
+def _minimal(rules: DataFrame) -> DataFrame:
+    holding = _fitting(rules.select(F.col("items").alias("tokens")), rules)
+    needless = holding.where(F.size("items") < F.size("tokens")).selectExpr("tokens AS items")
+    return rules.join(needless, "items", "left_anti")
 
-    A rule makes every longer combination needless, so none is grown from it.
-    """
-    occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token")).join(
-        baskets.select(F.explode("items").alias("token")).distinct(), "token", "left_semi"
+
+def _spelt_out(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """A rule for each choice of one token for every item, with the rarest first in ``tokens``."""
+    spellings = tokens.groupBy("item").agg(
+        F.max(F.col("support") + F.col("allowed")).alias("urls"),
+        F.collect_list("token").alias("choices"),
     )
-    examples = materialize(
-        occurrences.groupBy("url", "blocked").agg(F.collect_list("token").alias("tokens"))
+    entries = rules.withColumn("item", F.explode("items"))
+    listed = (
+        skew_safe_lookup(entries, spellings, ["item"], "items")
+        .groupBy("items", "support", "allowed")
+        .agg(F.sort_array(F.collect_list(F.struct("urls", "choices")))["choices"].alias("choices"))
     )
-    is_rule = F.col("confidence") >= mining.min_confidence
-    level = materialize(_tally(occurrences.withColumn("items", F.array("token")), "items"))
-    rules = level.where(is_rule)
-    while not (stems := level.where(~is_rule)).isEmpty():
-        level = materialize(_grown(examples, stems, least))
-        rules = rules.unionByName(level.where(is_rule))
-    return rules.select("items")
 
+    def extended(begun: Column, choices: Column) -> Column:
+        def with_each(some: Column) -> Column:
+            return F.transform(choices, lambda token: F.array_append(some, token))
 
-def _frequent_combinations(
-    examples: DataFrame, tokens: DataFrame, least: int, mining: Mining
-) -> DataFrame:
-    """The sorted ``items`` that at least ``least`` blocked URLs have, some of them twice.
+        return F.flatten(F.transform(begun, with_each))
 
-    A combination is frequent among the short baskets alone, or else a long one has all its tokens.
-    Of the latter, those that cannot be rules are left out.
-    """
-    blocked = examples.where("blocked").select("url", F.explode("tokens").alias("token"))
-    occurrences = blocked.join(tokens, "token")
-    baskets, is_long = _baskets(occurrences), F.size("items") > _SHORT_BASKET
-    found = _of_short_baskets(baskets.where(~is_long), least)
-    if not (long := baskets.where(is_long)).isEmpty():
-        found = found.unionByName(_of_long_baskets(long, examples, least, mining))
-    return found.select(F.sort_array("items").alias("items"))
+    nothing_yet = F.array(F.array()).cast("array<array<string>>")
+    chosen = F.explode(F.aggregate("choices", nothing_yet, extended))
+    return listed.select(chosen.alias("tokens"), "support", "allowed")
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -168,27 +150,34 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     ``support`` counts the blocked URLs that have all ``items``, and ``anchor`` is the rarest item.
     Rows with a null URL or label are ignored. Repeated rows count once, and a URL with both labels
     counts once for each. Without enough blocked URLs there are no rules.
+
+    Every token of a very long URL counts. The work doubles with each token that enough blocked URLs
+    share and that other URLs tell apart from the rest; a higher ``min_support`` bounds it.
     """
     examples = labelled.select("url", "blocked").dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
-    n_blocked = examples.where("blocked").count()
+    n_blocked, n_allowed = examples.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()
     least = max(mining.min_count, math.ceil(mining.min_support * n_blocked), 1)
-    tokens = _tally(examples.select("blocked", F.explode("tokens").alias("token")), "token")
-    tokens = broadcast_if_small(tokens.where(F.col("support") >= least))
-
-    candidates = (
-        _frequent_combinations(examples, tokens, least, mining)
-        .withColumn("token", F.explode("items"))
-        .join(tokens, "token")
-        .groupBy("items")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
-    )
-    tallied = _tally(_fitting(examples, candidates), "items", "anchor").drop("urls")
-    rules = materialize(tallied.where(F.col("confidence") >= mining.min_confidence))
-    needless = _fitting(rules.select(F.col("items").alias("tokens")), rules).where(
-        F.size("items") < F.size("tokens")
+    occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
+    tokens = _frequent_tokens(occurrences, least)
+
+    # A token that is a rule makes longer ones needless. One that all allowed URLs have shuts out
+    # none of them, so any rule is at least as sure without it.
+    is_rule = _confidence() >= mining.min_confidence
+    rules = tokens.where(is_rule).select(F.array("token").alias("tokens"), "support", "allowed")
+    combinable = tokens.where(~is_rule & (F.col("allowed") < n_allowed))
+    if not combinable.isEmpty():
+        items = skew_safe_lookup(occurrences, combinable, ["token"], "url", "inner")
+        basket = F.sort_array(F.collect_set("item")).alias("tokens")
+        baskets = materialize(items.groupBy("url", "blocked").agg(basket))
+        longer = _minimal(_sure_itemsets(baskets, combinable, least, mining))
+        rules = rules.union(_spelt_out(longer, combinable))
+    return rules.select(
+        F.sort_array("tokens").alias("items"),
+        F.col("tokens")[0].alias("anchor"),
+        "support",
+        _confidence().alias("confidence"),
     )
-    return rules.join(needless.select(F.col("tokens").alias("items")), "items", "left_anti")
 
 
 def _site_rule(host: Column, path: Column, site_rules: Sequence[SiteRule]) -> Column:
@@ -210,18 +199,19 @@ def judge_urls(
     ``rule`` names. Without one, a URL is blocked if a rule of ``mine_block_rules`` fits it.
     ``mined_rule`` and ``confidence`` show the surest such rule, on ties the first by its tokens.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Ids are passed
-    through, repeated rows get equal results, other columns are ignored, and no rows give no rows.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A very long one
+    is read whole. Ids are passed through, repeated rows get equal results, other columns are
+    ignored, and no rows give no rows.
     """
     pages = pages.select("page_id", "url")
-    urls = pages.select("url", url_tokens(F.col("url")).alias("tokens"))
+    urls = pages.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
     surest = F.min_by(F.array_join("items", " "), F.struct(-F.col("confidence"), "items"))
     flagged = (
         _fitting(urls, mined_rules.select("anchor", "items", "confidence"))
         .groupBy("url")
         .agg(surest.alias("mined_rule"), F.max("confidence").alias("confidence"))
     )
-    rows = lookup(pages, flagged, ["url"]).withColumns(url_parts(F.col("url")))
+    rows = skew_safe_lookup(pages, flagged, ["url"], "page_id").withColumns(url_parts(F.col("url")))
     rows = rows.withColumn("site", _site_rule(F.col("host"), F.col("path"), site_rules))
     blocked = F.coalesce("site.blocked", F.col("mined_rule").isNotNull())
     return rows.select(

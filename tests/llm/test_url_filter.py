@@ -7,8 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quoteyard.llm import queries
 from quoteyard.llm.settings import SITE_RULES
 from quoteyard.llm.url_filter import SiteRule, judge_urls, mine_block_rules
+from quoteyard.operators import joins
 from quoteyard.operators.reuse import materialize
 from tests.llm.corpus import CLASHING
 from tests.support import frame, values
@@ -41,23 +43,46 @@ def rules():
     return materialize(mine_block_rules(labelled(crawl(1, 600) + odd)))
 
 
+def minimal_rules(rows):
+    labels = {}
+    for row in rows:
+        parts = zip(("host", "path"), row["url"].split("/", 3)[2:])
+        tokens = sorted({f"{name}:{t}" for name, part in parts for t in re.findall("[a-z]+", part)})
+        for size in range(1, len(tokens) + 1):
+            for items in combinations(tokens, size):
+                labels.setdefault(items, []).append(row["blocked"])
+    minimal = []
+    for items, seen in sorted(labels.items(), key=lambda entry: len(entry[0])):
+        passes = sum(seen) >= 10 and sum(seen) / len(seen) >= 0.8
+        if passes and not any(set(shorter) < set(items) for shorter, *_ in minimal):
+            minimal.append((list(items), sum(seen), sum(seen) / len(seen)))
+    return sorted(minimal)
+
+
 def test_rules_equal_the_minimal_ones_among_all_combinations():
     draw = random.Random(2)
     rows = [row | {"blocked": row["blocked"] != (draw.random() < 0.17)} for row in crawl(2, 900)]
-    labels = {}
-    for row in rows:
-        _, *host, topic = re.findall("[a-z]+", row["url"])
-        tokens = sorted([*[f"host:{name}" for name in host], f"path:{topic}"])
-        for items in (items for size in (1, 2, 3) for items in combinations(tokens, size)):
-            labels.setdefault(items, []).append(row["blocked"])
-    passing = {k: v for k, v in labels.items() if sum(v) >= 10 and sum(v) / len(v) >= 0.8}
-    expected = [
-        (list(items), sum(seen), sum(seen) / len(seen))
-        for items, seen in sorted(passing.items())
-        if not any(set(other) < set(items) for other in passing)
-    ]
-    mined = mine_block_rules(labelled(rows + rows[:99]))
-    assert expected and values(mined, "items", "support", "confidence") == expected
+    mined = values(mine_block_rules(labelled(rows + rows[:99])), "items", "support", "confidence")
+    assert mined and mined == minimal_rules(rows)
+
+
+def test_long_urls_give_the_minimal_rules_too():
+    draw, parts = random.Random(4), [*"abcdefgh", "i/j", "k/l/m"]
+    paths = [("/".join(draw.sample(parts, 9 if n < 25 else 6)), n) for n in range(120)]
+    rows = [{"url": f"http://test/{path}/{n}", "blocked": n < 25} for path, n in paths]
+    mined = values(mine_block_rules(labelled(rows)), "items", "support", "confidence")
+    assert mined and mined == minimal_rules(rows)
+
+
+def test_the_named_query_blocks_unlabelled_pages_by_a_mined_rule(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    rows = crawl(5, 600)
+    pages(row["url"] for row in rows).write.parquet(f"{tmp_path}/pages.parquet")
+    known = [{"doc_id": n, "quality": 1, "toxic": int(rows[n]["blocked"])} for n in range(300)]
+    labels = frame("doc_id bigint, quality int, toxic int", known)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    judged = values(queries.url_verdicts(spark, str(tmp_path)), "page_id", "verdict")
+    assert [verdict == "block" for _, verdict in judged] == [row["blocked"] for row in rows]
 
 
 def test_held_out_urls_get_their_labels(rules):
