@@ -46,8 +46,9 @@ class QualityRules:
     than ``min_words`` words, or less than the share ``min_left_share`` of its words, are left
     without its boilerplate.
 
-    A text counts as a near copy if frequent lines make up most of its characters. A line whose
-    texts are mostly near copies is their content, and stays in the one that shares most characters.
+    A text counts as a near copy if frequent lines make up most of its characters. A line is the
+    content of near copies if most of its texts are such, and the others alone would keep the limit.
+    It then stays in the near copy with the least id.
     """
 
     min_words: int = 10
@@ -104,17 +105,19 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return compared.where(above_share).select("key").distinct()
 
 
-def _keepers(found: DataFrame) -> DataFrame:
+def _keepers(found: DataFrame, rules: QualityRules) -> DataFrame:
     """``(key, keeper)`` for each frequent line in ``found`` that is the content of near copies.
 
-    All lines rank their texts alike, ties by fingerprint, so the first of a group stays whole.
+    All lines rank their texts alike, so the first of a group stays whole.
     """
-    texts = found.groupBy("host", "fingerprint", "text_chars").agg(
+    texts = found.groupBy("host", "fingerprint", "first_id", "text_chars").agg(
         F.sum("chars").alias("shared"), F.collect_set("key").alias("keys")
     )
     is_copy = 2 * F.col("shared") > F.col("text_chars")
-    first = F.min(F.when(is_copy, F.struct(-F.col("shared"), "fingerprint")))["fingerprint"]
-    keeper = F.when(2 * F.count_if(is_copy) > F.count("*"), first).alias("keeper")
+    copies, others = F.count_if(is_copy), F.count_if(~is_copy)
+    rank = F.struct(F.isnull("first_id"), "first_id", "fingerprint")
+    is_content = (copies > others) & (others <= rules.max_line_documents)
+    keeper = F.when(is_content, F.min(F.when(is_copy, rank))["fingerprint"]).alias("keeper")
     return texts.withColumn("key", F.explode("keys")).groupBy("key").agg(keeper).dropna()
 
 
@@ -144,16 +147,18 @@ def _with_boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
     keys, identity = _line_keys(F.col("lines"), F.col("host")), ["host", "fingerprint"]
     chars = F.transform("lines", lambda line: F.when(line.rlike(WORD), F.length(line)).otherwise(0))
     rows = with_costly_columns(rows, fingerprint=fingerprint("document.text"))
-    texts = rows.select(*identity, keys.alias("keys"), chars.alias("chars"))
-    texts = materialize(texts.dropDuplicates(identity))
+    texts = rows.select(*identity, "document.doc_id", keys.alias("keys"), chars.alias("chars"))
+    shared = [F.first(name).alias(name) for name in ("keys", "chars")]
+    texts = materialize(texts.groupBy(*identity).agg(F.min("doc_id").alias("first_id"), *shared))
     frequent = materialize(_frequent_lines(texts, rules))
+    of_text = [*identity, "first_id", "text_chars"]
     lines = (
         texts.withColumn("text_chars", F.aggregate("chars", F.lit(0), lambda a, b: a + b))
-        .select(*identity, "text_chars", F.posexplode(F.arrays_zip("keys", "chars")))
-        .selectExpr(*identity, "text_chars", "pos AS place", "col.keys AS key", "col.chars")
+        .select(*of_text, F.posexplode(F.arrays_zip("keys", "chars")))
+        .selectExpr(*of_text, "pos AS place", "col.keys AS key", "col.chars")
     )
     if frequent.count() <= INLINE_LINES:
-        spared = _keepers(lines.join(F.broadcast(frequent), "key"))
+        spared = _keepers(lines.join(F.broadcast(frequent), "key"), rules)
         spared = _listed(spared.select(F.xxhash64("key", "keeper")))
         marks = F.expr(
             f"transform(keys, key -> (key IN ({_listed(frequent)})) IS TRUE"
@@ -162,7 +167,7 @@ def _with_boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         return with_costly_columns(rows.withColumn("keys", keys), boilerplate=marks)
 
     found = materialize(salted_lookup(lines, frequent, ["key"], "fingerprint", "inner"))
-    found = salted_lookup(found, _keepers(found), ["key"], "fingerprint")
+    found = salted_lookup(found, _keepers(found, rules), ["key"], "fingerprint")
     found = found.where(~F.col("keeper").eqNullSafe(F.col("fingerprint"))).groupBy(*identity)
     places = found.agg(F.sort_array(F.collect_list("place")).alias("places"))
     placed = salted_lookup(rows.drop("lines"), places, identity, "document.doc_id")
@@ -184,8 +189,9 @@ def judge_documents(
     - ``n_repeat_words``, the words in five-word windows that occur more than once;
     - ``n_removed_lines`` of boilerplate, and ``n_left_words`` without them.
 
-    A null text counts as empty and is rejected. Null hosts are one host. Blank lines are never
-    removed. Ids decide nothing, repeated rows get equal results, and no rows give no rows.
+    A null text counts as empty and is rejected, and a very long one is read whole. Null hosts are
+    one host. Blank lines are never removed. Among near copies, null ids rank last and ties go to
+    the least fingerprint. Repeated rows get equal results, and no rows give no rows.
     """
     prepare_session(docs.sparkSession)
     text = text_or_empty("document.text")

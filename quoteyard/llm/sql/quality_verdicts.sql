@@ -2,12 +2,15 @@ WITH texts AS (
   SELECT row_number() OVER (ORDER BY source, text) AS text_id, *,
     sha256(text) AS fingerprint,
     regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
-  FROM (SELECT DISTINCT source, coalesce(text, '') AS text FROM documents)
+  FROM (
+    SELECT source, coalesce(text, '') AS text, min(doc_id) AS first_id FROM documents GROUP BY ALL
+  )
 ), lines AS (
   SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
     regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS plain
   FROM (
-    SELECT text_id, source, fingerprint, unnest(string_split(text, chr(10))) AS line FROM texts
+    SELECT text_id, source, first_id, fingerprint, unnest(string_split(text, chr(10))) AS line
+    FROM texts
   )
 ), tallied AS (
   SELECT *, count(DISTINCT text_id) OVER (PARTITION BY source, plain) > 10 AS frequent
@@ -19,7 +22,8 @@ WITH texts AS (
 ), marked AS (
   SELECT *, frequent AND NOT (
     2 * count(DISTINCT text_id) FILTER (is_copy) OVER same > count(DISTINCT text_id) OVER same
-    AND text_id = first_value(text_id) OVER (same ORDER BY is_copy DESC, shared DESC, fingerprint)
+    AND count(DISTINCT text_id) FILTER (NOT is_copy) OVER same <= 10
+    AND text_id = first_value(text_id) OVER (same ORDER BY is_copy DESC, first_id, fingerprint)
   ) AS removed
   FROM weighed WINDOW same AS (PARTITION BY source, plain)
 ), line_counts AS (

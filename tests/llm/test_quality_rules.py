@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -5,7 +9,7 @@ from quoteyard.llm import quality_rules, queries
 from quoteyard.llm.quality_rules import QualityRules, filter_documents, judge_documents
 from quoteyard.llm.sql import statement
 from quoteyard.operators.reuse import materialize
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words_of
 from tests.support import as_dicts, assert_same_rows, physical_plan, values
 
 FOOTER = "Page {} of the example site, where every page ends in these very same words"
@@ -76,6 +80,58 @@ def test_each_group_of_near_copies_leaves_one_whole_document(either_plan):
     assert sorted(bodies) == sorted(map(prose, [*range(60), "one", "other"]))
 
 
+def test_thin_pages_do_not_make_their_banner_content_and_near_copies_leave_their_least_id():
+    thin = [f"{FOOTER.format(n)}\n{'x' * n}y" for n in range(40)]
+    real = [f"{FOOTER.format(n)}\n{prose(n)}" for n in range(20)]
+    copies = [f"{prose('copy')}\nSeen {'x' * n}" for n in range(40)]
+    kept = filter_documents(documents(numbered(thin + real + copies)))
+    assert values(kept, "doc_id") == [*range(40, 61)]
+
+
+def plain_verdicts(texts):
+    """``(doc_id, clean_text, kept)`` for the distinct texts of one host."""
+
+    def plain(line):
+        return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
+
+    pages = [text.split("\n") for text in texts]
+    owners = {}
+    for n, lines in enumerate(pages):
+        for key in set(map(plain, lines)) - {""}:
+            owners.setdefault(key, []).append(n)
+    frequent = {key for key, having in owners.items() if len(having) > 10}
+
+    def is_copy(n):
+        worded = filter(plain, pages[n])
+        return sum(len(line) if plain(line) in frequent else -len(line) for line in worded) > 0
+
+    def keeper(key):
+        copies = list(filter(is_copy, owners[key]))
+        return copies[0] if len(owners[key]) - len(copies) <= min(len(copies) - 1, 10) else None
+
+    keepers = {key: keeper(key) for key in frequent}
+    for n, lines in enumerate(pages):
+        clean = "\n".join(line for line in lines if keepers.get(plain(line), n) == n)
+        words, left = words_of(texts[n]), len(words_of(clean))
+        fives = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        counts = Counter(fives)
+        repeated = {i + k for i, five in enumerate(fives) if counts[five] > 1 for k in range(5)}
+        yield n, clean, 5 * len(repeated) <= len(words) <= 4 * left and left >= 10
+
+
+def test_verdicts_equal_those_of_plain_python(either_plan):
+    draw = random.Random(1)
+    stock = [prose(n, draw.randint(1, 25)) + " {}" for n in range(60)] + ["", " "]
+
+    def text(n):
+        lines = [line.format(n) for line in draw.choices(stock, k=draw.randint(1, 6))]
+        return "\n".join([*lines, prose(-n, draw.choice([2, 9, 60]))])
+
+    texts = list(map(text, range(200)))
+    judged = judge_documents(documents(numbered(texts)))
+    assert values(judged, "document.doc_id", "clean_text", "kept") == list(plain_verdicts(texts))
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_frequent():
     texts = [prose(1)] * 40 + [prose(2, 900) + "\nagain" * 20]
     assert filter_documents(documents(numbered(texts))).where("n_chars > 400").count() == 41
