@@ -25,6 +25,7 @@ from quoteyard.operators.reuse import with_costly_columns
 
 # Entropy sums are kept in whole units of this size, so that sliding adds up no rounding errors.
 _UNITS_PER_BIT = 2**30
+_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,14 @@ KNOWN_SECRETS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 28, 3.6),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 20, 3.75),
 )
 
 # Strings that look random and are harmless.
 ALLOW_LIST = (
-    # Words, numbers, and the paths and identifiers made of them.
-    r"^(?:(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]*+(?:[-_/+]++|$))++$",
+    # Words of up to 24 letters, numbers, and the paths and identifiers made of them.
+    r"^(?:(?:[a-z]{0,24}+(?:[A-Z][a-z]{2,23}+)*+|[A-Z]{1,24}+)[0-9]*+(?:[-_/+]++|$))++$",
     # UUIDs.
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     # Integrity digests of web pages and lock files.
@@ -130,6 +132,16 @@ def highest_entropy(run: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(codes, slide) / (window * _UNITS_PER_BIT)
 
 
+def _has_random_window(run: Column, characters: CharacterClass) -> Column:
+    """A long run is scanned in overlapping stretches, and no further than its first random one."""
+    window = characters.window
+    overlapping = f"(?=(.{{{window},{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}"
+    return F.exists(
+        F.regexp_extract_all(run, F.lit(f"(?s){overlapping}"), 1),
+        lambda stretch: highest_entropy(stretch, characters) >= characters.min_entropy,
+    )
+
+
 def _spans(text: Column, pattern: str, rank: int, accept: Callable[[Column], Column]) -> Column:
     """``(start, rank, end)`` of the accepted matches, placed by the lengths of all before them."""
 
@@ -165,14 +177,10 @@ def _random_spans(
 ) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
-    def is_random(rest: Column) -> Column:
-        long_enough = F.length(rest) >= characters.window
-        return long_enough & (highest_entropy(rest, characters) >= characters.min_entropy)
-
     def looks_random(run: Column) -> Column:
         # Anchored entries apply to each remaining part too, such as the path around a UUID.
         parts = F.transform(F.split(run, allowed), lambda part: F.regexp_replace(part, allowed, ""))
-        return let(F.array_join(parts, ""), is_random)
+        return _has_random_window(F.array_join(parts, ""), characters)
 
     runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
     return _spans(text, runs, rank, looks_random)
@@ -193,7 +201,7 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
 
     Positions count code points from 0, and ``end`` is exclusive. A span covers the whole match or
     run. Spans of different kinds may overlap, but entropy reports nothing that the spans before it
-    already cover. A null or empty text has none.
+    already cover. A null or empty text has none, and a very long one is searched whole.
     """
     text, n_known = text_or_empty(text), len(rules.known)
     kinds = F.array(*[F.lit(rule.kind) for rule in (*rules.known, *rules.classes)])

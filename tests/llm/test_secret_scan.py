@@ -1,5 +1,6 @@
 """Every password, key and token in this file is made up for the tests."""
 
+import base64
 import hashlib
 import math
 import random
@@ -88,11 +89,25 @@ def test_entropy_finds_what_no_pattern_knows():
     ]
 
 
-def test_nearly_all_random_keys_are_found_and_no_prose():
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_letters + string.digits, string.ascii_lowercase, string.ascii_uppercase],
+)
+def test_nearly_all_random_keys_are_found(alphabet):
     draw = random.Random(3)
-    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(300)]
+    keys = ["".join(draw.choices(alphabet, k=32)) for _ in range(300)]
     assert sum(map(bool, spans_in(keys))) >= 297
-    assert not any(spans_in([prose(n, 300) for n in range(100)]))
+
+
+def test_prose_holds_no_secret_even_with_long_words():
+    long_words = "uncharacteristically ELECTROENCEPHALOGRAPHIC Kraftfahrzeughaftpflicht"
+    assert not any(spans_in([long_words, *[prose(n, 300) for n in range(100)]]))
+
+
+def test_a_window_is_found_across_the_edge_of_a_stretch_and_a_long_run_is_one_span():
+    runs = ["z1" * n + RANDOM[:20] + "z1" * 200 for n in range(115, 135)]
+    runs.append(base64.b64encode(random.Random(4).randbytes(1_500_000)).decode())
+    assert spans_in(runs) == [[("entropy_mixed", 0, len(run))] for run in runs]
 
 
 def test_the_allow_list_suppresses_entropy_but_not_known_kinds():
