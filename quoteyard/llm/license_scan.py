@@ -146,8 +146,9 @@ def scan_licenses(
     notice scores the share, by IDF, of its words that stand within ``slack`` words of their place,
     and needs ``min_coverage``.
 
-    A null or empty text has no words and no matches. Ids are passed through, repeated rows get
-    equal results, other columns are ignored, and no rows give no rows.
+    A null or empty text has no words and no matches, and a very long one is searched whole. Ids are
+    passed through, repeated rows get equal results, other columns are ignored, and no rows give no
+    rows.
     """
     idf, size = inverse_frequencies(docs, templates), len(templates)
     listed = json.dumps([_compiled(template, idf, slack) for template in templates])

@@ -140,9 +140,10 @@ def plan_mix(
     its ``copies`` and the words ``taken``. A source misses its target by at most its largest
     document. The same rows and ``seed`` give the same mix, however they are partitioned.
 
-    A null text has no words. The null source is a source like any other. A source without a
-    positive weight is not taken, and the weights of one that is listed twice add up. Null ids and
-    repeated rows are documents of their own. Other columns are ignored, and no rows give no rows.
+    A null text has no words, and a very long one is taken whole or not at all. The null source is a
+    source like any other. A source without a positive weight is not taken, and the weights of one
+    that is listed twice add up. Null ids and repeated rows are documents of their own. Other
+    columns are ignored, and no rows give no rows.
     """
     rows = materialize(
         docs.select(
@@ -194,5 +195,8 @@ def mix_documents(
         chosen = plan.where(F.col("repeated") == repeated).drop("repeated")
         return null_safe_join(rows, broadcast_if_small(chosen), key)
 
-    once = taken(repeated=False).unionByName(taken(repeated=True).dropDuplicates(key))
+    once = taken(repeated=False)
+    # Without repeated rows, the texts are joined only once.
+    if not plan.where("repeated").isEmpty():
+        once = once.unionByName(taken(repeated=True).dropDuplicates(key))
     return unwrapped(once.select("document", F.explode(span(F.lit(0), F.col("copies")))))

@@ -128,7 +128,8 @@ def pack_documents(
     A null or empty text is the end id alone. Null ids come last, and rows with one id are ordered
     by a hash of their texts. Rows that repeat both are numbered from 0 in ``repeat``, and repeats
     follow at the end of their shard, so that a model does not meet a text next to its own copy.
-    Other columns are ignored, and no rows give no rows.
+    A very long text fills as many sequences as it needs. Other columns are ignored, and no rows
+    give no rows.
     """
     repeat = F.row_number().over(Window.partitionBy("key", "shard").orderBy("key")) - 1
     rows = in_id_order(docs, packing.shard_bytes).withColumn("repeat", repeat)
@@ -139,7 +140,9 @@ def pack_documents(
 def padded_sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
     """Join pieces into ``(sequence_id, n_tokens, piece_offsets, ids)``.
 
-    ``ids`` is padded to the full length, unless ``n_tokens`` is a power of two.
+    ``ids`` is padded to the full length, unless ``n_tokens`` is a power of two. The pieces are
+    those of ``pack_documents``, which have no null here and no repeated place. Other columns are
+    ignored, and no rows give no rows.
     """
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

@@ -213,8 +213,8 @@ class QualityModel:
 
         ``weak_label`` is the labellers' posterior and ``score`` the scorer's probability that the
         document is good. It is kept at ``threshold`` or above. A null, empty or blank text gets 0
-        for both. Ids are passed through, repeated rows get equal results, other columns are
-        ignored, and no rows give no rows.
+        for both, and a very long one is scored by all its words. Ids are passed through, repeated
+        rows get equal results, other columns are ignored, and no rows give no rows.
         """
         rows = docs.select(F.col("doc_id").cast("bigint"), "text")
         scored = map_texts(rows, self._score, "doc_id bigint, weak_label double, score double")

@@ -111,8 +111,9 @@ class TokenStore:
         """Encode ``docs`` and store them by ascending id, ``shard_bytes`` of text to a file.
 
         A null or empty text is the end id alone. Null ids come last, rows with one id are ordered
-        by a hash of their texts, and repeated rows are each stored. Other columns are ignored, and
-        no rows give an empty store. A folder that already holds a store is an error.
+        by a hash of their texts, and repeated rows are each stored. A very long text is one frame
+        like any other. Other columns are ignored, and no rows give an empty store. A folder that
+        already holds a store is an error.
         """
         self._folder.make("frames")
         write = partial(_write_shard, uri=self._frames, vocabulary=vocabulary, level=level)

@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,6 +45,30 @@ def test_sources_take_the_cycle_by_code_point_with_null_last():
     assert cycled == {"": 3, "B": 1, "a": 2, "b": 3, "É": 1, None: 2}
 
 
+def plain_targets(totals, shares, budget):
+    targets = {name: budget * share / sum(shares.values()) for name, share in shares.items()}
+    full = {name: 2 * totals[name] for name in shares if targets[name] > 2 * totals[name]}
+    if not full:
+        return targets
+    rest = {name: share for name, share in shares.items() if name not in full}
+    return full | plain_targets(totals, rest, budget - sum(full.values()))
+
+
+def test_small_sources_get_the_best_of_all_mixes_that_balance_their_documents():
+    draw = random.Random(1)
+    sizes = {name: draw.choices(range(1, 50 * n), k=7) for n, name in enumerate("abcdef", 1)}
+    totals = {name: sum(own) for name, own in sizes.items()}
+    shares = dict(zip(sizes, (3.0, 1.0, 2.0) * 2))
+    plan = plan_mix(documents(sized(**sizes)), weights(*shares.items()), 1.5, 2)
+    targets = plain_targets(totals, shares, 1.5 * sum(totals.values()))
+    for name, target, taken in values(plan.groupBy("source", "target").sum("taken")):
+        epochs = targets[name] / totals[name]
+        mixes = product({int(np.floor(epochs)), int(np.ceil(epochs))}, repeat=7)
+        balanced = [np.dot(mix, sizes[name]) for mix in mixes if abs(sum(mix) - 7 * epochs) <= 1]
+        assert target == pytest.approx(targets[name])
+        assert abs(taken - target) == pytest.approx(min(abs(words - target) for words in balanced))
+
+
 def test_excess_is_reshared_until_no_target_is_above_its_limit():
     # Of 1500 words, a would get 750 and is full at 200. Then b would get 433 and is full at 400.
     docs = documents(sized(a=[100], b=[200], c=[350, 350]))

@@ -1,5 +1,11 @@
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from quoteyard.llm.quality_model import ABSTAIN, BAD, GOOD, LabelModel, fit_quality_model
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
@@ -39,6 +45,73 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert ((fitted.posterior(votes) > 0.5) == good.T).mean() > (majority == good.T).mean()
 
 
+def plain_posterior(votes, prior, right_on_bad, right_on_good):
+    def likelihood(accuracies, right):
+        cast = [(vote, p) for vote, p in zip(votes, accuracies) if vote != ABSTAIN]
+        return math.prod(p if vote == right else 1 - p for vote, p in cast)
+
+    good = prior * likelihood(right_on_good, GOOD)
+    return good / (good + (1 - prior) * likelihood(right_on_bad, BAD))
+
+
+def test_the_estimate_equals_plain_expectation_maximisation_over_single_documents():
+    random = np.random.default_rng(5)
+    votes = np.where((random.random((300, 4)) < 0.85) == (random.random((300, 1)) < 0.7), GOOD, BAD)
+    votes[random.random(votes.shape) < 0.2] = ABSTAIN
+
+    def accuracy(column, weights, right):
+        cast = [(vote, weight) for vote, weight in zip(column, weights) if vote != ABSTAIN]
+        return (sum(w for vote, w in cast if vote == right) + 2) / (sum(w for _, w in cast) + 3)
+
+    rows, columns = votes.tolist(), votes.T.tolist()
+    good = [float(BAD not in row) for row in rows]
+    for _ in range(100):
+        on_bad = [accuracy(column, [1 - one for one in good], BAD) for column in columns]
+        on_good, prior = [accuracy(column, good, GOOD) for column in columns], (sum(good) + 1) / 302
+        good = [plain_posterior(row, prior, on_bad, on_good) for row in rows]
+    fitted = LabelModel.estimate(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.posterior(votes) == pytest.approx(good, abs=1e-4)
+
+
+def plain_signals(words, stop_words):
+    stops = [word for word in words if word.rstrip(".,").lower() in stop_words]
+    fives = [words[i : i + 5] for i in range(len(words) - 4)]
+    repeated = {i + k for i, five in enumerate(fives) if fives.count(five) > 1 for k in range(5)}
+    counts = {
+        "plain_words": sum(bool(re.fullmatch("[A-Za-z][a-z]*[.!]?", word)) for word in words),
+        "symbol_words": sum(bool(re.search("[$|]|!!", word)) for word in words),
+        "capital_words": sum(map(str.isupper, words)),
+        "stop_words": len(stops),
+        "commonest_word": max(Counter(words).values()),
+        "distinct_words": len(set(words)),
+        "echoed_words": sum(a == b for a, b in pairwise(words)),
+        "repeated_windows": len(repeated),
+    }
+    variety = {"stop_word_variety": min(len(set(stops)) / 10, 1)}
+    return {name: count / len(words) for name, count in counts.items()} | variety
+
+
+def test_weak_labels_and_scores_equal_those_of_plain_python(model):
+    def vote(labeller, signal):
+        goodness = (signal - labeller.bad) / (labeller.good - labeller.bad)
+        return BAD if goodness <= 0 else GOOD if goodness >= 1 else ABSTAIN
+
+    rows = corpus(range(2000, 2040))
+    for row, scored in zip(rows, as_dicts(model.score(documents(rows)).orderBy("doc_id"))):
+        words = row["text"].split()
+        signals = plain_signals(words, model.stop_words)
+        votes = [
+            vote(one, signals[one.signal]) if len(words) >= one.min_words else ABSTAIN
+            for one in model.labellers
+        ]
+        features = {word: math.sqrt(n / len(words)) for word, n in Counter(words).items()}
+        features |= {f"{name} {int(10 * signal)}": 1 for name, signal in signals.items()}
+        slots = [xxh3_64_intdigest(name.encode()) % len(model.weights) for name in features]
+        log_odds = model.intercept + model.weights[slots] @ list(features.values())
+        assert scored["weak_label"] == pytest.approx(plain_posterior(votes, **vars(model.labels)))
+        assert scored["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_held_out_documents_are_classified(model):
     kept = values(model.score(documents(corpus(range(1000, 1400)))), "doc_id", "kept")
     assert np.mean([verdict == bool(n % 5) for n, verdict in kept]) >= 0.99
