@@ -1,3 +1,3 @@
 """Load, maintain and analyse exchange market data with PySpark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
