@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.operators.grouping import with_group_stats
 from quoteyard.operators.joins import salted_lookup
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted, materialize
 
 _DIRECTIONS = (("high", "low"), ("low", "high"))
 
@@ -95,7 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node, which itself gets no row. This is the alternating
     star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    edges = compacted(edges.select("high", "low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
+        edges = compacted(_small_star(compacted(_large_star(edges))).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

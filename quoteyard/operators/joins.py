@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteyard.functions.times import floor_div
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import measured
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 SALTS = 64
@@ -67,9 +67,8 @@ def narrowed(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``rows`` checkpointed, and about how many bytes they hold, which the same job finds out."""
-    seen, size = Observation(), F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-    return materialize(rows.observe(seen, size.alias("bytes"))), seen.get["bytes"] or 0
+    """``rows`` checkpointed, and their bytes as JSON, which leaves out no nested value."""
+    return measured(rows, F.octet_length(F.to_json(F.struct(*rows.columns))))
 
 
 def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from quoteyard.filesystem import scratch_folder
 from quoteyard.session import shared_folder
 
+TASK_BYTES = 8 * 1024 * 1024
+_VALUE_BYTES = 8
 _EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -20,6 +24,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, row_bytes: Column) -> tuple[DataFrame, int]:
+    """``rows`` checkpointed, and the sum of their ``row_bytes``, which the same job finds out.
+
+    A checkpoint keeps the partitions of the step that made it, however few rows are left in them.
+    This one is read by a task for every ``TASK_BYTES``, or by one on each core if that is more.
+    """
+    seen = Observation()
+    saved = materialize(rows.observe(seen, F.sum(row_bytes).alias("bytes")))
+    size, cores = seen.get["bytes"] or 0, rows.sparkSession.sparkContext.defaultParallelism
+    return saved.coalesce(max(math.ceil(size / TASK_BYTES), cores)), size
+
+
+def _rough_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, ArrayType):
+        content = F.array_size(field.name).cast("bigint") * _VALUE_BYTES
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content).cast("bigint") + _VALUE_BYTES
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for unordered rows that may be far fewer than they were before."""
+    return measured(rows, sum(map(_rough_bytes, rows.schema)))[0]
+
+
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold ``rows`` as Parquet in the shared folder for the length of a ``with`` block.

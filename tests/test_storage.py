@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteyard.filesystem import Folder
 from quoteyard.operators.constraints import ConstraintError
-from quoteyard.operators.reuse import materialize, shuffles_freed_early, staged
+from quoteyard.operators.reuse import compacted, materialize, shuffles_freed_early, staged
 from quoteyard.schemas import DIVIDENDS, HISTORY, PAGE_ARCHIVE, SECURITIES
 from quoteyard.session import shared_folder
 from quoteyard.sources.history_reads import bars_on_days, on_days
@@ -289,6 +289,23 @@ def test_shuffle_files_can_be_freed_as_soon_as_a_checkpoint_holds_their_result(s
     assert rows.count() == 300_000
 
 
+def test_a_checkpoint_is_read_by_as_many_tasks_as_its_size_calls_for(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    hundred_bytes = "id", "repeat('x', 60) AS text", "array(id, id) AS pair"
+    rows = spark.range(0, 100 * cores, 1, 4 * cores).selectExpr(*hundred_bytes)
+    assert compacted(rows).rdd.getNumPartitions() == cores
+    monkeypatch.setattr("quoteyard.operators.reuse.TASK_BYTES", 5000)
+    saved = compacted(rows)
+    assert saved.rdd.getNumPartitions() == 2 * cores
+    assert sorted(saved.collect()) == rows.collect()
+
+
+@pytest.mark.parametrize(("condition", "left"), [("false", 0), ("id < 0", 0), ("true", 3)])
+def test_empty_tables_and_null_values_can_be_compacted(spark, condition, left):
+    rows = spark.range(3).where(condition).selectExpr("string(NULL) AS text", "array(NULL) AS list")
+    assert compacted(rows).count() == left
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
