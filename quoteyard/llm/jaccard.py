@@ -39,7 +39,7 @@ from quoteyard.llm.text_crowds import crowds_of, links_in_crowds
 from quoteyard.llm.words import shingles
 from quoteyard.operators.grouping import concat, with_group_stats
 from quoteyard.operators.joins import broadcast_if_small, null_safe_join, salted_lookup
-from quoteyard.operators.reuse import materialize, shuffles_freed_early, staged
+from quoteyard.operators.reuse import compacted, shuffles_freed_early, staged
 
 BLOCK_TEXTS = 1024
 _BLOCK_BYTES = 4 * 1024 * 1024
@@ -91,7 +91,7 @@ class _Search:
         )
         schema = "id bigint, fingerprint binary, bytes int, signature array<bigint>"
         signed = partial(sign, similarity=similarity)
-        self._signed = materialize(map_texts(self._docs, signed, schema))
+        self._signed = compacted(map_texts(self._docs, signed, schema))
         worded = self._signed.where(F.size("signature") > 0)
         self._nodes = distinct_nodes(worded, "bytes", "signature")
         buckets = F.posexplode("signature").alias(*_BUCKET)
@@ -110,7 +110,7 @@ class _Search:
             texts = self._texts(nodes.join(candidates, "node", "left_semi"))
             rows = texts.join(_details(nodes, "copies"), "node").join(candidates, "node")
             verify = partial(_verify, similarity=self._similarity)
-            return materialize(map_groups(rows, _TILE, verify, FINDINGS, order=["side"]))
+            return compacted(map_groups(rows, _TILE, verify, FINDINGS, order=["side"]))
 
     def all_links(self) -> DataFrame:
         """The result of ``classify`` with every link counted.
@@ -125,7 +125,7 @@ class _Search:
             if not members.where(is_hot).isEmpty():
                 crowds = crowds_of(members.where(is_hot))
                 texts = self._texts(nodes.join(crowds, "node"), "crowd", "copies")
-                findings.append(links_in_crowds(materialize(texts), BLOCK_TEXTS, self._similarity))
+                findings.append(links_in_crowds(compacted(texts), BLOCK_TEXTS, self._similarity))
                 # A node outside all crowds gets one of its own, with a negative number.
                 crowd = F.coalesce("crowd", -1 - F.col("node"))
                 nodes = nodes.join(crowds, "node", "left").withColumn("crowd", crowd)
@@ -142,14 +142,14 @@ class _Search:
         # Two bands look at the same pairs, so that texts with equal signatures link their blocks.
         earlier = F.when(F.col("band") > 1, F.col("band")).otherwise(0)
         members = self._members.withColumn("earlier_bands", earlier)
-        blocks = materialize(in_blocks(members, _BUCKET, self._load))
+        blocks = compacted(in_blocks(members, _BUCKET, self._load))
         findings = self._findings(within_blocks(blocks), self._nodes)
         divided = blocks.where(F.col("blocks") > 1).select(*members.columns)
         if not divided.isEmpty():
             components = components_of(findings)
             known = components.selectExpr("node", "component AS root", "0L AS linked")
             divided = divided.join(components, "node", "left")
-            divided = materialize(divided.withColumn("component", F.coalesce("component", "node")))
+            divided = compacted(divided.withColumn("component", F.coalesce("component", "node")))
             tiles = self._open_tiles(divided, "component")
             findings = known.unionByName(self._findings(tiles, self._nodes))
         return classify(self._signed, self._nodes, findings).drop("n_links")

@@ -13,7 +13,7 @@ from quoteyard.llm.expressions import span
 from quoteyard.operators.graph import connected_components
 from quoteyard.operators.grouping import with_group_stats
 from quoteyard.operators.joins import salted_lookup
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 FINDINGS = "node bigint, root bigint, linked bigint"
 
@@ -29,7 +29,7 @@ def distinct_nodes(items: DataFrame, *payload: str) -> DataFrame:
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in payload],
     )
-    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    return compacted(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def in_blocks(
@@ -127,7 +127,7 @@ def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFra
     node is a class of its own.
     """
     degrees = findings.groupBy("node").agg(F.sum("linked").alias("linked"))
-    placed = materialize(
+    placed = compacted(
         nodes.join(components_of(findings), "node", "left")
         .join(degrees, "node", "left")
         .select(
@@ -138,7 +138,7 @@ def classify(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFra
         )
     )
     rank = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
-    led = materialize(with_group_stats(placed, ["component"], ["fingerprint"], leader=F.min(rank)))
+    led = compacted(with_group_stats(placed, ["component"], ["fingerprint"], leader=F.min(rank)))
     named = salted_lookup(items.select("id", "fingerprint"), led, ["fingerprint"], "id")
     leads = F.col("leader.first_id").eqNullSafe(F.col("id")) & (
         F.col("leader.fingerprint") == F.col("fingerprint")

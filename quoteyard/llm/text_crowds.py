@@ -32,7 +32,7 @@ from quoteyard.llm.words import shingles
 from quoteyard.operators.graph import connected_components
 from quoteyard.operators.grouping import concat, top_per_key, with_group_stats
 from quoteyard.operators.joins import broadcast_if_small, skew_safe_lookup
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 _FOUNDERS = 15
 _BLOCK_DIFFERENCES = 500_000
@@ -47,7 +47,7 @@ _DESCRIBED = (
 def crowds_of(members: DataFrame) -> DataFrame:
     """``(node, crowd)`` for the rows of hot buckets, whose least node is their ``anchor``."""
     anchors = F.min("anchor").alias("low"), F.collect_set("anchor").alias("anchors")
-    nodes = materialize(members.groupBy("node").agg(*anchors))
+    nodes = compacted(members.groupBy("node").agg(*anchors))
     bridges = nodes.withColumn("high", F.explode("anchors")).where("high > low")
     merged = connected_components(bridges).withColumnRenamed("node", "low")
     placed = skew_safe_lookup(nodes, merged, ["low"], "node")
@@ -88,7 +88,7 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     centres = map_groups(founders, ["crowd"], find_centres, "crowd bigint, centre array<bigint>")
     rows = skew_safe_lookup(texts, centres, ["crowd"], "node", "inner")
     rows = rows.select("crowd", "node", "copies", "text", "centre")
-    members = materialize(map_texts(rows, partial(_describe, similarity=similarity), _DESCRIBED))
+    members = compacted(map_texts(rows, partial(_describe, similarity=similarity), _DESCRIBED))
 
     entries = members.select("crowd", "node", F.explode("differences").alias("difference"))
     entries = with_group_stats(entries, ["crowd", "difference"], ["node"], owners=F.count("*"))
@@ -122,7 +122,7 @@ def _compared(kinds: DataFrame, block_kinds: int, similarity: Similarity) -> Dat
     tiles = in_tiles(kinds, ["crowd"], F.least(load, F.lit(1)), _is_central(similarity))
     tiles = tiles.withColumnRenamed("crowd", "bucket").withColumn("earlier_bands", F.lit(0))
     verify = partial(_verify, similarity=similarity)
-    return materialize(map_groups(tiles, ["bucket", "tile"], verify, FINDINGS, order=["side"]))
+    return compacted(map_groups(tiles, ["bucket", "tile"], verify, FINDINGS, order=["side"]))
 
 
 def links_in_crowds(texts: DataFrame, block_kinds: int, similarity: Similarity) -> DataFrame:
@@ -131,9 +131,9 @@ def links_in_crowds(texts: DataFrame, block_kinds: int, similarity: Similarity)
     alike, central = ["crowd", "size", "n_differences", "shared"], _is_central(similarity)
     members = _members(texts, similarity).where(similarity.links(size, 2 * size + own))
     kind = fingerprint(F.to_json(F.struct(*alike)))
-    members = materialize(members.drop("differences").withColumn("kind", kind))
+    members = compacted(members.drop("differences").withColumn("kind", kind))
     first = [F.min_by(name, "node").alias(name) for name in ("node", "signature", *alike)]
-    kinds = materialize(members.groupBy("kind").agg(*first, F.sum("copies").alias("copies")))
+    kinds = compacted(members.groupBy("kind").agg(*first, F.sum("copies").alias("copies")))
 
     compared = _compared(kinds, block_kinds, similarity)
     by_kind = concat([compared, kinds]).groupBy(F.col("node").alias("first_of_kind"))
