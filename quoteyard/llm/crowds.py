@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteyard.llm.batches import Batches, map_batches, map_groups
 from quoteyard.llm.linking import FINDINGS, findings_of, in_tiles, within_crowds
 from quoteyard.llm.vectors import by_dimension, cosines_of, matrices, sampled
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 _SAMPLE_SIZE = 1024
 _LEAST_SAMPLED = 3
@@ -76,7 +76,7 @@ def fold_crowds(
     """The findings for all links that a member of a crowd has, and the nodes that are in none."""
     place = partial(_place, centres=centres, threshold=threshold)
     schema = "node bigint, crowd bigint, settled boolean"
-    placed = materialize(map_batches(nodes.select("node", "vector"), place, schema))
+    placed = compacted(map_batches(nodes.select("node", "vector"), place, schema))
     tiles = in_tiles(placed, ["crowd"], F.lit(1 / _BLOCK), F.col("settled"))
     beyond = map_groups(
         tiles.join(nodes.select("node", "copies", "vector"), "node"),
@@ -85,4 +85,4 @@ def fold_crowds(
         FINDINGS,
     )
     findings = within_crowds(placed.where("settled"), nodes).unionByName(beyond)
-    return findings, materialize(nodes.join(placed.where("settled"), "node", "left_anti"))
+    return findings, compacted(nodes.join(placed.where("settled"), "node", "left_anti"))

@@ -39,7 +39,7 @@ from quoteyard.llm.pivots import best_offers, nearest_pivots, visits_of
 from quoteyard.llm.recall_audit import Audit, real_links
 from quoteyard.llm.vectors import NEAR, by_dimension, cosines_of, nearest
 from quoteyard.operators.grouping import concat
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 BLOCK_VECTORS = 1024
 # Neighbours with few visitors share a tile of about this many, which is as cheap to compare.
@@ -114,7 +114,7 @@ def _improved(
     links = F.array_distinct(F.flatten(F.collect_list("links")))
     doublings = F.greatest(F.ceil(F.log2((F.size(links) + 1) / descent.list_size)), F.lit(0))
     free = (descent.list_size * F.pow(2, doublings)).cast("int") - F.size(links)
-    return materialize(offers.groupBy("node").agg(links.alias("links"), best_offers(free)))
+    return compacted(offers.groupBy("node").agg(links.alias("links"), best_offers(free)))
 
 
 def _visits(graph: DataFrame, size: int, descent: Descent, salt: str) -> DataFrame:
@@ -219,7 +219,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     ``vec_id`` and ``embedding`` are ignored, and no rows give no rows.
     """
     is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
-    items = materialize(
+    items = compacted(
         embeddings.select(
             F.col("vec_id").cast("bigint").alias("id"),
             fingerprint(F.col("embedding").cast("string")).alias("fingerprint"),
@@ -232,7 +232,7 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     lists = graph.select("node", real_links().alias("links")).where(F.size("links") > 0)
     lists = lists.join(nodes.select("node", "copies"), "node")
     findings.append(map_batches(lists, _findings, FINDINGS))
-    return classify(items, nodes, materialize(concat(findings))).select(
+    return classify(items, nodes, compacted(concat(findings))).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),

@@ -21,7 +21,7 @@ from quoteyard.llm.batches import Batches, map_groups
 from quoteyard.llm.expressions import span
 from quoteyard.llm.linking import in_blocks
 from quoteyard.llm.vectors import NEAR, by_dimension, cosines_of, nearest
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 SAMPLE_PER_HOST = 512
 _BLOCK_VISITORS = 4096
@@ -69,7 +69,7 @@ def nearest_pivots(nodes: DataFrame, count: int, share: float, seed: int) -> Dat
         )
         compare = partial(_nearest_sampled, count=count)
         offers = map_groups(rows, ["bucket", "block"], compare, f"node bigint, near {NEAR}")
-        lists = materialize(offers.groupBy("node").agg(best_offers(count)))
+        lists = compacted(offers.groupBy("node").agg(best_offers(count)))
         if sampled_share >= share:
             return lists
         visits, sampled_share = visits_of(lists), sampled_share * max(SAMPLE_PER_HOST / count, 2)
