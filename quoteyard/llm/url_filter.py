@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quoteyard.llm.expressions import lower_ascii, text_or_empty
 from quoteyard.operators.grouping import spread
 from quoteyard.operators.joins import skew_safe_lookup
-from quoteyard.operators.reuse import materialize
+from quoteyard.operators.reuse import compacted
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
@@ -92,7 +92,7 @@ def _frequent_tokens(occurrences: DataFrame, least: int) -> DataFrame:
         F.count_if(~F.col("blocked")).alias("allowed"),
         F.bit_xor(F.xxhash64("url", "blocked")).alias("item"),
     )
-    return materialize(tokens.where(F.col("support") >= least))
+    return compacted(tokens.where(F.col("support") >= least))
 
 
 def _sure_itemsets(baskets: DataFrame, tokens: DataFrame, least: int, mining: Mining) -> DataFrame:
@@ -102,7 +102,7 @@ def _sure_itemsets(baskets: DataFrame, tokens: DataFrame, least: int, mining: Mi
     itemsets = miner.fit(blocked).freqItemsets.where(F.size("items") > 1)
     entries = itemsets.selectExpr("items", "freq AS support", "explode(items) AS item")
     rarities = tokens.select("item", "allowed").distinct()
-    candidates = materialize(
+    candidates = compacted(
         skew_safe_lookup(entries, rarities, ["item"], "items")
         .groupBy("items", "support")
         .agg(F.min_by("item", "allowed").alias("anchor"))
@@ -111,7 +111,7 @@ def _sure_itemsets(baskets: DataFrame, tokens: DataFrame, least: int, mining: Mi
     alike = spread(baskets.where(~F.col("blocked")).groupBy("tokens").count())
     errors = _fitting(alike, candidates).groupBy("items").agg(F.sum("count").alias("allowed"))
     tallied = candidates.join(errors, "items", "left").fillna({"allowed": 0})
-    return materialize(tallied.where(_confidence() >= mining.min_confidence))
+    return compacted(tallied.where(_confidence() >= mining.min_confidence))
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     share and that other URLs tell apart from the rest; a higher ``min_support`` bounds it.
     """
     examples = labelled.select("url", "blocked").dropna().distinct()
-    examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
+    examples = compacted(examples.withColumn("tokens", url_tokens(F.col("url"))))
     n_blocked, n_allowed = examples.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()
     least = max(mining.min_count, math.ceil(mining.min_support * n_blocked), 1)
     occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
@@ -169,7 +169,7 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     if not combinable.isEmpty():
         items = skew_safe_lookup(occurrences, combinable, ["token"], "url", "inner")
         basket = F.sort_array(F.collect_set("item")).alias("tokens")
-        baskets = materialize(items.groupBy("url", "blocked").agg(basket))
+        baskets = compacted(items.groupBy("url", "blocked").agg(basket))
         longer = _minimal(_sure_itemsets(baskets, combinable, least, mining))
         rules = rules.union(_spelt_out(longer, combinable))
     return rules.select(
