@@ -27,7 +27,7 @@ from quoteyard.llm.expressions import text_or_empty
 from quoteyard.llm.phrase_scan import PhraseScan, PhraseSet
 from quoteyard.operators.grouping import concat, top_per_key
 from quoteyard.operators.joins import salted_lookup, skew_safe_lookup
-from quoteyard.operators.reuse import materialize, shuffles_freed_early
+from quoteyard.operators.reuse import compacted, shuffles_freed_early
 
 UNKNOWN_LANG = "und"
 _BYTES_PER_KEY = 4
@@ -66,7 +66,7 @@ def _n_words() -> Column:
 
 
 def _frequent(counts: DataFrame, mining: PhraseMining) -> DataFrame:
-    return materialize(counts.where(F.col("count") >= mining.min_count))
+    return compacted(counts.where(F.col("count") >= mining.min_count))
 
 
 def _scan_for(sample: DataFrame, share: float) -> PhraseScan:
@@ -89,7 +89,7 @@ def _proposals(sample: DataFrame, scan: PhraseScan, mining: PhraseMining) -> Phr
 def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
     """The frequent phrases that each pass finds. Some may be found again by a later one."""
     spark, longest, is_named = texts.sparkSession, mining.max_words, F.col("phrase").isNotNull()
-    sample = materialize(texts.sample(fraction=float(mining.sample_share), seed=mining.seed))
+    sample = compacted(texts.sample(fraction=float(mining.sample_share), seed=mining.seed))
     scan = _scan_for(sample, mining.sample_share)
     reached = _proposals(sample, scan, mining)
     with reached.lent(spark) as proposed:
@@ -102,7 +102,7 @@ def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
         _LOG.info("border failures call for a pass over phrases of %d words or more", shortest)
         reached |= failures
         with reached.lent(spark) as known, failures.lent(spark) as failed:
-            texts = materialize(scan.pieces_holding(texts, longest, known, failed))
+            texts = compacted(scan.pieces_holding(texts, longest, known, failed))
             if shortest == 2:
                 recounted = scan.count(texts, range(longest + 1), known, named=failed)
                 yield _frequent(recounted.where(is_named), mining)
@@ -123,7 +123,7 @@ def frequent_phrases(docs: DataFrame, mining: PhraseMining = PhraseMining()) ->
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANG))
     texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
     with shuffles_freed_early(docs.sparkSession):
-        return materialize(concat(_passes(texts, mining)).drop("key").distinct())
+        return compacted(concat(_passes(texts, mining)).drop("key").distinct())
 
 
 def _parts() -> Column:
