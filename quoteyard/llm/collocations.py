@@ -93,7 +93,7 @@ def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
     scan = _scan_for(sample, mining.sample_share)
     reached = _proposals(sample, scan, mining)
     with reached.lent(spark) as proposed:
-        counted = _frequent(scan.count(texts, range(longest + 1), proposed, proposed), mining)
+        counted = compacted(scan.frequent_with_border(texts, longest, proposed, mining.min_count))
     yield counted.where(is_named)
 
     # What a further pass finds is longer than the failure that led to it.

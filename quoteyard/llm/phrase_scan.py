@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quoteyard.llm.batches import PORTION_BYTES, Batches, map_batches, map_texts, text_portions
+from quoteyard.llm.packed_counts import PACKED, pack, unpack
 from quoteyard.llm.words import MULTIPLIER, Words
 
 # A filter has at most this many cells of 64 bits: 32 MB, which serve some 30 million phrases well.
@@ -29,6 +31,7 @@ FILTER_CELLS = 2**22
 # The numbers of a phrase's bits are taken from the middle of a product that fits 63 bits.
 _MODULUS, _FACTOR, _BIT_SHIFTS = 2**31 - 1, 2_654_435_761, (14, 20, 26, 32)
 _COUNTED_AT_ONCE = 4 * PORTION_BYTES
+_PHRASE = ["key", "lang", "phrase"]
 _COUNTS = "key bigint, lang string, phrase string, count bigint"
 
 _PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -133,22 +136,33 @@ class _Pieces:
     def tallies(self, level: _Windows, named: np.ndarray, unnamed: np.ndarray) -> Batches:
         """The counts of two choices of distinct phrases, the first with their texts."""
         words, counts = self.words, np.bincount(level.kinds, minlength=len(level.keys))
-
-        def rows(chosen: np.ndarray, langs: pa.Array, phrases: pa.Array) -> pa.RecordBatch:
-            columns = [level.keys[chosen].view(np.int64), langs, phrases, counts[chosen]]
-            return pa.record_batch(columns, ["key", "lang", "phrase", "count"])
-
         named, examples = named & (counts > 0), np.empty(len(counts), np.int64)
         examples[level.kinds] = level.starts
         places = (examples[named, None] + np.arange(level.size)).ravel()
         ends = level.size * np.arange(named.sum() + 1)
         listed = pa.ListArray.from_arrays(ends, words.vocabulary.take(words.codes[places]))
         phrases = pc.binary_join(listed, pa.scalar(" ", words.vocabulary.type))
-        yield rows(named, self.langs.take(words.owners[examples[named]]), phrases)
+        keys, langs = level.keys.view(np.int64), self.langs.take(words.owners[examples[named]])
+        yield pa.record_batch([keys[named], langs, phrases, counts[named]], [*_PHRASE, "count"])
         # Rows that differ from the one before in few bytes compress far better in the shuffle.
         likeness = level.keys[unnamed] | (counts[unnamed] > 1).astype(np.uint64) << 63
         in_order = np.flatnonzero(unnamed)[np.argsort(likeness)]
-        yield rows(in_order, *[pa.nulls(len(in_order), phrases.type)] * 2)
+        yield _by_key(keys[in_order], counts[in_order], phrases.type)
+
+
+def _by_key(keys: np.ndarray, counts: np.ndarray, text_type: pa.DataType) -> pa.RecordBatch:
+    unnamed = pa.nulls(len(keys), text_type)
+    return pa.record_batch([keys, unnamed, unnamed, counts], [*_PHRASE, "count"])
+
+
+def _frequent_rows(batches: Batches, least: int) -> Batches:
+    """Pass on the named phrases, and replace each packed range by its frequent keys."""
+    for batch in batches:
+        yield pa.record_batch({name: batch[name] for name in [*_PHRASE, "count"]}).drop_null()
+        for start, entries in zip(batch["key"].to_pylist(), batch["packed"]):
+            if len(entries):
+                found = unpack(start, entries.values.to_numpy(), least)
+                yield _by_key(*found, batch["phrase"].type)
 
 
 class PhraseScan(NamedTuple):
@@ -173,6 +187,28 @@ class PhraseScan(NamedTuple):
 
         return _summed(texts, tally)
 
+    def frequent_with_border(
+        self, texts: DataFrame, longest: int, proposed: Broadcast, least: int
+    ) -> DataFrame:
+        """Like ``count``, for the ``proposed`` phrases and their border, from ``least`` upwards.
+
+        The border is most of all windows, so its counts are packed. Keys are made longer as the
+        corpus grows and the sample has shown these phrases to be rare, so a range stays small.
+        """
+
+        def tally(pieces: _Pieces) -> Batches:
+            for level in pieces.windows(longest, proposed, self.key_bits):
+                has_name = level.kinds_in(proposed)
+                named, border = pieces.tallies(level, has_name, ~has_name)
+                yield named.append_column("packed", pa.nulls(len(named), PACKED))
+                *ranges, entries = pack(border["key"].to_numpy(), border["count"].to_numpy())
+                yield _by_key(*ranges, named["phrase"].type).append_column("packed", entries)
+
+        sums = F.sum("count").alias("count"), F.flatten(F.collect_list("packed")).alias("packed")
+        counts = _tallied(texts, tally, f"{_COUNTS}, packed array<int>").groupBy(_PHRASE).agg(*sums)
+        enough = counts.where(F.col("count") >= least)
+        return map_batches(enough, partial(_frequent_rows, least=least), _COUNTS)
+
     def count_extensions(
         self, texts: DataFrame, sizes: range, known: Broadcast, of: Broadcast
     ) -> DataFrame:
@@ -204,12 +240,14 @@ class PhraseScan(NamedTuple):
         return map_texts(texts, choose, "lang string, text string")
 
 
-def _summed(texts: DataFrame, tally: Callable[[_Pieces], Batches]) -> DataFrame:
-    """Each task sums its own counts, so a phrase that is in every text is shuffled once by each."""
-
+def _tallied(texts: DataFrame, tally: Callable[[_Pieces], Batches], schema: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for portion in text_portions(batches, _COUNTED_AT_ONCE):
             yield from tally(_Pieces(portion))
 
-    counts = map_batches(texts, run, _COUNTS)
-    return counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
+    return map_batches(texts, run, schema)
+
+
+def _summed(texts: DataFrame, tally: Callable[[_Pieces], Batches]) -> DataFrame:
+    """Each task sums its own counts, so a phrase that is in every text is shuffled once by each."""
+    return _tallied(texts, tally, _COUNTS).groupBy(_PHRASE).agg(F.sum("count").alias("count"))

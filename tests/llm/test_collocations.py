@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quoteyard.llm import phrase_scan
@@ -12,6 +13,7 @@ from quoteyard.llm.collocations import (
     score_phrases,
     strongest_phrases,
 )
+from quoteyard.llm.packed_counts import pack, unpack
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import frame, values
 
@@ -73,5 +75,23 @@ def test_scores_and_ranks_equal_exact_arithmetic(scale):
     assert values(strongest_phrases(scored, 90)) == list(ranking(counts, 90))
 
 
+@pytest.mark.parametrize("size", [0, 1, 400])
+def test_packed_counts_sum_exactly_at_the_ends_of_ranges_and_of_entries(size):
+    draw, due, received = np.random.default_rng(size), Counter(), {}
+    keys = draw.choice([0, 1, 2**18 - 1, 2**18, 2**40 + 7, 2**62 - 1], size)
+    counts = draw.choice([0, 1, 2, 2**14 - 1, 2**14, 2**14 + 1, 10**6], size)
+    for key, count in zip(keys.tolist(), counts.tolist()):
+        due[key] += count
+    starts, sums, entries = pack(keys, counts)
+    for start, some in zip(starts.tolist(), entries.to_pylist()):
+        received.setdefault(start, []).extend(some)
+    least = max(sum(due.values()) // 6, 1)
+    found = (unpack(start, np.array(some, np.int32), least) for start, some in received.items())
+    assert sums.sum() == counts.sum()
+    assert {key: n for pair in found for key, n in zip(*pair)} == {
+        key: n for key, n in due.items() if n >= least
+    }
+
+
 def test_no_documents():
     assert strongest_phrases(score_phrases(frequent_phrases(documents([]))), 5).count() == 0
