@@ -67,6 +67,7 @@ _REPORT = (
 )
 
 Rows = Iterator[NamedTuple]
+_Edit = namedtuple("_Edit", [column.split()[0] for column in _EDITS.split(",")])
 
 
 def _map_runs(
@@ -200,6 +201,11 @@ def _report(edits: Rows) -> Iterator[tuple]:
     yield previous.conv_id, *counts, illegal, cost, audit.getvalue(), digest.hexdigest()
 
 
+def _edit_and_report(rows: Rows, costs: EditCosts) -> Iterator[tuple]:
+    """For a conversation of one block, whose texts thus cross into Python only once."""
+    return _report(map(_Edit._make, _edit(rows, costs)))
+
+
 def _own_fault(text: Column) -> Column:
     trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
     complete = trimmed.endswith(".") | trimmed.endswith("!") | trimmed.endswith("?")
@@ -231,7 +237,8 @@ class Repair:
         short = null_safe_join(turns, long_ids, ["conv_id"], "left_anti")
         short = _as_one_block(_gathered(short, ["conv_id"], _TURN_ORDER))
         self._short = _map_runs(short, _BLOCK, edit, _EDITS)
-        self._long = self._short.limit(0)
+        self._reported = _map_runs(short, _BLOCK, partial(_edit_and_report, costs=costs), _REPORT)
+        self._long = None
         if not long_ids.isEmpty():
             long = _positioned(null_safe_join(turns, long_ids, ["conv_id"], "left_semi"))
             blocks = _gathered(_with_states(long, costs), _BLOCK)
@@ -244,7 +251,7 @@ class Repair:
         those after the edit, with a null role for a deletion. ``turn``, ``old_role`` and ``fault``
         describe the turn as it was, and are null for an insertion, whose text is empty.
         """
-        return self._short.union(self._long)
+        return self._short if self._long is None else self._short.union(self._long)
 
     def conversations(self) -> DataFrame:
         """The repaired turns as ``(conv_id, position, role, text)``."""
@@ -259,5 +266,7 @@ class Repair:
         ``role:text``. That digest cannot be computed in parts, so the edits of a long conversation
         stream through one task, which holds only its audit.
         """
-        in_order = self._short.union(_gathered(self._long, ["conv_id"]))
-        return _map_runs(in_order, ["conv_id"], _report, _REPORT)
+        if self._long is None:
+            return self._reported
+        in_order = _gathered(self._long, ["conv_id"])
+        return self._reported.union(_map_runs(in_order, ["conv_id"], _report, _REPORT))
