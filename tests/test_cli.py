@@ -59,7 +59,8 @@ def test_a_live_backfill_fetches_every_day_of_its_range(run, target, monkeypatch
 
 
 def test_a_crawl_is_loaded_and_the_bars_of_its_shares_are_fetched(run, tmp_path, monkeypatch):
-    monkeypatch.setattr(options, "HttpTransport", lambda connections, timeout: exchange("AB"))
+    priced = exchange("AB", close=10)
+    monkeypatch.setattr(options, "HttpTransport", lambda connections, timeout: priced)
     assert run("crawl-securities", "--wave-pages", 2).count("true") == 2
     run("load-securities", "--source", tmp_path / "warehouse" / "logs")
     report = run("backfill-securities", "--first-day", day(30), "--last-day", day(31))
