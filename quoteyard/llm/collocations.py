@@ -65,24 +65,25 @@ def _n_words() -> Column:
     return F.regexp_count("phrase", F.lit("[^ ]+"))
 
 
-def _frequent(counts: DataFrame, mining: PhraseMining) -> DataFrame:
-    return compacted(counts.where(F.col("count") >= mining.min_count))
+def _key_bits(texts: DataFrame, sample: DataFrame, share: float) -> int:
+    """Keys just long enough that the rare phrases which share one seldom add up to a failure.
 
+    The corpus itself is measured only if the sample has no text.
+    """
+
+    def size(rows: DataFrame) -> int:
+        return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-def _scan_for(sample: DataFrame, share: float) -> PhraseScan:
-    """Keys just long enough that the rare phrases which share one seldom add up to a failure."""
-    sampled_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0]
-    keys = sampled_bytes / share / _BYTES_PER_KEY if sampled_bytes else 2**62
-    return PhraseScan(key_bits=math.ceil(math.log2(max(keys, 2**16))))
+    corpus_bytes = sampled / share if (sampled := size(sample)) else size(texts)
+    return math.ceil(math.log2(max(corpus_bytes / _BYTES_PER_KEY, 2**16)))
 
 
-def _proposals(sample: DataFrame, scan: PhraseScan, mining: PhraseMining) -> PhraseSet:
+def _proposals(sample: DataFrame, scan: PhraseScan, longest: int) -> PhraseSet:
     """The phrases that are frequent in the sample, found length by length."""
     proposed = PhraseSet()
-    for shortest, beyond in pairwise([0, *range(2, mining.max_words + 2)]):
+    for shortest, beyond in pairwise([0, *range(2, longest + 2)]):
         with proposed.lent(sample.sparkSession) as known:
-            counts = scan.count(sample, range(shortest, beyond), known)
-            proposed |= PhraseSet.of(counts.where(F.col("count") >= mining.sample_count))
+            proposed |= PhraseSet.of(scan.count(sample, range(shortest, beyond), known))
     return proposed
 
 
@@ -90,10 +91,11 @@ def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
     """The frequent phrases that each pass finds. Some may be found again by a later one."""
     spark, longest, is_named = texts.sparkSession, mining.max_words, F.col("phrase").isNotNull()
     sample = compacted(texts.sample(fraction=float(mining.sample_share), seed=mining.seed))
-    scan = _scan_for(sample, mining.sample_share)
-    reached = _proposals(sample, scan, mining)
+    key_bits, all_sizes = _key_bits(texts, sample, mining.sample_share), range(longest + 1)
+    reached = _proposals(sample, PhraseScan(key_bits, mining.sample_count), longest)
+    scan = PhraseScan(key_bits, mining.min_count)
     with reached.lent(spark) as proposed:
-        counted = compacted(scan.frequent_with_border(texts, longest, proposed, mining.min_count))
+        counted = compacted(scan.count(texts, all_sizes, proposed, named=proposed))
     yield counted.where(is_named)
 
     # What a further pass finds is longer than the failure that led to it.
@@ -104,10 +106,9 @@ def _passes(texts: DataFrame, mining: PhraseMining) -> Iterator[DataFrame]:
         with reached.lent(spark) as known, failures.lent(spark) as failed:
             texts = compacted(scan.pieces_holding(texts, longest, known, failed))
             if shortest == 2:
-                recounted = scan.count(texts, range(longest + 1), known, named=failed)
-                yield _frequent(recounted.where(is_named), mining)
+                yield compacted(scan.count(texts, all_sizes, known, named=failed, others=False))
             longer = scan.count_extensions(texts, range(shortest, longest + 1), known, failed)
-            yield (found := _frequent(longer, mining))
+            yield (found := compacted(longer))
         failures, shortest = PhraseSet.of(found.where(_n_words() < longest)), shortest + 1
 
 

@@ -1,37 +1,159 @@
-"""Sum the counts of a great many rare keys without shuffling a row for each.
+"""Sum the counts of a great many phrases, most of them rare, without shuffling a row for each.
 
-Keys that differ only in their last bits travel in one row, at 32 bits for a key and its count. Only
-those whose sum is high enough become rows again. No count is rounded or cut off.
+A task sums its own counts and sends one row for each range of keys and language. The keys are
+sorted and travel as the steps between them, about a byte each. Only those whose sum is high enough
+become rows again. No count is rounded or cut off.
+
+Counts are rows ``(key, lang, phrase, count)``. Those without a language and text go by their key.
 """
 
 from __future__ import annotations
 
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-PACKED = pa.list_(pa.int32())
-_KEYS_PER_RANGE, _MAX_COUNT = 2**18, 2**14
+from quoteyard.llm.batches import Batches, group_bounds, offsets_of
 
+COUNTS = "key bigint, lang string, phrase string, count bigint"
+PACKED = "first_key bigint, lang string, steps binary, counts binary, phrases string"
+RANGE = ["first_key", "lang"]
+_KEYS_PER_RANGE = 2**18
+_PHRASE = ["key", "lang", "phrase"]
+_COUNTS = pa.schema({"key": "int64", "lang": "string", "phrase": "string", "count": "int64"})
 
-def pack(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """For each run of keys in one range: its start, the sum of the counts, and the entries.
 
-    A count that one entry cannot hold is split over several, and a count of zero takes none.
-    """
-    keys, counts = keys[counts > 0], counts[counts > 0]
-    full, rest = np.divmod(counts - 1, _MAX_COUNT)
-    ranges, places = np.divmod(np.repeat(keys, full + 1), _KEYS_PER_RANGE)
-    above_one = np.full(len(places), _MAX_COUNT - 1)
-    above_one[np.cumsum(full + 1) - 1] = rest
-    entries = (places * _MAX_COUNT + above_one).astype(np.uint32).view(np.int32)
-    runs = np.flatnonzero(np.diff(ranges, prepend=-1))
-    lists = pa.ListArray.from_arrays(np.append(runs, len(entries)), entries)
-    return ranges[runs] * _KEYS_PER_RANGE, np.add.reduceat(above_one + 1, runs), lists
-
-
-def unpack(start: int, entries: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the range at ``start`` whose entries sum to ``least`` or more, and those sums."""
-    places, above_one = np.divmod(entries.view(np.uint32), _MAX_COUNT)
-    sums = np.bincount(places, above_one + 1).astype(np.int64)
+def by_name(keys: np.ndarray, langs: pa.Array, texts: pa.Array, counts: np.ndarray) -> pa.Table:
+    """The counts of phrases that are told apart by their texts, which hold no line break."""
+    return pa.table([keys, langs, texts, counts], schema=_COUNTS)
+
+
+def by_key(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The counts of phrases that go by their key alone."""
+    unnamed = pa.nulls(len(keys), pa.string())
+    return by_name(keys, unnamed, unnamed, counts)
+
+
+def _encoded(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two bounds, at seven bits a byte. The eighth marks a carry."""
+    sizes = np.ones(len(numbers), np.int8)
+    for bits in range(7, int(numbers.max()).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    offsets = offsets_of(sizes)
+    content, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(numbers):
+        more = numbers > 127
+        content[places] = numbers.astype(np.uint8) | more.view(np.uint8) << 7
+        places, numbers = places[more] + 1, numbers[more] >> 7
+    buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _decoded(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bounds that ``_encoded`` was given."""
+    content = np.frombuffer(b"".join(values.to_pylist()), np.uint8)
+    places = np.flatnonzero(content < 128)
+    bounds = np.searchsorted(places, offsets_of(pc.binary_length(values).to_numpy()))
+    numbers, longer = content[places].astype(np.int64), np.arange(len(places))
+    while (more := content[places - 1] > 127).any():
+        places, longer = places[more] - 1, longer[more]
+        numbers[longer] = numbers[longer] << 7 | content[places] & 127
+    return numbers, bounds
+
+
+def _steps(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    steps = np.diff(keys, prepend=0)
+    steps[bounds[:-1]] = keys[bounds[:-1]] % _KEYS_PER_RANGE
+    return _encoded(steps, bounds)
+
+
+def _places(rows: pa.RecordBatch) -> np.ndarray:
+    """Where the keys of packed rows lie in their range."""
+    steps, bounds = _decoded(rows["steps"])
+    walked = offsets_of(steps)
+    return walked[1:] - np.repeat(walked[bounds[:-1]], np.diff(bounds))
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by(_PHRASE, use_threads=False).aggregate([("count", "sum")])
+    return sums.select([*_PHRASE, "count_sum"]).rename_columns(_COUNTS.names)
+
+
+def _pack_named(counts: pa.Table) -> pa.RecordBatch:
+    counts = _summed(counts).sort_by([("lang", "ascending"), ("key", "ascending")])
+    keys, langs, texts, sums = (column.combine_chunks() for column in counts.columns)
+    ranges = pa.record_batch([keys.to_numpy() & -_KEYS_PER_RANGE, langs], RANGE)
+    bounds = group_bounds(ranges, RANGE)
+    return (
+        ranges.take(bounds[:-1])
+        .append_column("steps", _steps(keys.to_numpy(), bounds))
+        .append_column("counts", _encoded(sums.to_numpy(), bounds))
+        .append_column("phrases", pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "\n"))
+    )
+
+
+def _pack_unnamed(keys: np.ndarray) -> pa.RecordBatch:
+    """Nearly all such keys occur once, so a key is repeated, by steps of zero, and has no count."""
+    keys.sort()
+    firsts = keys & -_KEYS_PER_RANGE
+    bounds = np.concatenate([[0], np.flatnonzero(firsts[1:] != firsts[:-1]) + 1, [len(keys)]])
+    absent = pa.nulls(len(bounds) - 1, pa.string())
+    columns = [firsts[bounds[:-1]], absent, _steps(keys, bounds), absent.cast("binary"), absent]
+    return pa.record_batch(columns, [*RANGE, "steps", "counts", "phrases"])
+
+
+class Tally:
+    """The counts that a task has found and not yet sent."""
+
+    def __init__(self):
+        self._named, self._unnamed, self._size = [_COUNTS.empty_table()], [], 0
+
+    def __len__(self) -> int:
+        return self._size
+
+    def add_named(self, counts: pa.Table) -> None:
+        self._named.append(counts)
+        self._size += len(counts)
+
+    def add_unnamed(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._unnamed.append(np.repeat(keys, counts))
+        self._size += len(self._unnamed[-1])
+
+    def packed(self) -> Batches:
+        """One ``PACKED`` row for each ``RANGE`` that has a count."""
+        if any(map(len, self._named)):
+            yield _pack_named(pa.concat_tables(self._named))
+        if any(map(len, self._unnamed)):
+            yield _pack_unnamed(np.concatenate(self._unnamed))
+
+
+def _frequent_named(first_key: int, lang: str, parts: Batches, least: int) -> pa.Table:
+    sums = _COUNTS.empty_table()
+    for rows in parts:
+        texts, (counts, _) = pc.split_pattern(rows["phrases"], "\n"), _decoded(rows["counts"])
+        langs = pa.repeat(lang, len(counts))
+        found = by_name(first_key + _places(rows), langs, texts.flatten(), counts)
+        sums = _summed(pa.concat_tables([sums, found]))
+    return sums.filter(pc.greater_equal(sums["count"], least))
+
+
+def _frequent_unnamed(first_key: int, parts: Batches, least: int) -> pa.Table:
+    sums = sum(np.bincount(_places(rows), minlength=_KEYS_PER_RANGE) for rows in parts)
     frequent = np.flatnonzero(sums >= least)
-    return start + frequent, sums[frequent]
+    return by_key(first_key + frequent, sums[frequent])
+
+
+def frequent_counts(packed: Batches, least: int) -> Batches:
+    """The sums of ``least`` or more, from packed rows that are sorted by their ``RANGE``.
+
+    Only the running sums of one range are held, however many tasks have sent a row for it.
+    """
+    parts = (rows[a:b] for rows in packed for a, b in pairwise(group_bounds(rows, RANGE)))
+    by_range = groupby(parts, lambda rows: [rows[name][0].as_py() for name in RANGE])
+    for (first_key, lang), of_range in by_range:
+        if lang is None:
+            yield from _frequent_unnamed(first_key, of_range, least).to_batches()
+        else:
+            yield from _frequent_named(first_key, lang, of_range, least).to_batches()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quoteyard.llm.batches import PORTION_BYTES, Batches, map_batches, map_texts, text_portions
-from quoteyard.llm.packed_counts import PACKED, pack, unpack
+from quoteyard.llm.packed_counts import COUNTS, PACKED, RANGE, Tally, by_name, frequent_counts
 from quoteyard.llm.words import MULTIPLIER, Words
 
 # A filter has at most this many cells of 64 bits: 32 MB, which serve some 30 million phrases well.
@@ -31,8 +31,7 @@ FILTER_CELLS = 2**22
 # The numbers of a phrase's bits are taken from the middle of a product that fits 63 bits.
 _MODULUS, _FACTOR, _BIT_SHIFTS = 2**31 - 1, 2_654_435_761, (14, 20, 26, 32)
 _COUNTED_AT_ONCE = 4 * PORTION_BYTES
-_PHRASE = ["key", "lang", "phrase"]
-_COUNTS = "key bigint, lang string, phrase string, count bigint"
+_SENT_AT_ONCE = 4_000_000
 
 _PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 _NORMAL_FORM = bytes.maketrans(
@@ -133,97 +132,70 @@ class _Pieces:
             growing = np.flatnonzero(follows & held[:-1] & held[1:])
             starts, kinds = starts[growing], level.kinds[growing]
 
-    def tallies(self, level: _Windows, named: np.ndarray, unnamed: np.ndarray) -> Batches:
-        """The counts of two choices of distinct phrases, the first with their texts."""
+    def note(self, tally: Tally, level: _Windows, named: np.ndarray, others: bool) -> None:
+        """Count the ``named`` distinct phrases by their texts, and the ``others`` by their keys."""
         words, counts = self.words, np.bincount(level.kinds, minlength=len(level.keys))
-        named, examples = named & (counts > 0), np.empty(len(counts), np.int64)
+        keys = level.keys.view(np.int64)
+        if others:
+            tally.add_unnamed(keys[~named], counts[~named])
+        if not (named := named & (counts > 0)).any():
+            return
+        examples = np.empty(len(counts), np.int64)
         examples[level.kinds] = level.starts
         places = (examples[named, None] + np.arange(level.size)).ravel()
         ends = level.size * np.arange(named.sum() + 1)
         listed = pa.ListArray.from_arrays(ends, words.vocabulary.take(words.codes[places]))
         phrases = pc.binary_join(listed, pa.scalar(" ", words.vocabulary.type))
-        keys, langs = level.keys.view(np.int64), self.langs.take(words.owners[examples[named]])
-        yield pa.record_batch([keys[named], langs, phrases, counts[named]], [*_PHRASE, "count"])
-        # Rows that differ from the one before in few bytes compress far better in the shuffle.
-        likeness = level.keys[unnamed] | (counts[unnamed] > 1).astype(np.uint64) << 63
-        in_order = np.flatnonzero(unnamed)[np.argsort(likeness)]
-        yield _by_key(keys[in_order], counts[in_order], phrases.type)
-
-
-def _by_key(keys: np.ndarray, counts: np.ndarray, text_type: pa.DataType) -> pa.RecordBatch:
-    unnamed = pa.nulls(len(keys), text_type)
-    return pa.record_batch([keys, unnamed, unnamed, counts], [*_PHRASE, "count"])
-
-
-def _frequent_rows(batches: Batches, least: int) -> Batches:
-    """Pass on the named phrases, and replace each packed range by its frequent keys."""
-    for batch in batches:
-        yield pa.record_batch({name: batch[name] for name in [*_PHRASE, "count"]}).drop_null()
-        for start, entries in zip(batch["key"].to_pylist(), batch["packed"]):
-            if len(entries):
-                found = unpack(start, entries.values.to_numpy(), least)
-                yield _by_key(*found, batch["phrase"].type)
+        langs = self.langs.take(words.owners[examples[named]])
+        tally.add_named(by_name(keys[named], langs, phrases, counts[named]))
 
 
 class PhraseScan(NamedTuple):
-    """Passes over ``(lang, text)`` rows, in which a phrase's key is a hash of ``key_bits`` bits."""
+    """Passes over ``(lang, text)`` rows, in which a phrase's key is a hash of ``key_bits`` bits.
+
+    They give ``(key, lang, phrase, count)`` for the phrases that occur ``least`` times or more.
+    """
 
     key_bits: int
+    least: int
 
     def count(
-        self, texts: DataFrame, sizes: range, known: Broadcast, named: Broadcast | None = None
+        self,
+        texts: DataFrame,
+        sizes: range,
+        known: Broadcast,
+        named: Broadcast | None = None,
+        others: bool = True,
     ) -> DataFrame:
-        """``(key, lang, phrase, count)`` for the phrases of ``sizes`` words with ``known`` parts.
+        """Count the phrases of ``sizes`` words with ``known`` parts.
 
-        Most of them are rare, so only the ``named`` ones carry their language and text. The others
-        go by their key alone, which can make a count too high but never too low.
+        Most of them are rare, so only the ``named`` ones carry their language and text. The
+        ``others`` go by their key alone, which can make a count too high but never too low.
         """
 
-        def tally(pieces: _Pieces) -> Batches:
+        def note(pieces: _Pieces, tally: Tally) -> None:
             for level in pieces.windows(sizes[-1], known, self.key_bits):
                 if level.size in sizes:
                     has_name = level.kinds_in(named) if named else np.zeros(len(level.keys), bool)
-                    yield from pieces.tallies(level, has_name, ~has_name)
-
-        return _summed(texts, tally)
+                    pieces.note(tally, level, has_name, others)
 
-    def frequent_with_border(
-        self, texts: DataFrame, longest: int, proposed: Broadcast, least: int
-    ) -> DataFrame:
-        """Like ``count``, for the ``proposed`` phrases and their border, from ``least`` upwards.
-
-        The border is most of all windows, so its counts are packed. Keys are made longer as the
-        corpus grows and the sample has shown these phrases to be rare, so a range stays small.
-        """
-
-        def tally(pieces: _Pieces) -> Batches:
-            for level in pieces.windows(longest, proposed, self.key_bits):
-                has_name = level.kinds_in(proposed)
-                named, border = pieces.tallies(level, has_name, ~has_name)
-                yield named.append_column("packed", pa.nulls(len(named), PACKED))
-                *ranges, entries = pack(border["key"].to_numpy(), border["count"].to_numpy())
-                yield _by_key(*ranges, named["phrase"].type).append_column("packed", entries)
-
-        sums = F.sum("count").alias("count"), F.flatten(F.collect_list("packed")).alias("packed")
-        counts = _tallied(texts, tally, f"{_COUNTS}, packed array<int>").groupBy(_PHRASE).agg(*sums)
-        enough = counts.where(F.col("count") >= least)
-        return map_batches(enough, partial(_frequent_rows, least=least), _COUNTS)
+        return _frequent(texts, note, self.least)
 
     def count_extensions(
         self, texts: DataFrame, sizes: range, known: Broadcast, of: Broadcast
     ) -> DataFrame:
         """Like ``count``, by name, for only the phrases that have a part ``of`` another set."""
 
-        def tally(pieces: _Pieces) -> Batches:
+        def note(pieces: _Pieces, tally: Tally) -> None:
             starts_one = np.zeros(len(pieces.words.codes) + 1, bool)
             for level in pieces.windows(sizes[-1], known, self.key_bits):
                 if level.size in sizes:
                     extends = np.zeros(len(level.keys), bool)
                     extends[level.kinds] = starts_one[level.starts] | starts_one[level.starts + 1]
-                    yield from pieces.tallies(level, extends, np.zeros_like(extends))
+                    pieces.note(tally, level, extends, others=False)
                 starts_one[level.starts] = level.kinds_in(of)[level.kinds]
 
-        return _summed(texts, tally)
+        return _frequent(texts, note, self.least)
 
     def pieces_holding(
         self, texts: DataFrame, longest: int, known: Broadcast, of: Broadcast
@@ -240,14 +212,17 @@ class PhraseScan(NamedTuple):
         return map_texts(texts, choose, "lang string, text string")
 
 
-def _tallied(texts: DataFrame, tally: Callable[[_Pieces], Batches], schema: str) -> DataFrame:
+def _frequent(texts: DataFrame, note: Callable[[_Pieces, Tally], None], least: int) -> DataFrame:
+    """Tasks sum their own counts first, so a phrase that is in every text is no hot key."""
+
     def run(batches: Batches) -> Batches:
+        tally = Tally()
         for portion in text_portions(batches, _COUNTED_AT_ONCE):
-            yield from tally(_Pieces(portion))
-
-    return map_batches(texts, run, schema)
-
-
-def _summed(texts: DataFrame, tally: Callable[[_Pieces], Batches]) -> DataFrame:
-    """Each task sums its own counts, so a phrase that is in every text is shuffled once by each."""
-    return _tallied(texts, tally, _COUNTS).groupBy(_PHRASE).agg(F.sum("count").alias("count"))
+            note(_Pieces(portion), tally)
+            if len(tally) >= _SENT_AT_ONCE:
+                yield from tally.packed()
+                tally = Tally()
+        yield from tally.packed()
+
+    packed = map_batches(texts, run, PACKED).repartition(*RANGE).sortWithinPartitions(*RANGE)
+    return map_batches(packed, partial(frequent_counts, least=least), COUNTS)

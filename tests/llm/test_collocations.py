@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quoteyard.llm import phrase_scan
@@ -13,7 +14,7 @@ from quoteyard.llm.collocations import (
     score_phrases,
     strongest_phrases,
 )
-from quoteyard.llm.packed_counts import pack, unpack
+from quoteyard.llm.packed_counts import RANGE, Tally, by_name, frequent_counts
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import frame, values
 
@@ -75,22 +76,28 @@ def test_scores_and_ranks_equal_exact_arithmetic(scale):
     assert values(strongest_phrases(scored, 90)) == list(ranking(counts, 90))
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 5, 1000])
 @pytest.mark.parametrize("size", [0, 1, 400])
-def test_packed_counts_sum_exactly_at_the_ends_of_ranges_and_of_entries(size):
-    draw, due, received = np.random.default_rng(size), Counter(), {}
-    keys = draw.choice([0, 1, 2**18 - 1, 2**18, 2**40 + 7, 2**62 - 1], size)
-    counts = draw.choice([0, 1, 2, 2**14 - 1, 2**14, 2**14 + 1, 10**6], size)
-    for key, count in zip(keys.tolist(), counts.tolist()):
-        due[key] += count
-    starts, sums, entries = pack(keys, counts)
-    for start, some in zip(starts.tolist(), entries.to_pylist()):
-        received.setdefault(start, []).extend(some)
-    least = max(sum(due.values()) // 6, 1)
-    found = (unpack(start, np.array(some, np.int32), least) for start, some in received.items())
-    assert sums.sum() == counts.sum()
-    assert {key: n for pair in found for key, n in zip(*pair)} == {
-        key: n for key, n in due.items() if n >= least
-    }
+def test_packed_counts_sum_exactly_at_the_ends_of_ranges_bytes_and_batches(size, rows_per_batch):
+    draw, due, sent = np.random.default_rng(size), Counter(), []
+    for _ in range(3):
+        keys = draw.choice([0, 1, 128, 2**18 - 1, 2**18, 2**40 + 7, 2**62 - 1], size)
+        counts = draw.choice([0, 1, 2, 127, 128, 2**14 - 1, 2**14, 2**14 + 1, 10**6, 2**40], size)
+        repeats = counts % (2**14 + 2)
+        langs, texts = draw.choice(["", "en"], size), draw.choice(["", "a b", "é"], size)
+        tally = Tally()
+        tally.add_named(by_name(keys, pa.array(langs), pa.array(texts), counts))
+        tally.add_unnamed(keys, repeats)
+        sent += tally.packed()
+        for key, lang, text, count, repeat in zip(keys, langs, texts, counts, repeats):
+            due.update({(key, lang, text): count, (key, None, None): repeat})
+    if sent:
+        rows = pa.Table.from_batches(sent).sort_by([(name, "ascending") for name in RANGE])
+        sent = rows.to_batches(rows_per_batch)
+    for least in {1, max(due[0, None, None], 1), max(due[1, "en", "a b"], 1)}:
+        found = [row for batch in frequent_counts(sent, least) for row in batch.to_pylist()]
+        expected = Counter((*phrase, n) for phrase, n in due.items() if n >= least)
+        assert Counter(tuple(row.values()) for row in found) == expected
 
 
 def test_no_documents():
