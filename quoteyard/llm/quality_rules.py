@@ -26,7 +26,7 @@ from quoteyard.llm.expressions import (
 )
 from quoteyard.llm.words import Words
 from quoteyard.operators.joins import salted_lookup
-from quoteyard.operators.reuse import materialize, with_costly_columns
+from quoteyard.operators.reuse import materialize, shuffles_freed_early, with_costly_columns
 
 _WINDOW = 5
 # Up to this many frequent lines are sent to the texts, which then need no shuffle.
@@ -207,7 +207,9 @@ def judge_documents(
         "n_removed_words": count_words(F.array_join(removed, "\n")),
     }
     measure = F.arrow_udf(_word_counts, "n_words bigint, word_chars bigint, n_repeat_words bigint")
-    measured = _with_boilerplate(rows, rules).select(
+    with shuffles_freed_early(docs.sparkSession):
+        marked = _with_boilerplate(rows, rules)
+    measured = marked.select(
         "document",
         F.array_join(left, "\n").alias("clean_text"),
         F.inline(F.array(measure(text))),
