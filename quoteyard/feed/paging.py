@@ -5,6 +5,9 @@ A round asks for the next pages of all of them in one fetch, and their answers d
 open. The Spark jobs thus follow the length of the longest feed and not the number of feeds, and
 nothing is asked of a feed that has ended.
 
+A round costs far more than a wave of a few pages. With a ``WaveTransport``, which itself holds back
+the waves after the last, the rounds of a crawl therefore grow until each fills a chunk.
+
 Each round is a step of the log and reads only its own answers. The frontier follows from those, so
 a restart passes through the stored rounds without a request and needs no other record.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,27 +28,64 @@ from quoteyard.functions.urls import overlay_parameters, parameters
 from quoteyard.operators.joins import broadcast_if_small
 from quoteyard.operators.reuse import materialize
 from quoteyard.sources.answers import CHUNK_SIZE, AnswerLog, fetch_once
-from quoteyard.sources.transport import Transport
+from quoteyard.sources.transport import Transport, WaveTransport
 
 RANGE = ["secid", "first_day", "last_day", "engine", "market"]
 MAX_ROUNDS = 1_000_000
 _PAGE = [*BATCH, "page_start"]
+_CRAWL_PAGE = ["run_id", "page_start"]
+_GROWTH = 4
 
 
 def _offset_after(pages: Column) -> Column:
     return F.try_add("page_start", F.col("page_limit") * pages.cast("bigint"))
 
 
+def _waves_in(pages: str, wave_pages: int) -> Column:
+    return F.floor(F.col(pages) / wave_pages).cast("int")
+
+
+def _moved_on(crawls: DataFrame, pages: str, wave_pages: int) -> DataFrame:
+    """Crawls at the offset and in the wave that they reach after ``pages``, which is used up."""
+    wave = F.col("wave") + _waves_in(pages, wave_pages)
+    return crawls.withColumns({"page_start": _offset_after(F.col(pages)), "wave": wave}).drop(pages)
+
+
+def _requests(pages: DataFrame) -> DataFrame:
+    place = parameters(limit=F.col("page_limit"), start=F.col("page_start"))
+    params = overlay_parameters(F.col("params"), place)
+    return pages.dropna(subset=_PAGE).withColumn("params", params)
+
+
 def range_id(page_size: int) -> Column:
     """The ``task_id`` of all pages of a ``RANGE``."""
     return stable_id(*map(F.col, RANGE), F.lit(page_size))
 
 
+@dataclass(frozen=True)
+class _InWaves:
+    """Answers several waves of each crawl, through the first with a failed or an empty page.
+
+    The answers of a crawl, a chunk at most, end in one file, so a stop leaves no gap in them.
+    """
+
+    transport: WaveTransport
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        answer = F.struct("body", "error_message")
+        judged = statuses(self.transport.fetch_waves(requests), answer=answer)
+        ending = F.when(F.zeroifnull("row_count") == 0, F.col("wave"))
+        last_wave = F.ifnull(F.min(ending).over(Window.partitionBy("run_id")), "wave")
+        reached = judged.withColumn("last_wave", last_wave).where("wave <= last_wave")
+        return reached.select(*requests.columns, "answer.*")
+
+
 @dataclass(frozen=True)
 class Pager:
     """Asks through ``transport`` and stores into ``answers``, the feed responses of one fetch.
 
-    A feed that has not ended after ``max_rounds`` is an error, which leaves its answers stored.
+    A feed that has not ended after ``max_rounds``, or a crawl after that many waves, is an error,
+    which leaves its answers stored.
     """
 
     transport: Transport
@@ -61,15 +102,6 @@ class Pager:
         """
         if wave_pages < 1:
             raise ValueError("a wave has at least one page")
-
-        def in_wave(frontier: DataFrame, number: Column) -> DataFrame:
-            task_id = F.concat_ws("/", "run_id", number)
-            return frontier.withColumns({"wave": number, "task_id": task_id})
-
-        def advance(frontier: DataFrame) -> DataFrame:
-            moved = frontier.withColumn("page_start", _offset_after(F.lit(wave_pages)))
-            return in_wave(moved, F.col("wave") + 1)
-
         frontier = crawls.where(F.col("page_limit") > 0).select(
             "run_id",
             F.col("page_start").cast("bigint"),
@@ -77,8 +109,9 @@ class Pager:
             F.lit(SECURITIES_BLOCK).alias("block_name"),
             self.endpoints.feed_url(SECURITIES_BLOCK).alias("url"),
             parameters().alias("params"),
+            F.lit(0).alias("wave"),
         )
-        return self._follow(in_wave(frontier, F.lit(0)), "run_id", wave_pages, advance)
+        return self._follow(frontier, "run_id", partial(self._next_waves, wave_pages))
 
     def read_ranges(self, ranges: DataFrame, run_id: str, page_size: int) -> DataFrame:
         """The history responses for ``RANGE`` rows. Each range is one batch.
@@ -87,10 +120,6 @@ class Pager:
         ``page_size`` at a time loses none. It ends with its first failed or empty page. Repeated
         ranges count once, and one with a null or with its days reversed asks for nothing.
         """
-
-        def advance(frontier: DataFrame) -> DataFrame:
-            return frontier.withColumn("page_start", F.col("page_start") + F.col("received"))
-
         wanted = ranges.select(*RANGE).dropna().where("first_day <= last_day").distinct()
         frontier = wanted.select(
             F.lit(run_id).alias("run_id"),
@@ -103,14 +132,14 @@ class Pager:
             self.endpoints.feed_url("security_history").alias("url"),
             parameters(start_date=F.col("first_day"), end_date=F.col("last_day")).alias("params"),
         )
-        return self._follow(frontier, "task_id", 1, advance)
+        return self._follow(frontier, "task_id", self._next_page)
 
     def _follow(
-        self, frontier: DataFrame, feed: str, pages: int, advance: Callable[[DataFrame], DataFrame]
+        self, frontier: DataFrame, feed: str, advance: Callable[[DataFrame, AnswerLog], DataFrame]
     ) -> DataFrame:
         """All responses of the frontier's feeds, which the column ``feed`` tells apart.
 
-        ``advance`` moves on the rows whose ``pages`` all had rows, ``received`` of them in all.
+        ``advance`` stores the answers of a round and gives the feeds that go on, moved past them.
         """
         resumed = not self.answers.is_blank
         frontier = first = materialize(frontier)
@@ -118,31 +147,48 @@ class Pager:
         while not frontier.isEmpty():
             if step == self.max_rounds:
                 raise RuntimeError(f"a feed has not ended after {step} rounds")
-            going_on = self._round(frontier, pages, self.answers.of_step(step))
-            frontier, step = materialize(advance(going_on).drop("received")), step + 1
+            frontier, step = materialize(advance(frontier, self.answers.of_step(step))), step + 1
         if not resumed:
             return self.answers.read()
         # The earlier attempt may have followed feeds that are no longer wanted.
         return self.answers.read().join(broadcast_if_small(first.select(feed)), feed, "left_semi")
 
-    def _round(self, frontier: DataFrame, pages: int, answers: AnswerLog) -> DataFrame:
-        offsets = F.transform(F.sequence(F.lit(0), F.lit(pages - 1)), _offset_after)
-        place = parameters(limit=F.col("page_limit"), start=F.col("page_start"))
-        requests = (
-            frontier.withColumn("page_start", F.explode(offsets))
-            .dropna(subset=_PAGE)
-            .withColumn("params", overlay_parameters(F.col("params"), place))
-        )
-        fetch_once(requests, self.transport, answers, _PAGE, self.chunk_size)
+    def _next_page(self, ranges: DataFrame, answers: AnswerLog) -> DataFrame:
+        fetch_once(_requests(ranges), self.transport, answers, _PAGE, self.chunk_size)
+        received = statuses(answers.read()).where("row_count > 0").select(*BATCH, "row_count")
+        next_start = F.col("page_start") + F.col("row_count")
+        return ranges.join(received, BATCH).withColumn("page_start", next_start).drop("row_count")
+
+    def _next_waves(self, wave_pages: int, crawls: DataFrame, answers: AnswerLog) -> DataFrame:
+        waves = self._waves_at_once(wave_pages, crawls, answers)
+        numbers = F.explode(F.sequence(F.lit(0), F.lit(waves * wave_pages - 1)))
+        pages = crawls.withColumn("page", numbers).withColumn("turn", _waves_in("page", wave_pages))
+        pages = _moved_on(pages, "page", wave_pages)
+        requests = _requests(pages.withColumn("task_id", F.concat_ws("/", "run_id", "wave")))
+        if waves == 1:
+            fetch_once(requests, self.transport, answers, _CRAWL_PAGE, self.chunk_size)
+        else:
+            fetch_once(requests, _InWaves(self.transport), answers, _CRAWL_PAGE, chunk_size=None)
         outcomes = (
             statuses(answers.read())
-            .groupBy(*BATCH)
-            .agg(
-                F.count_if(F.col("row_count") > 0).alias("filled"),
-                F.sum("row_count").alias("received"),
-            )
+            .groupBy("run_id")
+            .agg(F.count("*").alias("asked"), F.count_if(F.col("row_count") > 0).alias("filled"))
         )
-        return frontier.join(outcomes.where(F.col("filled") == pages).drop("filled"), BATCH)
+        unbroken = outcomes.where(f"filled = asked AND filled % {wave_pages} = 0").drop("asked")
+        return _moved_on(crawls.join(unbroken, "run_id"), "filled", wave_pages)
+
+    def _waves_at_once(self, wave_pages: int, crawls: DataFrame, answers: AnswerLog) -> int:
+        """How many waves a round asks for. Several must fit in one chunk, to go out in order.
+
+        A round that a stopped attempt began asks only for what its first wave lacks.
+        """
+        count, least, most = crawls.agg(F.count("*"), F.min("wave"), F.max("wave")).first()
+        if most >= self.max_rounds:
+            raise RuntimeError(f"a feed has not ended after {most} waves")
+        if not (isinstance(self.transport, WaveTransport) and answers.is_blank):
+            return 1
+        room = self.chunk_size // count if self.chunk_size else CHUNK_SIZE
+        return max(1, min((_GROWTH - 1) * least + 1, room // wave_pages, self.max_rounds - most))
 
 
 def crawl_report(responses: DataFrame) -> DataFrame:

@@ -37,6 +37,10 @@ class RecordedCrawls:
         answered = requests.join(recorded, _PAGE, "left")
         return answered.select(*requests.columns, "answer.body", error.alias("error_message"))
 
+    def fetch_waves(self, requests: DataFrame) -> DataFrame:
+        """Looking up a recording sends nothing, so no wave has to wait for the one before it."""
+        return self.fetch(requests)
+
 
 @contextmanager
 def recorded_crawls(responses: DataFrame, wave_pages: int) -> Iterator[RecordedCrawls]:

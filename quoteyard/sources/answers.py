@@ -58,7 +58,9 @@ class AnswerLog:
         return self.spark.read.schema(self.spec.ddl).parquet(self._path, recursiveFileLookup=True)
 
     def append(self, answers: DataFrame) -> None:
-        answers.select(*self.spec.columns).write.parquet(self._path, mode="append")
+        """Add one file for each partition of ``answers``, which thus arrives whole."""
+        writer = answers.select(*self.spec.columns).write.option("maxRecordsPerFile", 0)
+        writer.parquet(self._path, mode="append")
 
     @property
     def _path(self) -> str:

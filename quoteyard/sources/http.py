@@ -1,5 +1,6 @@
 """The part of fetching that runs on executors: GET requests on a bounded pool of threads."""
 
+import json
 import sys
 import time
 import urllib.request
@@ -7,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from http.client import HTTPConnection, HTTPResponse, HTTPSConnection
+from itertools import groupby
 from ssl import SSLEOFError
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode, urlsplit, urlunsplit
@@ -117,3 +119,39 @@ def answer_requests(
                 bodies, errors = zip(*pool.map(answer, part.select(["url", "params"]).to_pylist()))
                 part = part.append_column("body", pa.array(bodies, pa.string()))
                 yield part.append_column("error_message", pa.array(errors, pa.string()))
+
+
+def _has_rows(body: str | None, block_name: str) -> bool:
+    try:
+        # NaN and Infinity are not JSON, and ``int`` refuses them.
+        rows = json.loads(body, parse_constant=int)[block_name]["data"]
+    except (ValueError, LookupError, TypeError, RecursionError):
+        return False
+    return isinstance(rows, list) and bool(rows)
+
+
+def answer_waves(
+    batches: Iterable[pa.RecordBatch], get: Get | None, threads: int, timeout: float, seconds: float
+) -> Iterator[pa.RecordBatch]:
+    """``answer_requests`` for rows that come by ``turn``, one turn after the other.
+
+    A ``run_id`` gets no turn after one with a page without rows, and only the first turn begins
+    after ``seconds``. Rows that are not sent are left out.
+    """
+    last_turns: dict[str, int] = {}
+
+    def due() -> Iterator[pa.RecordBatch]:
+        deadline, begun = time.monotonic() + seconds, 0
+        for batch in batches:
+            turns, runs = batch["turn"].to_pylist(), batch["run_id"].to_pylist()
+            for turn, rows in groupby(range(batch.num_rows), turns.__getitem__):
+                if time.monotonic() < deadline:
+                    begun = turn
+                if wanted := [row for row in rows if turn <= last_turns.get(runs[row], begun)]:
+                    yield batch.take(wanted)
+
+    for answers in answer_requests(due(), get, threads, timeout):
+        for page in answers.select(["run_id", "turn", "block_name", "body"]).to_pylist():
+            if not _has_rows(page["body"], page["block_name"]):
+                last_turns[page["run_id"]] = page["turn"]
+        yield answers

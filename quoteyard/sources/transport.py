@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quoteyard.functions.urls import query_string
 from quoteyard.operators.joins import broadcast_if_small, salt_of
-from quoteyard.sources.http import Get, answer_requests
+from quoteyard.sources.http import Get, answer_requests, answer_waves
 
 NO_RECORDING = "no recording"
 
@@ -27,25 +28,50 @@ class Transport(Protocol):
         """
 
 
+@runtime_checkable
+class WaveTransport(Transport, Protocol):
+    """A transport that can be given several waves of a crawl at once."""
+
+    def fetch_waves(self, requests: DataFrame) -> DataFrame:
+        """``fetch`` for pages of a ``block_name``, in waves that ``turn`` counts from 0 by run.
+
+        Nothing is sent for a ``run_id`` after its first wave with a failed or an empty page. The
+        answers of a run may stop after any whole wave, and the rest is asked for again if needed.
+        """
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Sends requests from the executors, at most ``connections`` at a time across the cluster.
 
     Each task keeps its connections open. A ``get`` replaces the built-in client, for instance by
-    one that renders pages in a browser.
+    one that renders pages in a browser. A task that follows crawls begins no further wave after
+    ``store_every`` seconds, so that the answers of a slow feed are stored as they come.
     """
 
     connections: int = 4
     timeout: float = 30.0
     get: Get | None = None
+    store_every: float = 10.0
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        tasks = min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
-        answer = partial(
-            answer_requests, get=self.get, threads=self.connections // tasks, timeout=self.timeout
-        )
+        tasks = self._tasks(requests)
+        return self._send(requests.repartition(tasks), tasks, answer_requests)
+
+    def fetch_waves(self, requests: DataFrame) -> DataFrame:
+        """A crawl stays in one task, which sends each wave once the one before it has come back."""
+        tasks = max(1, min(self._tasks(requests), requests.select("run_id").distinct().count()))
+        in_turns = requests.repartitionByRange(tasks, "run_id").sortWithinPartitions("turn")
+        return self._send(in_turns, tasks, partial(answer_waves, seconds=self.store_every))
+
+    def _tasks(self, requests: DataFrame) -> int:
+        return min(self.connections, requests.sparkSession.sparkContext.defaultParallelism)
+
+    def _send(self, requests: DataFrame, tasks: int, send: Callable) -> DataFrame:
+        threads = self.connections // tasks
+        answer = partial(send, get=self.get, threads=threads, timeout=self.timeout)
         schema = StructType([*requests.schema]).add("body", "string").add("error_message", "string")
-        return requests.repartition(tasks).mapInArrow(answer, schema)
+        return requests.mapInArrow(answer, schema)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Crawls, bars by security and chunked fetches, against a made-up exchange in this process."""
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from quoteyard.schemas import FEED_RESPONSES, HISTORY, SECURITIES
 from quoteyard.settings import ENDPOINTS
 from quoteyard.sources.answers import fetch_once
 from quoteyard.sources.data_folder import DataFolder
+from quoteyard.sources.http import answer_waves
 from quoteyard.sources.transport import HttpTransport, Transport
 from quoteyard.sources.writes import TableChange
 from quoteyard.spec import Field, TableSpec
@@ -40,6 +42,14 @@ class Counted:
         return self.transport.fetch(requests)
 
 
+class CountedInWaves(Counted):
+    """Like ``Counted``, but it takes several waves at once."""
+
+    def fetch_waves(self, requests):
+        self.fetch(requests)
+        return self.transport.fetch_waves(requests)
+
+
 @pytest.fixture
 def wire(tmp_path):
     """Records the URLs that executors really send, and fails those that hold all given parts."""
@@ -128,6 +138,65 @@ def test_recorded_runs_are_crawled_by_their_latest_answers(spark, inbox):
     ]
 
 
+def test_spark_jobs_do_not_grow_with_every_wave_of_a_recorded_crawl(spark, tmp_path):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def jobs_for(gap):
+        numbers, folder = [n for n in range(gap + 9) if n != gap], tmp_path / str(gap)
+        pages = [response(n, "securities", [[]], page_start=n, page_limit=1) for n in numbers]
+        land(folder, FEED_RESPONSES, pages)
+        before = scheduler.numTotalJobs()
+        assert values(crawl_securities_feed(spark, str(folder)), "page_start", "wave", "kept") == [
+            (n, n // 2, n < gap) for n in range(gap + 2)
+        ]
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_for(40) <= 2 * jobs_for(4)
+
+
+def test_long_rounds_send_nothing_after_the_last_wave_of_each_crawl(target, wire):
+    starts = {"long": (0, 1), "broken": (1, 2), "short": (24, 3)}
+    rows = [{"run_id": k, "page_start": s, "page_limit": n} for k, (s, n) in starts.items()]
+    feed = wire.to(exchange([f"S{n}" for n in range(30)]), failing=["limit=2&start=11"])
+    transport = CountedInWaves(replace(feed, connections=2, store_every=600))
+    provider = LiveProvider(target, ENDPOINTS, transport, wave_pages=2, chunk_size=24)
+    responses = provider.crawl(frame("run_id string, page_start bigint, page_limit int", rows))
+
+    pages = {"broken": range(1, 12, 2), "long": range(32), "short": range(24, 34, 3)}
+    stored = values(responses, "run_id", "response_id", "page_start", "task_id")
+    assert [row[2:] for row in stored] == [
+        (start, f"{run}/{n // 2}") for run in pages for n, start in enumerate(pages[run])
+    ]
+    assert offsets(wire.sent) == sorted(start for run in pages for start in pages[run])
+    assert transport.sizes == [6, 24, 24]
+
+
+def test_a_crawl_resumes_after_a_long_round_and_stores_slow_answers_early(target, wire):
+    def crawl(store_every, stop_at=None):
+        feed = replace(wire.to(exchange("ABCDEFGHIJKLMNO")), store_every=store_every)
+        transport = CountedInWaves(feed, stop_at)
+        report = crawl_securities(transport, target, ENDPOINTS, 0, 1, wave_pages=2, run="monday")
+        return values(report, "page_start"), len(transport.sizes)
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        crawl(store_every=600, stop_at=2)
+    assert offsets(wire.sent) == [*range(10)]
+    assert crawl(store_every=0) == ([*range(16)], 3)
+    assert offsets(wire.sent) == [*range(16)]
+
+
+@pytest.mark.parametrize("data", ["[]", "[[NaN]]", '"text"', "null", "[[1]"])
+def test_a_wave_is_sent_whole_but_none_after_a_page_without_rows(data):
+    def get(url, timeout):
+        # The damaged bodies are made up for the test.
+        return '{"securities": {"data": ' + (data if url == "2" else "[[1]]") + "}}"
+
+    page = {"run_id": "run", "block_name": "securities", "params": None}
+    requests = pa.Table.from_pylist([page | {"url": str(n), "turn": n // 2} for n in range(8)])
+    answers = answer_waves(requests.to_batches(3), get, threads=2, timeout=1, seconds=600)
+    assert pa.Table.from_batches(list(answers))["url"].to_pylist() == list("0123")
+
+
 def test_a_failed_page_voids_its_own_range_only(inbox, target, wire):
     land(inbox, HISTORY, [bar("A", day(0)), bar("A", day(1), boardid="SMAL")])
     odd = [("C", day(1), day(0)), (None, day(0), day(1)), ("C", None, day(1))]
